@@ -1,0 +1,16 @@
+"""Streams with a watermark."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+
+from farelane.functions.numbers import present
+from farelane.functions.times import interval_text
+from farelane.schema import EVENT_TIME
+
+
+def with_event_time(stream: DataFrame, delay: timedelta, time: str = EVENT_TIME) -> DataFrame:
+    """Let stateful operators drop rows, and forget state, more than `delay` behind the latest."""
+    return stream.where(present(time)).withWatermark(time, interval_text(delay))
