@@ -39,11 +39,10 @@ def trailing_on_arrival(
     slicing = Slicing.of(df, keys, arrival)
     at = F.unix_micros(time)
     local = _sum_so_far(slicing.assign(df), slicing, weight, at, at - micros(length), at)
-    if slicing.n_cuts:
+    if slicing.is_cut:
         local = materialize(local)
-        is_hot = slicing.continues() | slicing.resumes()
         instants = (
-            local.where(is_hot)
+            local.where(F.col(SLICE) > 0)
             .groupBy(*keys, F.col(SLICE).alias(_ARRIVED_IN), time)
             .agg(F.sum(weight).alias(weight))
         )
@@ -67,7 +66,7 @@ def _from_earlier_slices(
     events = events.withColumn(weight, F.col(weight) * F.col(SIGN))
     sweep = Slicing.of(events, keys, [AT, SIGN, _ARRIVED_IN])
     events = sweep.assign(events)
-    if sweep.n_cuts:
+    if sweep.is_cut:
         along_time = Window.partitionBy(*keys, _ARRIVED_IN).orderBy(SLICE)
         still_inside = (
             events.groupBy(*keys, _ARRIVED_IN, SLICE)

@@ -48,7 +48,7 @@ def first_later_above(
     slicing = Slicing.of(df, keys, order)
     sliced = slicing.assign(df.withColumn(_THRESHOLD, threshold))
     local = extend_slices(sliced, slicing, search, f"{name} bigint, {_IS_RECORD} boolean")
-    if slicing.n_cuts:
+    if slicing.is_cut:
         local = materialize(local)
         is_open = slicing.continues() & F.col(name).isNull()
         found = _search_later_slices(local, is_open, slicing, value, F.col(row_id))
@@ -86,7 +86,7 @@ def rising_chains(
     slicing = Slicing.of(df, keys, order)
     added = f"{_CHAIN_TYPES}, {_THRESHOLD} double, {_IS_RECORD} boolean"
     local = extend_slices(slicing.assign(df), slicing, follow, added)
-    if slicing.n_cuts:
+    if slicing.is_cut:
         local = materialize(local)
         is_open = slicing.continues()
         rests = _rests_of_chains(local, slicing, value, steps)
@@ -100,30 +100,39 @@ def _search_later_slices(
 ) -> DataFrame:
     """For each slice and threshold of the open rows, `wanted` of the first later row above it.
 
-    Searches that find nothing give no row. The peaks, one number per cut, travel with the tasks.
+    Searches that find nothing give no row. The peaks, one number per slice, travel with the tasks.
     """
     records = local.where(slicing.resumes() & F.col(_IS_RECORD)).select(
         F.col(SLICE).alias(_FOUND_IN),
         F.col(value).alias(_THRESHOLD),
         F.struct(value, wanted.alias("wanted")).alias(_FOUND),
     )
-    peak_table = records.groupBy(_FOUND_IN).agg(F.max(_THRESHOLD).alias("peak")).toArrow()
-    peaks = peak_table.sort_by(_FOUND_IN)["peak"].to_numpy()
+    measured = records.groupBy(_FOUND_IN).agg(F.max(_THRESHOLD)).toArrow()
+    slices, heights = (column.to_numpy() for column in measured.columns)
+    stops = np.array(slicing.lasts) + 1
+    peaks = np.zeros(len(stops), heights.dtype)
+    peaks[slices] = heights
 
     @F.pandas_udf("int")
-    def next_slice_above(after: pd.Series, threshold: pd.Series) -> pd.Series:
-        stop = np.full(len(after), len(peaks))
-        return pd.Series(first_index_above(peaks, after.to_numpy(), stop, threshold.to_numpy()) + 1)
-
-    searches = local.where(is_open).select(SLICE, _THRESHOLD).distinct()
-    searches = searches.withColumn(_FOUND_IN, next_slice_above(SLICE, _THRESHOLD))
+    def next_slice_above(own: pd.Series, threshold: pd.Series) -> pd.Series:
+        own, threshold = own.to_numpy(), threshold.to_numpy()
+        return pd.Series(first_index_above(peaks, own + 1, stops[own], threshold))
+
+    searches = (
+        local.where(is_open)
+        .select(SLICE, _THRESHOLD)
+        .distinct()
+        .withColumn(_FOUND_IN, next_slice_above(SLICE, _THRESHOLD))
+        .withColumnRenamed(SLICE, "_asker")
+    )
+    # Going down through a slice's records, a search takes the last one passed above its threshold.
     meeting = materialize(searches.unionByName(records, allowMissingColumns=True))
-    is_record = F.col(SLICE).isNull()
-    meeting = meeting.where(is_record | (slicing.key_passed_on() == slicing.key_resumed(_FOUND_IN)))
-    meeting = meeting.withColumns({"_depth": -F.col(_THRESHOLD), _IS_RECORD: is_record})
-    lowest_above = running(meeting, [_FOUND_IN], ["_depth", _IS_RECORD, SLICE], _low=least(_FOUND))
-    return lowest_above.where(~is_record).select(
-        SLICE, _THRESHOLD, _FOUND_IN, F.col("_low.wanted").alias(_FOUND)
+    meeting = meeting.where(F.col(_FOUND_IN) > 0).withColumns(
+        {"_depth": -F.col(_THRESHOLD), _IS_RECORD: F.isnull("_asker")}
+    )
+    met = running(meeting, [_FOUND_IN], ["_depth", _IS_RECORD, "_asker"], _lowest=least(_FOUND))
+    return met.where(~F.col(_IS_RECORD)).select(
+        F.col("_asker").alias(SLICE), _THRESHOLD, _FOUND_IN, F.col("_lowest.wanted").alias(_FOUND)
     )
 
 
@@ -131,7 +140,7 @@ def _rests_of_chains(local: DataFrame, slicing: Slicing, value: str, steps: int)
     """`_rest`: how a chain goes on to its end after leaving a slice at a threshold.
 
     A chain that enters a slice always leaves it at the slice's peak. So beyond its next stretch,
-    every chain runs along links from peak to peak, of which there is at most one per cut.
+    every chain runs along links from peak to peak, of which there is at most one per slice.
     """
     found = _search_later_slices(
         local, slicing.continues(), slicing, value, F.struct(*_CHAIN, _THRESHOLD)
@@ -146,9 +155,7 @@ def _rests_of_chains(local: DataFrame, slicing: Slicing, value: str, steps: int)
         )
     )
     exits = stretches.select(F.col(_FOUND_IN).alias(SLICE), F.col("_peak").alias(_THRESHOLD))
-    links = stretches.where(slicing.key_resumed() == slicing.key_passed_on()).join(
-        F.broadcast(exits.distinct()), [SLICE, _THRESHOLD], "left_semi"
-    )
+    links = stretches.join(F.broadcast(exits.distinct()), [SLICE, _THRESHOLD], "left_semi")
 
     def join_up(links_of_key: pd.DataFrame) -> pd.DataFrame:
         tails: dict[int, tuple[list[int], int, int]] = {}
@@ -159,7 +166,7 @@ def _rests_of_chains(local: DataFrame, slicing: Slicing, value: str, steps: int)
         return pd.DataFrame([(own, *tail) for own, tail in tails.items()])
 
     tails = (
-        links.withColumn("_key", F.xxhash64(slicing.key_passed_on()))
+        links.withColumn("_key", slicing.first_of_key())
         .groupBy("_key")
         .applyInPandas(join_up, f"{_FOUND_IN} int, {_CHAIN_TYPES}")
         .select(_FOUND_IN, F.struct(*_CHAIN).alias("_rest"))

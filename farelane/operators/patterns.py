@@ -64,18 +64,20 @@ def sessions(
     """
     slicing = Slicing.of(df, keys, order)
     so_far = slicing.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(starts, F.struct(*order))
     pieces = (
         previous_across_slices(slicing.assign(df), slicing, before)
-        .withColumn("first", F.last(F.when(starts, F.struct(*order)), True).over(so_far))
-        .groupBy(*keys, SLICE, "first")
+        .withColumns({"first": F.last(start, True).over(so_far), "_nth": F.count(start).over(so_far)})
+        .groupBy(*keys, SLICE, "_nth", "first")
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     )
-    if not slicing.n_cuts:
+    if not slicing.is_cut:
         return pieces.drop(SLICE)
 
     # A piece without a start sorts first in its slice and belongs to the latest start before it.
+    pieces = materialize(pieces.withColumnRenamed(SLICE, "_part"))
     return (
-        running(materialize(pieces), keys, [SLICE, "first"], _start=greatest("first"))
+        running(pieces, keys, ["_part", "_nth"], _start=greatest("first"))
         .groupBy(*keys, F.col("_start").alias("first"))
         .agg(*(fold.aggregate(name).alias(name) for name, fold in folds.items()))
     )

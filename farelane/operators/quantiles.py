@@ -15,7 +15,7 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key: `n` rows, and the `lower` and `upper` middle value, equal if `n` is odd.
 
     Equal values are counted before the shuffle. A key with very many different values is sliced,
-    and the slices learn their place from a broadcast of at most two totals per cut.
+    and the slices learn their place from a broadcast of one total per slice.
     """
     counts = materialize(df.groupBy(*keys, value).agg(F.count("*").alias("_times")))
     slicing = Slicing.of(counts, keys, [value])
@@ -28,22 +28,20 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             "n": F.sum("_times").over(in_slice.rowsBetween(*whole)),
         }
     )
-    if slicing.n_cuts:
-        in_key = Window.partitionBy("_key").orderBy(SLICE)
+    if slicing.is_cut:
+        in_key = Window.partitionBy(slicing.first_of_key()).orderBy(SLICE)
         totals = (
-            sliced.where(slicing.continues() | slicing.resumes())
-            .groupBy(F.struct(*keys).alias("_key"), SLICE)
+            sliced.where(F.col(SLICE) > 0)
+            .groupBy(SLICE)
             .agg(F.sum("_times").alias("_times"))
             .select(
-                "_key",
                 SLICE,
                 (F.sum("_times").over(in_key) - F.col("_times")).alias("_before"),
                 F.sum("_times").over(in_key.rowsBetween(*whole)).alias("_all"),
             )
         )
         placed = (
-            placed.withColumn("_key", F.struct(*keys))
-            .join(F.broadcast(totals), ["_key", SLICE], "left")
+            placed.join(F.broadcast(totals), SLICE, "left")
             .withColumn("_reached", F.expr("_reached + coalesce(_before, 0)"))
             .withColumn("n", F.coalesce("_all", "n"))
         )

@@ -50,5 +50,5 @@ def leaderboard(df: DataFrame, by: SortKeys, k: int) -> DataFrame:
 
 def rank_all(df: DataFrame, by: SortKeys) -> DataFrame:
     """Every row with its `rank` from 1 in the whole table, numbered in parallel."""
-    placed = df.withColumn("_place", F.struct(*by))
-    return running(placed, [], ["_place"], **{RANK: count()}).drop("_place")
+    places = {f"_place{i}": F.col(key) if isinstance(key, str) else key for i, key in enumerate(by)}
+    return running(df.withColumns(places), [], list(places), **{RANK: count()}).drop(*places)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.slicing import SLICE, Slicing
 
-_CARRIED, _BACKWARDS = "_carried", "_backwards"
+_CARRIED = "_carried"
 
 
 @dataclass(frozen=True)
@@ -64,30 +64,30 @@ def running(
     so_far = slicing.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     partials = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
     local = sliced.withColumns({name: part.over(so_far) for name, part in partials.items()})
-    if not slicing.n_cuts:
+    if not slicing.is_cut:
         return local.drop(SLICE)
 
-    slices_so_far = Window.partitionBy("_key").orderBy(SLICE)
+    slices_so_far = Window.partitionBy(slicing.first_of_key()).orderBy(SLICE)
     carried = [fold.aggregate(name).over(slices_so_far).alias(name) for name, fold in folds.items()]
     handed_on = (
         sliced.where(slicing.continues())
         .groupBy(SLICE)
         .agg(*(part.alias(name) for name, part in partials.items()))
-        .withColumn("_key", slicing.key_passed_on())
         .select(SLICE, F.struct(*carried).alias(_CARRIED))
     )
     merged = {}
     for name, fold in folds.items():
         before, within = F.col(_CARRIED)[name], F.col(name)
         merged[name] = F.coalesce(fold.merge(before, within), before, within)
-    return _take_over(local, handed_on, slicing).withColumns(merged).drop(SLICE, _CARRIED)
+    return _take_over(local, handed_on).withColumns(merged).drop(SLICE, _CARRIED)
 
 
 def remaining(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], /, **folds: Fold
 ) -> DataFrame:
     """Add each fold over this row and all later rows of its key."""
-    return running(_backwards(df, order), keys, [_BACKWARDS], **folds).drop(_BACKWARDS)
+    backwards = _backwards(df, order)
+    return running(df.withColumns(backwards), keys, list(backwards), **folds).drop(*backwards)
 
 
 def previous(
@@ -102,7 +102,8 @@ def following(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], /, **values: str
 ) -> DataFrame:
     """Add columns of the row after this one in its key; null on a key's last row."""
-    return previous(_backwards(df, order), keys, [_BACKWARDS], **values).drop(_BACKWARDS)
+    backwards = _backwards(df, order)
+    return previous(df.withColumns(backwards), keys, list(backwards), **values).drop(*backwards)
 
 
 def previous_across_slices(
@@ -111,27 +112,24 @@ def previous_across_slices(
     """`previous` for rows that keep their slice, so that later steps can reuse the shuffle."""
     wanted = F.struct(*(F.col(source).alias(name) for name, source in values.items()))
     rows = sliced.withColumn("_before", F.lag(wanted).over(slicing.window()))
-    if slicing.n_cuts:
+    if slicing.is_cut:
         last_rows = (
             sliced.where(slicing.continues())
             .groupBy(SLICE)
             .agg(F.max_by(wanted, F.struct(*slicing.order)).alias(_CARRIED))
         )
-        rows = _take_over(rows, last_rows, slicing)
+        rows = _take_over(rows, last_rows)
         rows = rows.withColumn("_before", F.coalesce("_before", _CARRIED))
     return rows.select(*sliced.columns, "_before.*")
 
 
-def _backwards(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a column that ascends as `order`, made of times and integers, descends."""
+def _backwards(df: DataFrame, order: Sequence[str]) -> dict[str, Column]:
+    """Columns that ascend as `order`, made of times and integers, descends."""
     types = dict(df.dtypes)
     numbers = (F.unix_micros(name) if types[name] == "timestamp" else name for name in order)
-    return df.withColumn(_BACKWARDS, F.struct(*map(F.bitwise_not, numbers)))
+    return {f"_backwards{index}": F.bitwise_not(number) for index, number in enumerate(numbers)}
 
 
-def _take_over(rows: DataFrame, handed_on: DataFrame, slicing: Slicing) -> DataFrame:
-    """Give the rows of each resumed key what the slice before handed on."""
-    received = handed_on.withColumn(SLICE, F.col(SLICE) + 1)
-    return rows.join(F.broadcast(received), SLICE, "left").withColumn(
-        _CARRIED, F.when(slicing.resumes(), F.col(_CARRIED))
-    )
+def _take_over(rows: DataFrame, handed_on: DataFrame) -> DataFrame:
+    """Give the rows of each slice what the slice before handed on."""
+    return rows.join(F.broadcast(handed_on.withColumn(SLICE, F.col(SLICE) + 1)), SLICE, "left")

@@ -10,9 +10,13 @@ whole result. Because they follow the data, they split a crowded second as well
 
 from __future__ import annotations
 
+import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from farelane.scratch import materialize_and_measure
 from farelane.session import shuffle_partitions
 
 SLICE = "_slice"
+_KEY = "_hot_key"
 
 MIN_SLICE_ROWS_SETTING = "spark.farelane.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
@@ -37,83 +42,141 @@ def min_slice_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _key(keys: Sequence[str]) -> Column:
-    return F.struct(*keys) if keys else F.lit(0)
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> list[Column]:
-    return [_key(keys).alias("key"), F.struct(*order).alias("position")]
-
-
 @dataclass(frozen=True)
 class Slicing:
-    """Cuts through the rows of one DataFrame, sorted by `keys` and then ascending `order`.
+    """How one DataFrame's hot keys are cut, along ascending `order` with nulls first.
 
-    Cut number i, counted from 0, is the first row of slice i + 1 and always lies inside a hot
-    key. So a slice resumes at most one key from the slice before and passes at most one on.
+    Slice 0 holds all keys that need no cutting. A hot key has a run of slices to itself, numbered
+    in order, of which only the first can be empty. With no keys the whole table is one key.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column
-    n_cuts: int
+    # By slice number: its key's first and last slice, and the order values it begins at.
+    firsts: tuple[int, ...]
+    lasts: tuple[int, ...]
+    begins: tuple[tuple | None, ...]
+    hot_keys: DataFrame | None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-        """Place at most `max_slices` cuts. `order` has to be unique within a key."""
-        smallest = min_slice_rows(df)
-        stride = min(_SAMPLES_PER_SLICE, smallest)
-        sample, measured = materialize_and_measure(
-            df.sample(stride / smallest, seed=0).select(_place(keys, order)), size=F.count("*")
-        )
-        budget = stride * max_slices(df)
-        if measured["size"] > budget:
-            sample = sample.sample(budget / measured["size"], seed=1)
-        elif measured["size"] < 2 * stride:
-            sample = sample.limit(0)
-
-        in_key = Window.partitionBy("key").orderBy("position")
-        starts_full_slice = (
-            (F.row_number().over(in_key) > stride)
-            & (F.row_number().over(in_key) % stride == 1 % stride)
-            & F.lead("position", stride - 1).over(in_key).isNotNull()
-        )
-        cuts = (
-            sample.select(F.when(starts_full_slice, F.struct("key", "position")).alias("cut"))
-            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-            .toArrow()
-        )
-        frozen = df.sparkSession.createDataFrame(cuts).scalar()
-        return cls(tuple(keys), tuple(order), frozen, len(cuts["cuts"][0]))
+        """Place about `max_slices` cuts at most. `order` has to be unique within a key."""
+        cuts = _find_cuts(df, keys, order)
+        firsts, lasts, begins, hot_keys = [0], [0], [None], None
+        if cuts:
+            for of_key in cuts["cuts"].to_pylist():
+                first, size = len(begins), len(of_key) + 1
+                firsts += [first] * size
+                lasts += [first + size - 1] * size
+                begins += [None, *(tuple(cut.values()) for cut in of_key)]
+            starts = pa.array(sorted(set(firsts[1:])), pa.int32())
+            hot_keys = df.sparkSession.createDataFrame(pa.table({_KEY: cuts[_KEY], SLICE: starts}))
+        return cls(tuple(keys), tuple(order), tuple(firsts), tuple(lasts), tuple(begins), hot_keys)
+
+    @property
+    def is_cut(self) -> bool:
+        return self.hot_keys is not None
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add `SLICE`, the number of cuts at or before each row, by binary search."""
-        df = df.withColumn(SLICE, F.lit(0))
-        if self.keys and not self.n_cuts:
-            return df
-        place, so_far = F.struct(*_place(self.keys, self.order)), F.col(SLICE)
-        for bit in reversed(range(max(self.n_cuts, 1).bit_length())):
-            step = 1 << bit
-            passed = F.get(self.cuts, so_far + (step - 1)) <= place
-            df = df.withColumn(SLICE, F.when(passed, so_far + step).otherwise(so_far))
-        return df
+        """Add each row's `SLICE`."""
+        if SLICE in df.columns:
+            raise ValueError(f"The rows are sliced already; rename their {SLICE} column first.")
+        rows = df.withColumn(SLICE, F.lit(int(self.is_cut)))
+        if self.keys and not self.is_cut:
+            return rows
+        if self.keys:
+            same_key = F.expr(" AND ".join(f"{name} <=> {_KEY}.{name}" for name in self.keys))
+            rows = df.join(F.broadcast(self.hot_keys), same_key, "left").fillna({SLICE: 0})
+        # A filter pushed into the search would multiply its steps out; `explode` holds it back.
+        return self._search(rows).select(*df.columns, F.explode(F.array(SLICE)).alias(SLICE))
+
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """Move rows from their key's first slice to their own, by binary search in generated code.
+
+        Each order column only has to decide between the cuts that tie on the columns before it.
+        """
+        found, reach = F.col(SLICE), F.col("_reach")
+        rows = rows.withColumn("_reach", _by_slice(self.lasts))
+        undecided = max(map(operator.sub, self.lasts, self.firsts))
+        for depth, (value, data_type) in enumerate(_comparable(rows, self.order)):
+            starts = _literal([begin and begin[depth] for begin in self.begins], data_type)
+            ties = self._ties(depth + 1)
+            decides = max(ties) <= 1 or depth + 1 == len(self.order)
+            for bit in reversed(range(undecided.bit_length())):
+                tried = found + (1 << bit)
+                cut = F.get(starts, tried)
+                if decides:
+                    passed = F.coalesce(cut <= value, cut.isNull())
+                else:
+                    passed = F.coalesce(cut < value, value.isNotNull())
+                rows = rows.withColumn(SLICE, F.when((tried <= reach) & passed, tried).otherwise(found))
+            if decides:
+                break
+            on_cut = (found < reach) & F.get(starts, found + 1).eqNullSafe(value)
+            tied = F.when(on_cut, F.get(_literal(ties, "int"), found + 1)).otherwise(0)
+            rows, undecided = rows.withColumn("_reach", found + tied), max(ties)
+        return rows
+
+    def _ties(self, n_columns: int) -> list[int]:
+        """By slice number, how many slices from there on begin alike in the first order columns."""
+        ties = []
+        for prefix, run in groupby(self.begins, lambda begin: begin and begin[:n_columns]):
+            size = len(list(run))
+            ties += range(size, 0, -1) if prefix else [0] * size
+        return ties
 
     def window(self) -> WindowSpec:
         """The rows of one key in one slice, in order."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
-    def key_passed_on(self, slice_name: str = SLICE) -> Column:
-        """The key that goes on after the named slice."""
-        return F.get(self.cuts, F.col(slice_name))["key"]
+    def first_of_key(self) -> Column:
+        """The first slice of a row's key, which tells hot keys apart."""
+        return _by_slice(self.firsts)
 
-    def key_resumed(self, slice_name: str = SLICE) -> Column:
-        """The key that began before the named slice."""
-        return F.get(self.cuts, F.col(slice_name) - 1)["key"]
+    def resumes(self) -> Column:
+        """Whether a row's key began in an earlier slice."""
+        return F.col(SLICE) > self.first_of_key()
 
     def continues(self) -> Column:
-        """Whether a row's key has more rows in the next slice."""
-        return self.key_passed_on().eqNullSafe(_key(self.keys))
-
-    def resumes(self) -> Column:
-        """Whether a row's key has more rows in the slice before."""
-        return self.key_resumed().eqNullSafe(_key(self.keys))
+        """Whether a row's key goes on in a later slice."""
+        return F.col(SLICE) < _by_slice(self.lasts)
+
+
+def _literal(values: Sequence, data_type: str) -> Column:
+    """An array constant. As JSON it reaches the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{data_type}>")
+
+
+def _by_slice(numbers: Sequence[int]) -> Column:
+    return F.get(_literal(numbers, "int"), F.col(SLICE))
+
+
+def _comparable(df: DataFrame, order: Sequence[str]) -> list[tuple[Column, str]]:
+    """The order columns and their types, with times and dates as integers."""
+    types = dict(df.dtypes)
+    as_integer = {"timestamp": (F.unix_micros, "bigint"), "date": (F.unix_date, "int")}
+    ways = (as_integer.get(types[name], (F.col, types[name])) for name in order)
+    return [(convert(name), data_type) for name, (convert, data_type) in zip(order, ways)]
+
+
+def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
+    """For each key with two slices' worth of rows or more, evenly spaced positions in its order."""
+    smallest = min_slice_rows(df)
+    stride = min(_SAMPLES_PER_SLICE, smallest)
+    key = F.struct(*keys) if keys else F.lit(0)
+    position = F.struct(*(value for value, _ in _comparable(df, order)))
+    sample, measured = materialize_and_measure(
+        df.sample(stride / smallest, seed=0).select(key.alias(_KEY), position.alias("at")),
+        size=F.count("*"),
+    )
+    if measured["size"] < 2 * stride:
+        return None
+    in_key = f"OVER (PARTITION BY {_KEY} ORDER BY at)"
+    return (
+        sample.sample(min(1.0, stride * max_slices(df) / measured["size"]), seed=1)
+        .selectExpr("*", f"row_number() {in_key} - 1 AS nth", f"lead(at, {stride - 1}) {in_key} end")
+        .where(f"nth > 0 AND pmod(nth, {stride}) = 0 AND end IS NOT NULL")
+        .groupBy(_KEY)
+        .agg(F.sort_array(F.collect_set("at")).alias("cuts"))
+        .toArrow()
+    )

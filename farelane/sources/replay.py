@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
@@ -17,23 +17,23 @@ from farelane.scratch import work_folder
 from farelane.sources.archive import stream_archive, write_archive
 from farelane.sources.tables import stream_folder
 
-DELIVERIES = 3
+DELIVERIES_SETTING = "spark.farelane.replayDeliveries"
 
 
-def replay_trips(trips: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+def replay_trips(trips: DataFrame) -> Iterator[DataFrame]:
     """Deliver trips in `seq` order."""
-    return _replay_in_order(trips, F.col("seq"), deliveries)
+    return _replay_in_order(trips, F.col("seq"))
 
 
-def replay_messages(messages: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+def replay_messages(messages: DataFrame) -> Iterator[DataFrame]:
     """Deliver messages in the order the broker received them."""
-    return _replay_in_order(messages, F.unix_micros("received_at"), deliveries)
+    return _replay_in_order(messages, F.unix_micros("received_at"))
 
 
-def replay_archive(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+def replay_archive(lines: DataFrame) -> Iterator[DataFrame]:
     """Deliver a table of lines as gzipped files, in no particular order."""
     spark = lines.sparkSession
-    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), deliveries))
+    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64("file_name"), _n_deliveries(spark)))
     return _deliver(
         work_folder(spark, "replay"),
         lambda path: write_archive(dealt, path, "delivery"),
@@ -41,8 +41,13 @@ def replay_archive(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[D
     )
 
 
-def _replay_in_order(table: DataFrame, arrival: Column, deliveries: int) -> Iterator[DataFrame]:
+def _n_deliveries(spark: SparkSession) -> int:
+    return int(spark.conf.get(DELIVERIES_SETTING, "2"))
+
+
+def _replay_in_order(table: DataFrame, arrival: Column) -> Iterator[DataFrame]:
     spark, arrival = table.sparkSession, arrival.cast("double")
+    deliveries = _n_deliveries(spark)
     shares = [index / deliveries for index in range(1, deliveries)]
     bounds = table.select(arrival.alias("at")).approxQuantile("at", shares, 0.1 / deliveries)
     delivery = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
