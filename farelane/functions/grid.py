@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -52,23 +53,38 @@ class Grid:
         return [F.expr(f"try_cast({formula} AS BIGINT)") for formula in self._position_formulas()]
 
     def holds_trip(self) -> Column:
-        """Whether both ends of a trip lie on the grid; null if a coordinate is."""
-        checks = (f"{at} >= 1 AND {at} < {self.size + 1}" for at in self._position_formulas())
-        return F.expr(" AND ".join(checks))
+        """Whether both ends of a trip lie on the grid; null or false if a coordinate is null.
+
+        The check is on raw coordinates, so a scan can apply it. Its limits are the very doubles at
+        which the position formulas cross the edges, so it agrees with them to the last bit.
+        """
+
+        def x(longitude: float) -> float:
+            return (longitude - self.west) / self.cell_width + 1
 
-    def may_hold_trip(self) -> Column:
-        """A box one cell wider than the grid, on raw coordinates, which a scan can apply."""
-        west, east = self.west - self.cell_width, self.west + (self.size + 1) * self.cell_width
-        north = self.north + self.cell_height
-        south = self.north - (self.size + 1) * self.cell_height
+        def y(latitude: float) -> float:
+            return (self.north - latitude) / self.cell_height + 1
+
+        west = _first_degrees(lambda longitude: x(longitude) >= 1)
+        east = _first_degrees(lambda longitude: x(longitude) >= self.size + 1)
+        south = _first_degrees(lambda latitude: y(latitude) < self.size + 1)
+        north = _first_degrees(lambda latitude: y(latitude) < 1)
         checks = (
-            f"{end}_longitude > {west!r}D AND {end}_longitude < {east!r}D AND "
-            f"{end}_latitude > {south!r}D AND {end}_latitude < {north!r}D"
+            f"{end}_longitude >= {west!r}D AND {end}_longitude < {east!r}D AND "
+            f"{end}_latitude >= {south!r}D AND {end}_latitude < {north!r}D"
             for end in _ENDS
         )
         return F.expr(" AND ".join(checks))
 
 
+def _first_degrees(is_past: Callable[[float], bool]) -> float:
+    """The smallest double that satisfies a condition which, once true, stays true."""
+    low, high = -1000.0, 1000.0
+    while (middle := (low + high) / 2) not in (low, high):
+        low, high = (low, middle) if is_past(middle) else (middle, high)
+    return high
+
+
 # The New York grids: 300 by 300 cells of 500 m, and 600 by 600 cells of 250 m.
 COARSE = Grid(300, cell_width=0.005986, cell_height=0.004491556, west=-74.913585, north=41.474937)
 FINE = COARSE.refined(2)
@@ -77,7 +93,7 @@ FINE = COARSE.refined(2)
 def on_grid(trips: DataFrame, grid: Grid = COARSE) -> DataFrame:
     """Keep the trips with both ends on the grid and add their four `ROUTE` columns."""
     cells = {name: at.try_cast("int") for name, at in zip(ROUTE, grid.positions())}
-    return trips.where(grid.may_hold_trip() & grid.holds_trip()).withColumns(cells)
+    return trips.where(grid.holds_trip()).withColumns(cells)
 
 
 def as_cell(names: tuple[str, str]) -> list[Column]:

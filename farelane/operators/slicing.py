@@ -93,28 +93,29 @@ class Slicing:
     def _search(self, rows: DataFrame) -> DataFrame:
         """Move rows from their key's first slice to their own, by binary search in generated code.
 
-        Each order column only has to decide between the cuts that tie on the columns before it.
+        A row's slice lies from `_least` to `_most`. Each order column narrows that down to the cuts
+        that tie with the row so far, and usually the first column leaves none.
         """
-        found, reach = F.col(SLICE), F.col("_reach")
-        rows = rows.withColumn("_reach", _by_slice(self.lasts))
-        undecided = max(map(operator.sub, self.lasts, self.firsts))
+        found, least, most = F.col(SLICE), F.col("_least"), F.col("_most")
+        reach = _by_slice(self.lasts)
         for depth, (value, data_type) in enumerate(_comparable(rows, self.order)):
+            rows = rows.withColumns({"_least": found, "_most": reach, SLICE: F.lit(0)})
             starts = _literal([begin and begin[depth] for begin in self.begins], data_type)
             ties = self._ties(depth + 1)
-            decides = max(ties) <= 1 or depth + 1 == len(self.order)
-            for bit in reversed(range(undecided.bit_length())):
-                tried = found + (1 << bit)
+            decides = max(ties) <= 1
+            for bit in reversed(range(self.lasts[-1].bit_length())):
+                tried = found.bitwiseOR(1 << bit)
                 cut = F.get(starts, tried)
                 if decides:
                     passed = F.coalesce(cut <= value, cut.isNull())
                 else:
                     passed = F.coalesce(cut < value, value.isNotNull())
-                rows = rows.withColumn(SLICE, F.when((tried <= reach) & passed, tried).otherwise(found))
+                passed = (tried <= most) & ((tried <= least) | passed)
+                rows = rows.withColumn(SLICE, F.when(passed, tried).otherwise(found))
             if decides:
                 break
-            on_cut = (found < reach) & F.get(starts, found + 1).eqNullSafe(value)
-            tied = F.when(on_cut, F.get(_literal(ties, "int"), found + 1)).otherwise(0)
-            rows, undecided = rows.withColumn("_reach", found + tied), max(ties)
+            on_cut = (found < most) & F.get(starts, found + 1).eqNullSafe(value)
+            reach = F.when(on_cut, found + F.get(_literal(ties, "int"), found + 1)).otherwise(found)
         return rows
 
     def _ties(self, n_columns: int) -> list[int]:
@@ -165,16 +166,16 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.T
     stride = min(_SAMPLES_PER_SLICE, smallest)
     key = F.struct(*keys) if keys else F.lit(0)
     position = F.struct(*(value for value, _ in _comparable(df, order)))
+    sample = df.sample(fraction=stride / smallest, seed=0)
     sample, measured = materialize_and_measure(
-        df.sample(stride / smallest, seed=0).select(key.alias(_KEY), position.alias("at")),
-        size=F.count("*"),
+        sample.select(key.alias(_KEY), position.alias("at")), size=F.count("*")
     )
     if measured["size"] < 2 * stride:
         return None
     in_key = f"OVER (PARTITION BY {_KEY} ORDER BY at)"
     return (
-        sample.sample(min(1.0, stride * max_slices(df) / measured["size"]), seed=1)
-        .selectExpr("*", f"row_number() {in_key} - 1 AS nth", f"lead(at, {stride - 1}) {in_key} end")
+        sample.sample(fraction=min(1.0, stride * max_slices(df) / measured["size"]), seed=1)
+        .selectExpr("*", f"row_number() {in_key} - 1 nth", f"lead(at, {stride - 1}) {in_key} end")
         .where(f"nth > 0 AND pmod(nth, {stride}) = 0 AND end IS NOT NULL")
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_set("at")).alias("cuts"))

@@ -16,8 +16,8 @@ from farelane.session import use_utc
 from farelane.sources.lines import decode_lines, is_sound
 from farelane.sources.tables import stream_folder
 
-# Kafka's default. A broker cannot deliver a message again once it has discarded it.
-TOPIC_RETENTION = timedelta(days=7)
+RETENTION_SETTING = "spark.farelane.topicRetention"
+_KAFKA_RETENTION = "7 days"
 
 
 @dataclass(frozen=True)
@@ -61,14 +61,15 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def once_each(messages: DataFrame, retention: timedelta | None = TOPIC_RETENTION) -> DataFrame:
+def once_each(messages: DataFrame) -> DataFrame:
     """Drop the copies of messages that were read again; copies are equal in every column.
 
-    A stream remembers a message for `retention` of broker time, so that has to be at least the
-    topic's. With `None` it remembers them all.
+    A broker cannot deliver what it has discarded, so a stream only remembers a message for the
+    topic's retention. Set `RETENTION_SETTING` if that is longer than Kafka's default.
     """
-    if messages.isStreaming and retention is not None:
-        messages = messages.withWatermark("received_at", interval_text(retention))
+    if messages.isStreaming:
+        retention = messages.sparkSession.conf.get(RETENTION_SETTING, _KAFKA_RETENTION)
+        messages = messages.withWatermark("received_at", retention)
     return messages.dropDuplicates(list(MESSAGE_ORDER))
 
 
@@ -79,11 +80,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_lines(lines, "_line").withColumn("reason", reason).drop("_line")
 
 
-def message_trips(
-    messages: DataFrame,
-    retention: timedelta | None = TOPIC_RETENTION,
-    max_lateness: timedelta | None = None,
-) -> DataFrame:
+def message_trips(messages: DataFrame, max_lateness: timedelta | None = None) -> DataFrame:
     """The trip in each sound message, once, with the message's `MESSAGE_ORDER` columns.
 
     Trips count however late they are, unless a stream is given a `max_lateness`. That drops later
@@ -91,16 +88,14 @@ def message_trips(
     """
     trips = decode_messages(messages).where(is_sound()).select(*MESSAGE_ORDER, *RECORD_FIELDS)
     if max_lateness is None:
-        return once_each(trips, retention)
+        return once_each(trips)
     punctual = trips.withWatermark(EVENT_TIME, interval_text(max_lateness))
     return punctual.dropDuplicates([*MESSAGE_ID, EVENT_TIME])
 
 
-def sequenced_trips(
-    spark: SparkSession, source: MessageSource, retention: timedelta | None = TOPIC_RETENTION
-) -> DataFrame:
+def sequenced_trips(spark: SparkSession, source: MessageSource) -> DataFrame:
     """One partition's trips as a trip stream, with the offset as `seq`."""
     if len(source.partitions or ()) != 1:
         raise ValueError("Only a single partition has an arrival order; name exactly one.")
-    trips = message_trips(source.stream(spark), retention)
+    trips = message_trips(source.stream(spark))
     return trips.select(F.col("msg_offset").alias("seq"), *RECORD_FIELDS)

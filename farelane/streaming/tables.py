@@ -16,7 +16,7 @@ from farelane.schema import EVENT_ORDER, EVENT_TIME, MESSAGE_ID, RECORD, RECORD_
 from farelane.scratch import materialize
 from farelane.sinks.tables import AppendTable, UpsertTable, days_of
 from farelane.sources.lines import is_sound, parse_trips
-from farelane.sources.messages import TOPIC_RETENTION, decode_messages, once_each
+from farelane.sources.messages import decode_messages, once_each
 from farelane.streaming.job import Batch, ClockedJob, MicroBatchJob
 
 INGESTED_AT = "ingested_at"
@@ -28,9 +28,8 @@ class IngestMessages(MicroBatchJob):
     Null and empty messages are dropped. Each trip is stamped with the clock time of its batch.
     """
 
-    def __init__(self, folder: Folder, retention: timedelta | None = TOPIC_RETENTION):
+    def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.retention = retention
         message = "msg_partition bigint, msg_offset bigint, received_at timestamp"
         self.trips = AppendTable(
             folder / "trips", f"{message}, {INGESTED_AT} timestamp, {RECORD.toDDL()}"
@@ -40,7 +39,7 @@ class IngestMessages(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        decoded = decode_messages(once_each(stream.drop("msg_key"), self.retention))
+        decoded = decode_messages(once_each(stream.drop("msg_key")))
         bad_bytes = F.when(~is_sound(), F.col("payload"))
         return decoded.withColumns({"payload": bad_bytes, INGESTED_AT: F.current_timestamp()})
 

@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tests run many tiny plans, which the optimizing compiler would only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -48,6 +50,15 @@ def any_slicing(request):
         request.getfixturevalue("tiny_slices")
 
 
+@pytest.fixture
+def few_partitions(spark):
+    """Every partition has state and output files of its own, which is all a tiny stream costs."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
