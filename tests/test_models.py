@@ -25,7 +25,7 @@ def test_tip_chance_beats_the_overall_share(spark, data_dir):
         f"SELECT avg((tip_amount > 0)::INT) FILTER (dropoff_datetime < {SPLIT}),"
         f" count(*) FILTER (dropoff_datetime >= {SPLIT}) FROM trips"
         " WHERE isfinite(tip_amount + trip_time_in_secs + trip_distance + fare_amount)"
-    ).fetchone()
+    ).fetchall()[0]
     _, tipped, chance = np.array(rows_of(learned.tip_chance_model(spark, data_dir))).T
     assert len(chance) == n_later and 0 <= chance.min() and chance.max() <= 1
     assert np.mean((chance - tipped) ** 2) <= 0.95 * np.mean((share - tipped) ** 2)
@@ -45,7 +45,7 @@ def test_trip_duration_beats_the_median(spark, data_dir):
         f"SELECT median(trip_time_in_secs) FILTER (pickup_datetime < {SPLIT}),"
         f" count(*) FILTER (pickup_datetime >= {SPLIT})"
         f" FROM ({sql.statement('coarse_trips')}) WHERE trip_time_in_secs > 0"
-    ).fetchone()
+    ).fetchall()[0]
     _, actual, predicted = np.array(rows_of(learned.trip_duration_model(spark, data_dir))).T
     assert len(predicted) == n_later and predicted.min() > 0
     assert np.abs(predicted - actual).mean() <= 0.5 * np.abs(median - actual).mean()
