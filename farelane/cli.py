@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane import schema
 from farelane.files import Folder
+from farelane.operators.windows import with_event_time
 from farelane.plans import exports, loads
 from farelane.queries import history, learned, live, stored
 from farelane.session import build_session
@@ -19,7 +20,7 @@ from farelane.sources.archive import stream_archive
 from farelane.sources.messages import MessageSource, message_trips, sequenced_trips
 from farelane.sources.tables import read_table, stream_folder
 from farelane.streaming import congestion, consumer, custom, forecast, idle, profit, routes, tips
-from farelane.streaming.job import Job, wait_for
+from farelane.streaming.job import Job, WindowedJob, wait_for
 from farelane.streaming.tables import ArchiveTotals, IngestMessages, LateTrips, TaxiState
 
 Arguments = argparse.Namespace
@@ -50,6 +51,15 @@ def _trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return stream_folder(spark, arguments.source, schema.TRIPS)
 
 
+def _unordered_trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.brokers:
+        return _message_trips(spark, arguments).withColumnRenamed("msg_offset", "seq")
+    trips = _trips(spark, arguments)
+    if arguments.max_lateness is None:
+        return trips
+    return with_event_time(trips, schema.EVENT_TIME, arguments.max_lateness)
+
+
 def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return stream_archive(spark, arguments.source)
 
@@ -57,16 +67,16 @@ def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
 JOBS: dict[str, tuple[type[Job], Callable[[SparkSession, Arguments], DataFrame]]] = {
     "route-leaderboard": (routes.RouteLeaderboard, _trips),
     "area-profitability": (profit.AreaProfitability, _trips),
-    "median-takings": (profit.MedianTakings, _trips),
+    "median-takings": (profit.MedianTakings, _unordered_trips),
     "idle-mean-alerts": (idle.IdleMeanAlerts, _trips),
     "unrehired-taxis": (idle.UnrehiredTaxis, _trips),
     "congested-cells": (congestion.CongestedCells, _trips),
     "expiring-congestion": (congestion.ExpiringCongestion, _trips),
-    "daily-tips": (tips.DailyTips, _trips),
+    "daily-tips": (tips.DailyTips, _unordered_trips),
     "cell-tip-records": (tips.CellTipRecords, _trips),
     "tip-forecast": (forecast.TipForecast, _trips),
     "late-trips": (LateTrips, _trips),
-    "taxi-state": (TaxiState, _trips),
+    "taxi-state": (TaxiState, _unordered_trips),
     "tips-by-wait": (custom.CustomJob, _trips),
     "top-routes": (routes.TopRoutes, _message_trips),
     "top-routes-hopping": (routes.HoppingTopRoutes, _message_trips),
@@ -103,7 +113,7 @@ def _query(arguments: Arguments) -> None:
 def _run(arguments: Arguments) -> None:
     """Start or resume a standing job."""
     spark, (job_type, open_source) = build_session(), JOBS[arguments.name]
-    if arguments.max_lateness is not None and open_source is not _message_trips:
+    if arguments.max_lateness is not None and not issubclass(job_type, WindowedJob):
         raise SystemExit(f"{arguments.name} does not take --max-lateness.")
     if arguments.brokers and open_source is _archive:
         raise SystemExit(f"{arguments.name} reads a --source folder, not a topic.")

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+@cache
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class Folder:
     """A folder that every node of the cluster can reach."""
 
@@ -22,8 +29,9 @@ class Folder:
         return f"Folder({self.path!r})"
 
     def _locate(self):
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        location = path_class(self.path)
+        return location.getFileSystem(configuration), location
 
     def exists(self) -> bool:
         system, location = self._locate()
@@ -38,8 +46,12 @@ class Folder:
         system, location = self._locate()
         if not system.exists(location):
             return {}
-        entries = system.listStatus(location)
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
+        # Fetched as one text, `{parent/a,parent/b}`, a long listing takes one call into the JVM.
+        jvm, entries = self.spark._jvm, system.listStatus(location)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        separator = f",{paths[0].getParent()}/" if len(paths) else ","
+        names = f",{listing[1:-1]}".split(separator)
         return {name.removeprefix(prefix): self / name for name in names if name.startswith(prefix)}
 
     def read(self, schema: StructType) -> DataFrame:

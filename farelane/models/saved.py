@@ -14,9 +14,13 @@ from farelane.sinks.runs import current_run, new_run
 
 
 def train_and_save(examples: DataFrame, pipeline_for: Callable[[int], Pipeline], path: str) -> None:
-    """Fit the pipeline made for that many examples. With none, save that there is no model."""
+    """Fit the pipeline made for that many examples. With none, save that there is no model.
+
+    Each row of `examples` stands for the `weight` trips that share its features. Features take
+    few distinct values, so the trips are read only once however many passes the fit makes.
+    """
     with temporary_checkpoints(), new_run(Folder(examples.sparkSession, path)) as run:
-        examples, measured = materialize_and_measure(examples, size=F.count("*"))
+        examples, measured = materialize_and_measure(examples, size=F.sum("weight"))
         if measured["size"]:
             pipeline_for(measured["size"]).fit(examples).save((run / "model").path)
 

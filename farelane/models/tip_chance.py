@@ -1,4 +1,4 @@
-"""The chance that a trip brings any recorded tip: a logistic model of its size, hour and district."""
+"""The chance that a trip brings any recorded tip: a logistic model of fare, hour and district."""
 
 from __future__ import annotations
 
@@ -18,9 +18,9 @@ from farelane.schema import EVENT_TIME
 _DISTRICT_CELLS = 5
 _PENALTY = 10.0
 
-_TIME_OF_DAY = f"2 * pi() * unix_seconds({EVENT_TIME}) / 86400"
+_TIME_OF_DAY = f"2 * pi() * hour({EVENT_TIME}) / 24"
 _MEASURES = {
-    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in PREDICTORS},
+    "log_fare": "rint(5 * log1p(least(greatest(fare_amount, 0), 1000))) / 5",
     **{f"{wave}_{n}": f"{wave}({n} * {_TIME_OF_DAY})" for wave in ("sin", "cos") for n in (1, 2)},
 }
 
@@ -40,13 +40,16 @@ def _pipeline(n_examples: int) -> Pipeline:
     features = FeatureHasher(
         inputCols=[*_MEASURES, "district"], outputCol="features", numFeatures=1 << 14
     )
-    model = LogisticRegression(regParam=_PENALTY / n_examples, standardization=False, maxIter=25)
-    return Pipeline(stages=[features, model.setTol(1e-4)])
+    model = LogisticRegression(
+        weightCol="weight", regParam=_PENALTY / n_examples, standardization=False, maxIter=15
+    )
+    return Pipeline(stages=[features, model])
 
 
 def train(trips: DataFrame, path: str) -> None:
-    examples = _examples(trips).withColumn("label", F.col("tipped").cast("double"))
-    saved.train_and_save(examples.drop("seq", "tipped"), _pipeline, path)
+    label = F.col("tipped").cast("double").alias("label")
+    alike = _examples(trips).groupBy("district", *_MEASURES, label)
+    saved.train_and_save(alike.agg(F.count("*").alias("weight")), _pipeline, path)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.grid import COARSE, on_grid
+from farelane.functions.grid import COARSE, ENDING_CELL, START_CELL, on_grid
 from farelane.functions.numbers import finite, present
 from farelane.models import saved
 from farelane.schema import DURATION
@@ -21,20 +21,14 @@ _DISTRICT_CELLS = 8
 _PENALTY = 2.0
 _LARGEST_LOG = 700
 
+_DISTRICT = f"concat_ws('_', {{0}} DIV {_DISTRICT_CELLS}, {{1}} DIV {_DISTRICT_CELLS})"
 _CATEGORIES = {
-    "hour_of_week": "concat_ws('_', hour(pickup_datetime), weekday(pickup_datetime) >= 5)",
-    **{
-        f"{end}_district": (
-            f"concat_ws('_', {end}_cell_x DIV {_DISTRICT_CELLS}, {end}_cell_y DIV {_DISTRICT_CELLS})"
-        )
-        for end in ("start", "ending")
-    },
-}
-_MEASURES = {
-    "log_straight": "log(0.5 + hypot(dx, dy))",
-    "log_straight_squared": "pow(log(0.5 + hypot(dx, dy)), 2)",
-    "log_by_blocks": "log(0.5 + abs(dx) + abs(dy))",
+    "hour_and_weekend": "concat_ws('_', hour(pickup_datetime), weekday(pickup_datetime) >= 5)",
+    "start_district": _DISTRICT.format(*START_CELL),
+    "ending_district": _DISTRICT.format(*ENDING_CELL),
 }
+_LOG_DISTANCE = "rint(10 * log(0.5 + hypot(dx, dy))) / 10"
+_MEASURES = {"log_distance": _LOG_DISTANCE, "log_distance_squared": f"pow({_LOG_DISTANCE}, 2)"}
 
 
 def _examples(trips: DataFrame) -> DataFrame:
@@ -46,19 +40,19 @@ def _examples(trips: DataFrame) -> DataFrame:
 
 
 def _pipeline(n_examples: int) -> Pipeline:
-    """Few enough features for the normal equations, which take a single pass over the trips."""
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=1 << 10),
-            VectorAssembler(inputCols=[*_MEASURES, "categories"], outputCol="features"),
-            LinearRegression(regParam=_PENALTY / n_examples, standardization=False, solver="normal"),
-        ]
+    """The penalty fades as examples grow, so it only holds back districts with few trips."""
+    categories = FeatureHasher(inputCols=[*_CATEGORIES], outputCol="categories", numFeatures=1024)
+    features = VectorAssembler(inputCols=[*_MEASURES, "categories"], outputCol="features")
+    model = LinearRegression(
+        weightCol="weight", regParam=_PENALTY / n_examples, standardization=False, solver="normal"
     )
+    return Pipeline(stages=[categories, features, model])
 
 
 def train(trips: DataFrame, path: str) -> None:
-    examples = _examples(trips).withColumn("label", F.log("actual_secs"))
-    saved.train_and_save(examples.drop("seq", "actual_secs"), _pipeline, path)
+    alike = _examples(trips).groupBy(*_CATEGORIES, *_MEASURES)
+    examples = alike.agg(F.avg(F.log("actual_secs")).alias("label"), F.count("*").alias("weight"))
+    saved.train_and_save(examples, _pipeline, path)
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:
@@ -67,4 +61,5 @@ def score(trips: DataFrame, path: str) -> DataFrame:
     if model is None:
         return examples.selectExpr("seq", "actual_secs", "CAST(NULL AS DOUBLE) AS predicted_secs")
     seconds = f"exp(least(greatest(prediction, -{_LARGEST_LOG}), {_LARGEST_LOG}))"
-    return model.transform(examples).selectExpr("seq", "actual_secs", f"{seconds} AS predicted_secs")
+    scored = model.transform(examples)
+    return scored.selectExpr("seq", "actual_secs", f"{seconds} AS predicted_secs")

@@ -33,7 +33,7 @@ def not_followed_by(
     """The rows that no later row answers strictly before their `deadline`.
 
     A later row answers, at time `answered_at`, if its `answers` columns equal this row's
-    `waits_on` columns. Whether a deadline has passed yet is for the caller to judge.
+    `waits_on` columns. Whether a deadline has passed yet is for the caller to decide.
     """
     keys = {
         f"_key{index}": F.when(F.col("_waits") == 1, F.col(waiting)).otherwise(F.col(answering))
@@ -67,7 +67,11 @@ def sessions(
     start = F.when(starts, F.struct(*order))
     pieces = (
         previous_across_slices(slicing.assign(df), slicing, before)
-        .withColumns({"first": F.last(start, True).over(so_far), "_nth": F.count(start).over(so_far)})
+        .select(
+            "*",
+            F.last(start, ignorenulls=True).over(so_far).alias("first"),
+            F.count(start).over(so_far).alias("_nth"),
+        )
         .groupBy(*keys, SLICE, "_nth", "first")
         .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
     )

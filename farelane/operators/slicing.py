@@ -11,7 +11,6 @@ whole result. Because they follow the data, they split a crowded second as well
 from __future__ import annotations
 
 import json
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -30,6 +29,7 @@ MIN_SLICE_ROWS_SETTING = "spark.farelane.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 _SAMPLES_PER_SLICE = 25
 _SLICES_PER_PARTITION = 8
+_FEWEST_PARTITIONS = 8
 
 
 def max_slices(df: DataFrame) -> int:
@@ -161,7 +161,10 @@ def _comparable(df: DataFrame, order: Sequence[str]) -> list[tuple[Column, str]]
 
 
 def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
-    """For each key with two slices' worth of rows or more, evenly spaced positions in its order."""
+    """Evenly spaced positions in the order of each hot key.
+
+    A key is hot if it fills two slices and outweighs an average shuffle partition.
+    """
     smallest = min_slice_rows(df)
     stride = min(_SAMPLES_PER_SLICE, smallest)
     key = F.struct(*keys) if keys else F.lit(0)
@@ -170,13 +173,18 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.T
     sample, measured = materialize_and_measure(
         sample.select(key.alias(_KEY), position.alias("at")), size=F.count("*")
     )
-    if measured["size"] < 2 * stride:
+    size = min(measured["size"], stride * max_slices(df))
+    if size < 2 * stride:
         return None
-    in_key = f"OVER (PARTITION BY {_KEY} ORDER BY at)"
+    hot = size // max(shuffle_partitions(df.sparkSession), _FEWEST_PARTITIONS)
     return (
-        sample.sample(fraction=min(1.0, stride * max_slices(df) / measured["size"]), seed=1)
-        .selectExpr("*", f"row_number() {in_key} - 1 nth", f"lead(at, {stride - 1}) {in_key} end")
-        .where(f"nth > 0 AND pmod(nth, {stride}) = 0 AND end IS NOT NULL")
+        sample.sample(fraction=size / measured["size"], seed=1)
+        .selectExpr(
+            "*",
+            f"row_number() OVER (PARTITION BY {_KEY} ORDER BY at) - 1 AS nth",
+            f"count(*) OVER (PARTITION BY {_KEY}) AS n",
+        )
+        .where(f"n > {hot} AND nth BETWEEN 1 AND n - {stride} AND pmod(nth, {stride}) = 0")
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_set("at")).alias("cuts"))
         .toArrow()

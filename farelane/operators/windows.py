@@ -20,6 +20,11 @@ WINDOW_START = "window_start"
 AT, SIGN = "_at", "_sign"
 
 
+def with_event_time(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    """Let stateful operators drop rows, and forget state, more than `delay` behind the latest."""
+    return stream.where(F.isnotnull(time)).withWatermark(time, interval_text(delay))
+
+
 def tumbling(
     df: DataFrame,
     time: str,

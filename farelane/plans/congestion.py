@@ -7,13 +7,15 @@ skipped and there is no backtracking, so 100, 900, 200, 300, 400 holds no chain
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.grid import ROUTE, START_CELL, on_grid
 from farelane.functions.numbers import finite, present
-from farelane.operators.chains import rising_chains
+from farelane.functions.times import micros
+from farelane.operators.chains import first_later_above, rising_chains
 from farelane.operators.joins import lookup_join
 from farelane.operators.quantiles import middle_values
 from farelane.operators.ranking import RANK, highest, top_k
@@ -30,9 +32,17 @@ def chain_trips(trips: DataFrame, needed: Sequence[str]) -> DataFrame:
 
 
 def with_last_seq(kept: DataFrame, order: Sequence[str], length: int) -> DataFrame:
-    """Add `last_seq`, the trip that completes a chain of `length` from this one, if any does."""
+    """Add a trip's `chain` of up to `length` trips, and `last_seq` if one completes it."""
     chains = rising_chains(kept, TAXI, order, DURATION, "seq", length)
-    return chains.select(*kept.columns, F.get("chain", length - 1).alias("last_seq"))
+    return chains.select(*kept.columns, "chain", F.get("chain", length - 1).alias("last_seq"))
+
+
+def with_expiry(kept: DataFrame, order: Sequence[str], within: timedelta) -> DataFrame:
+    """Add `expiry`: the `seq` of the taxi's first later trip that ends `within` or more after."""
+    timed = kept.withColumn("_ended", F.unix_micros(EVENT_TIME))
+    last_in_time = F.col("_ended") + (micros(within) - 1)
+    expiring = first_later_above(timed, TAXI, order, "_ended", last_in_time, "seq", "expiry")
+    return expiring.drop("_ended")
 
 
 def completed(chains: DataFrame) -> DataFrame:

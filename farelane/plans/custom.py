@@ -61,7 +61,9 @@ class CustomReport:
     def keyed(self, paired: DataFrame) -> DataFrame:
         """The window, key and values of each `shaped` trip that has a `previous_trip`."""
         pairs = paired.where(present("previous_trip"))
-        rows = custom.select_matches(pairs, "previous_trip", "trip", self.match, self.matched_schema)
+        rows = custom.select_matches(
+            pairs, "previous_trip", "trip", self.match, self.matched_schema
+        )
         window = floor_time(EVENT_TIME, self.window).alias(WINDOW_START)
         return custom.key_rows(rows, self.key, KEY, "string").select(window, KEY, *self.values)
 

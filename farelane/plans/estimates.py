@@ -55,7 +55,8 @@ def approx_frequent_routes(trips: DataFrame, share: float = 0.001) -> DataFrame:
     )
     return (
         on_grid(trips)
-        .selectExpr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} part", f"{_ROUTE_NUMBER} route")
+        .withColumn("route", F.expr(_ROUTE_NUMBER))
+        .selectExpr("route", f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS part")
         .groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch"), F.expr("count(*) n"))
         .groupBy(F.lit(True))

@@ -71,15 +71,32 @@ def rolling_tip_model(trips: DataFrame, rolling: RollingFit = RollingFit()) -> D
     return fits.selectExpr("seq", "n AS n_trips", *MODEL)
 
 
+def _with_previous_fit(trips: DataFrame, rolling: RollingFit, *kept: str) -> DataFrame:
+    """Each trip with the latest fit that has not seen it, where that fit is unique."""
+    numbered = materialize(_numbered(trips).select(*kept, "nth", TARGET, *PREDICTORS))
+    fits = rolling.fits(numbered.drop(*kept))
+    fits = materialize(fits.selectExpr(f"nth DIV {rolling.every} AS refit", *MODEL))
+    unseen = numbered.withColumn("refit", F.expr(f"(nth - 1) DIV {rolling.every}"))
+    return unseen.join(fits.where(present("beta0")), "refit")
+
+
+def unusual_tips(
+    trips: DataFrame, deviations: float = 4.0, rolling: RollingFit = RollingFit()
+) -> DataFrame:
+    """Tips over `deviations` standard errors from what the model expected before seeing them."""
+    expected = prediction(PREDICTORS)
+    return (
+        _with_previous_fit(trips, rolling, "seq", "medallion")
+        .where(F.abs(F.col(TARGET) - expected) > deviations * F.col("stderr"))
+        .select("seq", "medallion", TARGET, expected.alias("expected_tip"), "stderr")
+    )
+
+
 def tip_forecast_backtest(trips: DataFrame, rolling: RollingFit = RollingFit()) -> DataFrame:
     """Per day, the errors of each fit on the trips between it and the next refit."""
-    numbered = materialize(_numbered(trips).drop("seq", "medallion"))
-    fits = rolling.fits(numbered.drop(EVENT_TIME))
-    fits = materialize(fits.selectExpr(f"nth DIV {rolling.every} AS refit", *MODEL))
     error = prediction(PREDICTORS) - F.col(TARGET)
     return (
-        numbered.withColumn("refit", F.expr(f"(nth - 1) DIV {rolling.every}"))
-        .join(fits.where(present("beta0")), "refit")
+        _with_previous_fit(trips, rolling, EVENT_TIME)
         .groupBy(F.to_date(EVENT_TIME).alias("day"))
         .agg(
             F.count("*").alias("n_scored"),

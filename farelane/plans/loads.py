@@ -16,7 +16,7 @@ from farelane.sinks.runs import current_run, new_run
 from farelane.sinks.tables import UpsertTable, days_of
 from farelane.sources.archive import read_archive
 from farelane.sources.lines import FAULT, decode_lines, is_sound, parse_trips, sound_or_fail
-from farelane.sources.messages import decode_messages
+from farelane.sources.messages import sound_messages
 
 TRIP_IDENTITY = ("medallion", "hack_license", "pickup_datetime", EVENT_TIME)
 
@@ -108,8 +108,7 @@ class TripHistory:
         self._merge(parse_trips(lines, "raw_line").select(*RECORD_FIELDS, "line_id"))
 
     def merge_messages(self, messages: DataFrame) -> None:
-        sound = decode_messages(messages).where(is_sound())
-        self._merge(sound.select(*RECORD_FIELDS, *MESSAGE_ORDER))
+        self._merge(sound_messages(messages))
 
     def _merge(self, versions: DataFrame) -> None:
         latest_first = [F.desc_nulls_last(name) for name in (*MESSAGE_ORDER, "line_id")]

@@ -42,7 +42,7 @@ def short_fares(trips: DataFrame) -> DataFrame:
 
 
 def gridded_trips(trips: DataFrame) -> DataFrame:
-    """Trips on the fine grid with a taxi and both times; `takings` is null on all but short ones."""
+    """Trips on the fine grid with a taxi and both times; only short ones have `takings`."""
     takings = F.when(is_short_fare(), takings_cents()).alias("takings")
     return on_grid(timed_trips(trips), FINE).select("seq", *TAXI_AND_TIMES, *ROUTE, takings)
 

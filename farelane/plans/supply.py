@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.grid import CELL, ENDING_CELL, FINE, ROUTE, START_CELL, as_cell, on_grid
-from farelane.functions.numbers import present
+from farelane.functions.numbers import fraction_sort_key, present
 from farelane.functions.times import HALF_HOUR, QUARTER_HOUR, floor_time, millis_between
 from farelane.operators.patterns import count_around, not_followed_by
+from farelane.operators.ranking import RANK, top_k
 from farelane.operators.running import following, least, previous
 from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans.idle import TAXI, TAXI_AND_TIMES, gap_ms, is_wait, timed_trips
-from farelane.plans.profit import LAST_DROPOFF
+from farelane.plans.profit import LAST_DROPOFF, short_fares
 from farelane.schema import EVENT_ORDER, EVENT_TIME
 from farelane.scratch import materialize
 
@@ -73,10 +74,32 @@ def empty_taxi_snapshots(
     )
 
 
+def best_cells_to_wait(trips: DataFrame, every: timedelta = QUARTER_HOUR, k: int = 10) -> DataFrame:
+    """At every snapshot, the `k` 250 m cells with the best median takings per taxi standing empty.
+
+    The median is that of the short trips from the cell that ended since the snapshot before. Unlike
+    `top_profitable_areas` this ignores outliers, and it counts the taxis that are empty at the
+    time rather than those that turn out to have been.
+    """
+    snapshot = floor_time(EVENT_TIME, every) + every
+    fares = short_fares(trips).withColumn("snapshot_at", snapshot)
+    keys = ["snapshot_at", *CELL]
+    cells = middle_values(fares, keys, "takings").join(empty_taxi_snapshots(trips, every), keys)
+    by = [*fraction_sort_key("-(lower + upper)", "empty_taxis"), *CELL]
+    return top_k(cells, ["snapshot_at"], by, k).selectExpr(
+        "snapshot_at",
+        RANK,
+        *CELL,
+        "(lower + upper) / 200D AS median_takings",
+        "empty_taxis",
+        "(lower + upper) / (200D * empty_taxis) AS profitability",
+    )
+
+
 def empty_moves(trips: DataFrame) -> DataFrame:
     """From which 500 m cell to which taxis go to find their next fare, and how long it takes."""
     kept = on_grid(timed_trips(trips)).select("seq", *TAXI_AND_TIMES, *ROUTE)
-    ends = {"from_x": "previous_x", "from_y": "previous_y"} | dict(zip(("to_x", "to_y"), START_CELL))
+    ends = dict(from_x="previous_x", from_y="previous_y", to_x="start_cell_x", to_y="start_cell_y")
     # After the aggregate a cell has at most one row per cell of the grid.
     from_cell = Window.partitionBy("from_x", "from_y")
     return (

@@ -110,6 +110,11 @@ def empty_taxi_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.empty_taxi_snapshots(read_trips(spark, data_dir))
 
 
+def best_cells_to_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quarter hour, the ten 250 m cells with the best median takings per empty taxi."""
+    return supply.best_cells_to_wait(read_trips(spark, data_dir))
+
+
 def empty_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where taxis go for their next fare, and how long it takes."""
     return supply.empty_moves(read_trips(spark, data_dir))
@@ -200,6 +205,11 @@ def tip_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.tip_forecast_backtest(read_trips(spark, data_dir))
 
 
+def unusual_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips that lie over four standard errors from what the rolling regression expected."""
+    return forecast.unusual_tips(read_trips(spark, data_dir))
+
+
 def tip_models_per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate tip regression for every pickup cell."""
     return forecast.tip_models_per_cell(read_trips(spark, data_dir))
@@ -250,6 +260,16 @@ def trip_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trip_quality_daily(read_trips(spark, data_dir))
 
 
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips arrive later than each of several limits, to choose a watermark by."""
+    return quality.lateness_profile(read_trips(spark, data_dir))
+
+
+def shared_medallions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Medallions whose trips overlap so often that several meters must be reporting them."""
+    return quality.shared_medallions(read_trips(spark, data_dir))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-read messages, offset gaps, bad payloads and lag, per partition and hour."""
     return quality.feed_health(read_messages(spark, data_dir))

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.scratch import work_folder
-from farelane.sources.messages import message_trips
+from farelane.sources.messages import message_trips, sound_messages
 from farelane.sources.replay import replay_archive, replay_messages, replay_trips
 from farelane.sources.tables import read_lines, read_messages, read_trips
 from farelane.streaming.congestion import CongestedCells, ExpiringCongestion
@@ -46,6 +46,12 @@ def _on_message_trips(job: type[Job], spark: SparkSession, data_dir: str) -> Dat
     return _backfill(job, spark, map(message_trips, deliveries))
 
 
+def _on_sound_messages(job: type[Job], spark: SparkSession, data_dir: str) -> DataFrame:
+    """For maxima, which a message that is read twice does not change."""
+    deliveries = replay_messages(read_messages(spark, data_dir))
+    return _backfill(job, spark, map(sound_messages, deliveries))
+
+
 def live_route_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest 30-minute route counts that arriving trips have set."""
     return _on_trips(RouteLeaderboard, spark, data_dir)
@@ -138,12 +144,12 @@ def live_route_tip_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_route_tip_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """From messages, the largest tip on each route in every five minutes."""
-    return _on_message_trips(RouteTipMax, spark, data_dir)
+    return _on_sound_messages(RouteTipMax, spark, data_dir)
 
 
 def live_tip_hall_of_fame(spark: SparkSession, data_dir: str) -> DataFrame:
     """From messages, the biggest tip ever given on each route, ranked."""
-    return _on_message_trips(TipHallOfFame, spark, data_dir)
+    return _on_sound_messages(TipHallOfFame, spark, data_dir)
 
 
 def ingest_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:

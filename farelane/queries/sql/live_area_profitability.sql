@@ -20,6 +20,7 @@ empties AS (
         AND b.dropoff_datetime <= a.dropoff_datetime
     GROUP BY ALL
 )
-SELECT p.seq AS profit_seq, e.seq AS empty_seq, cell_x, cell_y, profit / empty_taxis AS profitability
+SELECT p.seq AS profit_seq, e.seq AS empty_seq, cell_x, cell_y,
+    profit / empty_taxis AS profitability
 FROM profits p JOIN empties e USING (cell_x, cell_y)
 WHERE abs(epoch_us(p.dropoff_datetime) - epoch_us(e.dropoff_datetime)) < 900000000

@@ -22,6 +22,8 @@ from farelane.sources.tables import no_rows, stream_folder
 
 Days = Collection[str] | None
 
+MAX_OPEN_FOLDERS = 16
+
 _DAY = "utc_day"
 _TEXT_SCHEMA = "value string"
 
@@ -38,9 +40,13 @@ def on_days(time: str, days: Collection[str]) -> Column:
     return F.to_date(time).cast("string").isin(*days)
 
 
-def _batches(parent: Folder, before: int | None) -> list[Folder]:
+def _numbers(parent: Folder, before: int | None = None) -> list[int]:
     numbers = sorted(map(int, parent.children("batch=")))
-    return [parent / f"batch={number}" for number in numbers if before is None or number < before]
+    return [number for number in numbers if before is None or number < before]
+
+
+def _batches(parent: Folder, before: int | None) -> list[Folder]:
+    return [parent / f"batch={number}" for number in _numbers(parent, before)]
 
 
 class _BatchFolders:
@@ -50,14 +56,9 @@ class _BatchFolders:
         self.folder = folder
         self._made: dict[str, list[Folder]] = {}
 
-    def _commit(self, draft: Folder, parent: Folder, batch: int) -> None:
-        target = parent / f"batch={batch}"
-        if not target.exists():
-            draft.move_to(target)
-
     def _supersede(self, draft: Folder, parent: Folder, batch: int) -> None:
         """Commit a newer version. The one before stays, for readers and for a repeated batch."""
-        if max(map(int, parent.children("batch=")), default=-1) >= batch:
+        if max(_numbers(parent), default=-1) >= batch:
             return
         made = self._made.setdefault(parent.path, [])
         draft.move_to(parent / f"batch={batch}")
@@ -110,14 +111,36 @@ class AppendTable(_Table):
         """Add the rows of a batch, and return them as stored."""
         with draft_in(self.folder) as draft:
             parts = self._draft(df, draft, None)
-            for part, parent in parts:
-                self._commit(part, parent, batch)
-        return self._load([parent / f"batch={batch}" for _, parent in parts])
+            targets = [parent / f"batch={batch}" for _, parent in parts]
+            for (part, _), target in zip(parts, targets):
+                if not target.exists():
+                    part.move_to(target)
+        return self._load(targets)
 
     def read(self, before: int | None = None, days: Days = None) -> DataFrame:
         parents = self._parents(days)
         return self._load([folder for parent in parents for folder in _batches(parent, before)])
 
+    def look_back(self, before: int, days: Days) -> DataFrame:
+        """`read`, for the job that writes the table and consults it in every batch.
+
+        A day with many batch folders gets a merged copy of them, hidden from other readers, so the
+        number of folders to open stays bounded however often the job is triggered.
+        """
+        folders = []
+        for parent in self._parents(days):
+            merged = parent / "_merged"
+            covered = max(_numbers(merged, before), default=-1)
+            recent = (number for number in _numbers(parent, before) if number > covered)
+            of_day = _batches(merged, before)[-1:] + [parent / f"batch={n}" for n in recent]
+            if len(of_day) > MAX_OPEN_FOLDERS:
+                with draft_in(self.folder) as draft:
+                    self._load(of_day).hint("rebalance").write.parquet(draft.path)
+                    self._supersede(draft, merged, before - 1)
+                of_day = _batches(merged, before)[-1:]
+            folders += of_day
+        return self._load(folders)
+
     def stream(self) -> DataFrame:
         """The rows as they are added, for further jobs to follow."""
         self.folder.create()
@@ -154,7 +177,9 @@ class UpsertTable(_Table):
                 self._supersede(part, parent, batch)
         return self.read(batch + 1, days)
 
-    def upsert(self, df: DataFrame, keys: Sequence[str], batch: int, days: Days = None) -> DataFrame:
+    def upsert(
+        self, df: DataFrame, keys: Sequence[str], batch: int, days: Days = None
+    ) -> DataFrame:
         """Insert the rows of `df`, in place of stored rows with the same keys."""
         stored = self.read(batch, days).withColumn("_key", F.struct(*keys))
         unchanged = stored.join(df.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
@@ -175,8 +200,7 @@ class UpsertTable(_Table):
 
     def next_batch(self) -> int:
         """A batch number above all stored ones, for writers that are not streams."""
-        names = (name for parent in self._parents(None) for name in parent.children("batch="))
-        return max(map(int, names), default=-1) + 1
+        return max((n for parent in self._parents(None) for n in _numbers(parent)), default=-1) + 1
 
 
 class TextLog(AppendTable):

@@ -7,7 +7,6 @@ Readers take both forms and report the same `file_name` for them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelane.session import use_utc
 
@@ -46,7 +45,7 @@ def write_archive(lines: DataFrame, path: str, *parent_folders: str) -> None:
     layout = [*parent_folders, "file"]
     name = r"IF(file_name RLIKE r'\A[\w.-]{1,200}\z', file_name, sha2(file_name, 256)) AS file"
     # Readers strip a byte order mark from the start of a part; an empty line first protects it.
-    line = r"IF(startswith(raw_line, '﻿'), '\n' || raw_line, raw_line)"
+    line = r"IF(startswith(raw_line, '\ufeff'), '\n' || raw_line, raw_line)"
     (
         lines.selectExpr(*parent_folders, name, "line_id", "raw_line")
         .orderBy(*layout, "line_id")

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.times import interval_text
+from farelane.operators.windows import with_event_time
 from farelane.schema import EVENT_TIME, MESSAGE_ID, MESSAGE_ORDER, MESSAGES, RECORD_FIELDS
 from farelane.session import use_utc
 from farelane.sources.lines import decode_lines, is_sound
@@ -65,12 +65,18 @@ def once_each(messages: DataFrame) -> DataFrame:
     """Drop the copies of messages that were read again; copies are equal in every column.
 
     A broker cannot deliver what it has discarded, so a stream only remembers a message for the
-    topic's retention. Set `RETENTION_SETTING` if that is longer than Kafka's default.
+    topic's retention. Set `RETENTION_SETTING` if that is longer than Kafka's default. The time
+    runs from when a message was first read, so none is ever dropped for being old.
     """
-    if messages.isStreaming:
-        retention = messages.sparkSession.conf.get(RETENTION_SETTING, _KAFKA_RETENTION)
-        messages = messages.withWatermark("received_at", retention)
-    return messages.dropDuplicates(list(MESSAGE_ORDER))
+    if not messages.isStreaming:
+        return messages.dropDuplicates(list(MESSAGE_ID))
+    retention = messages.sparkSession.conf.get(RETENTION_SETTING, _KAFKA_RETENTION)
+    return (
+        messages.withColumn("_read_at", F.current_timestamp())
+        .withWatermark("_read_at", retention)
+        .dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+        .drop("_read_at")
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -80,16 +86,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_lines(lines, "_line").withColumn("reason", reason).drop("_line")
 
 
+def sound_messages(messages: DataFrame) -> DataFrame:
+    """The trip in each sound message, with its `MESSAGE_ORDER` columns. Copies stay."""
+    return decode_messages(messages).where(is_sound()).select(*MESSAGE_ORDER, *RECORD_FIELDS)
+
+
 def message_trips(messages: DataFrame, max_lateness: timedelta | None = None) -> DataFrame:
-    """The trip in each sound message, once, with the message's `MESSAGE_ORDER` columns.
+    """`sound_messages`, with each message once.
 
     Trips count however late they are, unless a stream is given a `max_lateness`. That drops later
     ones, and in return lets windowed reports forget the windows that have closed.
     """
-    trips = decode_messages(messages).where(is_sound()).select(*MESSAGE_ORDER, *RECORD_FIELDS)
+    trips = sound_messages(messages)
     if max_lateness is None:
         return once_each(trips)
-    punctual = trips.withWatermark(EVENT_TIME, interval_text(max_lateness))
+    punctual = with_event_time(trips, EVENT_TIME, max_lateness)
     return punctual.dropDuplicates([*MESSAGE_ID, EVENT_TIME])
 
 

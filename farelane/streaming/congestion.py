@@ -9,10 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
-from farelane.functions.times import micros
-from farelane.operators.chains import first_later_above, rising_chains
 from farelane.plans import congestion
-from farelane.plans.idle import TAXI
 from farelane.schema import ARRIVAL_ORDER, DURATION, EVENT_ORDER, EVENT_TIME
 from farelane.scratch import materialize
 from farelane.sinks.tables import UpsertTable
@@ -50,7 +47,7 @@ class CongestedCells(OrderedJob):
 
 
 class ExpiringCongestion(OrderedJob):
-    """Like `CongestedCells`, but gives a chain up when its taxi reports a trip `within` or more later.
+    """Logs chains too, but gives one up when its taxi reports a trip `within` or more later.
 
     The state is the trips of the open chains, at most `length` - 1 for each. A trip whose own
     chain has ended stays only for as long as an open one runs through it.
@@ -64,20 +61,18 @@ class ExpiringCongestion(OrderedJob):
     ):
         super().__init__(folder)
         self.within, self.length = within, length
-        self.members = UpsertTable(folder / "state" / "members", f"{_TRIP}, at bigint, open boolean")
+        self.members = UpsertTable(
+            folder / "state" / "members", f"{_TRIP}, {EVENT_TIME} timestamp, open boolean"
+        )
         self.chains = LabelledLog(folder / "log", "Q4", _CHAIN)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trips = congestion.chain_trips(stream, EVENT_ORDER)
-        marks = {"at": F.unix_micros(EVENT_TIME), "open": F.lit(True)}
-        return trips.withColumns(marks).drop(EVENT_TIME)
+        return congestion.chain_trips(stream, EVENT_ORDER).withColumn("open", F.lit(True))
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
         trips = batch.rows.unionByName(self.members.read(batch.id))
-        last_in_time = F.col("at") + (micros(self.within) - 1)
-        trips = first_later_above(trips, TAXI, ARRIVAL_ORDER, "at", last_in_time, "seq", "expiry")
-        chains = rising_chains(materialize(trips), TAXI, ARRIVAL_ORDER, DURATION, "seq", self.length)
-        chains = materialize(chains.withColumn("last_seq", F.get("chain", self.length - 1)))
+        trips = materialize(congestion.with_expiry(trips, ARRIVAL_ORDER, self.within))
+        chains = materialize(congestion.with_last_seq(trips, ARRIVAL_ORDER, self.length))
 
         in_time = chains.where("open AND (expiry IS NULL OR last_seq < expiry)")
         self.log(self.chains, congestion.completed(in_time), batch)

@@ -1,7 +1,7 @@
 """Consumers that feed several text reports from one stream of messages.
 
 Messages are decoded and validated once, into a stored table. Each report is a query of its own
-that follows that table, so a slow or failed report holds up no other.
+that follows that table, so a slow report holds up no other.
 """
 
 from __future__ import annotations
@@ -17,9 +17,8 @@ from farelane.files import Folder
 from farelane.functions import text
 from farelane.functions.times import MINUTE, SECOND
 from farelane.operators.ranking import RANK
-from farelane.operators.windows import WINDOW_START
+from farelane.operators.windows import WINDOW_START, with_event_time
 from farelane.plans import routes, tips
-from farelane.streaming.event_time import with_event_time
 from farelane.streaming.idle import IdleSumAlerts
 from farelane.streaming.job import Job, wait_for
 from farelane.streaming.routes import TopRoutes
@@ -97,7 +96,7 @@ class WallClockReports(FanOut):
         self.window, self.idle_window = window, idle_window
 
     def trips(self) -> DataFrame:
-        return with_event_time(super().trips(), self.window, INGESTED_AT)
+        return with_event_time(super().trips(), INGESTED_AT, self.window)
 
     def result(self) -> DataFrame:
         """Every report's lines, each with the clock time at which its window ended."""

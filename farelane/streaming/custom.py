@@ -1,10 +1,12 @@
-"""A report made of a user's own functions, kept up on the trip stream."""
+"""Standing jobs that run a user's own functions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.files import Folder
@@ -14,7 +16,7 @@ from farelane.plans.idle import TAXI
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.sinks.tables import UpsertTable, days_of
 from farelane.streaming.carry import KeyedState
-from farelane.streaming.job import Batch, OrderedJob
+from farelane.streaming.job import Batch, LabelledLog, MicroBatchJob, OrderedJob
 
 
 class CustomJob(OrderedJob):
@@ -49,3 +51,28 @@ class CustomJob(OrderedJob):
 
     def result(self) -> DataFrame:
         return self.picked.read()
+
+
+class PerBatchJob(MicroBatchJob):
+    """Logs what a function makes of each micro-batch by itself, with no memory of earlier ones.
+
+    Any report of `plans` will do as `transform`; `schema` declares what it returns. The trigger
+    interval is the window, so the result depends on how the stream happens to be cut.
+    """
+
+    def __init__(
+        self, folder: Folder, transform: Callable[[DataFrame], DataFrame], schema: str, label: str
+    ):
+        super().__init__(folder)
+        self.transform = transform
+        self.results = LabelledLog(folder / "log", label, f"batch_id bigint, {schema}")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def absorb(self, batch: Batch) -> None:
+        made = batch.rows.transform(self.transform)
+        self.log(self.results, made.withColumn("batch_id", F.lit(batch.id)), batch)
+
+    def result(self) -> DataFrame:
+        return self.results.entries()

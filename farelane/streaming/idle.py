@@ -79,7 +79,9 @@ class IdleSumAlerts(MicroBatchJob):
             folder / "state" / "slides", "window_start timestamp, idle_ms decimal(38)", WINDOW_START
         )
         self.alerts = UpsertTable(
-            folder / "alerts", "window_start timestamp, idle_ms bigint, message string", WINDOW_START
+            folder / "alerts",
+            "window_start timestamp, idle_ms bigint, message string",
+            WINDOW_START,
         )
         self.report = TextReport(folder / "report")
 
@@ -96,7 +98,7 @@ class IdleSumAlerts(MicroBatchJob):
 
     def absorb(self, batch: Batch) -> None:
         days, window = batch.facts["days"], self.window
-        history = self.trips.read(batch.id, days)
+        history = self.trips.look_back(batch.id, days)
         nearby = within_reach(history, batch.rows, idle.TAXI, "at", window, window)
         self.trips.append(batch.rows, batch.id)
 
@@ -129,7 +131,8 @@ class UnrehiredTaxis(ClockedJob):
         self.within = within
         self.open_waits = UpsertTable(
             folder / "state" / "open_waits",
-            "seq bigint, medallion string, ending_cell_x int, ending_cell_y int, deadline timestamp",
+            "seq bigint, medallion string, ending_cell_x int, ending_cell_y int,"
+            " deadline timestamp",
         )
         self.alerts = LabelledLog(
             folder / "log",

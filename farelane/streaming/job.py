@@ -55,7 +55,7 @@ class Job(ABC):
 
     @abstractmethod
     def start(self, stream: DataFrame, every: timedelta | None) -> list[StreamingQuery]:
-        """Follow `stream` with a micro-batch `every` so often, or with `None` until it is drained."""
+        """Follow `stream` with a batch `every` so often, or with `None` until it is drained."""
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -66,14 +66,15 @@ class AreaProfitability(OrderedJob):
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
         days, within = batch.facts["days"], self.within
-        old_profits = self.profits.read(batch.id, days)
-        old_empties = self.empties.read(batch.id, days)
+        old_profits = self.profits.look_back(batch.id, days)
+        old_empties = self.empties.look_back(batch.id, days)
         profits = self.profits.append(self._profit_rows(batch), batch.id)
         empties = self.empties.append(self._empty_rows(batch, old_empties), batch.id)
 
         old_empties = within_reach(old_empties, profits, CELL, EVENT_TIME, within, within)
         old_profits = within_reach(old_profits, empties, CELL, EVENT_TIME, within, within)
-        of_new_profits = profit.join_profitability(profits, empties.unionByName(old_empties), within)
+        all_empties = empties.unionByName(old_empties)
+        of_new_profits = profit.join_profitability(profits, all_empties, within)
         of_old_profits = profit.join_profitability(old_profits, empties, within)
         self.log(self.joined, of_new_profits.union(of_old_profits), batch)
 
@@ -82,7 +83,9 @@ class AreaProfitability(OrderedJob):
         return profit.as_profit_rows(self.takings.running(fares, ARRIVAL_ORDER, batch.id, **folds))
 
     def _empty_rows(self, batch: Batch, history: DataFrame) -> DataFrame:
-        paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch.id, **profit.LAST_DROPOFF)
+        paired = self.last_trips.previous(
+            batch.rows, ARRIVAL_ORDER, batch.id, **profit.LAST_DROPOFF
+        )
         events = materialize(profit.empty_events(paired))
         return count_recent_arrivals(events, history, CELL, self.window, "empty_taxis")
 

@@ -44,11 +44,12 @@ class RouteLeaderboard(OrderedJob):
         return {**super().facts(), "days": days_of(EVENT_TIME, before=self.window)}
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        history = self.counts.read(batch.id, batch.facts["days"])
+        history = self.counts.look_back(batch.id, batch.facts["days"])
         counted = count_recent_arrivals(batch.rows, history, ROUTE, self.window, "n_trips")
         updates = self.log(self.counts, counted, batch)
         rivals = self.board.read(batch.id).drop(RANK).unionByName(updates.drop(EVENT_TIME))
-        self.board.replace(leaderboard(rivals, [highest("n_trips"), *ROUTE, "seq"], self.k), batch.id)
+        held = leaderboard(rivals, [highest("n_trips"), *ROUTE, "seq"], self.k)
+        self.board.replace(held, batch.id)
 
     def result(self) -> DataFrame:
         return self.board.read()

@@ -52,7 +52,7 @@ class IngestMessages(MicroBatchJob):
 
 
 class LateTrips(ClockedJob):
-    """Splits trips by a watermark that every single trip moves, unlike Spark's, which moves per batch.
+    """Splits trips by a watermark that every trip moves, where Spark's only moves per batch.
 
     A trip is late if it ended more than `delay` before some trip that arrived earlier. Late trips
     and trips without a drop-off time go to a side table for repair, all others to the main one.
@@ -81,7 +81,7 @@ class LateTrips(ClockedJob):
 
 
 class TaxiState(MicroBatchJob):
-    """Keeps each taxi's latest drop-off, trip count and tips. A late trip displaces no newer one."""
+    """Keeps each taxi's latest drop-off, trip count and tips. A late trip ousts no newer one."""
 
     output_mode = "update"
 
@@ -94,11 +94,12 @@ class TaxiState(MicroBatchJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        dropoff = F.struct(*EVENT_ORDER, "dropoff_longitude", "dropoff_latitude")
         return (
             stream.where(present("medallion", EVENT_TIME))
             .groupBy("medallion")
             .agg(
-                F.max(F.struct(*EVENT_ORDER, "dropoff_longitude", "dropoff_latitude")).alias("last"),
+                F.max(dropoff).alias("last"),
                 F.count("*").alias("n_trips"),
                 F.zeroifnull(F.sum(cents("tip_amount"))).alias("tip_cents"),
             )
@@ -121,7 +122,7 @@ class TaxiState(MicroBatchJob):
 
 
 class ArchiveTotals(MicroBatchJob):
-    """Keeps each taxi's daily totals from a stream of archive lines, in whatever order they come."""
+    """Keeps each taxi's daily totals from a stream of archive lines, in any order."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder)

@@ -94,7 +94,8 @@ class BestTippedTaxi(WindowedJob):
             held.join(now, _TAXI_WINDOW).where("now < tip_cents").select(WINDOW_START),
             days=days_of(WINDOW_START),
         )
-        reopened = self.totals.latest(batch.id + 1, found["days"]).join(fallen, WINDOW_START, "semi")
+        all_totals = self.totals.latest(batch.id + 1, found["days"])
+        reopened = all_totals.join(fallen, WINDOW_START, "semi")
         rivals = held.join(fallen, WINDOW_START, "anti").union(changed).union(reopened)
         winners = self.winners.replace(tips.winners(rivals), batch.id, days)
         entries = tips.report_entries(tips.in_dollars(winners), self.window)

@@ -149,7 +149,7 @@ def _maybe_damaged(rng: random.Random, record: dict) -> str:
     )
     return rng.choice(
         [line_of(record, tip_amount=number), line_of(record, dropoff_datetime=time)] * 4
-        + ["", "   ", line + ",", line[:40], line + "\n", f"{line}\r\n{line}", "﻿" + line]
+        + ["", "   ", line + ",", line[:40], line + "\n", f"{line}\r\n{line}", "\ufeff" + line]
         + [",".join(schema.RECORD_FIELDS), line_of(record, trip_time_in_secs="2147483648")]
         + [line_of(record, pickup_longitude="9" * 25), line_of(record, payment_type='"CRD')]
     )

@@ -10,7 +10,7 @@ from tests.compare import rows_of
 
 
 def test_reduce_merges_a_key_across_batches_and_tasks(spark):
-    rows = [(key, 6 * n * (2 if key == "a" else 1)) for key in ("a", "b", None) for n in range(2, 40)]
+    rows = [(key, step * n) for key, step in (("a", 12), ("b", 6), (None, 5)) for n in range(2, 40)]
     rows.append(("alone", 7))
     df = spark.createDataFrame(rows, "key string, n bigint")
     with defaults(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):

@@ -17,7 +17,8 @@ def data_dir(request, tables, awkward_tables) -> str:
 
 
 def exact(data_dir: str, select: str, source: str, where: str = "true") -> list[tuple]:
-    query = f"SELECT {select} FROM ({sql.statement(source)}) WHERE {where} GROUP BY ALL ORDER BY ALL"
+    rows = sql.statement(source)
+    query = f"SELECT {select} FROM ({rows}) WHERE {where} GROUP BY ALL ORDER BY ALL"
     return duckdb_over(data_dir).sql(query).fetchall()
 
 

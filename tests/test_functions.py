@@ -72,7 +72,8 @@ def test_fractions_sort_exactly_where_doubles_tie(spark):
 
 def test_periods_are_aligned_before_the_epoch_and_with_an_offset(spark):
     trips = trips_frame(spark, [trip(datetime(1969, 12, 31, 23, 59, 59)), trip("03:59:59")])
-    floors = floor_time("dropoff_datetime", HALF_HOUR), floor_time("dropoff_datetime", DAY, 4 * HOUR)
+    time = "dropoff_datetime"
+    floors = floor_time(time, HALF_HOUR), floor_time(time, DAY, 4 * HOUR)
     assert rows_of(trips, *floors) == [
         (datetime(1969, 12, 31, 23, 30), datetime(1969, 12, 31, 4)),
         (at("03:30"), datetime(2024, 2, 29, 4)),

@@ -38,7 +38,7 @@ def test_a_second_load_replaces_the_first_and_deletes_nothing(spark, tmp_path):
 
 
 def test_lines_are_laid_out_in_order_under_their_file_names(spark, tmp_path):
-    files = {"a.csv.gz": [f"line {n}" for n in range(40)], "b.csv.gz": ["﻿marked"]}
+    files = {"a.csv.gz": [f"line {n}" for n in range(40)], "b.csv.gz": ["\ufeffmarked"]}
     write_archive(lines_frame(spark, **files), str(tmp_path / "archive"))
     assert text_in(tmp_path / "archive" / "file=a.csv.gz") == files["a.csv.gz"]
     lines = read_archive(spark, str(tmp_path / "archive")).where("raw_line != ''")

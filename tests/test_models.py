@@ -32,7 +32,8 @@ def test_tip_chance_beats_the_overall_share(spark, data_dir):
 
 
 def test_tip_chance_scores_odd_trips_and_ignores_their_tips(spark, folder):
-    tip_chance.train(trips_frame(spark, [trip(), trip(tip_amount=0.0, fare_amount=3.0)]), folder.path)
+    known = [trip(), trip(tip_amount=0.0, fare_amount=3.0)]
+    tip_chance.train(trips_frame(spark, known), folder.path)
     odd = [trip(pickup_longitude=None), trip(fare_amount=1e300), trip(trip_time_in_secs=-5.0)]
     scored = tip_chance.score(trips_frame(spark, [trip(), trip(tip_amount=0.0), *odd]), folder.path)
     chances = column_of(scored, "tip_chance")
@@ -60,16 +61,16 @@ def test_one_trip_is_enough_to_predict_durations(spark, folder):
 @pytest.mark.parametrize("model", [tip_chance, trip_duration])
 def test_without_training_trips_there_are_no_predictions(spark, folder, model):
     model.train(trips_frame(spark, []), folder.path)
-    assert [row[-1] for row in rows_of(model.score(trips_frame(spark, [trip()]), folder.path))] == [
-        None
-    ]
+    scored = model.score(trips_frame(spark, [trip()]), folder.path)
+    assert [row[-1] for row in rows_of(scored)] == [None]
 
 
 def test_demand_forecast_beats_the_hourly_mean(spark, data_dir):
     pickups = duckdb_over(data_dir).sql(
         f"SELECT x0, y0, date_trunc('hour', pickup_datetime) AS hour, hour < {SPLIT} AS trains"
         f" FROM ({sql.statement('coarse_indexes')})"
-        f" WHERE x0 BETWEEN 1 AND 300 AND y0 BETWEEN 1 AND 300 AND hour >= {SPLIT} - INTERVAL 14 DAY"
+        " WHERE x0 BETWEEN 1 AND 300 AND y0 BETWEEN 1 AND 300"
+        f" AND hour >= {SPLIT} - INTERVAL 14 DAY"
     ).df()
     training = pickups[pickups["trains"]]
     usual = (training.groupby(["x0", "y0", training["hour"].dt.hour]).size() / 14).to_dict()

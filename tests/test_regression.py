@@ -125,6 +125,20 @@ def test_backtest_scores_only_trips_a_fit_has_not_seen(spark):
         assert row[1:] == pytest.approx(expected)
 
 
+def test_unusual_tips_are_judged_by_the_fit_before_them(spark):
+    rows = numbers(130)
+    rows[[3, 59, 120], 3] += 40
+    fits = list(map(least_squares, windows(rows)))
+    expected = [
+        n + 1
+        for n in range(15, len(rows))
+        for betas, stderr in [fits[n // 15 - 1]]
+        if abs(design(rows)[n] @ betas - rows[n, 3]) > 4 * stderr
+    ]
+    result = forecast.unusual_tips(trips_frame(spark, as_trips(rows)), rolling=SHORT)
+    assert [seq for seq, in rows_of(result, "seq")] == expected == [60, 121]
+
+
 def test_models_per_cell(spark):
     sound, constant, collinear = numbers(30, 1), numbers(30, 2), numbers(30, 3)
     constant[:, 2] = 52.1

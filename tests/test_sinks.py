@@ -26,6 +26,17 @@ def test_appending_a_batch_twice_stores_it_once(spark, folder):
     assert table.read(before=1, days=["2024-03-02"]).count() == 1
 
 
+def test_looking_back_merges_folders_without_changing_the_table(spark, folder, monkeypatch):
+    monkeypatch.setattr("farelane.sinks.tables.MAX_OPEN_FOLDERS", 2)
+    table = AppendTable(folder, SCHEMA, by_day="dropoff_datetime")
+    for batch in (0, 1, 2, 3, 3, 4, 5, 6):
+        history = table.look_back(batch, ["2024-03-01"])
+        assert rows_of(history, "tip_amount") == [(earlier,) for earlier in range(batch)]
+        assert len(history.inputFiles()) <= 2
+        table.append(trips_frame(spark, [trip(tip_amount=float(batch))]), batch)
+    assert table.read().count() == spark.read.parquet(folder.path).count() == 7
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(spark, folder):
     table = UpsertTable(folder, SCHEMA, by_day="dropoff_datetime")
     second = at("10:00", 2)

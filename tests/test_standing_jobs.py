@@ -8,11 +8,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelane import schema
+from farelane.functions.times import HOUR, QUARTER_HOUR
+from farelane.operators.joins import interval_join
+from farelane.operators.windows import with_event_time
+from farelane.plans import tips
+from farelane.sinks.console import to_console
 from farelane.sinks.tables import Bookmarks, TextReport
 from farelane.sources.messages import MessageSource, message_trips, sequenced_trips
 from farelane.sources.tables import stream_folder
 from farelane.streaming.congestion import ExpiringCongestion
 from farelane.streaming.consumer import FourReports, WallClockReports
+from farelane.streaming.custom import PerBatchJob
 from farelane.streaming.idle import IdleSumAlerts, UnrehiredTaxis
 from farelane.streaming.routes import HoppingTopRoutes, RouteLeaderboard, TopRoutes
 from farelane.streaming.tables import IngestMessages, LateTrips
@@ -218,3 +224,30 @@ def test_wall_clock_reports_ignore_the_times_that_trips_carry(folder, topic):
         ("top_routes", "(163.0155.0161.0157.0,2)"),
     ]
     assert all(start >= began - timedelta(minutes=1) for *_, start in lines)
+
+
+def test_a_per_batch_job_forgets_earlier_batches(folder):
+    job = PerBatchJob(folder, tips.best_tipped_taxi, "medallion string, tips double", "Q5")
+    feed(job, [trip(), trip()], [trip(), trip(medallion="B", tip_amount=3.0)])
+    assert rows_of(job.result()) == [(0, "A", 4), (1, "B", 3)]
+
+
+def test_a_message_is_never_dropped_for_its_broker_time(folder, topic):
+    job = IngestMessages(folder)
+    for offset, year in enumerate([2999, 2024, 1969]):
+        job.catch_up(topic.deliver([message(offset, trip(), received_at=datetime(year, 1, 1))]))
+    assert job.result().count() == 3
+
+
+def test_two_watermarked_streams_are_joined_under_a_label(spark, folder):
+    inbox = Inbox(spark, Path(folder.path) / "trips", schema.TRIPS)
+    stream = inbox.deliver(numbered([trip("10:00"), trip("10:24:59"), trip("10:25")]))
+    ends = stream.selectExpr("medallion", "seq AS ended", "dropoff_datetime").where("ended = 1")
+    starts = stream.selectExpr("medallion", "seq AS started", "pickup_datetime")
+    times = "dropoff_datetime", "pickup_datetime"
+    sides = (with_event_time(side, time, HOUR) for side, time in zip((ends, starts), times))
+    joined = interval_join(*sides, ["medallion"], *times, QUARTER_HOUR).select("ended", "started")
+    writer = to_console(joined, "near").trigger(availableNow=True).format("memory")
+    checkpoint = (folder / "checkpoint").path
+    writer.start(queryName="near", checkpointLocation=checkpoint).awaitTermination()
+    assert rows_of(spark.table("near")) == [("near", 1, 1), ("near", 1, 2)]
