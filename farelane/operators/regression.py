@@ -128,13 +128,13 @@ def _solve(moments: DataFrame, kept: Sequence[str], p: int) -> DataFrame:
         entries = []
         for i, j in _pairs(variables):
             if i == j == k:
-                swept = f"-1 / {pivot}"
+                swept = "-_scale"
             elif k in (i, j):
-                swept = f"{_at(i, j)} / {pivot}"
+                swept = f"{_at(i, j)} * _scale"
             else:
-                swept = f"{_at(i, j)} - {_at(i, k)} * ({_at(k, j)} / {pivot})"
+                swept = f"{_at(i, j)} - {_at(i, k)} * ({_at(k, j)} * _scale)"
             entries.append(f"{swept} AS {_at(i, j)}")
-        df = df.selectExpr(*passed, *entries)
+        df = df.selectExpr("*", f"1 / {pivot} AS _scale").selectExpr(*passed, *entries)
 
     residual = f"IF({_at(p, p)} <= {_PERFECT} * _spread{p}, 0D, {_at(p, p)})"
     explained = " + ".join(f"{_at(i, p)} * _mean{i}" for i in range(p))

@@ -50,9 +50,19 @@ def completed(chains: DataFrame) -> DataFrame:
     return chains.where(present("last_seq")).selectExpr("seq AS first_seq", "last_seq", *START_CELL)
 
 
-def congested_cells(trips: DataFrame, length: int = CHAIN_TRIPS) -> DataFrame:
-    """The pickup cell of every trip that starts a chain of `length` ever-longer trips."""
-    return completed(with_last_seq(chain_trips(trips, EVENT_ORDER), EVENT_ORDER, length))
+def congested_cells(
+    trips: DataFrame, length: int = CHAIN_TRIPS, within: timedelta | None = None
+) -> DataFrame:
+    """The pickup cell of every trip that starts a chain of `length` ever-longer trips.
+
+    With `within`, the chain's last trip has to end less than that after its first.
+    """
+    kept = chain_trips(trips, EVENT_ORDER)
+    chains = with_last_seq(kept, EVENT_ORDER, length)
+    if within is not None:
+        ends = kept.selectExpr("seq AS last_seq", f"{EVENT_TIME} AS ended")
+        chains = chains.join(ends, "last_seq").where(F.col("ended") < F.col(EVENT_TIME) + within)
+    return completed(chains)
 
 
 def rising_chain_lengths(trips: DataFrame) -> DataFrame:

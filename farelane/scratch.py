@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelane.files import Folder
+from farelane.session import is_local
 
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
@@ -27,7 +28,7 @@ def checkpoint_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and context.master.partition("[")[0] != "local":
+        if not shared and not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="farelane-"))
     return Folder(spark, context.getCheckpointDir())

@@ -54,6 +54,18 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """A stream keeps a state store per shuffle partition, so one machine gets one per core."""
+    if not is_local(spark):
+        return STREAM_SETTINGS
+    cores = spark.sparkContext.defaultParallelism
+    return {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session to UTC, the zone of every trip time, day and report label."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

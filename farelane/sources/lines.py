@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, TimestampType
+from pyspark.sql.types import DoubleType, StringType, TimestampType
 
 from farelane.functions.numbers import finite, present
 from farelane.schema import DURATION, RECORD, RECORD_FIELDS
+from farelane.session import use_utc
 
 # How fields have to be written. Spark's own CSV reader accepts far more than this.
+TEXT_PATTERN = "[^,]*"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 NUMBER_PATTERN = "-?[0-9]+([.][0-9]+)?"
@@ -30,9 +32,14 @@ def decode_lines(df: DataFrame, line: str, whole_seconds: bool = False) -> DataF
     last two, `bad_field` is the position, from 1, of the first field at fault. With
     `whole_seconds` the duration has to be a 32-bit integer.
     """
+    use_utc(df.sparkSession)
+    syntax = [_syntax(name, whole_seconds) for name in RECORD_FIELDS]
+    # One match on the whole line spares nearly every line the matches on its single fields.
+    well_formed = _matches(line, ",".join(pattern for pattern, _ in syntax))
     typed = ", ".join(
-        f"{_decode_field(field, f'get(_fields, {index})', whole_seconds)} AS {field.name}"
-        for index, field in enumerate(RECORD)
+        f"IF(_well_formed OR {_matches(text, pattern)}, {value.format(text)}, NULL) AS {name}"
+        for index, (name, (pattern, value)) in enumerate(zip(RECORD_FIELDS, syntax))
+        for text in [f"get(_fields, {index})"]
     )
     first_null = " ".join(
         f"WHEN {name} IS NULL THEN {position}" for position, name in enumerate(RECORD_FIELDS, 1)
@@ -42,7 +49,7 @@ def decode_lines(df: DataFrame, line: str, whole_seconds: bool = False) -> DataF
     # Filters are not pushed through `inline`, so each line is split and parsed exactly once.
     return (
         df.where(f"{line} != ''")
-        .selectExpr("*", f"split({line}, ',') AS _fields")
+        .selectExpr("*", f"split({line}, ',') AS _fields", f"{well_formed} AS _well_formed")
         .selectExpr(*df.columns, f"inline(array(struct({typed}, size(_fields) AS n_fields)))")
         .selectExpr("*", f"CASE WHEN {miscounted} THEN NULL {first_null} END AS bad_field")
         .selectExpr(
@@ -53,16 +60,19 @@ def decode_lines(df: DataFrame, line: str, whole_seconds: bool = False) -> DataF
     )
 
 
-def _decode_field(field: StructField, text: str, whole_seconds: bool) -> str:
-    if field.name in _TEXTS:
-        return text
-    if field.name in _TIMES:
-        pattern, value = TIME_PATTERN, f"try_cast({text} || 'Z' AS TIMESTAMP_LTZ)"
-    elif whole_seconds and field.name == DURATION:
-        pattern, value = INTEGER_PATTERN, f"CAST(try_cast({text} AS INT) AS DOUBLE)"
-    else:
-        pattern, value = NUMBER_PATTERN, f"try_cast({text} AS DOUBLE)"
-    return rf"IF({text} RLIKE r'\A{pattern}\z', {value}, NULL)"
+def _syntax(name: str, whole_seconds: bool) -> tuple[str, str]:
+    """The pattern that a field has to match, and the SQL that turns such a text into its value."""
+    if name in _TEXTS:
+        return TEXT_PATTERN, "{}"
+    if name in _TIMES:
+        return TIME_PATTERN, "try_cast({} AS TIMESTAMP_LTZ)"
+    if name == DURATION and whole_seconds:
+        return INTEGER_PATTERN, "CAST(try_cast({} AS INT) AS DOUBLE)"
+    return NUMBER_PATTERN, "try_cast({} AS DOUBLE)"
+
+
+def _matches(text: str, pattern: str) -> str:
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
 def is_sound() -> Column:

@@ -51,9 +51,11 @@ def _replay_in_order(table: DataFrame, arrival: Column) -> Iterator[DataFrame]:
     shares = [index / deliveries for index in range(1, deliveries)]
     bounds = table.select(arrival.alias("at")).approxQuantile("at", shares, 0.1 / deliveries)
     delivery = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
+    # The copy is read only once, which would not repay the building of dictionaries.
+    writer = table.withColumn("delivery", delivery).write.option("parquet.enable.dictionary", False)
     return _deliver(
         work_folder(spark, "replay"),
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet,
+        writer.partitionBy("delivery").parquet,
         lambda path: stream_folder(spark, path, table.schema),
     )
 

@@ -18,7 +18,7 @@ from farelane.operators.running import greatest, running
 from farelane.operators.windows import WINDOW_START
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.scratch import materialize_and_measure, temporary_checkpoints
-from farelane.session import STREAM_SETTINGS, defaults
+from farelane.session import defaults, stream_settings
 from farelane.sinks.console import labelled
 from farelane.sinks.runs import open_run
 from farelane.sinks.tables import AppendTable, Bookmarks, days_of
@@ -102,7 +102,7 @@ class MicroBatchJob(Job):
         trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
         checkpoint = (self.folder / "checkpoint").path
-        with defaults(stream.sparkSession, STREAM_SETTINGS):
+        with defaults(stream.sparkSession, stream_settings(stream.sparkSession)):
             return [writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)]
 
     def process(self, rows: DataFrame, batch_id: int) -> None:

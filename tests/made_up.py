@@ -114,6 +114,7 @@ def _crowded_trips(rng: random.Random, n: int) -> list[dict]:
         clock += timedelta(seconds=rng.choice([0] * 4 + [60] * 4 + [300]))
         clock += timedelta(hours=30 * (rng.random() < 0.004))
         dropoff = clock - timedelta(seconds=rng.choice([0] * 25 + [1, 899, 900, 1800, 3600, 86400]))
+        dropoff = dropoff.replace(year=1968) if rng.random() < 0.03 else dropoff
         duration = rng.choice([-60, 0, 60, 120, 120, 300, 600, 900, 901, rng.randrange(1, 1500)])
         record = trip(
             dropoff,

@@ -95,6 +95,13 @@ def test_chains_skip_trips_but_never_backtrack(spark):
     assert rows_of(chains, "first_seq", "last_seq") == [(1, 6), (2, 6)]
 
 
+def test_a_chain_can_be_given_a_time_limit(spark):
+    times = ["10:00", "10:01", "10:30", "10:45", "11:00", "11:00"]
+    trips = trips_frame(spark, [trip(t, trip_time_in_secs=float(n)) for n, t in enumerate(times)])
+    chains = congestion.congested_cells(trips, length=5, within=timedelta(hours=1))
+    assert rows_of(chains, "first_seq", "last_seq") == [(2, 6)]
+
+
 def test_tip_records_totals_and_maxima(spark):
     trips = trips_frame(spark, [trip(tip_amount=tip) for tip in (2.0, 5.0, 1.0)])
     assert column_of(tips.cell_tip_records(trips), "max_tip") == [2, 5, 5]
