@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 
 @cache
-def _hadoop(context: SparkContext):
-    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
 
 
 class Folder:
@@ -28,28 +28,31 @@ class Folder:
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
-    def _locate(self):
-        path_class, configuration = _hadoop(self.spark.sparkContext)
-        location = path_class(self.path)
-        return location.getFileSystem(configuration), location
+    @cached_property
+    def _located(self):
+        """The folder's Hadoop file system and path."""
+        location = self._java("org.apache.hadoop.fs.Path")(self.path)
+        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+
+    def _java(self, class_name: str):
+        return _java_class(self.spark.sparkContext, class_name)
 
     def exists(self) -> bool:
-        system, location = self._locate()
+        system, location = self._located
         return system.exists(location)
 
     def create(self) -> None:
-        system, location = self._locate()
+        system, location = self._located
         system.mkdirs(location)
 
     def children(self, prefix: str) -> dict[str, Folder]:
         """The entries whose names start with `prefix`, by the rest of their names."""
-        system, location = self._locate()
+        system, location = self._located
         if not system.exists(location):
             return {}
         # Fetched as one text, `{parent/a,parent/b}`, a long listing takes one call into the JVM.
-        jvm, entries = self.spark._jvm, system.listStatus(location)
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
         separator = f",{paths[0].getParent()}/" if len(paths) else ","
         names = f",{listing[1:-1]}".split(separator)
         return {name.removeprefix(prefix): self / name for name in names if name.startswith(prefix)}
@@ -60,19 +63,19 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a small new file into the folder."""
-        system, location = (self / name)._locate()
+        system, location = (self / name)._located
         with closing(system.create(location, False)) as stream:
             stream.write(text.encode())
 
     def read_text(self, name: str) -> str:
-        system, location = (self / name)._locate()
+        system, location = (self / name)._located
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that all its files appear at `target` at once."""
-        system, location = self._locate()
-        _, destination = target._locate()
+        system, location = self._located
+        _, destination = target._located
         if system.exists(destination):
             raise FileExistsError(target.path)
         system.mkdirs(destination.getParent())
@@ -81,5 +84,5 @@ class Folder:
 
     def remove(self) -> None:
         """Delete the folder. Only for folders that the calling code made in this run."""
-        system, location = self._locate()
+        system, location = self._located
         system.delete(location, True)

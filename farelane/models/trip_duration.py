@@ -40,12 +40,10 @@ def _examples(trips: DataFrame) -> DataFrame:
 
 
 def _pipeline(n_examples: int) -> Pipeline:
-    """The penalty fades as examples grow, so it only holds back districts with few trips."""
+    """The slight penalty gives the overlapping categories a unique solution."""
     categories = FeatureHasher(inputCols=[*_CATEGORIES], outputCol="categories", numFeatures=1024)
     features = VectorAssembler(inputCols=[*_MEASURES, "categories"], outputCol="features")
-    model = LinearRegression(
-        weightCol="weight", regParam=_PENALTY / n_examples, standardization=False, solver="normal"
-    )
+    model = LinearRegression(weightCol="weight", regParam=_PENALTY / n_examples, solver="normal")
     return Pipeline(stages=[categories, features, model])
 
 

@@ -11,9 +11,9 @@ whole result. Because they follow the data, they split a crowded second as well
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -47,31 +47,37 @@ class Slicing:
     """How one DataFrame's hot keys are cut, along ascending `order` with nulls first.
 
     Slice 0 holds all keys that need no cutting. A hot key has a run of slices to itself, numbered
-    in order, of which only the first can be empty. With no keys the whole table is one key.
+    in order and none of them empty. With no keys the whole table is one key.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    # By slice number: its key's first and last slice, and the order values it begins at.
-    firsts: tuple[int, ...]
-    lasts: tuple[int, ...]
-    begins: tuple[tuple | None, ...]
-    hot_keys: DataFrame | None
+    hot_keys: DataFrame | None = None
+    # By slice number, the first and the last slice of its key.
+    firsts: Sequence[int] = (0,)
+    lasts: Sequence[int] = (0,)
+    # For each order column, a row's value and an array of the values at which slices start.
+    starts: Sequence[tuple[Column, Column]] = ()
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
         """Place about `max_slices` cuts at most. `order` has to be unique within a key."""
         cuts = _find_cuts(df, keys, order)
-        firsts, lasts, begins, hot_keys = [0], [0], [None], None
-        if cuts:
-            for of_key in cuts["cuts"].to_pylist():
-                first, size = len(begins), len(of_key) + 1
-                firsts += [first] * size
-                lasts += [first + size - 1] * size
-                begins += [None, *(tuple(cut.values()) for cut in of_key)]
-            starts = pa.array(sorted(set(firsts[1:])), pa.int32())
-            hot_keys = df.sparkSession.createDataFrame(pa.table({_KEY: cuts[_KEY], SLICE: starts}))
-        return cls(tuple(keys), tuple(order), tuple(firsts), tuple(lasts), tuple(begins), hot_keys)
+        if not cuts:
+            return cls(tuple(keys), tuple(order))
+        firsts, lasts, positions = [0], [0], [None]
+        for of_key in cuts["cuts"].to_pylist():
+            first, size = len(positions), len(of_key) + 1
+            firsts += [first] * size
+            lasts += [first + size - 1] * size
+            positions += [None, *(tuple(cut.values()) for cut in of_key)]
+        starts = [
+            (value, _literal([position and position[index] for position in positions], data_type))
+            for index, (value, data_type) in enumerate(_comparable(df, order))
+        ]
+        first_by_key = {_KEY: cuts[_KEY], SLICE: pa.array(sorted(set(firsts[1:])), pa.int32())}
+        hot_keys = df.sparkSession.createDataFrame(pa.table(first_by_key))
+        return cls(tuple(keys), tuple(order), hot_keys, firsts, lasts, starts)
 
     @property
     def is_cut(self) -> bool:
@@ -81,50 +87,32 @@ class Slicing:
         """Add each row's `SLICE`."""
         if SLICE in df.columns:
             raise ValueError(f"The rows are sliced already; rename their {SLICE} column first.")
-        rows = df.withColumn(SLICE, F.lit(int(self.is_cut)))
         if self.keys and not self.is_cut:
-            return rows
+            return df.withColumn(SLICE, F.lit(0))
         if self.keys:
             same_key = F.expr(" AND ".join(f"{name} <=> {_KEY}.{name}" for name in self.keys))
-            rows = df.join(F.broadcast(self.hot_keys), same_key, "left").fillna({SLICE: 0})
-        # A filter pushed into the search would multiply its steps out; `explode` holds it back.
-        return self._search(rows).select(*df.columns, F.explode(F.array(SLICE)).alias(SLICE))
-
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """Move rows from their key's first slice to their own, by binary search in generated code.
-
-        A row's slice lies from `_least` to `_most`. Each order column narrows that down to the cuts
-        that tie with the row so far, and usually the first column leaves none.
-        """
-        found, least, most = F.col(SLICE), F.col("_least"), F.col("_most")
-        reach = _by_slice(self.lasts)
-        for depth, (value, data_type) in enumerate(_comparable(rows, self.order)):
-            rows = rows.withColumns({"_least": found, "_most": reach, SLICE: F.lit(0)})
-            starts = _literal([begin and begin[depth] for begin in self.begins], data_type)
-            ties = self._ties(depth + 1)
-            decides = max(ties) <= 1
-            for bit in reversed(range(self.lasts[-1].bit_length())):
-                tried = found.bitwiseOR(1 << bit)
-                cut = F.get(starts, tried)
-                if decides:
-                    passed = F.coalesce(cut <= value, cut.isNull())
-                else:
-                    passed = F.coalesce(cut < value, value.isNotNull())
-                passed = (tried <= most) & ((tried <= least) | passed)
-                rows = rows.withColumn(SLICE, F.when(passed, tried).otherwise(found))
-            if decides:
-                break
-            on_cut = (found < most) & F.get(starts, found + 1).eqNullSafe(value)
-            reach = F.when(on_cut, found + F.get(_literal(ties, "int"), found + 1)).otherwise(found)
-        return rows
-
-    def _ties(self, n_columns: int) -> list[int]:
-        """By slice number, how many slices from there on begin alike in the first order columns."""
-        ties = []
-        for prefix, run in groupby(self.begins, lambda begin: begin and begin[:n_columns]):
-            size = len(list(run))
-            ties += range(size, 0, -1) if prefix else [0] * size
-        return ties
+            rows, first = df.join(F.broadcast(self.hot_keys), same_key, "left"), F.col(SLICE)
+            own = F.when(first.isNotNull(), self._search(first)).otherwise(0)
+        else:
+            rows, own = df, self._search(F.lit(1)) if self.is_cut else F.lit(0)
+        # Filters are not pushed through `explode`, so they cannot make the search run twice.
+        return rows.select(*df.columns, F.explode(F.array(own)).alias(SLICE))
+
+    def _search(self, first: Column) -> Column:
+        """A row's slice, by binary search onward from its key's `first`."""
+
+        def advance(found: Column, step: Column) -> Column:
+            tried, has_begun = found + step, F.lit(True)
+            for value, starts in reversed(self.starts):
+                start = F.get(starts, tried)
+                is_earlier = F.coalesce(start < value, start.isNull())
+                has_begun = F.when(start.eqNullSafe(value), has_begun).otherwise(is_earlier)
+            is_same_key = tried <= _look_up(self.lasts, found)
+            return F.when(is_same_key & has_begun, tried).otherwise(found)
+
+        most_cuts = max(map(operator.sub, self.lasts, self.firsts))
+        steps = [1 << bit for bit in reversed(range(most_cuts.bit_length()))]
+        return F.aggregate(_literal(steps, "int"), first, advance)
 
     def window(self) -> WindowSpec:
         """The rows of one key in one slice, in order."""
@@ -132,7 +120,7 @@ class Slicing:
 
     def first_of_key(self) -> Column:
         """The first slice of a row's key, which tells hot keys apart."""
-        return _by_slice(self.firsts)
+        return _look_up(self.firsts, F.col(SLICE))
 
     def resumes(self) -> Column:
         """Whether a row's key began in an earlier slice."""
@@ -140,7 +128,7 @@ class Slicing:
 
     def continues(self) -> Column:
         """Whether a row's key goes on in a later slice."""
-        return F.col(SLICE) < _by_slice(self.lasts)
+        return F.col(SLICE) < _look_up(self.lasts, F.col(SLICE))
 
 
 def _literal(values: Sequence, data_type: str) -> Column:
@@ -148,8 +136,8 @@ def _literal(values: Sequence, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values, default=str)), f"array<{data_type}>")
 
 
-def _by_slice(numbers: Sequence[int]) -> Column:
-    return F.get(_literal(numbers, "int"), F.col(SLICE))
+def _look_up(numbers: Sequence[int], index: Column) -> Column:
+    return F.get(_literal(numbers, "int"), index)
 
 
 def _comparable(df: DataFrame, order: Sequence[str]) -> list[tuple[Column, str]]:

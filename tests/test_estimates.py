@@ -1,7 +1,6 @@
 """Each estimate has to stay within its promised error of the exact answer."""
 
 import math
-from datetime import timedelta
 
 import pytest
 
@@ -65,7 +64,7 @@ def test_routes_per_day_week_and_ever(spark, data_dir):
     result = rows_of(stored.approx_weekly_routes(spark, data_dir))
     assert [row[:2] for row in result] == [(day, len(routes)) for day, routes in days.items()]
     for day, _, *estimated in result:
-        spans = ([d for d in days if day - timedelta(n) < d <= day] for n in (1, 7, 10_000))
+        spans = ([d for d in days if 0 <= (day - d).days < n] for n in (1, 7, math.inf))
         truth = [len({route for d in span for route in days[d]}) for span in spans]
         assert estimated == pytest.approx(truth, rel=0.05)
 
