@@ -16,7 +16,7 @@ from farelane.plans import exports, loads
 from farelane.queries import history, learned, live, stored
 from farelane.session import build_session
 from farelane.sinks.runs import current_run
-from farelane.sources.archive import stream_archive
+from farelane.sources.archive import read_numbered_archive, stream_archive
 from farelane.sources.messages import MessageSource, message_trips, sequenced_trips
 from farelane.sources.tables import read_table, stream_folder
 from farelane.streaming import congestion, consumer, custom, forecast, idle, profit, routes, tips
@@ -129,9 +129,26 @@ def _show(arguments: Arguments) -> None:
 
 
 def _load(arguments: Arguments) -> None:
-    """Load a folder of gzipped archive files into a trip table and a quarantine table."""
-    load = loads.load_archive(build_session(), arguments.source, arguments.output)
-    print(f"Loaded {load.trips.count()} trips and quarantined {load.quarantine.count()} lines.")
+    """Load a folder of gzipped archive files into a trip table."""
+    spark = build_session()
+    if arguments.bad_lines == "quarantine":
+        load = loads.load_archive(spark, arguments.source, arguments.output)
+        print(f"Loaded {load.trips.count()} trips and quarantined {load.quarantine.count()} lines.")
+    else:
+        lines = read_numbered_archive(spark, arguments.source)
+        report = loads.load_strictly(lines, arguments.output, fail=arguments.bad_lines == "fail")
+        report.drop("first_bad_line_id").orderBy("accepted", "file_name").show(truncate=False)
+
+
+def _merge(arguments: Arguments) -> None:
+    """Merge tables of archive lines and of messages into a history of each trip's last version."""
+    spark = build_session()
+    trips = loads.TripHistory(spark, arguments.output)
+    if arguments.lines:
+        trips.merge_lines(read_table(spark, arguments.lines, schema.LINES))
+    if arguments.messages:
+        trips.merge_messages(read_table(spark, arguments.messages, schema.MESSAGES))
+    print(f"The history holds {trips.read().count()} trips.")
 
 
 def _export(arguments: Arguments) -> None:
@@ -183,7 +200,15 @@ def _parser() -> argparse.ArgumentParser:
     for transfer in (load, export):
         transfer.add_argument("--source", required=True)
         transfer.add_argument("--output", required=True)
+    load.add_argument(
+        "--bad-lines", choices=["quarantine", "refuse-file", "fail"], default="quarantine"
+    )
     export.add_argument("--top-routes", action="store_true")
+
+    merge = command("merge", _merge)
+    merge.add_argument("--lines", help="a Parquet table of archive lines")
+    merge.add_argument("--messages", help="a Parquet table of messages")
+    merge.add_argument("--output", required=True, help="the history, new or existing")
     return parser
 
 

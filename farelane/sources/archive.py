@@ -7,6 +7,7 @@ Readers take both forms and report the same `file_name` for them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.session import use_utc
 
@@ -19,6 +20,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return _with_file_name(spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True))
 
 
+def read_numbered_archive(spark: SparkSession, path: str) -> DataFrame:
+    """`read_archive` with a `line_id` that is unique and rises within each gzipped file."""
+    return read_archive(spark, path).withColumn("line_id", F.monotonically_increasing_id())
+
+
 def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of each file that appears under `path`. Spark remembers which files it has read."""
     use_utc(spark)

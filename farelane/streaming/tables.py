@@ -137,8 +137,8 @@ class ArchiveTotals(MicroBatchJob):
             F.to_date(EVENT_TIME).alias("day"),
             "medallion",
             F.lit(1).alias("n_trips"),
-            cents("fare_amount").alias("fare_cents"),
-            cents("tip_amount").alias("tip_cents"),
+            F.zeroifnull(cents("fare_amount")).alias("fare_cents"),
+            F.zeroifnull(cents("tip_amount")).alias("tip_cents"),
         )
 
     def facts(self) -> dict[str, Column]:

@@ -1,5 +1,6 @@
 """Comparing results, whatever their row order and whatever the machine's time zone."""
 
+import math
 from collections import Counter
 
 import duckdb
@@ -32,6 +33,11 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _tally(rows: list[tuple]) -> Counter:
+    """Count equal rows, taking NaN to equal NaN."""
+    return Counter(tuple(value if value == value else math.nan for value in row) for row in rows)
+
+
 def assert_matches_statement(result, name: str, data_dir) -> None:
     """Names, types and values have to be exactly those of the query's SQL statement."""
     with duckdb_over(data_dir) as connection:
@@ -39,7 +45,7 @@ def assert_matches_statement(result, name: str, data_dir) -> None:
         types = [(column, _DUCKDB_TYPES.get(kind, kind.upper())) for column, kind in result.dtypes]
         expected_types = list(zip(stated.columns, map(str, stated.types)))
         assert types == expected_types, f"{types} is not {expected_types}"
-        actual, expected = Counter(rows_of(result)), Counter(stated.fetchall())
+        actual, expected = _tally(rows_of(result)), _tally(stated.fetchall())
     extra, missing = list(actual - expected), list(expected - actual)
     assert not extra and not missing, (
         f"{len(extra)} unexpected rows, such as {extra[:3]}; "

@@ -4,7 +4,7 @@ import pytest
 
 from farelane import cli
 from tests.compare import rows_of
-from tests.made_up import line_of, numbered, trip, write_tables
+from tests.made_up import line_of, message, numbered, trip, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +35,22 @@ def test_export_and_load(tmp_path, capsys):
     assert "Loaded 2 trips and quarantined 0 lines." in capsys.readouterr().out
 
 
+def test_a_load_can_refuse_whole_files(tmp_path, capsys):
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    for name, rest in (("good.csv.gz", ""), ("bad.csv.gz", "made-up damage")):
+        (archive / name).write_bytes(gzip.compress(f"{line_of(trip())}\n{rest}".encode()))
+    run("load", "--source", archive, "--output", tmp_path / "loaded", "--bad-lines", "refuse-file")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|bad.csv.gz|2|1|false|0|\n|good.csv.gz|1|0|true|1|" in shown
+
+
+def test_merge(tmp_path, capsys):
+    write_tables(tmp_path, messages=[message(0, trip()), message(1, trip(tip_amount=3.0))])
+    run("merge", "--messages", tmp_path / "trip_messages.parquet", "--output", tmp_path / "history")
+    assert "The history holds 1 trips." in capsys.readouterr().out
+
+
 def test_a_resumed_job_takes_up_only_new_files(tmp_path, capsys):
     archive, output = tmp_path / "archive", tmp_path / "totals"
     archive.mkdir()
