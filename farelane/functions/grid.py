@@ -13,6 +13,11 @@ ENDING_CELL = ("ending_cell_x", "ending_cell_y")
 ROUTE = (*START_CELL, *ENDING_CELL)
 CELL = ("cell_x", "cell_y")
 
+# The same columns as parts of a schema.
+START_CELL_TYPES, ROUTE_TYPES, CELL_TYPES = (
+    ", ".join(f"{name} int" for name in names) for names in (START_CELL, ROUTE, CELL)
+)
+
 _ENDS = ("pickup", "dropoff")
 
 

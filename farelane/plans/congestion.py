@@ -19,8 +19,7 @@ from farelane.operators.chains import first_later_above, rising_chains
 from farelane.operators.joins import lookup_join
 from farelane.operators.quantiles import middle_values
 from farelane.operators.ranking import RANK, highest, top_k
-from farelane.plans.idle import TAXI
-from farelane.schema import DURATION, EVENT_ORDER, EVENT_TIME
+from farelane.schema import DURATION, EVENT_ORDER, EVENT_TIME, TAXI
 
 CHAIN_TRIPS = 4
 

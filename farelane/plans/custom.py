@@ -17,8 +17,7 @@ from farelane.functions.times import DAY, floor_time
 from farelane.operators import custom
 from farelane.operators.running import previous
 from farelane.operators.windows import WINDOW_START
-from farelane.plans.idle import TAXI
-from farelane.schema import EVENT_ORDER, EVENT_TIME
+from farelane.schema import EVENT_ORDER, EVENT_TIME, TAXI
 from farelane.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

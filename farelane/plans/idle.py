@@ -19,12 +19,9 @@ from farelane.functions.times import HOUR, MINUTE, QUARTER_HOUR, millis, millis_
 from farelane.operators.patterns import sessions
 from farelane.operators.running import count, greatest, least, previous, running, total
 from farelane.operators.windows import WINDOW_START, hopping, leading_sums, trailing_sums
-from farelane.schema import EVENT_ORDER, EVENT_TIME
+from farelane.schema import EVENT_ORDER, EVENT_TIME, TAXI, TAXI_AND_TIMES
 from farelane.scratch import materialize
 
-TAXI = ("medallion",)
-TAXI_AND_TIMES = ("medallion", "pickup_datetime", EVENT_TIME)
-
 LONGEST_WAIT = HOUR
 IDLE_SUM_THRESHOLD = timedelta(minutes=10)
 

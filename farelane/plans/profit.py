@@ -15,8 +15,8 @@ from farelane.operators.joins import interval_join
 from farelane.operators.ranking import RANK, top_k
 from farelane.operators.running import Fold, count, previous, running, total
 from farelane.operators.windows import WINDOW_START, trailing_sums, tumbling
-from farelane.plans.idle import TAXI, TAXI_AND_TIMES, timed_trips
-from farelane.schema import EVENT_ORDER, EVENT_TIME
+from farelane.plans.idle import timed_trips
+from farelane.schema import EVENT_ORDER, EVENT_TIME, TAXI, TAXI_AND_TIMES
 from farelane.scratch import materialize
 
 SHORT_TRIP = QUARTER_HOUR

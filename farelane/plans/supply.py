@@ -16,9 +16,9 @@ from farelane.operators.quantiles import middle_values
 from farelane.operators.ranking import RANK, top_k
 from farelane.operators.running import following, least, previous
 from farelane.operators.windows import WINDOW_START, tumbling
-from farelane.plans.idle import TAXI, TAXI_AND_TIMES, gap_ms, is_wait, timed_trips
+from farelane.plans.idle import gap_ms, is_wait, timed_trips
 from farelane.plans.profit import LAST_DROPOFF, short_fares
-from farelane.schema import EVENT_ORDER, EVENT_TIME
+from farelane.schema import EVENT_ORDER, EVENT_TIME, TAXI, TAXI_AND_TIMES
 from farelane.scratch import materialize
 
 

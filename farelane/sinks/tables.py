@@ -98,6 +98,8 @@ class _Table(_BatchFolders):
             return [(draft, self.folder)]
         self._arrange(df).write.save(draft.path, self.format, partitionBy=_DAY)
         written = draft.children(f"{_DAY}=")
+        if days is not None and (others := set(written) - set(days)):
+            raise ValueError(f"Rows on {sorted(others)} would replace days that were not named.")
         for day in set(days or ()) - set(written):
             written[day] = draft / f"{_DAY}={day}"
             written[day].create()
@@ -147,6 +149,17 @@ class AppendTable(_Table):
         return stream_folder(self.folder.spark, self.folder.path, self.schema)
 
 
+class LabelledLog(AppendTable):
+    """An append-only table whose rows all carry the `label` of their report."""
+
+    def __init__(self, folder: Folder, label: str, schema: str, by_day: str | None = None):
+        super().__init__(folder, f"label string, {schema}", by_day)
+        self.label = label
+
+    def entries(self) -> DataFrame:
+        return self.read().drop("label")
+
+
 class ChangeLog(AppendTable):
     """Rows can change, and the table is too large to rewrite: readers take each key's latest."""
 
@@ -171,7 +184,7 @@ class UpsertTable(_Table):
         return self._load([folders[-1] for folders in versions if folders])
 
     def replace(self, df: DataFrame, batch: int, days: Days = None) -> DataFrame:
-        """Make `df` the content of `days` and of the days its rows fall on; return it as stored."""
+        """Make `df` the content of `days`, or of the days it falls on, and return it as stored."""
         with draft_in(self.folder) as draft:
             for part, parent in self._draft(df, draft, days):
                 self._supersede(part, parent, batch)

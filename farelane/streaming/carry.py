@@ -19,11 +19,6 @@ from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.scratch import materialize
 from farelane.sinks.tables import UpsertTable
 
-ROUTE_TYPES = "start_cell_x int, start_cell_y int, ending_cell_x int, ending_cell_y int"
-START_CELL_TYPES = "start_cell_x int, start_cell_y int"
-CELL_TYPES = "cell_x int, cell_y int"
-EVENT_TYPES = "seq bigint, dropoff_datetime timestamp"
-
 
 class KeyedState:
     """One stored row per key."""

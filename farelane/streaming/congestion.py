@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
+from farelane.functions.grid import START_CELL_TYPES
 from farelane.plans import congestion
 from farelane.schema import ARRIVAL_ORDER, DURATION, EVENT_ORDER, EVENT_TIME
 from farelane.scratch import materialize
-from farelane.sinks.tables import UpsertTable
-from farelane.streaming.carry import START_CELL_TYPES
-from farelane.streaming.job import Batch, LabelledLog, OrderedJob
+from farelane.sinks.tables import LabelledLog, UpsertTable
+from farelane.streaming.job import Batch, OrderedJob
 
 _TRIP = f"seq bigint, medallion string, {DURATION} double, {START_CELL_TYPES}"
 _CHAIN = f"first_seq bigint, last_seq bigint, {START_CELL_TYPES}"

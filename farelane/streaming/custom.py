@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.files import Folder
 from farelane.operators.windows import WINDOW_START
 from farelane.plans.custom import KEY, TIPS_BY_WAIT, CustomReport
-from farelane.plans.idle import TAXI
-from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
-from farelane.sinks.tables import UpsertTable, days_of
+from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, TAXI
+from farelane.sinks.tables import LabelledLog, UpsertTable, days_of
 from farelane.streaming.carry import KeyedState
-from farelane.streaming.job import Batch, LabelledLog, MicroBatchJob, OrderedJob
+from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob
 
 
 class CustomJob(OrderedJob):
@@ -39,13 +38,12 @@ class CustomJob(OrderedJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.report.shaped(stream)
 
-    def facts(self) -> dict[str, Column]:
-        return {**super().facts(), "days": days_of(EVENT_TIME, before=self.report.window)}
-
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        days = batch.facts["days"]
         paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch.id, previous_trip="trip")
-        rows = self.reduced.read(batch.id, days).unionByName(self.report.keyed(paired))
+        keyed = self.report.keyed(paired)
+        added, touched = materialize_and_measure(keyed, days=days_of(WINDOW_START))
+        days = touched["days"]
+        rows = self.reduced.read(batch.id, days).unionByName(added)
         reduced = self.reduced.replace(self.report.reduced(rows), batch.id, days)
         self.picked.replace(self.report.picked(reduced), batch.id, days)
 

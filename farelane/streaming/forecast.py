@@ -12,8 +12,8 @@ from farelane.operators.running import count, running
 from farelane.plans.forecast import PREDICTORS, TARGET, RollingFit, observations
 from farelane.schema import ARRIVAL_ORDER
 from farelane.scratch import materialize
-from farelane.sinks.tables import UpsertTable
-from farelane.streaming.job import Batch, LabelledLog, OrderedJob
+from farelane.sinks.tables import LabelledLog, UpsertTable
+from farelane.streaming.job import Batch, OrderedJob
 
 
 class TipForecast(OrderedJob):

@@ -9,14 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
+from farelane.functions.grid import CELL_TYPES
 from farelane.functions.times import HOUR, MINUTE, QUARTER_HOUR
 from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import idle, supply
-from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ID
+from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ID, TAXI, TAXI_AND_TIMES
 from farelane.scratch import materialize, materialize_and_measure
-from farelane.sinks.tables import AppendTable, TextReport, UpsertTable, days_of, on_days
-from farelane.streaming.carry import CELL_TYPES, KeyedState, within_reach
-from farelane.streaming.job import Batch, ClockedJob, LabelledLog, MicroBatchJob, OrderedJob
+from farelane.sinks.tables import (
+    AppendTable,
+    LabelledLog,
+    TextReport,
+    UpsertTable,
+    days_of,
+    on_days,
+)
+from farelane.streaming.carry import KeyedState, within_reach
+from farelane.streaming.job import Batch, ClockedJob, MicroBatchJob, OrderedJob
 
 
 class IdleMeanAlerts(OrderedJob):
@@ -26,12 +34,12 @@ class IdleMeanAlerts(OrderedJob):
         super().__init__(folder)
         self.threshold = threshold
         self.last_trips = KeyedState(
-            folder / "state" / "last_trips", idle.TAXI, f"medallion string, {EVENT_TIME} timestamp"
+            folder / "state" / "last_trips", TAXI, f"medallion string, {EVENT_TIME} timestamp"
         )
         self.alerts = LabelledLog(folder / "log", "Q3", "seq bigint, mean_idle_time double")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return idle.timed_trips(stream).select("seq", *idle.TAXI_AND_TIMES)
+        return idle.timed_trips(stream).select("seq", *TAXI_AND_TIMES)
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
         paired = self.last_trips.previous(
@@ -87,7 +95,7 @@ class IdleSumAlerts(MicroBatchJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         at = F.col(self.time).alias("at")
-        return idle.timed_trips(stream).select(at, *MESSAGE_ID, *idle.TAXI_AND_TIMES)
+        return idle.timed_trips(stream).select(at, *MESSAGE_ID, *TAXI_AND_TIMES)
 
     def facts(self) -> dict[str, Column]:
         """The days whose alerts a batch can change, and the days whose gaps those alerts sum."""
@@ -99,7 +107,7 @@ class IdleSumAlerts(MicroBatchJob):
     def absorb(self, batch: Batch) -> None:
         days, window = batch.facts["days"], self.window
         history = self.trips.look_back(batch.id, days)
-        nearby = within_reach(history, batch.rows, idle.TAXI, "at", window, window)
+        nearby = within_reach(history, batch.rows, TAXI, "at", window, window)
         self.trips.append(batch.rows, batch.id)
 
         both = batch.rows.withColumn("is_new", F.lit(True))

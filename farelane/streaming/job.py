@@ -21,7 +21,7 @@ from farelane.scratch import materialize_and_measure, temporary_checkpoints
 from farelane.session import defaults, stream_settings
 from farelane.sinks.console import labelled
 from farelane.sinks.runs import open_run
-from farelane.sinks.tables import AppendTable, Bookmarks, days_of
+from farelane.sinks.tables import Bookmarks, LabelledLog, days_of
 from farelane.sources.tables import no_rows
 
 
@@ -173,14 +173,3 @@ class ClockedJob(OrderedJob):
 
 def _instant(epoch_micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
-
-
-class LabelledLog(AppendTable):
-    """An append-only table whose rows all carry the `label` of their report."""
-
-    def __init__(self, folder: Folder, label: str, schema: str, by_day: str | None = None):
-        super().__init__(folder, f"label string, {schema}", by_day)
-        self.label = label
-
-    def entries(self) -> DataFrame:
-        return self.read().drop("label")

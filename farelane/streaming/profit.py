@@ -9,23 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
-from farelane.functions.grid import CELL
+from farelane.functions.grid import CELL, CELL_TYPES
 from farelane.functions.money import dollars
 from farelane.functions.times import DAY, HALF_HOUR, QUARTER_HOUR
 from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import profit
-from farelane.plans.idle import TAXI
-from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
+from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, EVENT_TYPES, TAXI
 from farelane.scratch import materialize
-from farelane.sinks.tables import AppendTable, UpsertTable, days_of
-from farelane.streaming.carry import (
-    CELL_TYPES,
-    EVENT_TYPES,
-    KeyedState,
-    count_recent_arrivals,
-    within_reach,
-)
-from farelane.streaming.job import Batch, LabelledLog, OrderedJob, WindowedJob
+from farelane.sinks.tables import AppendTable, LabelledLog, UpsertTable, days_of
+from farelane.streaming.carry import KeyedState, count_recent_arrivals, within_reach
+from farelane.streaming.job import Batch, OrderedJob, WindowedJob
 
 
 class AreaProfitability(OrderedJob):

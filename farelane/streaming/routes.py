@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from farelane.files import Folder
 from farelane.functions import text
-from farelane.functions.grid import ROUTE
+from farelane.functions.grid import ROUTE, ROUTE_TYPES
 from farelane.functions.times import FIVE_MINUTES, HALF_HOUR
 from farelane.operators.ranking import RANK, highest, leaderboard
 from farelane.operators.windows import WINDOW_START
 from farelane.plans import routes
 from farelane.plans.exports import with_footers
-from farelane.schema import EVENT_TIME
+from farelane.schema import EVENT_TIME, EVENT_TYPES
 from farelane.sinks.console import print_rankings
-from farelane.sinks.tables import TextReport, UpsertTable, days_of
-from farelane.streaming.carry import EVENT_TYPES, ROUTE_TYPES, count_recent_arrivals
-from farelane.streaming.job import Batch, LabelledLog, OrderedJob, WindowedJob
+from farelane.sinks.tables import LabelledLog, TextReport, UpsertTable, days_of
+from farelane.streaming.carry import count_recent_arrivals
+from farelane.streaming.job import Batch, OrderedJob, WindowedJob
 
 
 class RouteLeaderboard(OrderedJob):

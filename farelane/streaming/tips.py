@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.files import Folder
 from farelane.functions import text
-from farelane.functions.grid import ROUTE, START_CELL
+from farelane.functions.grid import ROUTE, ROUTE_TYPES, START_CELL, START_CELL_TYPES
 from farelane.functions.numbers import present
 from farelane.functions.times import DAY, FIVE_MINUTES, HALF_HOUR
 from farelane.operators.ranking import RANK, highest, leaderboard, top_k
@@ -21,9 +21,17 @@ from farelane.plans.exports import with_footers
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ORDER
 from farelane.scratch import materialize_and_measure
 from farelane.sinks.console import print_rankings
-from farelane.sinks.tables import ChangeLog, TextLog, TextReport, UpsertTable, days_of, on_days
-from farelane.streaming.carry import ROUTE_TYPES, START_CELL_TYPES, KeyedState
-from farelane.streaming.job import Batch, LabelledLog, MicroBatchJob, OrderedJob, WindowedJob
+from farelane.sinks.tables import (
+    ChangeLog,
+    LabelledLog,
+    TextLog,
+    TextReport,
+    UpsertTable,
+    days_of,
+    on_days,
+)
+from farelane.streaming.carry import KeyedState
+from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob, WindowedJob
 
 _TAXI_WINDOW = [WINDOW_START, "medallion"]
 _TAXI_TIPS = "window_start timestamp, medallion string, tip_cents bigint"
