@@ -36,10 +36,10 @@ def decode_lines(df: DataFrame, line: str, whole_seconds: bool = False) -> DataF
     syntax = [_syntax(name, whole_seconds) for name in RECORD_FIELDS]
     # One match on the whole line spares nearly every line the matches on its single fields.
     well_formed = _matches(line, ",".join(pattern for pattern, _ in syntax))
+    texts = (f"get(_fields, {index})" for index in range(len(RECORD_FIELDS)))
     typed = ", ".join(
         f"IF(_well_formed OR {_matches(text, pattern)}, {value.format(text)}, NULL) AS {name}"
-        for index, (name, (pattern, value)) in enumerate(zip(RECORD_FIELDS, syntax))
-        for text in [f"get(_fields, {index})"]
+        for name, text, (pattern, value) in zip(RECORD_FIELDS, texts, syntax)
     )
     first_null = " ".join(
         f"WHEN {name} IS NULL THEN {position}" for position, name in enumerate(RECORD_FIELDS, 1)

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from farelane.files import Folder
 from farelane.operators.windows import WINDOW_START
 from farelane.plans.custom import KEY, TIPS_BY_WAIT, CustomReport
-from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, TAXI
+from farelane.schema import ARRIVAL_ORDER, TAXI
+from farelane.scratch import materialize_and_measure
 from farelane.sinks.tables import LabelledLog, UpsertTable, days_of
 from farelane.streaming.carry import KeyedState
 from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob

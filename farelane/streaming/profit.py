@@ -87,7 +87,7 @@ class AreaProfitability(OrderedJob):
 
 
 class MedianTakings(WindowedJob):
-    """Estimates each cell's median takings per day, a figure that huge tips and refunds leave be.
+    """Estimates each cell's median takings per day, which huge tips and refunds do not distort.
 
     The state of a cell and day is a quantile sketch whose rank error is at most 1 / `accuracy`.
     """

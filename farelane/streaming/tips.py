@@ -164,7 +164,7 @@ class RouteTipTotals(MicroBatchJob):
 
 
 class RouteTipMax(WindowedJob):
-    """Keeps the largest tip per route and window, and prints each window's `shown` largest news."""
+    """Keeps the largest tip per route and window, and prints each window's top changes."""
 
     def __init__(self, folder: Folder, window: timedelta = FIVE_MINUTES, shown: int = 10):
         super().__init__(folder)

@@ -45,6 +45,8 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, folder):
     table.upsert(changed, ["medallion"], 1, ["2024-03-02"])
     assert rows_of(table.read(), "medallion", "tip_amount") == [(None, 9), ("A", 2), ("A", 2)]
     assert names_in(folder / "utc_day=2024-03-01") == ["batch=0"]
+    with pytest.raises(ValueError, match="not named"):
+        table.upsert(changed, ["medallion"], 2, ["2024-03-01"])
     table.replace(changed.limit(0), 2, ["2024-03-02"])
     assert rows_of(table.read(), "dropoff_datetime") == [(at("10:10"),)]
 
