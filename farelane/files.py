@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 
 @cache
-def _java_class(context: SparkContext, name: str):
+def java_class(context: SparkContext, name: str):
     return getattr(context._jvm, name)
 
 
@@ -35,7 +35,7 @@ class Folder:
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
     def _java(self, class_name: str):
-        return _java_class(self.spark.sparkContext, class_name)
+        return java_class(self.spark.sparkContext, class_name)
 
     def exists(self) -> bool:
         system, location = self._located

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from farelane.files import Folder
+from farelane.files import Folder, java_class
 from farelane.session import is_local
 
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
@@ -55,6 +55,11 @@ def materialize_and_measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(df.observe(observation, *named)), observation.get
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the shuffle files of finished writes, which Spark does only on a garbage collection."""
+    java_class(spark.sparkContext, "java.lang.System").gc()
+
+
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
     """Delete the checkpoints made inside the block, so a standing job does not pile them up."""
