@@ -97,7 +97,7 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     if _is_byte_level(tokenizer):
         as_latin1 = _byte_alphabet()
-        pieces = {n: token.translate(as_latin1).encode("latin-1") for token, n in vocabulary.items()}
+        pieces = {n: token.translate(as_latin1).encode("latin1") for token, n in vocabulary.items()}
     else:
         pieces = {n: token.encode() for token, n in vocabulary.items()}
     pieces |= {n: str(token).encode() for n, token in tokenizer.get_added_tokens_decoder().items()}

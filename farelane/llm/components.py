@@ -1,7 +1,7 @@
 """Distributed union-find.
 
 Each task unites a bounded share of the links. A node that got different roots in different tasks
-links those roots, and the same is done to that smaller graph until no such node is left.
+links those roots, and the same is done to that smaller graph, until one share holds what is left.
 """
 
 from __future__ import annotations
@@ -48,9 +48,10 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     a node's links meet in one task unless they are too many for one.
     """
     links, measured = materialize_and_measure(links.where("node != root"), size=F.count("*"))
-    if not measured["size"]:
-        return links.withColumnRenamed("root", "component")
     tasks = math.ceil(2 * measured["size"] / links_per_task)
+    if tasks <= 1:
+        rooted = links.coalesce(1).mapInArrow(_unite_all, LINKS)
+        return materialize(rooted.withColumnRenamed("root", "component"))
     both_ways = links.select("node", "root").union(links.select("root", "node"))
     rooted = both_ways.repartitionByRange(tasks, "node", "root").mapInArrow(_unite_all, LINKS)
     # A node has at most one row per task.

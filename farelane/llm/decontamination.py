@@ -20,6 +20,7 @@ from farelane.llm.tables import (
     one_row_per_key,
     store,
     temporary_tables,
+    texts_only,
 )
 from farelane.scratch import materialize
 
@@ -27,21 +28,13 @@ _CANDIDATE = ["phrase_id", "doc_id", "start"]
 _POSTING = ["doc_id", "position", "term"]
 
 
-def postings(docs: DataFrame) -> DataFrame:
-    """Every `term` of the documents with its `doc_id` and `position`, counted from 0.
+def write_index(docs: DataFrame, path: str) -> DataFrame:
+    """Store every `term` with its `doc_id` and `position`, from 0, to search for many benchmarks.
 
-    Each partition is the index of its own documents, with a term's postings next to each other.
-    Null texts have no terms. Ids are made a key by `one_row_per_key`; other columns are ignored.
+    Each file is the index of its own documents, with a term's postings next to each other. Null
+    texts have no terms. Ids are made a key by `one_row_per_key`, and other columns are ignored.
     """
-    numbered = F.posexplode(words.matches("text", words.TERM)).alias("position", "term")
-    rows = keyed_texts(docs).select("doc_id", numbered)
-    rows = rows.select(words.ascii_lower(F.col("term")).alias("term"), "doc_id", "position")
-    return rows.sortWithinPartitions(F.hash("term"))
-
-
-def write_index(docs: DataFrame, path: str) -> DataFrame:
-    """Store the `postings` in a new folder, to search them for many benchmarks."""
-    return store(postings(docs), Folder(docs.sparkSession, path))
+    return store(_postings(keyed_texts(docs)), Folder(docs.sparkSession, path))
 
 
 def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -93,12 +86,9 @@ def contamination(
     without an id hits words but is not listed, and a repeated one is listed once. `index` is what
     `write_index` returned for the documents; without it they are indexed for this call.
     """
-    texts = keyed_texts(docs)
-    windows = _item_windows(benchmark, window)
-    phrases = windows.select("terms").distinct()
-    phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
+    texts, phrases = keyed_texts(docs), _phrases(benchmark, window)
     with temporary_tables() as store_for_now:
-        index = store_for_now(postings(texts)) if index is None else index
+        index = store_for_now(_postings(texts)) if index is None else index
         found = materialize(find_phrases(index, phrases, slop))
         lengths = materialize(index.groupBy("doc_id").agg(F.count("*").alias("n_words")))
 
@@ -110,7 +100,7 @@ def contamination(
     items = (
         found.select("doc_id", "phrase_id")
         .distinct()
-        .join(windows.join(phrases, "terms").select("phrase_id", "item_id"), "phrase_id")
+        .join(phrases.select("phrase_id", F.explode("item_ids").alias("item_id")), "phrase_id")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
@@ -128,15 +118,30 @@ def drop_contaminated(
 ) -> DataFrame:
     """The documents in which `contamination` finds nothing, with all their columns."""
     docs = one_row_per_key(docs, "doc_id")
-    leaking = contamination(docs, benchmark, window, slop).where("contaminated").select("doc_id")
-    return docs.join(join_side(leaking), "doc_id", "anti").to(docs.schema)
+    with temporary_tables() as store_for_now:
+        index = store_for_now(_postings(texts_only(docs)))
+        found = find_phrases(index, _phrases(benchmark, window), slop)
+        leaking = join_side(found.select("doc_id").distinct())
+    return docs.join(leaking, "doc_id", "anti").to(docs.schema)
 
 
-def _item_windows(benchmark: DataFrame, size: int) -> DataFrame:
+def _postings(texts: DataFrame) -> DataFrame:
+    numbered = F.posexplode(words.matches("text", words.TERM)).alias("position", "term")
+    rows = texts.select("doc_id", numbered)
+    rows = rows.select(words.ascii_lower(F.col("term")).alias("term"), "doc_id", "position")
+    return rows.sortWithinPartitions(F.hash("term"))
+
+
+def _phrases(benchmark: DataFrame, size: int) -> DataFrame:
+    """The items' distinct windows, each with a `phrase_id` and the `item_ids` that have it."""
     items = benchmark.select("item_id", words.terms("text").alias("terms")).where("size(terms) > 0")
     first = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("terms") - size + 1)))
-    windows = items.withColumn("first", first)
-    return windows.select("item_id", F.slice("terms", "first", size).alias("terms")).distinct()
+    return materialize(
+        items.withColumn("first", first)
+        .groupBy(F.slice("terms", "first", size).alias("terms"))
+        .agg(F.collect_set("item_id").alias("item_ids"))
+        .withColumn("phrase_id", F.monotonically_increasing_id())
+    )
 
 
 def _by_rarity(terms: DataFrame, index: DataFrame) -> DataFrame:
@@ -144,8 +149,8 @@ def _by_rarity(terms: DataFrame, index: DataFrame) -> DataFrame:
     asked = join_side(terms.select("term").distinct())
     frequencies = index.join(asked, "term", "semi").groupBy("term").count()
     order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    ranked = terms.join(frequencies, "term", "left").withColumn("rarity", F.row_number().over(order))
-    return ranked.drop("count")
+    counted = terms.join(frequencies, "term", "left")
+    return counted.withColumn("rarity", F.row_number().over(order)).drop("count")
 
 
 def _walk(found: Column) -> Column:

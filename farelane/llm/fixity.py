@@ -98,7 +98,7 @@ def locate_damage(expected: MerkleTrees, actual: MerkleTrees) -> DataFrame:
 
 
 def audit(expected: MerkleTrees, actual: MerkleTrees) -> DataFrame:
-    """`compare_roots` with what `locate_damage` finds. An intact file has one row and no finding."""
+    """`compare_roots` with what `locate_damage` finds. An intact file has one row, no finding."""
     return compare_roots(expected, actual).join(locate_damage(expected, actual), "archive", "left")
 
 

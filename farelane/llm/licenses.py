@@ -147,7 +147,8 @@ def scan(
             family, probability = model.predict(paragraphs)
             found = np.flatnonzero(probability >= min_probability)
             of_family = model.template_family == family[found, None]
-            similarity = (model.similarities([paragraphs[n] for n in found]) * of_family).max(axis=1)
+            similarities = model.similarities([paragraphs[n] for n in found])
+            similarity = (similarities * of_family).max(axis=1)
             fields = {
                 "paragraph": found - bounds[np.searchsorted(bounds, found, "right") - 1],
                 "family": pa.array(model.families).take(family[found]),
@@ -192,7 +193,7 @@ def _background(docs: DataFrame, size: int) -> list[bytes]:
 def _examples(
     wordings: list[list[bytes]], background: list[bytes], chance: random.Random
 ) -> tuple[list[bytes], np.ndarray]:
-    """Shuffled paragraphs and their classes: templates with noise, ordinary lines and near misses."""
+    """Shuffled paragraphs and their classes: noisy templates, ordinary lines and near misses."""
     ordinary = background or [b""]
     jargon = sorted({word for own in wordings for text in own for word in text.lower().split()})
 

@@ -91,7 +91,8 @@ def train(
     columns = {name: rows[name].to_numpy() for name in rows.column_names}
     good = columns["good"] & ~(columns["toxic"] & (columns["n_flagged_words"] > 0))
     trends = [trend for _, _, trend in FEATURES]
-    return QualityModel(fit_forest(features(columns), good.astype(float), trends, boosting), flagged)
+    forest = fit_forest(features(columns), good.astype(float), trends, boosting)
+    return QualityModel(forest, flagged)
 
 
 def judge(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -150,7 +151,7 @@ def _per_text(measure: Callable[[list[bytes]], Statistics], more_fields: list[st
 
 def _count(texts: list[bytes], flagged_words: Sequence[str]) -> Statistics:
     counts = _word_counts(texts, flagged_words)
-    tallies = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    tallies = np.array([np.bincount(np.frombuffer(own, np.uint8), minlength=256) for own in texts])
     counts |= {name: tallies[:, list(kind)].sum(axis=1) for name, kind in _BYTE_CLASSES.items()}
     lines = [list(filter(bytes.strip, text.split(b"\n"))) for text in texts]
     counts["n_lines"] = np.array([len(own) for own in lines])

@@ -24,11 +24,12 @@ from farelane.scratch import materialize, materialize_and_measure
 
 BITS = 64
 SEED = 42
+MAX_BUCKET = 4096
 _ALL_LANES = np.uint64(2**BITS - 1)
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, radius: int = 2, max_bucket: int = 4096
+    docs: DataFrame, shingle_words: int = 3, radius: int = 2, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """Each `doc_id` with its `fingerprint` and `component_id`, the smallest id reachable from it.
 
@@ -36,10 +37,21 @@ def near_duplicates(
     changes the result. Null and empty texts have the fingerprint zero, and link like any other.
     Ids are made a key by `one_row_per_key`, other columns are ignored, and no rows give no rows.
     """
+    return _classes(keyed_texts(docs), shingle_words, radius, max_bucket)
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """Of each group of `near_duplicates`, the document with the smallest id, with all columns."""
+    docs = one_row_per_key(docs, "doc_id")
+    classes = _classes(texts_only(docs), shingle_words, radius, MAX_BUCKET)
+    copies = classes.where("doc_id != component_id").select("doc_id")
+    return docs.join(join_side(copies), "doc_id", "anti").to(docs.schema)
+
+
+def _classes(texts: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:
     if not 0 <= radius < BITS or max_bucket < 2**radius:
         raise ValueError("The radius must be from 0 to 63, and a bucket hold 2 ** radius at least.")
-    printed = keyed_texts(docs).select("doc_id", fingerprint("text", shingle_words).alias("bits"))
-    printed = materialize(printed)
+    printed = materialize(texts.select("doc_id", fingerprint("text", shingle_words).alias("bits")))
     distinct = materialize(printed.groupBy("bits").agg(F.min("doc_id").alias("node")))
     links = (
         _buckets(distinct, radius, max_bucket)
@@ -55,13 +67,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Of each group of `near_duplicates`, the document with the smallest id, with all columns."""
-    docs = one_row_per_key(docs, "doc_id")
-    copies = near_duplicates(docs, shingle_words, radius).where("doc_id != component_id")
-    return docs.join(join_side(copies.select("doc_id")), "doc_id", "anti").to(docs.schema)
-
-
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The bits that are set in over half the XXH64 hashes of a text's word shingles.
 

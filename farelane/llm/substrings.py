@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, passes: int = 2) -> DataFr
     comes back empty.
     """
     texts = keyed_texts(docs)
-    spans = repeated_spans(texts, window, passes)
+    spans = _spans(texts, window, passes)
     spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "doc_id", "left").mapInArrow(_cut_out, _RESULT)
 
@@ -61,7 +61,11 @@ def repeated_spans(docs: DataFrame, window: int = 50, passes: int = 2) -> DataFr
     Probes outweigh the text, so they are shuffled in `passes` shares, one after the other. More
     passes need less disk and more time, and give the same result.
     """
-    texts, block = keyed_texts(docs), (window + 1) // 2
+    return _spans(keyed_texts(docs), window, passes)
+
+
+def _spans(texts: DataFrame, window: int, passes: int) -> DataFrame:
+    block = (window + 1) // 2
     with temporary_tables() as store_for_now:
         index = store_for_now(_index(texts, block))
         shares = [store_for_now(_hits(texts, index, block, n, passes)) for n in range(passes)]
@@ -130,7 +134,8 @@ def _flanks(texts: DataFrame, runs: DataFrame, block: int) -> DataFrame:
     """For each document, the word hashes of the sources' blocks just before and after its runs."""
     beside = F.array(F.col("start") + F.col("shift") - block, F.col("stop") + F.col("shift"))
     needed = runs.where("source_id < doc_id").withColumn("flank", F.explode(beside))
-    needed = materialize(needed.where("flank >= 0").select("doc_id", "source_id", "flank").distinct())
+    needed = needed.where("flank >= 0").select("doc_id", "source_id", "flank")
+    needed = materialize(needed.distinct())
     sources = needed.selectExpr("source_id AS doc_id", "flank")
     wanted = sources.groupBy("doc_id").agg(F.collect_set("flank").alias("flanks"))
 

@@ -29,7 +29,7 @@ def one_row_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     """
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1").isEmpty():
+    if not rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1").count():
         return rows
     text_first = sorted(rows.columns, key=lambda name: name != "text")
     whole = F.struct(*map(quoted, text_first))
@@ -37,10 +37,14 @@ def one_row_per_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(chosen.alias("row")).select("row.*").to(rows.schema)
 
 
+def texts_only(docs: DataFrame) -> DataFrame:
+    """`doc_id` and `text` alone, with null texts made empty."""
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` alone, with one row per id and null texts made empty."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    return one_row_per_key(texts, "doc_id")
+    """`texts_only`, with one row per id."""
+    return one_row_per_key(texts_only(docs), "doc_id")
 
 
 def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def apply_rules(pages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 
 
 def train(examples: DataFrame, order: int = 4, held_out: float = 0.2) -> UrlModel:
-    """Count both models over rows of `url` and `verdict`, with contexts of up to `order` characters.
+    """Count both models over rows of `url` and `verdict`, looking back up to `order` characters.
 
     Rows without a verdict are no examples, and a repeated one counts once. The share `held_out` of
     the URLs calibrates the score instead of being counted.
@@ -168,7 +168,8 @@ def _gram_ratios(counted: DataFrame, model: UrlModel) -> DataFrame:
     followed it. A context that was never seen leaves everything.
     """
     levels = (
-        counted.selectExpr("gram AS whole", "count", f"explode(sequence(0, {model.order})) AS level")
+        counted.withColumnRenamed("gram", "whole")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(model.order))))
         .withColumn("gram", F.right("whole", F.col("level") + 1))
         .withColumn("context", _context())
         .join(model.grams, "gram", "left")
