@@ -21,6 +21,7 @@ from farelane.llm.tables import (
     store,
     temporary_tables,
     texts_only,
+    without,
 )
 from farelane.scratch import materialize
 
@@ -121,8 +122,7 @@ def drop_contaminated(
     with temporary_tables() as store_for_now:
         index = store_for_now(_postings(texts_only(docs)))
         found = find_phrases(index, _phrases(benchmark, window), slop)
-        leaking = join_side(found.select("doc_id").distinct())
-    return docs.join(leaking, "doc_id", "anti").to(docs.schema)
+        return without(docs, found.select("doc_id").distinct())
 
 
 def _postings(texts: DataFrame) -> DataFrame:

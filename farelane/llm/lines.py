@@ -34,10 +34,10 @@ from farelane.llm.batches import (
 )
 from farelane.llm.components import LINKS, components, spanning_links
 from farelane.llm.tables import (
+    columns_of,
     join_side,
     keyed_texts,
     one_row_per_key,
-    quoted,
     store,
     temporary_tables,
 )
@@ -73,7 +73,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     docs = one_row_per_key(docs, "doc_id")
     survivors = surviving_lines(docs, matching)
     kept = survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
-    packed = docs.select("doc_id", F.struct(*map(quoted, docs.columns)).alias("doc"))
+    packed = docs.select("doc_id", F.struct(columns_of(docs)).alias("doc"))
     joined = packed.join(kept, "doc_id", "left").withColumn("lines", F.split("doc.text", "\n"))
     blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~_has_word(line), at)))
     numbers = F.sort_array(F.concat(blank, F.coalesce("kept", F.array())))

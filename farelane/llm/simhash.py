@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.batches import Batches, as_bytes, pieces, runs_of, spread, whole_groups
 from farelane.llm.components import LINKS, components, spanning_links
-from farelane.llm.tables import join_side, keyed_texts, one_row_per_key
+from farelane.llm.tables import keyed_texts, one_row_per_key, texts_only, without
 from farelane.scratch import materialize, materialize_and_measure
 
 BITS = 64
@@ -44,8 +44,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Of each group of `near_duplicates`, the document with the smallest id, with all columns."""
     docs = one_row_per_key(docs, "doc_id")
     classes = _classes(texts_only(docs), shingle_words, radius, MAX_BUCKET)
-    copies = classes.where("doc_id != component_id").select("doc_id")
-    return docs.join(join_side(copies), "doc_id", "anti").to(docs.schema)
+    return without(docs, classes.where("doc_id != component_id"))
 
 
 def _classes(texts: DataFrame, shingle_words: int, radius: int, max_bucket: int) -> DataFrame:

@@ -16,9 +16,9 @@ _MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_FIELD = 16
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def columns_of(rows: DataFrame) -> list[Column]:
+    """The columns in order, by name, even if a name holds dots or backticks."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
 def one_row_per_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -31,10 +31,9 @@ def one_row_per_key(rows: DataFrame, *keys: str) -> DataFrame:
         rows = rows.where(F.col(key).isNotNull())
     if not rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1").count():
         return rows
-    text_first = sorted(rows.columns, key=lambda name: name != "text")
-    whole = F.struct(*map(quoted, text_first))
+    whole = F.struct(*columns_of(rows))
     chosen = F.max_by(whole, F.struct("text", F.to_json(whole)))
-    return rows.groupBy(*keys).agg(chosen.alias("row")).select("row.*").to(rows.schema)
+    return rows.groupBy(*keys).agg(chosen.alias("row")).select("row.*")
 
 
 def texts_only(docs: DataFrame) -> DataFrame:
@@ -96,6 +95,12 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "semi") if small else rows
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among the unwanted, with their columns as they are."""
+    kept = docs.join(join_side(unwanted.select("doc_id")), "doc_id", "anti")
+    return kept.select(columns_of(docs))
+
+
 def least_frequent_count(counted: DataFrame, max_rows: int) -> int:
     """The lowest bound on `count` that at most `max_rows` of the rows reach."""
     levels = counted.groupBy("count").agg(F.count("*").alias("rows"))
