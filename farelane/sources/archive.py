@@ -8,16 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from farelane.files import Folder
 from farelane.session import use_utc
+from farelane.sources.tables import watch_folder
 
 _LINE_SCHEMA = "raw_line string"
+_NAMES = "_names"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every line under `path`, as `file_name` and `raw_line`."""
     use_utc(spark)
-    return _with_file_name(spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True))
+    lines = spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True)
+    return _with_file_name(lines, path)
 
 
 def read_numbered_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -27,35 +32,38 @@ def read_numbered_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_archive(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of each file that appears under `path`. Spark remembers which files it has read."""
-    use_utc(spark)
-    # Archive files often keep their original dates, so none may be skipped for its age.
-    reader = spark.readStream.schema(_LINE_SCHEMA).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(path, recursiveFileLookup=True))
+    return _with_file_name(watch_folder(spark, _LINE_SCHEMA, files_per_batch).text(path), path)
 
 
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    folder = "regexp_extract(_metadata.file_path, '/file=([^/]+)/[^/]+$')"
-    return lines.selectExpr(
-        f"coalesce(nullif({folder}, ''), _metadata.file_name) AS file_name", "raw_line"
-    )
+def _with_file_name(lines: DataFrame, path: str) -> DataFrame:
+    folder = "nullif(regexp_extract(_metadata.file_path, '/file=([^/]+)/[^/]+$'), '')"
+    lines = lines.selectExpr(f"coalesce({folder}, _metadata.file_name) AS file", "raw_line")
+    names = Folder(lines.sparkSession, path) / _NAMES
+    if not names.exists():
+        return lines.withColumnRenamed("file", "file_name")
+    named = lines.join(names.read(StructType.fromDDL("file string, name string")), "file", "left")
+    return named.selectExpr("coalesce(name, file) AS file_name", "raw_line")
 
 
 def write_archive(lines: DataFrame, path: str, *parent_folders: str) -> None:
     """Lay a table of lines out as archive files, in `line_id` order and large ones in parts.
 
-    A name that is not safe on every file system is replaced by its hash. `parent_folders` names
-    further columns to divide the files by.
+    A name that is not safe on every file system is stored as its hash, and a table beside the files
+    gives readers the name back. `parent_folders` names further columns to divide the files by.
     """
     layout = [*parent_folders, "file"]
-    name = r"IF(file_name RLIKE r'\A[\w.-]{1,200}\z', file_name, sha2(file_name, 256)) AS file"
+    name = F.col("file_name")
+    is_safe = name.rlike(r"\A[\w.-]{1,200}\z")
+    stored_as = F.when(is_safe, name).otherwise(F.sha2(name, 256)).alias("file")
     # Readers strip a byte order mark from the start of a part; an empty line first protects it.
     line = r"IF(startswith(raw_line, '\ufeff'), '\n' || raw_line, raw_line)"
     (
-        lines.selectExpr(*parent_folders, name, "line_id", "raw_line")
+        lines.select(*parent_folders, stored_as, "line_id", "raw_line")
         .orderBy(*layout, "line_id")
         .selectExpr(*layout, line)
         .write.partitionBy(*layout)
         .text(path, compression="gzip")
     )
+    hashed = lines.where(~is_safe).select(stored_as, name.alias("name"))
+    if not hashed.isEmpty():
+        hashed.distinct().write.parquet(f"{path}/{_NAMES}")

@@ -17,24 +17,33 @@ from farelane.sources.lines import decode_lines, is_sound
 from farelane.sources.tables import stream_folder
 
 RETENTION_SETTING = "spark.farelane.topicRetention"
-_KAFKA_RETENTION = "7 days"
+KAFKA_RETENTION = "7 days"
+_MESSAGES_PER_BATCH = 10_000_000
 
 
 @dataclass(frozen=True)
 class MessageSource:
-    """A Kafka topic, all of it or some `partitions`, or a `folder` of messages in its place."""
+    """A Kafka topic, all of it or some `partitions`, or a `folder` of messages in its place.
+
+    A backlog is taken `batch_size` at a time: messages of a topic, or files of a folder.
+    """
 
     brokers: str | None = None
     topic: str | None = None
     partitions: Sequence[int] | None = None
     folder: str | None = None
+    batch_size: int | None = None
 
     def __post_init__(self) -> None:
         if bool(self.folder) == bool(self.brokers) or bool(self.brokers) != bool(self.topic):
             raise ValueError("Give either brokers and a topic, or a folder of messages.")
 
     def kafka_options(self) -> dict[str, str]:
-        options = {"kafka.bootstrap.servers": self.brokers, "startingOffsets": "earliest"}
+        options = {
+            "kafka.bootstrap.servers": self.brokers,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(self.batch_size or _MESSAGES_PER_BATCH),
+        }
         if self.partitions:
             return {**options, "assign": json.dumps({self.topic: list(self.partitions)})}
         return {**options, "subscribe": self.topic}
@@ -44,7 +53,7 @@ class MessageSource:
         if self.brokers:
             use_utc(spark)
             return from_kafka(spark.readStream.load(format="kafka", **self.kafka_options()))
-        messages = stream_folder(spark, self.folder, MESSAGES)
+        messages = stream_folder(spark, self.folder, MESSAGES, self.batch_size)
         if self.partitions:
             return messages.where(F.col("msg_partition").isin(*self.partitions))
         return messages
@@ -64,13 +73,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def once_each(messages: DataFrame) -> DataFrame:
     """Drop the copies of messages that were read again; copies are equal in every column.
 
-    A broker cannot deliver what it has discarded, so a stream only remembers a message for the
-    topic's retention. Set `RETENTION_SETTING` if that is longer than Kafka's default. The time
-    runs from when a message was first read, so none is ever dropped for being old.
+    A stream remembers every message, since a folder can get a copy at any time. A broker cannot
+    deliver what it has discarded, so `RETENTION_SETTING` may limit that to the topic's retention.
+    The time runs from when a message was first read, so none is ever dropped for being old.
     """
-    if not messages.isStreaming:
+    retention = messages.sparkSession.conf.get(RETENTION_SETTING, None)
+    if not messages.isStreaming or not retention:
         return messages.dropDuplicates(list(MESSAGE_ID))
-    retention = messages.sparkSession.conf.get(RETENTION_SETTING, _KAFKA_RETENTION)
     return (
         messages.withColumn("_read_at", F.current_timestamp())
         .withWatermark("_read_at", retention)

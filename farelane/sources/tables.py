@@ -6,6 +6,7 @@ Stored times carry no zone. They are taken as UTC, and every reader pins the ses
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from farelane import schema
@@ -17,14 +18,26 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
     return spark.read.schema(declared).parquet(path)
 
 
-def stream_folder(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, declared: StructType | str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, however old their dates are."""
+    use_utc(spark)
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.schema(declared)
+    return reader.options(recursiveFileLookup=True, maxFileAge="365000d", **pace)
+
+
+def stream_folder(
+    spark: SparkSession, path: str, declared: StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files that appear anywhere under `path`, as a stream.
 
-    A micro-batch takes all the files that are new. So deliveries keep their order if each is
-    moved into place as one file or folder.
+    A micro-batch takes all the files that are new, so deliveries keep their order if each is moved
+    into place as one file or folder. With `files_per_batch` a backlog is taken in several batches,
+    by file date, which then has to be the order of the files.
     """
-    use_utc(spark)
-    return spark.readStream.schema(declared).option("recursiveFileLookup", True).parquet(path)
+    return watch_folder(spark, declared, files_per_batch).parquet(path)
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
