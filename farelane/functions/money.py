@@ -9,23 +9,30 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import finite
 
-LARGEST_AMOUNT = math.nextafter(1e16, 0)
+# The type of a sum of cents. It has room for ten billion of the largest amount.
+TOTAL_CENTS = "decimal(38)"
+LARGEST_AMOUNT = math.nextafter(1e26, 0)
 
 
 def is_amount(*names: str) -> Column:
-    """Whether the named columns are all finite amounts whose cents fit 64 bits."""
+    """Whether the named columns are all finite amounts, and none `is_oversized`."""
     return finite(*names, limit=LARGEST_AMOUNT)
 
 
+def is_oversized(name: str) -> Column:
+    """Whether an amount is finite, but has more digits than can be added exactly."""
+    return finite(name) & ~is_amount(name)
+
+
 def cents(name: str) -> Column:
     """Dollars as cents, rounded half away from zero; null unless `is_amount` holds.
 
-    Only amounts that are huge or close to half a cent take the slow way through a decimal.
+    Only amounts that are huge or close to half a cent take the slow way through their digits.
     """
     return F.expr(
         f"IF(abs({name}) < 1e11 AND abs({name} * 100 - rint({name} * 100)) < 0.49D,"
         f" try_cast(rint({name} * 100) AS BIGINT),"
-        f" CAST(try_cast({name} AS DECIMAL(18, 2)) * 100 AS BIGINT))"
+        f" CAST(try_cast({name} AS DECIMAL(28, 2)) * 100 AS DECIMAL(28)))"
     )
 
 

@@ -22,14 +22,15 @@ def finite(*names: str, limit: float = sys.float_info.max) -> Column:
 def fraction_sort_key(numerator: str, denominator: str) -> list[Column]:
     """Columns that sort exactly as `numerator / denominator` does, where doubles could tie.
 
-    Both arguments are SQL expressions of 64-bit integers, the denominator positive. The key is
-    the quotient by long division, to enough places to tell any two such fractions apart.
+    Both arguments are SQL expressions of whole numbers. The denominator is positive and fits 64
+    bits, and the quotient has up to 32 digits. The key is the quotient by long division, to enough
+    places to tell any two such fractions apart.
     """
     digits = []
-    dividend = f"CAST({numerator} AS DECIMAL(19, 0))"
+    dividend = f"CAST({numerator} AS DECIMAL(38, 0))"
     divisor = f"CAST({denominator} AS DECIMAL(19, 0))"
     for _ in range(4):
         remainder = f"pmod({dividend}, {divisor})"
-        digits.append(F.expr(f"({dividend} - {remainder}) DIV {divisor}"))
+        digits.append(F.expr(f"({dividend} - {remainder}) / {divisor}"))
         dividend = f"({remainder} * {10**13})"
     return digits

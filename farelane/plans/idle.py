@@ -129,14 +129,14 @@ def summed_gap_alerts(
 ) -> DataFrame:
     """The hopping windows whose `idle_ms` add up to `threshold` or more, with their `message`.
 
-    A total beyond 64 bits still alerts; only its `idle_ms` is null.
+    Totals grow with the square of a medallion's traffic, so they are decimals of 38 digits.
     """
     return (
         hopping(gaps, time, window, slide, [], idle_ms=total("idle_ms"))
         .where(F.col("idle_ms") >= millis(threshold))
         .select(
             WINDOW_START,
-            F.col("idle_ms").try_cast("long").alias("idle_ms"),
+            F.col("idle_ms").cast("decimal(38)").alias("idle_ms"),
             text.idle_alert("idle_ms", threshold).alias("message"),
         )
     )

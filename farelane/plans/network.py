@@ -44,7 +44,7 @@ def _flows(trips: DataFrame, earned: Column) -> tuple[DataFrame, DataFrame]:
     )
     routes = materialize(routes)
     cells = (
-        routes.selectExpr("stack(2, source, n, earned, target, 0L, 0L) AS (node, n, earned)")
+        routes.selectExpr("stack(2, source, n, earned, target, 0L, NULL) AS (node, n, earned)")
         .groupBy("node")
         .agg(F.sum("n").alias("n_pickups"), F.sum("earned").alias("earned"))
     )

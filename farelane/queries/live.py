@@ -128,8 +128,12 @@ def live_top_routes_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_idle_sum_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From messages, the sliding hours whose idle time adds up to ten minutes or more."""
-    return _on_message_trips(IdleSumAlerts, spark, data_dir)
+    """From messages, the sliding hours whose idle time adds up to ten minutes or more.
+
+    `idle_ms` has 64 bits here and is null beyond them. The message and the stored table are exact.
+    """
+    alerts = _on_message_trips(IdleSumAlerts, spark, data_dir)
+    return alerts.withColumn("idle_ms", alerts.idle_ms.try_cast("long"))
 
 
 def live_best_tipped_taxi(spark: SparkSession, data_dir: str) -> DataFrame:

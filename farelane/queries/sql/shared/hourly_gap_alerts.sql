@@ -1,6 +1,6 @@
 -- Reads `gaps`, with a `gap` in milliseconds timed at each `dropoff_datetime`.
 SELECT minute - to_minutes(back) AS window_start,
-    sum(gap)::BIGINT AS idle_ms,
+    sum(gap)::DECIMAL(38, 0) AS idle_ms,
     'ALERT TIME IDLE BIGGER THAN 10 MINUTES: ' || sum(gap) // 60000 AS message
 FROM (
     SELECT date_trunc('minute', dropoff_datetime) AS minute, sum(gap) AS gap,

@@ -88,7 +88,7 @@ class IdleSumAlerts(MicroBatchJob):
         )
         self.alerts = UpsertTable(
             folder / "alerts",
-            "window_start timestamp, idle_ms bigint, message string",
+            "window_start timestamp, idle_ms decimal(38), message string",
             WINDOW_START,
         )
         self.report = TextReport(folder / "report")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.files import Folder
 from farelane.functions.grid import CELL, CELL_TYPES
-from farelane.functions.money import dollars
+from farelane.functions.money import TOTAL_CENTS, dollars
 from farelane.functions.times import DAY, HALF_HOUR, QUARTER_HOUR
 from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import profit
@@ -34,7 +34,7 @@ class AreaProfitability(OrderedJob):
         super().__init__(folder)
         self.window, self.within = window, within
         self.takings = KeyedState(
-            folder / "state" / "takings", CELL, f"{CELL_TYPES}, takings bigint, n_fares bigint"
+            folder / "state" / "takings", CELL, f"{CELL_TYPES}, takings {TOTAL_CENTS}, n_fares long"
         )
         self.last_trips = KeyedState(
             folder / "state" / "last_trips",

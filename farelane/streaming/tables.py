@@ -128,7 +128,8 @@ class ArchiveTotals(MicroBatchJob):
         super().__init__(folder)
         self.totals = UpsertTable(
             folder / "totals",
-            "day date, medallion string, n_trips bigint, fare_cents bigint, tip_cents bigint",
+            "day date, medallion string, n_trips bigint,"
+            " fare_cents decimal(38), tip_cents decimal(38)",
             "day",
         )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelane.files import Folder
 from farelane.functions import text
 from farelane.functions.grid import ROUTE, ROUTE_TYPES, START_CELL, START_CELL_TYPES
+from farelane.functions.money import TOTAL_CENTS
 from farelane.functions.numbers import present
 from farelane.functions.times import DAY, FIVE_MINUTES, HALF_HOUR
 from farelane.operators.ranking import RANK, highest, leaderboard, top_k
@@ -34,7 +35,7 @@ from farelane.streaming.carry import KeyedState
 from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob, WindowedJob
 
 _TAXI_WINDOW = [WINDOW_START, "medallion"]
-_TAXI_TIPS = "window_start timestamp, medallion string, tip_cents bigint"
+_TAXI_TIPS = f"window_start timestamp, medallion string, tip_cents {TOTAL_CENTS}"
 
 
 class DailyTips(MicroBatchJob):
@@ -140,7 +141,7 @@ class RouteTipTotals(MicroBatchJob):
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.totals = KeyedState(
-            folder / "state" / "totals", ROUTE, f"{ROUTE_TYPES}, tip_cents bigint"
+            folder / "state" / "totals", ROUTE, f"{ROUTE_TYPES}, tip_cents {TOTAL_CENTS}"
         )
         self.updates = LabelledLog(
             folder / "log",

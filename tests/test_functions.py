@@ -53,10 +53,10 @@ def test_bounds_check_agrees_with_the_indexes_at_every_edge(spark, grid):
 
 
 def test_cents_go_half_away_from_zero_on_the_written_amount(spark):
-    amounts = [1.005, -1.005, 2.675, 0.125, 0.0049999, -0.0, 123456789012.345, 9e15]
+    amounts = [1.005, -1.005, 2.675, 0.125, 0.0049999, -0.0, 123456789012.345, -1e16, 2.5e20]
     amounts += (np.random.default_rng(0).integers(-(10**7), 10**7, 500) / 1000).tolist()
     expected = [int((Decimal(repr(x)) * 100).to_integral(ROUND_HALF_UP)) for x in amounts]
-    unusable = [None, math.nan, math.inf, -1e16, 1e300]
+    unusable = [None, math.nan, math.inf, -1e26, 1e300]
     trips = trips_frame(spark, [trip(tip_amount=amount) for amount in amounts + unusable])
     priced = trips.withColumn("cents", cents("tip_amount"))
     assert column_of(priced, "cents") == expected + [None] * len(unusable)
