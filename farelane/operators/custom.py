@@ -94,19 +94,29 @@ def _merge_in_pairs(rows: pd.DataFrame, keys: list[str], function: PairsToRows)
 
 
 def apply_to_groups(
-    df: DataFrame, groups: Sequence[str], function: RowsToRows, shards: int | None = None
+    df: DataFrame,
+    groups: Sequence[str],
+    function: RowsToRows,
+    schema: str | None = None,
+    mergeable: bool = False,
 ) -> DataFrame:
-    """Let `function` pick from all the rows of each group, such as the best few of a window.
+    """What `function` makes of all the rows of each group, such as those above a window's mean.
 
-    It runs on `shards` parts of a group and then on what those picked, so it has to give the same
-    answer that way. `shards=1` shows it whole groups, which is only safe for small ones.
+    It returns rows like those it gets, or rows of `schema`, to which the group's columns are added.
+    A group has to fit in memory, so reduce it first if it may be large. Or declare the function
+    `mergeable` if, like a top-k, it gives the same on its own results for any parts of the group.
+    It then runs on parts first, and only their results meet.
     """
-
-    def pick(rows: pd.DataFrame) -> pd.DataFrame:
-        return function(rows)
-
-    shards = shards or shuffle_partitions(df.sparkSession)
-    if shards > 1:
-        shard = F.pmod(F.xxhash64(*df.columns), shards)
-        df = df.groupBy(*groups, shard).applyInPandas(pick, df.schema)
-    return df.groupBy(*groups).applyInPandas(pick, df.schema)
+    if schema and mergeable:
+        raise ValueError("A mergeable function has to return rows like those it gets.")
+    own = StructType.fromDDL(schema) if schema else None
+
+    def apply(rows: pd.DataFrame) -> pd.DataFrame:
+        made = function(rows)
+        return made.assign(**{name: rows[name].iloc[0] for name in groups}) if own else made
+
+    if mergeable:
+        part = F.pmod(F.xxhash64(*df.columns), shuffle_partitions(df.sparkSession))
+        df = df.groupBy(*groups, part).applyInPandas(apply, df.schema)
+    returned = StructType([*df.select(*groups).schema, *own]) if own else df.schema
+    return df.groupBy(*groups).applyInPandas(apply, returned)

@@ -35,7 +35,8 @@ class CustomReport:
       `dropoff_datetime` puts it into a tumbling `window`.
     - `key` gives each such row a text key.
     - `reduce` merges the `values` columns of two rows that share a window and a key.
-    - `pick` chooses among a window's reduced rows, as in `custom.apply_to_groups`.
+    - `pick` sees all of a window's reduced rows, and returns some of them or rows of
+      `picked_schema`. See `custom.apply_to_groups`, also for `pick_is_mergeable`.
     """
 
     reads: tuple[str, ...]
@@ -49,6 +50,8 @@ class CustomReport:
     values: tuple[str, ...]
     reduce: custom.PairsToRows
     pick: custom.RowsToRows
+    picked_schema: str | None = None
+    pick_is_mergeable: bool = False
 
     def shaped(self, trips: DataFrame) -> DataFrame:
         """The kept trips of a table or a stream, each mapped and packed into a `trip` struct."""
@@ -70,7 +73,9 @@ class CustomReport:
         return custom.reduce_by_key(keyed, [WINDOW_START, KEY], self.reduce)
 
     def picked(self, reduced: DataFrame) -> DataFrame:
-        return custom.apply_to_groups(reduced, [WINDOW_START], self.pick)
+        return custom.apply_to_groups(
+            reduced, [WINDOW_START], self.pick, self.picked_schema, self.pick_is_mergeable
+        )
 
     def over_history(self, trips: DataFrame, order: tuple[str, ...] = EVENT_ORDER) -> DataFrame:
         """The report on stored trips. `streaming.custom` keeps the same one up on a stream."""

@@ -32,9 +32,10 @@ class CustomJob(OrderedJob):
         )
         matched = StructType.fromDDL(report.matched_schema)
         values = StructType([matched[name] for name in report.values])
-        schema = f"{WINDOW_START} timestamp, {KEY} string, {values.toDDL()}"
-        self.reduced = UpsertTable(folder / "state" / "reduced", schema, WINDOW_START)
-        self.picked = UpsertTable(folder / "report", schema, WINDOW_START)
+        window, reduced = f"{WINDOW_START} timestamp", f"{KEY} string, {values.toDDL()}"
+        picked = report.picked_schema or reduced
+        self.reduced = UpsertTable(folder / "reduced", f"{window}, {reduced}", WINDOW_START)
+        self.picked = UpsertTable(folder / "report", f"{window}, {picked}", WINDOW_START)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.report.shaped(stream)

@@ -1,12 +1,18 @@
 """A user's own functions in place of column expressions."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from farelane.operators import custom
+from farelane.plans.custom import TIPS_BY_WAIT
 from farelane.session import defaults
+from farelane.streaming.custom import CustomJob
 from tests.compare import rows_of
+from tests.made_up import at, trip, trips_frame
 
 
 def test_reduce_merges_a_key_across_batches_and_tasks(spark):
@@ -18,13 +24,41 @@ def test_reduce_merges_a_key_across_batches_and_tasks(spark):
     assert reduced == {key: math.gcd(*(n for k, n in rows if k == key)) for key, _ in rows}
 
 
-def test_a_group_function_gives_the_same_in_shards_and_whole(spark):
+def test_a_mergeable_function_gives_the_same_in_parts_and_whole(spark):
     df = spark.range(200).selectExpr("id < 150 AS early", "id")
-    for shards in (None, 1):
-        picked = custom.apply_to_groups(df, ["early"], lambda rows: rows.nlargest(2, "id"), shards)
+    for mergeable in (False, True):
+        picked = custom.apply_to_groups(
+            df, ["early"], lambda rows: rows.nlargest(2, "id"), mergeable=mergeable
+        )
         assert rows_of(picked, "id") == [(148,), (149,), (198,), (199,)]
 
 
+@pytest.mark.parametrize("partitions", [2, 200])
+def test_a_function_sees_its_whole_window_on_any_cluster(spark, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    df = session.range(1000).selectExpr("0 AS window", "id")
+    above = custom.apply_to_groups(df, ["window"], lambda rows: rows[rows.id > rows.id.mean()])
+    assert rows_of(above, "id") == [(n,) for n in range(500, 1000)]
+    median = custom.apply_to_groups(
+        df, ["window"], lambda rows: pd.DataFrame({"median": [rows.id.median()]}), "median double"
+    )
+    assert rows_of(median) == [(0, 499.5)]
+
+
+def test_a_report_may_end_in_its_own_columns_over_history_and_live(spark, folder, few_partitions):
+    report = replace(
+        TIPS_BY_WAIT,
+        pick=lambda bands: pd.DataFrame({"bands": [len(bands)], "mean": [bands.n_trips.mean()]}),
+        picked_schema="bands int, mean double",
+    )
+    trips = trips_frame(spark, [trip(clock) for clock in ("10:00", "10:11", "10:22", "12:00")])
+    job = CustomJob(folder, report)
+    for batch, rows in enumerate([trips.where("seq < 3"), trips.where("seq >= 3")]):
+        job.process(job.prepare(rows), batch)
+    assert rows_of(report.over_history(trips)) == rows_of(job.result()) == [(at("00:00"), 2, 1.5)]
+
+
 def test_map_filter_and_key(spark):
     doubled = custom.map_rows(spark.range(4), lambda rows: rows * 2, "id bigint")
     kept = custom.filter_rows(doubled, lambda rows: rows["id"] > 2)
