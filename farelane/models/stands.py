@@ -6,6 +6,8 @@ size the grid bounds, and a pass or two over every pickup then settles and measu
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -18,6 +20,7 @@ from farelane.scratch import materialize, materialize_and_measure
 Point = tuple[float, float]
 
 _LATTICE_PER_CELL = 2
+_REFINEMENT = 16
 _LATTICE_POINTS_PER_STAND = 10
 
 
@@ -46,11 +49,20 @@ def taxi_stand_clusters(trips: DataFrame, k: int = 20, tolerance: float = 0.005)
 
 
 def _first_centres(pickups: DataFrame, k: int) -> list[Point]:
-    squares = (F.floor(F.col(axis) * _LATTICE_PER_CELL) for axis in "xy")
-    means = F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("count")
-    points, seen = materialize_and_measure(pickups.groupBy(*squares).agg(*means), n=F.count("*"))
-    if seen["n"] < _LATTICE_POINTS_PER_STAND * k:
-        points, seen = materialize_and_measure(pickups.groupBy("x", "y").count(), n=F.count("*"))
+    """Cluster a lattice, refined until it has enough points or tells all pickup places apart."""
+    summary = (
+        F.expr("IF(min(x) = max(x), min(x), avg(x)) AS x"),
+        F.expr("IF(min(y) = max(y), min(y), avg(y)) AS y"),
+        F.expr("count(*) AS count"),
+        F.expr("min(x) < max(x) OR min(y) < max(y) AS is_mixed"),
+    )
+    for step in itertools.count():
+        squares = (F.floor(F.col(axis) * (_LATTICE_PER_CELL * _REFINEMENT**step)) for axis in "xy")
+        points, seen = materialize_and_measure(
+            pickups.groupBy(*squares).agg(*summary), n=F.count("*"), mixed=F.count_if("is_mixed")
+        )
+        if seen["n"] >= _LATTICE_POINTS_PER_STAND * k or not seen["mixed"]:
+            break
     if seen["n"] <= k:
         return [(point.x, point.y) for point in points.collect()] or [(0.0, 0.0)]
     vectors = points.select(array_to_vector(F.array("x", "y")).alias("features"), "count")
