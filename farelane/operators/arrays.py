@@ -1,6 +1,7 @@
 """Searches over a slice's rows that SQL windows cannot express, done with NumPy inside tasks.
 
-Spark shuffles and sorts the rows. A task holds whole slices in memory, one chunk at a time.
+Spark shuffles and sorts the rows. A task holds whole slices in memory, one chunk at a time, and
+`slicing.max_slice_rows` bounds their size.
 """
 
 from __future__ import annotations

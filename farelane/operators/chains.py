@@ -155,7 +155,7 @@ def _rests_of_chains(local: DataFrame, slicing: Slicing, value: str, steps: int)
         )
     )
     exits = stretches.select(F.col(_FOUND_IN).alias(SLICE), F.col("_peak").alias(_THRESHOLD))
-    links = stretches.join(F.broadcast(exits.distinct()), [SLICE, _THRESHOLD], "left_semi")
+    links = stretches.join(slicing.per_slice(exits.distinct()), [SLICE, _THRESHOLD], "left_semi")
 
     def join_up(links_of_key: pd.DataFrame) -> pd.DataFrame:
         tails: dict[int, tuple[list[int], int, int]] = {}
@@ -171,7 +171,7 @@ def _rests_of_chains(local: DataFrame, slicing: Slicing, value: str, steps: int)
         .applyInPandas(join_up, f"{_FOUND_IN} int, {_CHAIN_TYPES}")
         .select(_FOUND_IN, F.struct(*_CHAIN).alias("_rest"))
     )
-    whole = _append_rest(stretches.join(F.broadcast(tails), _FOUND_IN, "left"), steps)
+    whole = _append_rest(stretches.join(slicing.per_slice(tails), _FOUND_IN, "left"), steps)
     return whole.select(SLICE, _THRESHOLD, F.struct(*_CHAIN).alias("_rest"))
 
 

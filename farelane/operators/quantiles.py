@@ -41,7 +41,7 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             )
         )
         placed = (
-            placed.join(F.broadcast(totals), SLICE, "left")
+            placed.join(slicing.per_slice(totals), SLICE, "left")
             .withColumn("_reached", F.expr("_reached + coalesce(_before, 0)"))
             .withColumn("n", F.coalesce("_all", "n"))
         )

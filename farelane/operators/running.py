@@ -1,7 +1,7 @@
 """Running aggregates and previous-row lookups that no hot key can pin to one task.
 
 Each costs one shuffle of the rows. Where keys had to be sliced, a second pass over the input
-aggregates one row per slice; that table is broadcast, and `slicing.max_slices` bounds it.
+aggregates one row per slice; that table is broadcast if the number of slices allows it.
 The input is read more than once, so `materialize` it first if it is costly to compute.
 """
 
@@ -79,7 +79,7 @@ def running(
     for name, fold in folds.items():
         before, within = F.col(_CARRIED)[name], F.col(name)
         merged[name] = F.coalesce(fold.merge(before, within), before, within)
-    return _take_over(local, handed_on).withColumns(merged).drop(SLICE, _CARRIED)
+    return _take_over(local, handed_on, slicing).withColumns(merged).drop(SLICE, _CARRIED)
 
 
 def remaining(
@@ -118,7 +118,7 @@ def previous_across_slices(
             .groupBy(SLICE)
             .agg(F.max_by(wanted, F.struct(*slicing.order)).alias(_CARRIED))
         )
-        rows = _take_over(rows, last_rows)
+        rows = _take_over(rows, last_rows, slicing)
         rows = rows.withColumn("_before", F.coalesce("_before", _CARRIED))
     return rows.select(*sliced.columns, "_before.*")
 
@@ -130,6 +130,7 @@ def _backwards(df: DataFrame, order: Sequence[str]) -> dict[str, Column]:
     return {f"_backwards{index}": F.bitwise_not(number) for index, number in enumerate(numbers)}
 
 
-def _take_over(rows: DataFrame, handed_on: DataFrame) -> DataFrame:
+def _take_over(rows: DataFrame, handed_on: DataFrame, slicing: Slicing) -> DataFrame:
     """Give the rows of each slice what the slice before handed on."""
-    return rows.join(F.broadcast(handed_on.withColumn(SLICE, F.col(SLICE) + 1)), SLICE, "left")
+    received = handed_on.withColumn(SLICE, F.col(SLICE) + 1)
+    return rows.join(slicing.per_slice(received), SLICE, "left")

@@ -27,13 +27,16 @@ _KEY = "_hot_key"
 
 MIN_SLICE_ROWS_SETTING = "spark.farelane.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
+MAX_SLICE_ROWS_SETTING = "spark.farelane.maxSliceRows"
+_DEFAULT_MAX_SLICE_ROWS = 1_000_000
+_MAX_BROADCAST_SLICES = 500_000
 _SAMPLES_PER_SLICE = 25
 _SLICES_PER_PARTITION = 8
 _FEWEST_PARTITIONS = 8
 
 
 def max_slices(df: DataFrame) -> int:
-    """The bound on the number of slices. It follows the cluster's size, not the data's."""
+    """How many pieces of work keep the cluster busy. It follows its size, not the data's."""
     return _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
 
 
@@ -42,6 +45,11 @@ def min_slice_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
+def max_slice_rows(df: DataFrame) -> int:
+    """The mean size that slices never pass, however large the input is."""
+    return int(df.sparkSession.conf.get(MAX_SLICE_ROWS_SETTING, str(_DEFAULT_MAX_SLICE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Slicing:
     """How one DataFrame's hot keys are cut, along ascending `order` with nulls first.
@@ -61,7 +69,10 @@ class Slicing:
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing:
-        """Place about `max_slices` cuts at most. `order` has to be unique within a key."""
+        """Place up to `max_slices` cuts, or one per `max_slice_rows` if that is more.
+
+        `order` has to be unique within a key.
+        """
         cuts = _find_cuts(df, keys, order)
         if not cuts:
             return cls(tuple(keys), tuple(order))
@@ -83,6 +94,10 @@ class Slicing:
     def is_cut(self) -> bool:
         return self.hot_keys is not None
 
+    def per_slice(self, summaries: DataFrame) -> DataFrame:
+        """A table of at most one row per slice, broadcast unless there are too many slices."""
+        return F.broadcast(summaries) if len(self.firsts) <= _MAX_BROADCAST_SLICES else summaries
+
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's `SLICE`."""
         if SLICE in df.columns:
@@ -91,7 +106,7 @@ class Slicing:
             return df.withColumn(SLICE, F.lit(0))
         if self.keys:
             same_key = F.expr(" AND ".join(f"{name} <=> {_KEY}.{name}" for name in self.keys))
-            rows, first = df.join(F.broadcast(self.hot_keys), same_key, "left"), F.col(SLICE)
+            rows, first = df.join(self.per_slice(self.hot_keys), same_key, "left"), F.col(SLICE)
             own = F.when(first.isNotNull(), self._search(first)).otherwise(0)
         else:
             rows, own = df, self._search(F.lit(1)) if self.is_cut else F.lit(0)
@@ -151,9 +166,11 @@ def _comparable(df: DataFrame, order: Sequence[str]) -> list[tuple[Column, str]]
 def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table | None:
     """Evenly spaced positions in the order of each hot key.
 
-    A key is hot if it fills two slices and outweighs an average shuffle partition.
+    A key is hot if it fills two slices, and outweighs an average shuffle partition or the largest
+    slice.
     """
-    smallest = min_slice_rows(df)
+    largest = max_slice_rows(df)
+    smallest = min(min_slice_rows(df), largest)
     stride = min(_SAMPLES_PER_SLICE, smallest)
     key = F.struct(*keys) if keys else F.lit(0)
     position = F.struct(*(value for value, _ in _comparable(df, order)))
@@ -162,9 +179,11 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.T
         sample.select(key.alias(_KEY), position.alias("at")), size=F.count("*")
     )
     size = min(measured["size"], stride * max_slices(df))
+    size = max(size, measured["size"] * smallest // largest)
     if size < 2 * stride:
         return None
     hot = size // max(shuffle_partitions(df.sparkSession), _FEWEST_PARTITIONS)
+    hot = min(hot, size * largest * stride // (measured["size"] * smallest))
     return (
         sample.sample(fraction=size / measured["size"], seed=1)
         .selectExpr(
