@@ -12,7 +12,7 @@ from farelane.operators.joins import lookup_join
 from farelane.operators.ranking import best
 from farelane.schema import EVENT_TIME, MESSAGE_ORDER, RECORD, RECORD_FIELDS
 from farelane.scratch import materialize, materialize_and_measure, temporary_checkpoints
-from farelane.sinks.runs import current_run, new_run
+from farelane.sinks.runs import current_run, draft_in, new_run
 from farelane.sinks.tables import UpsertTable, days_of
 from farelane.sources.archive import read_archive
 from farelane.sources.lines import FAULT, decode_lines, is_sound, parse_trips, sound_or_fail
@@ -36,16 +36,20 @@ def load_lines(lines: DataFrame, output: str) -> Load:
     """
     folder = Folder(lines.sparkSession, output)
     origin = [name for name in lines.columns if name != "raw_line"]
-    with temporary_checkpoints(), new_run(folder) as run:
-        decoded = materialize(_keep_bad_text(decode_lines(lines, "raw_line")))
-        tables = {
-            "trips": decoded.where(is_sound()).select(*origin, *RECORD_FIELDS),
-            "quarantine": decoded.where(~is_sound()).select(*origin, *FAULT, "raw_line"),
-        }
-        for name, rows in tables.items():
-            rows.write.parquet((run / name).path)
+    decoded = _keep_bad_text(decode_lines(lines, "raw_line"))
+    tables = {
+        "trips": decoded.select(*origin, *RECORD_FIELDS).schema,
+        "quarantine": decoded.select(*origin, *FAULT, "raw_line").schema,
+    }
+    table = F.when(is_sound(), "trips").otherwise("quarantine")
+    with new_run(folder) as run, draft_in(run) as draft:
+        decoded.withColumn("table", table).write.parquet(draft.path, partitionBy="table")
+        for name in tables:
+            written = draft / f"table={name}"
+            written.create()
+            written.move_to(run / name)
     stored = current_run(folder)
-    return Load(**{name: (stored / name).read(rows.schema) for name, rows in tables.items()})
+    return Load(**{name: (stored / name).read(schema) for name, schema in tables.items()})
 
 
 def _keep_bad_text(decoded: DataFrame) -> DataFrame:
