@@ -145,12 +145,16 @@ def route_tip_max(
     return tumbling(keyed, EVENT_TIME, window, ["route_key"], max_tip=F.max("tip"))
 
 
+def route_records(trips: DataFrame, strict: bool = False) -> DataFrame:
+    """The `max_tip` ever given on each `route_key`, of a table or a stream."""
+    return route_key_tips(trips, strict).groupBy("route_key").agg(F.max("tip").alias("max_tip"))
+
+
 def ranked_records(records: DataFrame) -> DataFrame:
     """Every route's `max_tip`, with its `rank` among all routes."""
-    return rank_all(records, [highest("max_tip"), "route_key"])
+    return rank_all(materialize(records), [highest("max_tip"), "route_key"])
 
 
 def tip_hall_of_fame(trips: DataFrame, strict: bool = False) -> DataFrame:
     """The biggest tip ever given on each route, ranked."""
-    records = route_key_tips(trips, strict).groupBy("route_key").agg(F.max("tip").alias("max_tip"))
-    return ranked_records(materialize(records))
+    return ranked_records(route_records(trips, strict))

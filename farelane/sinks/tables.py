@@ -2,7 +2,8 @@
 
 A batch reads the table as it was `before` that batch, and a folder that exists is never written
 again. So repeating a batch, whether it had finished or not, loses and doubles nothing. Tables
-divided `by_day` let a batch read and write only the days it touches.
+divided `by_day` let a batch read and write only the days it touches; a `PeriodTable` does the same
+for shorter periods.
 """
 
 from __future__ import annotations
@@ -10,21 +11,25 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Sequence
 from datetime import timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.files import Folder
+from farelane.functions.times import floor_time, micros
 from farelane.sinks.runs import draft_in
 from farelane.sources.tables import no_rows, stream_folder
 
 Days = Collection[str] | None
 
-MAX_OPEN_FOLDERS = 16
+FOLDERS_PER_MERGE = 16
+REMOVED = "removed"
 
 _DAY = "utc_day"
+# Beyond this many days, one listing is cheaper than looking for each.
+_MAX_LOOKUPS = 4
 _TEXT_SCHEMA = "value string"
 
 
@@ -36,6 +41,17 @@ def days_of(
     return F.array_distinct(F.flatten(F.collect_set(span))).cast("array<string>")
 
 
+def periods_of(time: str, length: timedelta, before: timedelta, after: timedelta) -> Column:
+    """`days_of`, for the periods of a `PeriodTable`."""
+    first, last = _period(F.col(time) - before, length), _period(F.col(time) + after, length)
+    span = F.sequence(first, last, F.lit(micros(length)))
+    return F.array_distinct(F.flatten(F.collect_set(span))).cast("array<string>")
+
+
+def _period(time: str | Column, length: timedelta) -> Column:
+    return F.unix_micros(floor_time(time, length))
+
+
 def on_days(time: str, days: Collection[str]) -> Column:
     return F.to_date(time).cast("string").isin(*days)
 
@@ -69,6 +85,7 @@ class _BatchFolders:
 
 class _Table(_BatchFolders):
     format = "parquet"
+    _part = _DAY
 
     def __init__(self, folder: Folder, schema: str | StructType, by_day: str | None = None):
         super().__init__(folder)
@@ -78,7 +95,9 @@ class _Table(_BatchFolders):
     def _parents(self, days: Days) -> list[Folder]:
         if not self.by_day:
             return [self.folder]
-        stored = self.folder.children(f"{_DAY}=")
+        if days is not None and len(days) <= _MAX_LOOKUPS:
+            return [self.folder / f"{self._part}={day}" for day in days]
+        stored = self.folder.children(f"{self._part}=")
         return [parent for day, parent in stored.items() if days is None or day in days]
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
@@ -96,14 +115,38 @@ class _Table(_BatchFolders):
         if not self.by_day:
             self._arrange(df).write.save(draft.path, self.format)
             return [(draft, self.folder)]
-        self._arrange(df).write.save(draft.path, self.format, partitionBy=_DAY)
-        written = draft.children(f"{_DAY}=")
+        self._arrange(df).write.save(draft.path, self.format, partitionBy=self._part)
+        written = draft.children(f"{self._part}=")
         if days is not None and (others := set(written) - set(days)):
             raise ValueError(f"Rows on {sorted(others)} would replace days that were not named.")
         for day in set(days or ()) - set(written):
-            written[day] = draft / f"{_DAY}={day}"
+            written[day] = draft / f"{self._part}={day}"
             written[day].create()
-        return [(part, self.folder / f"{_DAY}={day}") for day, part in written.items()]
+        return [(part, self.folder / f"{self._part}={day}") for day, part in written.items()]
+
+
+class _Stretch(NamedTuple):
+    """Consecutive batches in one folder, whose rows have been copied `merges` times."""
+
+    first: int
+    last: int
+    merges: int
+
+    def under(self, parent: Folder) -> Folder:
+        merged = "_merged/batches={}-{}-{}".format(*self)
+        return parent / (merged if self.merges else f"batch={self.first}")
+
+
+def _stretches(parent: Folder, before: int) -> list[_Stretch]:
+    """The fewest folders that hold the batches `before`, in order."""
+    names = (parent / "_merged").children("batches=")
+    known = [_Stretch(*map(int, name.split("-"))) for name in names]
+    known += [_Stretch(number, number, 0) for number in _numbers(parent)]
+    chosen: list[_Stretch] = []
+    for stretch in sorted(known, key=lambda stretch: (stretch.first, -stretch.last)):
+        if stretch.last < before and (not chosen or stretch.first > chosen[-1].last):
+            chosen.append(stretch)
+    return chosen
 
 
 class AppendTable(_Table):
@@ -111,38 +154,52 @@ class AppendTable(_Table):
 
     def append(self, df: DataFrame, batch: int) -> DataFrame:
         """Add the rows of a batch, and return them as stored."""
+        return self._load(self.add(df, batch))
+
+    def add(self, df: DataFrame, batch: int) -> list[Folder]:
+        """Add the rows of a batch, and return the folders that hold them."""
         with draft_in(self.folder) as draft:
             parts = self._draft(df, draft, None)
             targets = [parent / f"batch={batch}" for _, parent in parts]
             for (part, _), target in zip(parts, targets):
                 if not target.exists():
                     part.move_to(target)
-        return self._load(targets)
+        return targets
 
     def read(self, before: int | None = None, days: Days = None) -> DataFrame:
         parents = self._parents(days)
         return self._load([folder for parent in parents for folder in _batches(parent, before)])
 
-    def look_back(self, before: int, days: Days) -> DataFrame:
+    def look_back(self, before: int, days: Days = None) -> DataFrame:
         """`read`, for the job that writes the table and consults it in every batch.
 
-        A day with many batch folders gets a merged copy of them, hidden from other readers, so the
-        number of folders to open stays bounded however often the job is triggered.
+        Every `FOLDERS_PER_MERGE` batch folders get a merged copy, hidden from other readers, and so
+        do as many of those. Both the folders to open and the copies of a row grow only with the
+        logarithm of the number of batches.
         """
         folders = []
-        for parent in self._parents(days):
-            merged = parent / "_merged"
-            covered = max(_numbers(merged, before), default=-1)
-            recent = (number for number in _numbers(parent, before) if number > covered)
-            of_day = _batches(merged, before)[-1:] + [parent / f"batch={n}" for n in recent]
-            if len(of_day) > MAX_OPEN_FOLDERS:
-                with draft_in(self.folder) as draft:
-                    self._load(of_day).hint("rebalance").write.parquet(draft.path)
-                    self._supersede(draft, merged, before - 1)
-                of_day = _batches(merged, before)[-1:]
-            folders += of_day
+        for parent in filter(Folder.exists, self._parents(days)):
+            stretches = _stretches(parent, before)
+            while True:
+                alike = [stretch for stretch in stretches if stretch.merges == stretches[-1].merges]
+                if len(alike) < FOLDERS_PER_MERGE:
+                    break
+                stretches[-len(alike) :] = [self._merge(parent, alike, alike == stretches)]
+            folders += [stretch.under(parent) for stretch in stretches]
         return self._load(folders)
 
+    def _merge(self, parent: Folder, parts: list[_Stretch], from_start: bool) -> _Stretch:
+        whole = _Stretch(parts[0].first, parts[-1].last, parts[0].merges + 1)
+        rows = self._condense(self._load([part.under(parent) for part in parts]), from_start)
+        with draft_in(self.folder) as draft:
+            rows.hint("rebalance").write.parquet(draft.path)
+            draft.move_to(whole.under(parent))
+        return whole
+
+    def _condense(self, rows: DataFrame, from_start: bool) -> DataFrame:
+        """What a merged copy has to keep of consecutive batches, perhaps the very first ones."""
+        return rows
+
     def stream(self) -> DataFrame:
         """The rows as they are added, for further jobs to follow."""
         self.folder.create()
@@ -152,28 +209,56 @@ class AppendTable(_Table):
 class LabelledLog(AppendTable):
     """An append-only table whose rows all carry the `label` of their report."""
 
-    def __init__(self, folder: Folder, label: str, schema: str, by_day: str | None = None):
-        super().__init__(folder, f"label string, {schema}", by_day)
+    def __init__(self, folder: Folder, label: str, schema: str):
+        super().__init__(folder, f"label string, {schema}")
         self.label = label
 
     def entries(self) -> DataFrame:
         return self.read().drop("label")
 
 
+class PeriodTable(AppendTable):
+    """An append-only table that is divided into periods of any `length`, in place of days."""
+
+    _part = "period"
+
+    def __init__(self, folder: Folder, schema: str, time: str, length: timedelta):
+        super().__init__(folder, schema, time)
+        self.length = length
+
+    def _arrange(self, df: DataFrame) -> DataFrame:
+        rows = df.to(self.schema).withColumn(self._part, _period(self.by_day, self.length))
+        return rows.hint("rebalance", self._part)
+
+
 class ChangeLog(AppendTable):
-    """Rows can change, and the table is too large to rewrite: readers take each key's latest."""
+    """Rows can change, but a batch writes only its own changes: readers take each key's latest."""
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], by_day: str):
-        super().__init__(folder, f"{schema}, changed_in bigint", by_day)
-        self.keys = keys
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], by_day: str | None = None):
+        super().__init__(folder, f"{schema}, {REMOVED} boolean, changed_in bigint", by_day)
+        self.keys = list(keys)
 
     def record(self, changed: DataFrame, batch: int) -> None:
-        self.append(changed.withColumn("changed_in", F.lit(batch)), batch)
+        """Store at most one row per key. If it has a true `REMOVED`, the key's row is deleted."""
+        if REMOVED not in changed.columns:
+            changed = changed.withColumn(REMOVED, F.lit(False))
+        self.add(changed.withColumn("changed_in", F.lit(batch)), batch)
+
+    def latest(self) -> DataFrame:
+        return self._current(self.read())
+
+    def look_up(self, wanted: DataFrame, before: int, days: Days = None) -> DataFrame:
+        """For the writing job, the rows that agree with a `wanted` row. No other is shuffled."""
+        return self._current(self.look_back(before, days).join(wanted, wanted.columns, "semi"))
 
-    def latest(self, before: int | None = None, days: Days = None) -> DataFrame:
-        values = (name for name in self.schema.names[:-1] if name not in self.keys)
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return self._condense(versions, from_start=True).drop(REMOVED, "changed_in")
+
+    def _condense(self, rows: DataFrame, from_start: bool) -> DataFrame:
+        values = (name for name in self.schema.names if name not in self.keys)
         newest = (F.max_by(name, "changed_in").alias(name) for name in values)
-        return self.read(before, days).groupBy(*self.keys).agg(*newest)
+        rows = rows.groupBy(*self.keys).agg(*newest).select(self.schema.names)
+        return rows.where(~F.col(REMOVED)) if from_start else rows
 
 
 class UpsertTable(_Table):
@@ -190,14 +275,6 @@ class UpsertTable(_Table):
                 self._supersede(part, parent, batch)
         return self.read(batch + 1, days)
 
-    def upsert(
-        self, df: DataFrame, keys: Sequence[str], batch: int, days: Days = None
-    ) -> DataFrame:
-        """Insert the rows of `df`, in place of stored rows with the same keys."""
-        stored = self.read(batch, days).withColumn("_key", F.struct(*keys))
-        unchanged = stored.join(df.select(F.struct(*keys).alias("_key")), "_key", "left_anti")
-        return self.replace(unchanged.drop("_key").union(df.to(self.schema)), batch, days)
-
     def merge(
         self,
         df: DataFrame,

@@ -17,58 +17,95 @@ from farelane.operators.arrival import trailing_on_arrival
 from farelane.operators.running import Fold, previous, running
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.scratch import materialize
-from farelane.sinks.tables import UpsertTable
+from farelane.sinks.tables import REMOVED, AppendTable, ChangeLog, PeriodTable, days_of, periods_of
+from farelane.streaming.job import Batch
+
+MAX_PERIODS_PER_BATCH = 128
 
 
 class KeyedState:
-    """One stored row per key."""
+    """One stored row per key. A batch shuffles and writes only the rows of its own keys."""
 
     def __init__(self, folder: Folder, keys: Sequence[str], schema: str):
         self.keys = keys
-        self.table = UpsertTable(folder, schema)
+        self.table = ChangeLog(folder, schema, keys)
 
     def running(
-        self, rows: DataFrame, order: Sequence[str], batch: int, /, **folds: Fold
+        self, rows: DataFrame, order: Sequence[str], batch: Batch, /, **folds: Fold
     ) -> DataFrame:
         """`running` over all batches so far. The schema holds the keys and the folds."""
         values = rows.withColumns({name: fold.value for name, fold in folds.items()})
-        seeded = values.unionByName(self.table.read(batch), allowMissingColumns=True)
+        seeded = self._seeded(values, batch)
         totals = (fold.aggregate(name).alias(name) for name, fold in folds.items())
-        self.table.replace(seeded.groupBy(*self.keys).agg(*totals), batch)
+        self.table.record(seeded.groupBy(*self.keys).agg(*totals), batch.id)
         resumed = {name: fold.of(name) for name, fold in folds.items()}
         return running(seeded, self.keys, order, **resumed).where(F.isnotnull(order[0]))
 
     def previous(
-        self, rows: DataFrame, order: Sequence[str], batch: int, /, **values: str
+        self, rows: DataFrame, order: Sequence[str], batch: Batch, /, **values: str
     ) -> DataFrame:
         """`previous` over all batches so far. The schema holds the keys and the source columns."""
-        seeded = rows.unionByName(self.table.read(batch), allowMissingColumns=True)
+        seeded = self._seeded(rows, batch)
         last = F.max_by(F.struct(*values.values()), F.struct(*order)).alias("last")
-        self.table.replace(seeded.groupBy(*self.keys).agg(last).select(*self.keys, "last.*"), batch)
+        lasts = seeded.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
+        self.table.record(lasts, batch.id)
         return previous(seeded, self.keys, order, **values).where(F.isnotnull(order[0]))
 
+    def _seeded(self, rows: DataFrame, batch: Batch) -> DataFrame:
+        stored = stored_for(self.table, rows, self.keys, batch)
+        return rows.unionByName(stored, allowMissingColumns=True)
 
-def within_reach(
-    history: DataFrame,
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    before: timedelta,
-    after: timedelta = timedelta(0),
-) -> DataFrame:
-    """The `history` that new `rows` can meet: same key, and in a time bucket that they reach."""
-    width, at = max(before, after), F.col(time)
-    buckets = F.sequence(floor_time(at - before, width), at + after, F.lit(width))
-    reached = rows.select(*keys, F.explode(buckets).alias("_bucket")).distinct()
-    bucketed = history.withColumn("_bucket", floor_time(time, width))
-    return materialize(bucketed.join(reached, [*keys, "_bucket"], "left_semi").drop("_bucket"))
+
+def stored_for(table: ChangeLog, rows: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
+    """The stored rows that have the `keys` of some of a batch's rows, fit to be read often."""
+    if batch.id == 0:
+        return table.read(before=0).drop(REMOVED, "changed_in")
+    return materialize(table.look_up(batch.keys_in(rows, keys), batch.id))
+
+
+class History:
+    """Timed rows for later ones to meet, from `before` their own time to `after` it.
+
+    Rows are filed in periods of that reach, so a batch opens only the periods that its rows touch,
+    however late they are. A backlog that spans very many periods is filed by day instead.
+    """
+
+    def __init__(self, folder: Folder, schema: str, time: str, before: timedelta, after: timedelta):
+        self.time, self.before, self.after = time, before, after
+        self.period = max(before, after)
+        self._by_period = PeriodTable(folder / "periods", schema, time, self.period)
+        self._by_day = AppendTable(folder / "days", schema, time)
+
+    def facts(self) -> dict[str, Column]:
+        """What a job has to measure of each batch: the `days` and `periods` in its reach."""
+        return {
+            "days": days_of(self.time, self.before, self.after),
+            "periods": periods_of(self.time, self.period, self.before, self.after),
+        }
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        is_backlog = len(batch.facts["periods"]) > MAX_PERIODS_PER_BATCH
+        (self._by_day if is_backlog else self._by_period).add(rows, batch.id)
+
+    def opened_by(self, batch: Batch) -> DataFrame:
+        """The rows of earlier batches in the periods and days that this one reaches."""
+        recent = self._by_period.look_back(batch.id, batch.facts["periods"])
+        return recent.union(self._by_day.look_back(batch.id, batch.facts["days"]))
+
+    def near(self, rows: DataFrame, keys: Sequence[str], batch: Batch) -> DataFrame:
+        """The stored rows that new `rows` can meet: same key, and in a period that they reach."""
+        at = F.col(self.time)
+        first = floor_time(at - self.before, self.period)
+        periods = F.explode(F.sequence(first, at + self.after, F.lit(self.period))).alias("_period")
+        stored = self.opened_by(batch).withColumn("_period", floor_time(at, self.period))
+        reached = batch.keys_in(rows, [*keys, periods])
+        return materialize(stored.join(reached, reached.columns, "semi").drop("_period"))
 
 
 def count_recent_arrivals(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], window: timedelta, name: str
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], window: timedelta, name: str
 ) -> DataFrame:
     """Add `name`: how many rows of the key, stored or new, have arrived within `window` before."""
-    stored = within_reach(history.select(*keys, EVENT_TIME), rows, keys, EVENT_TIME, window)
     known = rows.withColumn("count", F.lit(1).cast("long")).unionByName(
         stored.groupBy(*keys, EVENT_TIME).count(), allowMissingColumns=True
     )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from farelane.files import Folder
 from farelane.functions.grid import START_CELL_TYPES
 from farelane.plans import congestion
-from farelane.schema import ARRIVAL_ORDER, DURATION, EVENT_ORDER, EVENT_TIME
+from farelane.schema import ARRIVAL_ORDER, DURATION, EVENT_ORDER, EVENT_TIME, TAXI
 from farelane.scratch import materialize
-from farelane.sinks.tables import LabelledLog, UpsertTable
+from farelane.sinks.tables import REMOVED, ChangeLog, LabelledLog
+from farelane.streaming.carry import stored_for
 from farelane.streaming.job import Batch, OrderedJob
 
 _TRIP = f"seq bigint, medallion string, {DURATION} double, {START_CELL_TYPES}"
@@ -24,23 +25,26 @@ class CongestedCells(OrderedJob):
     """Logs a trip's pickup cell when the last trip of its chain arrives.
 
     The state is just the trips whose chain is unfinished. Their successors are unfinished too, so
-    following the chains again over them and the new trips gives the same links.
+    following the chains again over them and the new trips gives the same links. A batch takes up
+    only its own taxis, and writes only the chains that it opens or completes.
     """
 
     def __init__(self, folder: Folder, length: int = congestion.CHAIN_TRIPS):
         super().__init__(folder)
         self.length = length
-        self.unfinished = UpsertTable(folder / "state" / "unfinished", _TRIP)
+        self.unfinished = ChangeLog(folder / "state" / "unfinished", _TRIP, ["seq"])
         self.chains = LabelledLog(folder / "log", "Q4", _CHAIN)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return congestion.chain_trips(stream, ARRIVAL_ORDER)
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        trips = batch.rows.unionByName(self.unfinished.read(batch.id))
+        trips = batch.rows.unionByName(stored_for(self.unfinished, batch.rows, TAXI, batch))
         chains = materialize(congestion.with_last_seq(trips, ARRIVAL_ORDER, self.length))
         self.log(self.chains, congestion.completed(chains), batch)
-        self.unfinished.replace(chains.where("last_seq IS NULL"), batch.id)
+        was_stored, is_complete = F.col("seq") < batch.facts["first_seq"], F.isnotnull("last_seq")
+        changed = chains.where(was_stored == is_complete).withColumn(REMOVED, is_complete)
+        self.unfinished.record(changed, batch.id)
 
     def result(self) -> DataFrame:
         return self.chains.entries()
@@ -61,8 +65,8 @@ class ExpiringCongestion(OrderedJob):
     ):
         super().__init__(folder)
         self.within, self.length = within, length
-        self.members = UpsertTable(
-            folder / "state" / "members", f"{_TRIP}, {EVENT_TIME} timestamp, open boolean"
+        self.members = ChangeLog(
+            folder / "state" / "members", f"{_TRIP}, {EVENT_TIME} timestamp, open boolean", ["seq"]
         )
         self.chains = LabelledLog(folder / "log", "Q4", _CHAIN)
 
@@ -70,7 +74,7 @@ class ExpiringCongestion(OrderedJob):
         return congestion.chain_trips(stream, EVENT_ORDER).withColumn("open", F.lit(True))
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        trips = batch.rows.unionByName(self.members.read(batch.id))
+        trips = batch.rows.unionByName(stored_for(self.members, batch.rows, TAXI, batch))
         trips = materialize(congestion.with_expiry(trips, ARRIVAL_ORDER, self.within))
         chains = materialize(congestion.with_last_seq(trips, ARRIVAL_ORDER, self.length))
 
@@ -79,7 +83,10 @@ class ExpiringCongestion(OrderedJob):
 
         chains = chains.withColumn("open", F.expr("open AND expiry IS NULL AND last_seq IS NULL"))
         needed = chains.where("open").select(F.explode("chain").alias("seq")).distinct()
-        self.members.replace(chains.join(needed, "seq", "left_semi"), batch.id)
+        marked = chains.join(needed.withColumn(REMOVED, F.lit(False)), "seq", "left")
+        was_stored = F.col("seq") < batch.facts["first_seq"]
+        changed = marked.fillna(True, REMOVED).where(was_stored | ~F.col(REMOVED))
+        self.members.record(changed, batch.id)
 
     def result(self) -> DataFrame:
         return self.chains.entries()

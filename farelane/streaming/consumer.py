@@ -76,7 +76,8 @@ class WallClockReports(FanOut):
     """The route, idle and tip reports on short windows of the clock, for a feed that is watched.
 
     A trip counts when it is ingested, whatever times it carries. That stamp never runs backwards,
-    so the state of a window is dropped as soon as the clock has left it.
+    so Spark drops a window's state once the clock has left it. The trips stay on file, but the idle
+    report opens only those of the last minutes.
     """
 
     def __init__(

@@ -41,7 +41,7 @@ class CustomJob(OrderedJob):
         return self.report.shaped(stream)
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch.id, previous_trip="trip")
+        paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch, previous_trip="trip")
         keyed = self.report.keyed(paired)
         added, touched = materialize_and_measure(keyed, days=days_of(WINDOW_START))
         days = touched["days"]

@@ -15,15 +15,8 @@ from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import idle, supply
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ID, TAXI, TAXI_AND_TIMES
 from farelane.scratch import materialize, materialize_and_measure
-from farelane.sinks.tables import (
-    AppendTable,
-    LabelledLog,
-    TextReport,
-    UpsertTable,
-    days_of,
-    on_days,
-)
-from farelane.streaming.carry import KeyedState, within_reach
+from farelane.sinks.tables import LabelledLog, TextReport, UpsertTable, days_of, on_days
+from farelane.streaming.carry import History, KeyedState
 from farelane.streaming.job import Batch, ClockedJob, MicroBatchJob, OrderedJob
 
 
@@ -43,7 +36,7 @@ class IdleMeanAlerts(OrderedJob):
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
         paired = self.last_trips.previous(
-            batch.rows, ARRIVAL_ORDER, batch.id, previous_dropoff=EVENT_TIME
+            batch.rows, ARRIVAL_ORDER, batch, previous_dropoff=EVENT_TIME
         )
         waits, added = materialize_and_measure(
             paired.select("seq", idle.gap_ms().alias("idle_ms")).where(idle.is_wait()),
@@ -77,11 +70,13 @@ class IdleSumAlerts(MicroBatchJob):
     ):
         super().__init__(folder)
         self.threshold, self.window, self.slide, self.time = threshold, window, slide, time
-        self.trips = AppendTable(
+        self.trips = History(
             folder / "state" / "trips",
             "at timestamp, msg_partition bigint, msg_offset bigint, medallion string,"
             " pickup_datetime timestamp, dropoff_datetime timestamp",
             "at",
+            before=window,
+            after=window,
         )
         self.slides = UpsertTable(
             folder / "state" / "slides", "window_start timestamp, idle_ms decimal(38)", WINDOW_START
@@ -100,15 +95,14 @@ class IdleSumAlerts(MicroBatchJob):
     def facts(self) -> dict[str, Column]:
         """The days whose alerts a batch can change, and the days whose gaps those alerts sum."""
         return {
-            "days": days_of("at", self.window, self.window),
+            **self.trips.facts(),
             "gap_days": days_of("at", self.window, 2 * self.window + timedelta(days=1)),
         }
 
     def absorb(self, batch: Batch) -> None:
         days, window = batch.facts["days"], self.window
-        history = self.trips.look_back(batch.id, days)
-        nearby = within_reach(history, batch.rows, TAXI, "at", window, window)
-        self.trips.append(batch.rows, batch.id)
+        nearby = self.trips.near(batch.rows, TAXI, batch)
+        self.trips.add(batch.rows, batch)
 
         both = batch.rows.withColumn("is_new", F.lit(True))
         both = both.unionByName(nearby.withColumn("is_new", F.lit(False)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any, Self
@@ -24,6 +24,8 @@ from farelane.sinks.runs import open_run
 from farelane.sinks.tables import Bookmarks, LabelledLog, days_of
 from farelane.sources.tables import no_rows
 
+MAX_BROADCAST_BATCH = 100_000
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -33,6 +35,11 @@ class Batch:
     rows: DataFrame
     facts: dict[str, Any]
 
+    def keys_in(self, rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+        """The keys of rows made from this batch, a few per row, broadcast if the batch is small."""
+        found = rows.select(*keys)
+        return F.broadcast(found) if self.facts["size"] <= MAX_BROADCAST_BATCH else found.distinct()
+
 
 class Job(ABC):
     """A job whose checkpoints, state and output all lie in one folder."""

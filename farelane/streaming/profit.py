@@ -16,16 +16,16 @@ from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import profit
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, EVENT_TYPES, TAXI
 from farelane.scratch import materialize
-from farelane.sinks.tables import AppendTable, LabelledLog, UpsertTable, days_of
-from farelane.streaming.carry import KeyedState, count_recent_arrivals, within_reach
+from farelane.sinks.tables import ChangeLog, LabelledLog
+from farelane.streaming.carry import History, KeyedState, count_recent_arrivals
 from farelane.streaming.job import Batch, OrderedJob, WindowedJob
 
 
 class AreaProfitability(OrderedJob):
     """Logs each cell's mean takings divided by its empty taxis, from one stream of trips.
 
-    Profit rows and empty rows are stored by day rather than held in join state. So a row meets its
-    partners however late it arrives, and each pair is logged in the batch that completes it.
+    Profit rows and empty rows are stored by time rather than held in join state. So a row meets
+    its partners however late it arrives, and each pair is logged in the batch that completes it.
     """
 
     def __init__(
@@ -42,8 +42,9 @@ class AreaProfitability(OrderedJob):
             "medallion string, dropoff_datetime timestamp, ending_cell_x int, ending_cell_y int",
         )
         row = f"{EVENT_TYPES}, {CELL_TYPES}"
-        self.profits = AppendTable(folder / "profit_rows", f"{row}, profit double", EVENT_TIME)
-        self.empties = AppendTable(folder / "empty_rows", f"{row}, empty_taxis bigint", EVENT_TIME)
+        reach = EVENT_TIME, max(window, within), within
+        self.profits = History(folder / "profit_rows", f"{row}, profit double", *reach)
+        self.empties = History(folder / "empty_rows", f"{row}, empty_taxis bigint", *reach)
         self.joined = LabelledLog(
             folder / "log",
             "Q2",
@@ -54,33 +55,29 @@ class AreaProfitability(OrderedJob):
         return profit.gridded_trips(stream)
 
     def facts(self) -> dict[str, Column]:
-        reach = days_of(EVENT_TIME, max(self.window, self.within), self.within)
-        return {**super().facts(), "days": reach}
+        return {**super().facts(), **self.profits.facts()}
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        days, within = batch.facts["days"], self.within
-        old_profits = self.profits.look_back(batch.id, days)
-        old_empties = self.empties.look_back(batch.id, days)
-        profits = self.profits.append(self._profit_rows(batch), batch.id)
-        empties = self.empties.append(self._empty_rows(batch, old_empties), batch.id)
-
-        old_empties = within_reach(old_empties, profits, CELL, EVENT_TIME, within, within)
-        old_profits = within_reach(old_profits, empties, CELL, EVENT_TIME, within, within)
-        all_empties = empties.unionByName(old_empties)
-        of_new_profits = profit.join_profitability(profits, all_empties, within)
-        of_old_profits = profit.join_profitability(old_profits, empties, within)
+        profits, empties = self._profit_rows(batch), self._empty_rows(batch)
+        self.profits.add(profits, batch)
+        self.empties.add(empties, batch)
+
+        all_empties = empties.unionByName(self.empties.near(profits, CELL, batch))
+        old_profits = self.profits.near(empties, CELL, batch)
+        of_new_profits = profit.join_profitability(profits, all_empties, self.within)
+        of_old_profits = profit.join_profitability(old_profits, empties, self.within)
         self.log(self.joined, of_new_profits.union(of_old_profits), batch)
 
     def _profit_rows(self, batch: Batch) -> DataFrame:
         fares, folds = profit.fares_of(batch.rows), profit.takings_so_far()
-        return profit.as_profit_rows(self.takings.running(fares, ARRIVAL_ORDER, batch.id, **folds))
+        totals = self.takings.running(fares, ARRIVAL_ORDER, batch, **folds)
+        return materialize(profit.as_profit_rows(totals))
 
-    def _empty_rows(self, batch: Batch, history: DataFrame) -> DataFrame:
-        paired = self.last_trips.previous(
-            batch.rows, ARRIVAL_ORDER, batch.id, **profit.LAST_DROPOFF
-        )
+    def _empty_rows(self, batch: Batch) -> DataFrame:
+        paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch, **profit.LAST_DROPOFF)
         events = materialize(profit.empty_events(paired))
-        return count_recent_arrivals(events, history, CELL, self.window, "empty_taxis")
+        earlier = self.empties.near(events, CELL, batch)
+        return materialize(count_recent_arrivals(events, earlier, CELL, self.window, "empty_taxis"))
 
     def result(self) -> DataFrame:
         return self.joined.entries()
@@ -95,9 +92,10 @@ class MedianTakings(WindowedJob):
     def __init__(self, folder: Folder, accuracy: int = 1_000):
         super().__init__(folder)
         self.accuracy = accuracy
-        self.medians = UpsertTable(
+        self.medians = ChangeLog(
             folder / "medians",
             f"day date, {CELL_TYPES}, n_trips bigint, median_takings double",
+            ["day", *CELL],
             "day",
         )
 
@@ -110,7 +108,7 @@ class MedianTakings(WindowedJob):
         changed = batch.rows.withColumns(
             {"day": F.to_date(WINDOW_START), "median_takings": dollars("median")}
         )
-        self.medians.upsert(changed, ["day", *CELL], batch.id, batch.facts["days"])
+        self.medians.record(changed, batch.id)
 
     def result(self) -> DataFrame:
-        return self.medians.read()
+        return self.medians.latest()

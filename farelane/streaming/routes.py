@@ -18,34 +18,36 @@ from farelane.plans import routes
 from farelane.plans.exports import with_footers
 from farelane.schema import EVENT_TIME, EVENT_TYPES
 from farelane.sinks.console import print_rankings
-from farelane.sinks.tables import LabelledLog, TextReport, UpsertTable, days_of
-from farelane.streaming.carry import count_recent_arrivals
+from farelane.sinks.tables import LabelledLog, TextReport, UpsertTable
+from farelane.streaming.carry import History, count_recent_arrivals
 from farelane.streaming.job import Batch, OrderedJob, WindowedJob
 
 
 class RouteLeaderboard(OrderedJob):
     """Counts each arriving trip's route over the last `window`, and holds the `k` highest counts.
 
-    A late trip counts the trips around its own drop-off time and changes no earlier count. The
-    log of counts doubles as the history in which it finds them.
+    A late trip counts the trips around its own drop-off time and changes no earlier count.
     """
 
     def __init__(self, folder: Folder, window: timedelta = HALF_HOUR, k: int = 10):
         super().__init__(folder)
         self.window, self.k = window, k
         count = f"{ROUTE_TYPES}, n_trips bigint"
-        self.counts = LabelledLog(folder / "log", "Q1", f"{EVENT_TYPES}, {count}", EVENT_TIME)
+        self.counts = LabelledLog(folder / "log", "Q1", f"{EVENT_TYPES}, {count}")
+        route = f"{EVENT_TYPES}, {ROUTE_TYPES}"
+        self.trips = History(folder / "state" / "trips", route, EVENT_TIME, window, timedelta(0))
         self.board = UpsertTable(folder / "leaderboard", f"rank int, seq bigint, {count}")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return routes.timed_routes(stream)
 
     def facts(self) -> dict[str, Column]:
-        return {**super().facts(), "days": days_of(EVENT_TIME, before=self.window)}
+        return {**super().facts(), **self.trips.facts()}
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        history = self.counts.look_back(batch.id, batch.facts["days"])
-        counted = count_recent_arrivals(batch.rows, history, ROUTE, self.window, "n_trips")
+        earlier = self.trips.near(batch.rows, ROUTE, batch)
+        self.trips.add(batch.rows, batch)
+        counted = count_recent_arrivals(batch.rows, earlier, ROUTE, self.window, "n_trips")
         updates = self.log(self.counts, counted, batch)
         rivals = self.board.read(batch.id).drop(RANK).unionByName(updates.drop(EVENT_TIME))
         held = leaderboard(rivals, [highest("n_trips"), *ROUTE, "seq"], self.k)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
@@ -14,7 +14,7 @@ from farelane.functions.numbers import present
 from farelane.functions.times import millis_between
 from farelane.schema import EVENT_ORDER, EVENT_TIME, MESSAGE_ID, RECORD, RECORD_FIELDS, TRIPS
 from farelane.scratch import materialize
-from farelane.sinks.tables import AppendTable, UpsertTable, days_of
+from farelane.sinks.tables import AppendTable, ChangeLog
 from farelane.sources.lines import is_sound, parse_trips
 from farelane.sources.messages import decode_messages, once_each
 from farelane.streaming.job import Batch, ClockedJob, MicroBatchJob
@@ -87,10 +87,11 @@ class TaxiState(MicroBatchJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.taxis = UpsertTable(
+        self.taxis = ChangeLog(
             folder / "taxis",
             "medallion string, last_seq bigint, last_dropoff timestamp, last_longitude double,"
             " last_latitude double, n_trips bigint, tips double",
+            ["medallion"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -115,39 +116,40 @@ class TaxiState(MicroBatchJob):
         )
 
     def absorb(self, batch: Batch) -> None:
-        self.taxis.upsert(batch.rows, ["medallion"], batch.id)
+        self.taxis.record(batch.rows, batch.id)
 
     def result(self) -> DataFrame:
-        return self.taxis.read()
+        return self.taxis.latest()
 
 
 class ArchiveTotals(MicroBatchJob):
     """Keeps each taxi's daily totals from a stream of archive lines, in any order."""
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.totals = UpsertTable(
+        self.totals = ChangeLog(
             folder / "totals",
-            "day date, medallion string, n_trips bigint,"
-            " fare_cents decimal(38), tip_cents decimal(38)",
+            "day date, medallion string, n_trips bigint, fares double, tips double",
+            ["day", "medallion"],
             "day",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_trips(stream.select("raw_line"), "raw_line").select(
-            F.to_date(EVENT_TIME).alias("day"),
-            "medallion",
-            F.lit(1).alias("n_trips"),
-            F.zeroifnull(cents("fare_amount")).alias("fare_cents"),
-            F.zeroifnull(cents("tip_amount")).alias("tip_cents"),
+        return (
+            parse_trips(stream.select("raw_line"), "raw_line")
+            .groupBy(F.to_date(EVENT_TIME).alias("day"), "medallion")
+            .agg(
+                F.count("*").alias("n_trips"),
+                F.zeroifnull(F.sum(cents("fare_amount"))).alias("fares"),
+                F.zeroifnull(F.sum(cents("tip_amount"))).alias("tips"),
+            )
+            .withColumns({"fares": dollars("fares"), "tips": dollars("tips")})
         )
 
-    def facts(self) -> dict[str, Column]:
-        return {"days": days_of("day")}
-
     def absorb(self, batch: Batch) -> None:
-        self.totals.merge(batch.rows, ["day", "medallion"], F.sum, batch.id, batch.facts["days"])
+        self.totals.record(batch.rows, batch.id)
 
     def result(self) -> DataFrame:
-        fares, tips = dollars("fare_cents").alias("fares"), dollars("tip_cents").alias("tips")
-        return self.totals.read().select("day", "medallion", "n_trips", fares, tips)
+        return self.totals.latest()

@@ -5,14 +5,13 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
 from farelane.functions import text
 from farelane.functions.grid import ROUTE, ROUTE_TYPES, START_CELL, START_CELL_TYPES
 from farelane.functions.money import TOTAL_CENTS
-from farelane.functions.numbers import present
 from farelane.functions.times import DAY, FIVE_MINUTES, HALF_HOUR
 from farelane.operators.ranking import RANK, highest, leaderboard, top_k
 from farelane.operators.running import greatest, total
@@ -22,15 +21,7 @@ from farelane.plans.exports import with_footers
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ORDER
 from farelane.scratch import materialize_and_measure
 from farelane.sinks.console import print_rankings
-from farelane.sinks.tables import (
-    ChangeLog,
-    LabelledLog,
-    TextLog,
-    TextReport,
-    UpsertTable,
-    days_of,
-    on_days,
-)
+from farelane.sinks.tables import ChangeLog, LabelledLog, TextLog, TextReport, UpsertTable, days_of
 from farelane.streaming.carry import KeyedState
 from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob, WindowedJob
 
@@ -38,34 +29,49 @@ _TAXI_WINDOW = [WINDOW_START, "medallion"]
 _TAXI_TIPS = f"window_start timestamp, medallion string, tip_cents {TOTAL_CENTS}"
 
 
-class DailyTips(MicroBatchJob):
-    """Keeps each taxi's tips per day, and logs the best taxi-day so far after every batch.
+class _TipContest(WindowedJob):
+    """Keeps each taxi's tips per window, and each window's winner.
 
-    A batch is added to the stored totals of the days it touches, so a trip counts however late it
-    is and nothing builds up in the state store.
+    A window's winner only has to be compared with the totals that changed. Just where a refund
+    has lowered the winner's own total are the window's other taxis looked up again.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, window: timedelta, time: str):
         super().__init__(folder)
-        self.totals = UpsertTable(folder / "totals", _TAXI_TIPS, WINDOW_START)
+        self.window, self.time = window, time
+        self.totals = ChangeLog(folder / "totals", _TAXI_TIPS, _TAXI_WINDOW, WINDOW_START)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return tips.taxi_tip_cents(stream, self.window, time=self.time)
+
+    def contest(self, held: DataFrame, batch: Batch) -> DataFrame:
+        """Store the changed totals, and return the winners that take the place of those `held`."""
+        self.totals.record(batch.rows, batch.id)
+        now = batch.rows.withColumnRenamed("tip_cents", "now")
+        fallen, found = materialize_and_measure(
+            held.join(now, _TAXI_WINDOW).where("now < tip_cents").select(WINDOW_START),
+            days=days_of(WINDOW_START),
+        )
+        windows = batch.keys_in(fallen, [WINDOW_START])
+        reopened = self.totals.look_up(windows, batch.id + 1, found["days"])
+        unshaken = held.join(fallen, WINDOW_START, "anti")
+        return tips.winners(unshaken.union(batch.rows).union(reopened))
+
+
+class DailyTips(_TipContest):
+    """Keeps each taxi's tips per day, and logs the best taxi-day so far after every batch."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, DAY, EVENT_TIME)
         self.day_winners = UpsertTable(folder / "state" / "day_winners", _TAXI_TIPS)
         self.best = LabelledLog(
             folder / "log", "Q5", "window_start timestamp, medallion string, tips double"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present(EVENT_TIME)).select("medallion", EVENT_TIME, "tip_amount")
-
-    def facts(self) -> dict[str, Column]:
-        return {"days": days_of(EVENT_TIME)}
-
     def absorb(self, batch: Batch) -> None:
-        days = batch.facts["days"]
-        added = tips.taxi_tip_cents(batch.rows, DAY)
-        totals = self.totals.merge(added, _TAXI_WINDOW, F.sum, batch.id, days)
-        other_days = self.day_winners.read(batch.id).where(~on_days(WINDOW_START, days))
-        winners = self.day_winners.replace(other_days.union(tips.winners(totals)), batch.id)
-        self.log(self.best, tips.in_dollars(self._best_of(winners)), batch)
+        winners = self.contest(self.day_winners.read(batch.id), batch)
+        best = self._best_of(self.day_winners.replace(winners, batch.id))
+        self.log(self.best, tips.in_dollars(best), batch)
 
     @staticmethod
     def _best_of(winners: DataFrame) -> DataFrame:
@@ -74,39 +80,22 @@ class DailyTips(MicroBatchJob):
     def result(self) -> DataFrame:
         taxi_day = F.struct(*_TAXI_WINDOW)
         best = self._best_of(self.day_winners.read()).select(taxi_day).scalar()
-        return tips.in_dollars(self.totals.read()).withColumn("is_best", taxi_day.eqNullSafe(best))
+        totals = tips.in_dollars(self.totals.latest())
+        return totals.withColumn("is_best", taxi_day.eqNullSafe(best))
 
 
-class BestTippedTaxi(WindowedJob):
-    """Keeps the taxi with the most tips in every window, as a table and as a text report.
-
-    A window's winner only has to be compared with the totals that changed. Just where a refund
-    has lowered the winner's own total are the window's other taxis looked up again.
-    """
+class BestTippedTaxi(_TipContest):
+    """Keeps the taxi with the most tips in every window, as a table and as a text report."""
 
     def __init__(self, folder: Folder, window: timedelta = HALF_HOUR, time: str = EVENT_TIME):
-        super().__init__(folder)
-        self.window, self.time = window, time
-        self.totals = ChangeLog(folder / "totals", _TAXI_TIPS, _TAXI_WINDOW, WINDOW_START)
+        super().__init__(folder, window, time)
         self.winners = UpsertTable(folder / "winners", _TAXI_TIPS, WINDOW_START)
         self.report = TextReport(folder / "report")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return tips.taxi_tip_cents(stream, self.window, time=self.time)
-
     def absorb(self, batch: Batch) -> None:
-        days, changed = batch.facts["days"], batch.rows
-        self.totals.record(changed, batch.id)
-        held = self.winners.read(batch.id, days)
-        now = changed.withColumnRenamed("tip_cents", "now")
-        fallen, found = materialize_and_measure(
-            held.join(now, _TAXI_WINDOW).where("now < tip_cents").select(WINDOW_START),
-            days=days_of(WINDOW_START),
-        )
-        all_totals = self.totals.latest(batch.id + 1, found["days"])
-        reopened = all_totals.join(fallen, WINDOW_START, "semi")
-        rivals = held.join(fallen, WINDOW_START, "anti").union(changed).union(reopened)
-        winners = self.winners.replace(tips.winners(rivals), batch.id, days)
+        days = batch.facts["days"]
+        winners = self.contest(self.winners.read(batch.id, days), batch)
+        winners = self.winners.replace(winners, batch.id, days)
         entries = tips.report_entries(tips.in_dollars(winners), self.window)
         self.report.replace(with_footers(entries, text.TAXI_FOOTER), batch.id, days)
 
@@ -128,7 +117,7 @@ class CellTipRecords(OrderedJob):
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
         largest = greatest("tip_amount")
-        records = self.records.running(batch.rows, ARRIVAL_ORDER, batch.id, max_tip=largest)
+        records = self.records.running(batch.rows, ARRIVAL_ORDER, batch, max_tip=largest)
         self.log(self.updates, records, batch)
 
     def result(self) -> DataFrame:
@@ -155,7 +144,7 @@ class RouteTipTotals(MicroBatchJob):
 
     def absorb(self, batch: Batch) -> None:
         summed = total("tip_cents")
-        totals = self.totals.running(batch.rows, MESSAGE_ORDER, batch.id, tip_cents=summed)
+        totals = self.totals.running(batch.rows, MESSAGE_ORDER, batch, tip_cents=summed)
         updates = self.log(self.updates, tips.in_dollars(totals), batch)
         line = text.result_line(text.route_label(), "tips")
         self.report.append(updates.select(line.alias("value")), batch.id)
@@ -192,15 +181,18 @@ class RouteTipMax(WindowedJob):
 class TipHallOfFame(MicroBatchJob):
     """Keeps the biggest tip ever given on each route, and ranks all routes by it."""
 
+    output_mode = "update"
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.records = UpsertTable(folder / "records", "route_key string, max_tip double")
+        record = "route_key string, max_tip double"
+        self.records = ChangeLog(folder / "records", record, ["route_key"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tips.route_key_tips(stream).selectExpr("route_key", "tip AS max_tip")
+        return tips.route_records(stream)
 
     def absorb(self, batch: Batch) -> None:
-        self.records.merge(batch.rows, ["route_key"], F.max, batch.id)
+        self.records.record(batch.rows, batch.id)
 
     def result(self) -> DataFrame:
-        return tips.ranked_records(self.records.read())
+        return tips.ranked_records(self.records.latest())

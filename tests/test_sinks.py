@@ -2,10 +2,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane import scratch
 from farelane.sinks.runs import current_run, new_run, open_run
-from farelane.sinks.tables import AppendTable, Bookmarks, UpsertTable
+from farelane.sinks.tables import AppendTable, Bookmarks, ChangeLog, UpsertTable
 from tests.compare import rows_of
 from tests.made_up import at, trip, trips_frame
 
@@ -27,26 +28,39 @@ def test_appending_a_batch_twice_stores_it_once(spark, folder):
 
 
 def test_looking_back_merges_folders_without_changing_the_table(spark, folder, monkeypatch):
-    monkeypatch.setattr("farelane.sinks.tables.MAX_OPEN_FOLDERS", 2)
+    monkeypatch.setattr("farelane.sinks.tables.FOLDERS_PER_MERGE", 2)
     table = AppendTable(folder, SCHEMA, by_day="dropoff_datetime")
     for batch in (0, 1, 2, 3, 3, 4, 5, 6):
         history = table.look_back(batch, ["2024-03-01"])
         assert rows_of(history, "tip_amount") == [(earlier,) for earlier in range(batch)]
-        assert len(history.inputFiles()) <= 2
+        assert len(history.inputFiles()) == batch.bit_count()
         table.append(trips_frame(spark, [trip(tip_amount=float(batch))]), batch)
     assert table.read().count() == spark.read.parquet(folder.path).count() == 7
 
 
-def test_an_upsert_rewrites_only_the_days_it_touches(spark, folder):
+def test_a_change_log_keeps_latest_rows_and_removals_through_merges(spark, folder, monkeypatch):
+    monkeypatch.setattr("farelane.sinks.tables.FOLDERS_PER_MERGE", 2)
+    table, held = ChangeLog(folder, "key string, n int", ["key"]), {}
+    wanted = spark.sql("VALUES 'a', 'b' AS wanted(key)")
+    for batch, (key, removed) in enumerate([("a", 0), ("b", 0), ("a", 1), ("b", 0), ("a", 0)]):
+        change = f"SELECT '{key}' AS key, {batch} AS n, {removed} = 1 AS removed"
+        table.record(spark.sql(change), batch)
+        held[key] = None if removed else batch
+        expected = sorted(row for row in held.items() if row[1] is not None)
+        assert rows_of(table.look_up(wanted, batch + 1)) == expected
+    assert rows_of(table.latest()) == expected
+
+
+def test_a_merge_rewrites_only_the_days_it_touches(spark, folder):
     table = UpsertTable(folder, SCHEMA, by_day="dropoff_datetime")
     second = at("10:00", 2)
     table.replace(trips_frame(spark, [trip(), trip(second), trip(second, medallion=None)]), 0)
     changed = trips_frame(spark, [trip(second, medallion=None, tip_amount=9.0)])
-    table.upsert(changed, ["medallion"], 1, ["2024-03-02"])
+    table.merge(changed, ["medallion"], F.max, 1, ["2024-03-02"])
     assert rows_of(table.read(), "medallion", "tip_amount") == [(None, 9), ("A", 2), ("A", 2)]
     assert names_in(folder / "utc_day=2024-03-01") == ["batch=0"]
     with pytest.raises(ValueError, match="not named"):
-        table.upsert(changed, ["medallion"], 2, ["2024-03-01"])
+        table.merge(changed, ["medallion"], F.max, 2, ["2024-03-01"])
     table.replace(changed.limit(0), 2, ["2024-03-02"])
     assert rows_of(table.read(), "dropoff_datetime") == [(at("10:10"),)]
 

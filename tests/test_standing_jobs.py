@@ -62,6 +62,12 @@ def feed(job, *batches: list[dict]):
     return job
 
 
+def taking_each_batch_twice(job):
+    once = job.absorb
+    job.absorb = lambda batch: (once(batch), once(batch))
+    return job
+
+
 def crash(*_):
     raise RuntimeError("lost")
 
@@ -130,10 +136,11 @@ def test_a_refund_hands_the_window_to_a_taxi_that_did_not_change(folder, topic):
     assert rows_of(job.result()) == [(at("10:00"), "B", 2)]
 
 
-def test_a_late_refund_corrects_the_best_taxi_day(folder):
+def test_a_late_refund_corrects_the_best_taxi_day(folder, topic):
+    job = taking_each_batch_twice(DailyTips(folder))
     first = [trip(tip_amount=9.0), trip(at("10:00", 4), medallion="B")]
-    job = feed(DailyTips(folder), first, [trip(tip_amount=-8.0)])
-    feed(job, first, [trip(tip_amount=-8.0)])
+    job.catch_up(message_trips(topic.send(*first)))
+    job.catch_up(message_trips(topic.send(trip(tip_amount=-8.0))))
     assert rows_of(job.result().drop("window_start")) == [("A", 1, False), ("B", 2, True)]
     assert rows_of(job.best.read(), "label", "medallion") == [("Q5", "A"), ("Q5", "B")]
 
@@ -167,7 +174,7 @@ def test_expired_and_completed_chains_are_forgotten(folder):
         [lasting(4.0, "11:59:59")],
     )
     assert rows_of(job.result(), "first_seq", "last_seq") == [(1, 4)]
-    assert rows_of(job.members.read(), "seq") == [(4,)]
+    assert rows_of(job.members.latest(), "seq") == [(4,)]
 
 
 def test_every_trip_lands_in_exactly_one_table(folder):
