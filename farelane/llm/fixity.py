@@ -35,7 +35,7 @@ class MerkleTrees:
     levels: tuple[DataFrame, ...]
 
 
-def hash_records(spark: SparkSession, path: str) -> DataFrame:
+def hash_records(spark: SparkSession, path: str, version: str = warc.VERSION) -> DataFrame:
     """The `archive`, `offset`, `length`, `url` and SHA-256 `digest` of each record under `path`.
 
     The digest leaves out the closing line ends, so it is the same wherever in a file a record is.
@@ -44,7 +44,7 @@ def hash_records(spark: SparkSession, path: str) -> DataFrame:
     closing = F.when(record.endswith(warc.RECORD_END), len(warc.RECORD_END)).otherwise(0)
     digest = _sha256(F.substr(record.cast("binary"), F.lit(1), F.octet_length(record) - closing))
     url = F.make_valid_utf8(warc.header(record, "WARC-Target-URI"))
-    hashed = warc.read_archives(spark, path).withColumns({"url": url, "digest": digest})
+    hashed = warc.read_archives(spark, path, version).withColumns({"url": url, "digest": digest})
     return warc.with_offsets(hashed.drop("record"))
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from farelane.scratch import materialize
 
-MAGIC = "WARC/1."
+VERSION = "1.1"
 LINE_END = "\r\n"
 RECORD_END = 2 * LINE_END
 
-_BOUNDARY = RECORD_END + MAGIC
+_FIRST_LINE_BYTES = len(f"WARC/{VERSION}{LINE_END}")
+_BOUNDARY_BYTES = len(RECORD_END) + _FIRST_LINE_BYTES
 
 
 def resource_record(key: Column, url: Column, html: Column, captured: datetime) -> Column:
@@ -41,7 +42,7 @@ def resource_record(key: Column, url: Column, html: Column, captured: datetime)
         "Content-Length": F.octet_length(html).cast("string"),
     }
     lines = (F.concat(F.lit(f"{name}: "), value) for name, value in fields.items())
-    return F.concat_ws(LINE_END, F.lit(f"{MAGIC}1"), *lines, F.lit(""), html)
+    return F.concat_ws(LINE_END, F.lit(f"WARC/{VERSION}"), *lines, F.lit(""), html)
 
 
 def write_archives(records: DataFrame, path: str, compressed: bool = True) -> None:
@@ -56,13 +57,15 @@ def write_archives(records: DataFrame, path: str, compressed: bool = True) -> No
     )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, version: str = VERSION) -> DataFrame:
     """Each `record` under `path` with its `archive`, and the `piece` that `with_offsets` needs.
 
-    An archive is named by its `archive=` folder or else by its file, so names must not repeat. A
-    gzipped file is read as far as it can be decoded, and an empty one has no records.
+    All files have the given `version`, 1.0 or 1.1. An archive is named by its `archive=` folder or
+    else by its file, so names must not repeat. A gzipped file is read as far as it can be decoded,
+    so that an audit can tell where it breaks, and an empty one has no records.
     """
-    options = {"lineSep": _BOUNDARY, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
+    first_line = f"WARC/{version}{LINE_END}"
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
     folder = F.regexp_extract("_metadata.file_path", "/archive=([^/]*)/[^/]*$", 1)
     archive = F.coalesce(F.nullif(folder, F.lit("")), "_metadata.file_name")
     piece = F.struct(
@@ -70,10 +73,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("order"),
         F.octet_length("value").alias("size"),
     )
-    # The reader takes the boundaries away, so only a file's first record still has its magic.
-    whole = F.col("value").startswith(MAGIC)
-    record = F.when(whole, F.col("value")).otherwise(F.concat(F.lit(MAGIC), "value"))
-    rows = spark.read.options(**options).text(path)
+    # The reader takes the boundaries away, so only a file's first record still has that line.
+    whole = F.col("value").startswith(first_line)
+    record = F.when(whole, F.col("value")).otherwise(F.concat(F.lit(first_line), "value"))
+    rows = reader.text(path, lineSep=RECORD_END + first_line)
     return rows.select(archive.alias("archive"), piece.alias("piece"), record.alias("record"))
 
 
@@ -84,18 +87,18 @@ def with_offsets(records: DataFrame) -> DataFrame:
     within each split and then over a file's splits.
     """
     rows = records.selectExpr("*", "piece.split", "piece.order", "piece.size").drop("piece")
-    rows = materialize(rows.withColumn("size", F.col("size").cast("long") + len(_BOUNDARY)))
+    rows = materialize(rows.withColumn("size", F.col("size").cast("long") + _BOUNDARY_BYTES))
     file = Window.partitionBy("archive")
     splits = (
         rows.groupBy("archive", "split")
         .agg(F.sum("size").alias("bytes"))
         .withColumn("before", F.sum("bytes").over(file.orderBy("split")) - F.col("bytes"))
-        .withColumn("file_size", F.sum("bytes").over(file) - len(_BOUNDARY))
+        .withColumn("file_size", F.sum("bytes").over(file) - _BOUNDARY_BYTES)
     )
     so_far = F.sum("size").over(Window.partitionBy("archive", "split").orderBy("order"))
     return (
         rows.join(splits, ["archive", "split"])
-        .withColumn("stop", F.col("before") + so_far - len(MAGIC))
+        .withColumn("stop", F.col("before") + so_far - _FIRST_LINE_BYTES)
         .withColumn("offset", F.expr("greatest(0, stop - size)"))
         .withColumn("length", F.expr("least(stop, file_size) - offset"))
         .drop("split", "order", "size", "bytes", "before", "file_size", "stop")
@@ -109,6 +112,8 @@ def header(record: Column, name: str) -> Column:
 
 
 def content(record: Column) -> Column:
-    """The bytes after the header, as many as it states; null if it states no length."""
+    """The bytes after the header, as many as it states; null if there are not that many."""
     first = F.octet_length(F.substring_index(record, RECORD_END, 1)) + len(RECORD_END) + 1
-    return F.substr(record.cast("binary"), first, header(record, "Content-Length").try_cast("int"))
+    stated = header(record, "Content-Length").try_cast("int")
+    is_whole = stated <= F.octet_length(record) - first + 1
+    return F.when(is_whole, F.substr(record.cast("binary"), first, stated))
