@@ -146,8 +146,8 @@ def _with_log_ratio(rows: DataFrame, model: UrlModel, max_broadcast: int = 500_0
     The `max_broadcast` most frequent grams are looked up in place, and only the others shuffled.
     """
     digest = F.unhex(F.md5("text")).alias("digest")
-    occurrences = materialize(rows.select("text").distinct()).select("text", digest)
-    occurrences = occurrences.select("digest", _grams(model.order))
+    texts = materialize(rows.select("text").distinct().select("text", digest))
+    occurrences = texts.select("digest", _grams(model.order))
     ratios = materialize(_gram_ratios(occurrences.groupBy("gram").count(), model))
     is_frequent = F.col("count") >= least_frequent_count(ratios, max_broadcast)
     frequent = F.broadcast(ratios.where(is_frequent))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 # A term is a run of ASCII letters, digits and characters beyond ASCII.
-TERM = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
+TERM = r"[\p{Alnum}\P{ASCII}]+"
 
 
 def ascii_lower(text: Column) -> Column:
