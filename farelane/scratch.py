@@ -8,14 +8,14 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelane.files import Folder, java_class
-from farelane.session import is_local
+from farelane.session import defaults, is_local
 
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
@@ -60,6 +60,11 @@ def release_shuffles(spark: SparkSession) -> None:
     java_class(spark.sparkContext, "java.lang.System").gc()
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete the shuffle files of each write in the block as it ends, not at some later time."""
+    return defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
     """Delete the checkpoints made inside the block, so a standing job does not pile them up."""
