@@ -13,15 +13,24 @@ from farelane import schema
 from farelane.files import Folder
 from farelane.operators.windows import with_event_time
 from farelane.plans import exports, loads
+from farelane.plans.repair import RouteReport
 from farelane.queries import history, learned, live, stored
-from farelane.session import build_session
+from farelane.session import build_session, defaults
+from farelane.sinks.console import print_table
 from farelane.sinks.runs import current_run
 from farelane.sources.archive import read_numbered_archive, stream_archive
-from farelane.sources.messages import MessageSource, message_trips, sequenced_trips
+from farelane.sources.messages import (
+    KAFKA_RETENTION,
+    RETENTION_SETTING,
+    MessageSource,
+    message_trips,
+)
 from farelane.sources.tables import read_table, stream_folder
 from farelane.streaming import congestion, consumer, custom, forecast, idle, profit, routes, tips
-from farelane.streaming.job import Job, WindowedJob, wait_for
+from farelane.streaming.batch_reports import BatchReports
+from farelane.streaming.job import Job, OrderedJob, WindowedJob, wait_for
 from farelane.streaming.tables import ArchiveTotals, IngestMessages, LateTrips, TaxiState
+from farelane.streaming.topic import InTopicOrder, OrderedTopic
 
 Arguments = argparse.Namespace
 
@@ -33,12 +42,13 @@ QUERIES = {
 }
 
 
-def _topic(arguments: Arguments) -> MessageSource:
-    return MessageSource(arguments.brokers, arguments.topic, arguments.partitions, arguments.source)
-
-
 def _messages(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return _topic(arguments).stream(spark)
+    """The topic's messages. Those of a folder are not filtered, so a forgotten partition shows."""
+    if arguments.brokers:
+        topic = arguments.brokers, arguments.topic, arguments.partitions
+        return MessageSource(*topic, batch_size=arguments.batch_size).stream(spark)
+    folder = arguments.messages or arguments.source
+    return MessageSource(folder=folder, batch_size=arguments.batch_size).stream(spark)
 
 
 def _message_trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -46,14 +56,12 @@ def _message_trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    if arguments.brokers:
-        return sequenced_trips(spark, _topic(arguments))
-    return stream_folder(spark, arguments.source, schema.TRIPS)
+    return stream_folder(spark, arguments.source, schema.TRIPS, arguments.batch_size)
 
 
 def _unordered_trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    if arguments.brokers:
-        return _message_trips(spark, arguments).withColumnRenamed("msg_offset", "seq")
+    if not arguments.source:
+        return _message_trips(spark, arguments)
     trips = _trips(spark, arguments)
     if arguments.max_lateness is None:
         return trips
@@ -61,7 +69,7 @@ def _unordered_trips(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _archive(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return stream_archive(spark, arguments.source)
+    return stream_archive(spark, arguments.source, arguments.batch_size)
 
 
 JOBS: dict[str, tuple[type[Job], Callable[[SparkSession, Arguments], DataFrame]]] = {
@@ -69,6 +77,7 @@ JOBS: dict[str, tuple[type[Job], Callable[[SparkSession, Arguments], DataFrame]]
     "area-profitability": (profit.AreaProfitability, _trips),
     "median-takings": (profit.MedianTakings, _unordered_trips),
     "idle-mean-alerts": (idle.IdleMeanAlerts, _trips),
+    "fleet-idle-log": (idle.FleetIdleLog, _trips),
     "unrehired-taxis": (idle.UnrehiredTaxis, _trips),
     "congested-cells": (congestion.CongestedCells, _trips),
     "expiring-congestion": (congestion.ExpiringCongestion, _trips),
@@ -76,7 +85,7 @@ JOBS: dict[str, tuple[type[Job], Callable[[SparkSession, Arguments], DataFrame]]
     "cell-tip-records": (tips.CellTipRecords, _trips),
     "tip-forecast": (forecast.TipForecast, _trips),
     "late-trips": (LateTrips, _trips),
-    "taxi-state": (TaxiState, _unordered_trips),
+    "taxi-state": (TaxiState, _trips),
     "tips-by-wait": (custom.CustomJob, _trips),
     "top-routes": (routes.TopRoutes, _message_trips),
     "top-routes-hopping": (routes.HoppingTopRoutes, _message_trips),
@@ -85,6 +94,10 @@ JOBS: dict[str, tuple[type[Job], Callable[[SparkSession, Arguments], DataFrame]]
     "route-tip-totals": (tips.RouteTipTotals, _message_trips),
     "route-tip-max": (tips.RouteTipMax, _message_trips),
     "tip-hall-of-fame": (tips.TipHallOfFame, _message_trips),
+    "batch-reports": (BatchReports, _message_trips),
+    "batch-route-tips": (custom.BatchRouteTips, _message_trips),
+    "unsummable-amounts": (custom.UnsummableAmounts, _unordered_trips),
+    "ordered-topic": (OrderedTopic, _messages),
     "ingest": (IngestMessages, _messages),
     "four-reports": (consumer.FourReports, _messages),
     "wall-clock-reports": (consumer.WallClockReports, _messages),
@@ -98,7 +111,8 @@ def _list(arguments: Arguments) -> None:
     for heading, described in (("Queries", QUERIES), ("Standing jobs", jobs)):
         print(f"{heading}:")
         for name, item in described.items():
-            print(f"  {name}: {inspect.getdoc(item).splitlines()[0]}")
+            options = map(_option, _settings(item)) if name in jobs else ()
+            print(f"  {name}: {inspect.getdoc(item).splitlines()[0]}", *options)
 
 
 def _query(arguments: Arguments) -> None:
@@ -107,25 +121,79 @@ def _query(arguments: Arguments) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(truncate=False)
+        _print(result, arguments)
 
 
 def _run(arguments: Arguments) -> None:
     """Start or resume a standing job."""
     spark, (job_type, open_source) = build_session(), JOBS[arguments.name]
+    needs_seq = open_source is _trips and not arguments.source
     if arguments.max_lateness is not None and not issubclass(job_type, WindowedJob):
         raise SystemExit(f"{arguments.name} does not take --max-lateness.")
-    if arguments.brokers and open_source is _archive:
+    if open_source is _archive and not arguments.source:
         raise SystemExit(f"{arguments.name} reads a --source folder, not a topic.")
-    stream = open_source(spark, arguments)
-    job = job_type.at(spark, arguments.output, fresh=arguments.fresh, echo=arguments.echo)
-    wait_for(job.start(stream, None if arguments.once else arguments.every))
+    if (needs_seq or job_type is OrderedTopic) and not arguments.partitions:
+        raise SystemExit(f"{arguments.name} depends on order; name all the topic's --partitions.")
+
+    job = job_type.at(spark, arguments.output, arguments.fresh, arguments.echo, **_given(arguments))
+    needs_topic_order = open_source is _message_trips and isinstance(job, OrderedJob)
+    if needs_seq or (needs_topic_order and arguments.partitions):
+        job, open_source = InTopicOrder(job, arguments.partitions), _messages
+    with defaults(spark, {RETENTION_SETTING: KAFKA_RETENTION} if arguments.brokers else {}):
+        every = None if arguments.once or arguments.finish else arguments.every
+        wait_for(job.start(open_source(spark, arguments), every))
+    if arguments.finish:
+        job.finish()
 
 
 def _show(arguments: Arguments) -> None:
     """Show a standing job's result so far."""
     run = current_run(Folder(build_session(), arguments.output))
-    JOBS[arguments.name][0](run).result().show(arguments.rows, truncate=False)
+    _print(JOBS[arguments.name][0](run, **_given(arguments)).result(), arguments)
+
+
+def _print(result: DataFrame, arguments: Arguments) -> None:
+    print_table(result if arguments.rows is None else result.limit(arguments.rows))
+
+
+def _settings(job_type: type[Job]) -> dict[str, type]:
+    """A job's parameters that are lengths of time or whole numbers, with their types."""
+    parameters = inspect.signature(job_type).parameters.values()
+    return {p.name: type(p.default) for p in parameters if type(p.default) in (timedelta, int)}
+
+
+def _given(arguments: Arguments) -> dict[str, object]:
+    """The job's settings on the command line."""
+    job_type = JOBS[arguments.name][0]
+    values = ((name, getattr(arguments, name)) for name in _all_settings())
+    given = {name: value for name, value in values if value is not None}
+    if unknown := given.keys() - _settings(job_type).keys():
+        raise SystemExit(f"{arguments.name} does not take {_option(min(unknown))}.")
+    if vars(arguments).get("partitions") and "partitions" in inspect.signature(job_type).parameters:
+        given["partitions"] = arguments.partitions
+    return given
+
+
+def _all_settings() -> dict[str, type]:
+    return {name: kind for job, _ in JOBS.values() for name, kind in _settings(job).items()}
+
+
+def _option(setting: str) -> str:
+    return "--" + setting.replace("_", "-")
+
+
+def _publish(arguments: Arguments) -> None:
+    """Store the top routes of a Parquet table of trips as they stood when each window closed."""
+    trips = read_table(build_session(), arguments.source, schema.TRIPS)
+    RouteReport.publish(trips, arguments.output)
+
+
+def _repair(arguments: Arguments) -> None:
+    """Fold the late trips into a published report, and show what that corrected."""
+    report = RouteReport.at(build_session(), arguments.output)
+    report.repair(arguments.days)
+    same = "published_rank <=> corrected_rank AND published_trips = corrected_trips"
+    print_table(report.comparison().where(f"NOT ({same})"))
 
 
 def _load(arguments: Arguments) -> None:
@@ -137,7 +205,7 @@ def _load(arguments: Arguments) -> None:
     else:
         lines = read_numbered_archive(spark, arguments.source)
         report = loads.load_strictly(lines, arguments.output, fail=arguments.bad_lines == "fail")
-        report.drop("first_bad_line_id").orderBy("accepted", "file_name").show(truncate=False)
+        print_table(report.drop("first_bad_line_id").orderBy("accepted", "file_name"))
 
 
 def _merge(arguments: Arguments) -> None:
@@ -181,12 +249,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=JOBS, metavar="JOB")
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="a folder in which trips, messages or files arrive")
+    source.add_argument("--messages", help="a folder of messages, in place of a topic")
     source.add_argument("--brokers", help="Kafka brokers, as host:port,...")
     run.add_argument("--topic")
-    run.add_argument("--partitions", type=int, nargs="+", help="read only these partitions")
+    run.add_argument("--partitions", type=int, nargs="+", help="the topic's partitions to follow")
+    run.add_argument("--batch-size", type=int, help="messages, or a folder's files, per batch")
     run.add_argument("--output", required=True, help="the folder for results and checkpoints")
     run.add_argument("--every", type=_seconds, default="5", help="seconds between batches")
     run.add_argument("--once", action="store_true", help="stop when the source is drained")
+    run.add_argument("--finish", action="store_true", help="the same, and hold nothing back")
     run.add_argument("--fresh", action="store_true", help="replace the last run; do not resume it")
     run.add_argument("--echo", action="store_true", help="show logged rows on the console too")
     run.add_argument("--max-lateness", type=_seconds, help="drop trips this many seconds late")
@@ -194,10 +265,15 @@ def _parser() -> argparse.ArgumentParser:
     show = command("show", _show)
     show.add_argument("name", choices=JOBS, metavar="JOB")
     show.add_argument("--output", required=True, help="the folder that the job was given")
-    show.add_argument("--rows", type=int, default=20)
+    for printing in (query, show):
+        printing.add_argument("--rows", type=int, help="show only so many rows")
+    for name, kind in _all_settings().items():
+        parse, unit = (_seconds, "SECONDS") if kind is timedelta else (int, "N")
+        for of_job in (run, show):
+            of_job.add_argument(_option(name), type=parse, metavar=unit, help="see `list`")
 
     load, export = command("load", _load), command("export", _export)
-    for transfer in (load, export):
+    for transfer in (load, export, command("publish", _publish)):
         transfer.add_argument("--source", required=True)
         transfer.add_argument("--output", required=True)
     load.add_argument(
@@ -205,6 +281,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     export.add_argument("--top-routes", action="store_true")
 
+    repair = command("repair", _repair)
+    repair.add_argument("--output", required=True, help="the folder that `publish` was given")
+    repair.add_argument("--days", nargs="+", metavar="YYYY-MM-DD", help="repair only these days")
+
     merge = command("merge", _merge)
     merge.add_argument("--lines", help="a Parquet table of archive lines")
     merge.add_argument("--messages", help="a Parquet table of messages")

@@ -72,6 +72,11 @@ class Folder:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def set_date(self, epoch_millis: int) -> None:
+        """Set the time of the last change, by which a stream orders files."""
+        system, location = self._located
+        system.setTimes(location, epoch_millis, -1)
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder, so that all its files appear at `target` at once."""
         system, location = self._located

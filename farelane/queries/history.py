@@ -260,6 +260,11 @@ def trip_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trip_quality_daily(read_trips(spark, data_dir))
 
 
+def unsummable_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips whose fare or tip is missing, not finite or too large to be added exactly."""
+    return quality.unsummable_amounts(read_trips(spark, data_dir))
+
+
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips arrive later than each of several limits, to choose a watermark by."""
     return quality.lateness_profile(read_trips(spark, data_dir))

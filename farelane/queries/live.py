@@ -6,15 +6,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelane.schema import DURATION, EVENT_TIME, MESSAGE_ID, PLACES, TAXI_AND_TIMES
 from farelane.scratch import work_folder
 from farelane.sources.messages import message_trips, sound_messages
-from farelane.sources.replay import replay_archive, replay_messages, replay_trips
+from farelane.sources.replay import replay_archive, replay_backlog, replay_messages, replay_trips
 from farelane.sources.tables import read_lines, read_messages, read_trips
+from farelane.streaming.batch_reports import BatchReports
 from farelane.streaming.congestion import CongestedCells, ExpiringCongestion
 from farelane.streaming.consumer import FourReports, WallClockReports
-from farelane.streaming.custom import CustomJob
+from farelane.streaming.custom import BatchRouteTips, CustomJob
 from farelane.streaming.forecast import TipForecast
-from farelane.streaming.idle import IdleMeanAlerts, IdleSumAlerts, UnrehiredTaxis
+from farelane.streaming.idle import FleetIdleLog, IdleMeanAlerts, IdleSumAlerts, UnrehiredTaxis
 from farelane.streaming.job import Job
 from farelane.streaming.profit import AreaProfitability, MedianTakings
 from farelane.streaming.routes import HoppingTopRoutes, RouteLeaderboard, TopRoutes
@@ -27,14 +29,17 @@ from farelane.streaming.tips import (
     RouteTipTotals,
     TipHallOfFame,
 )
+from farelane.streaming.topic import InTopicOrder
 
 
 def _backfill(job: type[Job], spark: SparkSession, deliveries: Iterable[DataFrame]) -> DataFrame:
     return job.at(spark, work_folder(spark, job.__name__).path).backfill(deliveries)
 
 
-def _on_trips(job: type[Job], spark: SparkSession, data_dir: str) -> DataFrame:
-    return _backfill(job, spark, replay_trips(read_trips(spark, data_dir)))
+def _on_trips(job: type[Job], spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Naming the `columns` that the job reads keeps the others out of the replay's copy."""
+    trips = read_trips(spark, data_dir)
+    return _backfill(job, spark, replay_trips(trips.select("seq", *columns) if columns else trips))
 
 
 def _on_messages(job: type[Job], spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,19 +47,19 @@ def _on_messages(job: type[Job], spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _on_message_trips(job: type[Job], spark: SparkSession, data_dir: str) -> DataFrame:
-    deliveries = replay_messages(read_messages(spark, data_dir))
+    deliveries = replay_messages(read_messages(spark, data_dir).drop("msg_key"))
     return _backfill(job, spark, map(message_trips, deliveries))
 
 
 def _on_sound_messages(job: type[Job], spark: SparkSession, data_dir: str) -> DataFrame:
     """For maxima, which a message that is read twice does not change."""
-    deliveries = replay_messages(read_messages(spark, data_dir))
+    deliveries = replay_messages(read_messages(spark, data_dir).drop("msg_key"))
     return _backfill(job, spark, map(sound_messages, deliveries))
 
 
 def live_route_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest 30-minute route counts that arriving trips have set."""
-    return _on_trips(RouteLeaderboard, spark, data_dir)
+    return _on_trips(RouteLeaderboard, spark, data_dir, EVENT_TIME, *PLACES)
 
 
 def live_area_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +74,17 @@ def live_approx_median_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_idle_mean_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every arrival that leaves the fleet's mean wait above 15 minutes."""
-    return _on_trips(IdleMeanAlerts, spark, data_dir)
+    return _on_trips(IdleMeanAlerts, spark, data_dir, *TAXI_AND_TIMES)
 
 
 def live_unrehired_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert when a taxi reports no trip from its drop-off cell for 15 minutes."""
-    return _on_trips(UnrehiredTaxis, spark, data_dir)
+    return _on_trips(UnrehiredTaxis, spark, data_dir, *TAXI_AND_TIMES, *PLACES)
 
 
 def live_congested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup cell of each chain of four ever-longer trips, as it is completed."""
-    return _on_trips(CongestedCells, spark, data_dir)
+    return _on_trips(CongestedCells, spark, data_dir, "medallion", DURATION, *PLACES)
 
 
 def live_expiring_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +94,12 @@ def live_expiring_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_daily_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each taxi's tips per day, with the best taxi-day marked."""
-    return _on_trips(DailyTips, spark, data_dir)
+    return _on_trips(DailyTips, spark, data_dir, "medallion", EVENT_TIME, "tip_amount")
 
 
 def live_cell_tip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """With each arriving trip, the largest tip ever given from its pickup cell."""
-    return _on_trips(CellTipRecords, spark, data_dir)
+    return _on_trips(CellTipRecords, spark, data_dir, "tip_amount", *PLACES)
 
 
 def live_tip_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +161,26 @@ def live_tip_hall_of_fame(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_sound_messages(TipHallOfFame, spark, data_dir)
 
 
+def live_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From messages, route tips, top routes and the best taxi per five minutes of broker time."""
+    return _on_message_trips(BatchReports, spark, data_dir)
+
+
+def live_batch_route_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From messages, the largest tip on each route within each micro-batch."""
+    return _on_sound_messages(BatchRouteTips, spark, data_dir)
+
+
+def live_ordered_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's trip numbered in topic order, with the fleet's mean wait up to it."""
+    messages = read_messages(spark, data_dir)
+    # One row per partition of the topic, which a broker would be asked for.
+    partitions = [row[0] for row in messages.select("msg_partition").distinct().collect()]
+    job = InTopicOrder(FleetIdleLog.at(spark, work_folder(spark, "topic").path), partitions)
+    logged = job.backfill(replay_backlog(messages))
+    return job.topic.result().join(logged, "seq").select(*MESSAGE_ID, *logged.columns)
+
+
 def ingest_trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the trip topic is consumed into, each message once."""
     return _on_messages(IngestMessages, spark, data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.plans import estimates, exports, loads
+from farelane.plans.repair import RouteReport
 from farelane.schema import RECORD_FIELDS
 from farelane.scratch import work_folder
 from farelane.sources.archive import write_archive
@@ -52,3 +53,10 @@ def approx_weekly_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different routes were driven per day, week and ever, from stored sketches."""
     output = work_folder(spark, "summaries").path
     return estimates.approx_weekly_routes(read_trips(spark, data_dir), output)
+
+
+def repair_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half-hourly top routes as first published, beside the lists that late trips corrected."""
+    report = RouteReport.publish(read_trips(spark, data_dir), work_folder(spark, "report").path)
+    report.repair()
+    return report.comparison()

@@ -56,6 +56,7 @@ MESSAGES = StructType(
 )
 
 DURATION = "trip_time_in_secs"
+PLACES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 
 # A trip happens when it ends; `seq` orders the trips of one instant.
 EVENT_TIME = "dropoff_datetime"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 
 def labelled(df: DataFrame, label: str) -> DataFrame:
@@ -12,18 +11,25 @@ def labelled(df: DataFrame, label: str) -> DataFrame:
     return df.select(F.lit(label).alias("label"), "*")
 
 
-def to_console(stream: DataFrame, label: str) -> DataStreamWriter:
-    """A writer that prints each micro-batch of `stream` under `label`."""
-    return labelled(stream, label).writeStream.format("console").option("truncate", False)
+def print_lines(rows: DataFrame, line: Column) -> None:
+    """Print a line for every row, fetching one partition of lines at a time."""
+    for (text,) in rows.select(line).toLocalIterator():
+        print(text)
+
+
+def print_table(rows: DataFrame) -> None:
+    """Print the column names and every row, between bars."""
+    print(f"|{'|'.join(rows.columns)}|")
+    cells = (F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)
+    print_lines(rows, F.concat_ws("|", F.lit(""), *cells, F.lit("")))
 
 
 def print_rankings(ranked: DataFrame, label: str, entry: Column) -> None:
-    """Print one line per window of a top-k table, fetching one partition of lines at a time."""
+    """Print one line per window of a top-k table."""
     entries = F.sort_array(F.collect_list(F.struct("rank", entry.alias("entry"))))["entry"]
     lines = (
         ranked.groupBy("window_start")
         .agg(F.concat_ws(" ", F.lit(label), "window_start", entries).alias("line"))
         .orderBy("window_start")
     )
-    for row in lines.select("line").toLocalIterator():
-        print(row.line)
+    print_lines(lines, F.col("line"))

@@ -170,6 +170,10 @@ class AppendTable(_Table):
         parents = self._parents(days)
         return self._load([folder for parent in parents for folder in _batches(parent, before)])
 
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of these stored batches, of a table that is not divided by day."""
+        return self._load([self.folder / f"batch={number}" for number in numbers])
+
     def look_back(self, before: int, days: Days = None) -> DataFrame:
         """`read`, for the job that writes the table and consults it in every batch.
 
@@ -321,7 +325,7 @@ class TextReport(UpsertTable):
 class Bookmarks(_BatchFolders):
     """A few numbers that each batch hands to the next."""
 
-    def read(self, before: int) -> dict[str, Any]:
+    def read(self, before: int | None = None) -> dict[str, Any]:
         versions = _batches(self.folder, before)
         return json.loads(versions[-1].read_text("bookmark.json")) if versions else {}
 

@@ -113,9 +113,6 @@ def message_trips(messages: DataFrame, max_lateness: timedelta | None = None) ->
     return punctual.dropDuplicates([*MESSAGE_ID, EVENT_TIME])
 
 
-def sequenced_trips(spark: SparkSession, source: MessageSource) -> DataFrame:
-    """One partition's trips as a trip stream, with the offset as `seq`."""
-    if len(source.partitions or ()) != 1:
-        raise ValueError("Only a single partition has an arrival order; name exactly one.")
-    trips = message_trips(source.stream(spark))
-    return trips.select(F.col("msg_offset").alias("seq"), *RECORD_FIELDS)
+def topic_position() -> Column:
+    """A message's place in topic order, as an array of three integers."""
+    return F.array(F.unix_micros("received_at"), *MESSAGE_ID)

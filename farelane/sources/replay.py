@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
+from farelane.schema import MESSAGE_ORDER
 from farelane.scratch import work_folder
 from farelane.sources.archive import stream_archive, write_archive
+from farelane.sources.messages import MessageSource
 from farelane.sources.tables import stream_folder
 
 DELIVERIES_SETTING = "spark.farelane.replayDeliveries"
@@ -30,6 +32,20 @@ def replay_messages(messages: DataFrame) -> Iterator[DataFrame]:
     return _replay_in_order(messages, F.unix_micros("received_at"))
 
 
+def replay_backlog(messages: DataFrame) -> Iterator[DataFrame]:
+    """Deliver all messages at once, as files in topic order that take several batches to read."""
+    spark, folder = messages.sparkSession, work_folder(messages.sparkSession, "replay")
+    files_per_batch = spark.sparkContext.defaultParallelism
+    try:
+        n_files = files_per_batch * _n_deliveries(spark)
+        messages.repartitionByRange(n_files, *MESSAGE_ORDER).write.parquet(folder.path)
+        for name, file in folder.children("part-").items():
+            file.set_date(1000 * (1 + int(name.partition("-")[0])))
+        yield MessageSource(folder=folder.path, batch_size=files_per_batch).stream(spark)
+    finally:
+        folder.remove()
+
+
 def replay_archive(lines: DataFrame) -> Iterator[DataFrame]:
     """Deliver a table of lines as gzipped files, in no particular order."""
     spark = lines.sparkSession

@@ -6,6 +6,7 @@ that follows that table, so a slow report holds up no other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
@@ -24,6 +25,7 @@ from farelane.streaming.job import Job, wait_for
 from farelane.streaming.routes import TopRoutes
 from farelane.streaming.tables import INGESTED_AT, IngestMessages
 from farelane.streaming.tips import BestTippedTaxi, RouteTipTotals
+from farelane.streaming.topic import InTopicOrder
 
 
 class FanOut(Job):
@@ -43,9 +45,14 @@ class FanOut(Job):
             wait_for(queries)
         for report in self.reports.values():
             report.echo = self.echo
-            queries += report.start(self.trips(), every)
+            source = stream if isinstance(report, InTopicOrder) else self.trips()
+            queries += report.start(source, every)
         return queries
 
+    def finish(self) -> None:
+        for report in self.reports.values():
+            report.finish()
+
     @staticmethod
     def _side_by_side(tables: dict[str, DataFrame]) -> DataFrame:
         named = (rows.select(F.lit(name).alias("report"), "*") for name, rows in tables.items())
@@ -53,9 +60,13 @@ class FanOut(Job):
 
 
 class FourReports(FanOut):
-    """The main consumer: top routes, idle alerts, route tips and the best-tipped taxi."""
+    """The main consumer: top routes, idle alerts, route tips and the best-tipped taxi.
+
+    Route tips depend on order. If the topic's partitions may lag one another, name all the
+    `partitions`, and that report waits for them.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, partitions: Sequence[int] = ()):
         super().__init__(
             folder,
             top_routes=TopRoutes(folder / "top_routes"),
@@ -63,12 +74,15 @@ class FourReports(FanOut):
             route_tips=RouteTipTotals(folder / "route_tips"),
             best_taxi=BestTippedTaxi(folder / "best_taxi"),
         )
+        self._written = {name: job.report for name, job in self.reports.items()}
+        if partitions:
+            self.reports["route_tips"] = InTopicOrder(self.reports["route_tips"], partitions)
 
     def result(self) -> DataFrame:
         """The number of lines in each written report, footers aside."""
         n_lines = F.count_if(~text.is_footer("value")).alias("n_lines")
         return self._side_by_side(
-            {name: job.report.read().agg(n_lines) for name, job in self.reports.items()}
+            {name: report.read().agg(n_lines) for name, report in self._written.items()}
         )
 
 

@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from farelane.files import Folder
 from farelane.operators.windows import WINDOW_START
 from farelane.plans.custom import KEY, TIPS_BY_WAIT, CustomReport
+from farelane.plans.quality import unsummable_amounts
+from farelane.plans.tips import route_records
 from farelane.schema import ARRIVAL_ORDER, TAXI
 from farelane.scratch import materialize_and_measure
 from farelane.sinks.tables import LabelledLog, UpsertTable, days_of
@@ -76,3 +78,18 @@ class PerBatchJob(MicroBatchJob):
 
     def result(self) -> DataFrame:
         return self.results.entries()
+
+
+class BatchRouteTips(PerBatchJob):
+    """Logs the largest tip on each route within each micro-batch."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder, route_records, "route_key string, max_tip double", "Q6")
+
+
+class UnsummableAmounts(PerBatchJob):
+    """Logs the trips whose fare or tip the totals have to leave out, with the reason."""
+
+    def __init__(self, folder: Folder):
+        trip = "medallion string, dropoff_datetime timestamp, fare_amount double, tip_amount double"
+        super().__init__(folder, unsummable_amounts, f"{trip}, reason string", "Set aside")

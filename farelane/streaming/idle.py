@@ -52,6 +52,40 @@ class IdleMeanAlerts(OrderedJob):
         return self.alerts.entries()
 
 
+class FleetIdleLog(OrderedJob):
+    """Logs with each trip its taxi's previous trip, and the whole fleet's mean wait so far."""
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        last_trip = f"medallion string, trip bigint, {EVENT_TIME} timestamp"
+        self.last_trips = KeyedState(folder / "state" / "last_trips", TAXI, last_trip)
+        entry = "seq bigint, previous_seq bigint, mean_idle_time double"
+        self.entries = LabelledLog(folder / "log", "Idle", entry)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return idle.timed_trips(stream).selectExpr("seq", "seq AS trip", *TAXI_AND_TIMES)
+
+    def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
+        paired = self.last_trips.previous(
+            batch.rows, ARRIVAL_ORDER, batch, previous_seq="trip", previous_dropoff=EVENT_TIME
+        )
+        gaps = paired.select("seq", "previous_seq", idle.gap_ms().alias("idle_ms"))
+        waits, added = materialize_and_measure(
+            gaps.withColumn("idle_ms", F.when(idle.is_wait(), F.col("idle_ms"))),
+            ms=F.zeroifnull(F.sum("idle_ms")),
+            waits=F.count("idle_ms"),
+        )
+        ms, n_waits = carried.get("waited_ms", 0), carried.get("n_waits", 0)
+        folds = {"ms": total(F.zeroifnull("idle_ms")), "n": total(F.expr("nvl2(idle_ms, 1, 0)"))}
+        mean = F.try_divide(F.col("ms") + ms, F.col("n") + n_waits)
+        so_far = running(waits, [], ARRIVAL_ORDER, **folds).withColumn("mean_idle_time", mean)
+        self.log(self.entries, so_far, batch)
+        carried.update(waited_ms=ms + added["ms"], n_waits=n_waits + added["waits"])
+
+    def result(self) -> DataFrame:
+        return self.entries.entries()
+
+
 class IdleSumAlerts(MicroBatchJob):
     """Alerts every `slide` if the gaps of the last `window` add up to `threshold` or more.
 

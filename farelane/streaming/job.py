@@ -19,7 +19,7 @@ from farelane.operators.windows import WINDOW_START
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.scratch import materialize_and_measure, temporary_checkpoints
 from farelane.session import defaults, stream_settings
-from farelane.sinks.console import labelled
+from farelane.sinks.console import labelled, print_table
 from farelane.sinks.runs import open_run
 from farelane.sinks.tables import Bookmarks, LabelledLog, days_of
 from farelane.sources.tables import no_rows
@@ -54,7 +54,7 @@ class Job(ABC):
     ) -> Self:
         """Resume the run under `output`, or begin a `fresh` one that replaces it.
 
-        With `echo` the job also shows the head of what it logs on the console.
+        With `echo` the job also prints what it logs.
         """
         job = cls(open_run(Folder(spark, output), fresh), **settings)
         job.echo = echo
@@ -72,10 +72,14 @@ class Job(ABC):
         """Process what `stream` holds now, and stop."""
         wait_for(self.start(stream, None))
 
+    def finish(self) -> None:
+        """Declare that the input has ended, so that nothing is held back for more any longer."""
+
     def backfill(self, deliveries: Iterable[DataFrame]) -> DataFrame:
         """Stop and resume for each delivery of a replay, and return the result."""
         for stream in deliveries:
             self.catch_up(stream)
+        self.finish()
         return self.result()
 
 
@@ -125,7 +129,7 @@ class MicroBatchJob(Job):
         """Append `rows` to a log, and return them as stored."""
         stored = table.append(labelled(rows, table.label), batch.id)
         if self.echo:
-            stored.show(truncate=False)
+            print_table(stored)
         return stored.drop("label")
 
 
@@ -139,14 +143,20 @@ class WindowedJob(MicroBatchJob):
 
 
 class OrderedJob(MicroBatchJob):
-    """A job on trips in `seq` order. It refuses a batch that reaches back into an earlier one."""
+    """A job on trips in order. It refuses a batch that reaches back into an earlier one."""
+
+    order = "seq"
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self._bookmarks = Bookmarks(folder / "state" / "bookmark")
 
+    def position(self) -> Column:
+        """A prepared row's place in the order."""
+        return F.col("seq")
+
     def facts(self) -> dict[str, Column]:
-        return {"first_seq": F.min("seq"), "last_seq": F.max("seq")}
+        return {"first_seq": F.min(self.position()), "last_seq": F.max(self.position())}
 
     @abstractmethod
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
@@ -157,7 +167,7 @@ class OrderedJob(MicroBatchJob):
         if carried and batch.facts["first_seq"] <= carried["last_seq"]:
             raise ValueError(
                 f"Trip {batch.facts['first_seq']} was delivered after trip {carried['last_seq']};"
-                " this job needs its input in seq order."
+                f" this job needs its input in {self.order} order."
             )
         self.advance(batch, carried)
         self._bookmarks.write({**carried, "last_seq": batch.facts["last_seq"]}, batch.id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
@@ -13,15 +13,16 @@ from farelane.functions import text
 from farelane.functions.grid import ROUTE, ROUTE_TYPES, START_CELL, START_CELL_TYPES
 from farelane.functions.money import TOTAL_CENTS
 from farelane.functions.times import DAY, FIVE_MINUTES, HALF_HOUR
-from farelane.operators.ranking import RANK, highest, leaderboard, top_k
+from farelane.operators.ranking import RANK, highest, leaderboard
 from farelane.operators.running import greatest, total
 from farelane.operators.windows import WINDOW_START
 from farelane.plans import tips
 from farelane.plans.exports import with_footers
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ORDER
 from farelane.scratch import materialize_and_measure
-from farelane.sinks.console import print_rankings
+from farelane.sinks.console import print_lines
 from farelane.sinks.tables import ChangeLog, LabelledLog, TextLog, TextReport, UpsertTable, days_of
+from farelane.sources.messages import topic_position
 from farelane.streaming.carry import KeyedState
 from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob, WindowedJob
 
@@ -124,9 +125,11 @@ class CellTipRecords(OrderedJob):
         return self.updates.entries()
 
 
-class RouteTipTotals(MicroBatchJob):
+class RouteTipTotals(OrderedJob):
     """Reports, with the trip in each message, all the tips its route has earned so far."""
 
+    order = "topic"
+
     def __init__(self, folder: Folder):
         super().__init__(folder)
         self.totals = KeyedState(
@@ -142,7 +145,10 @@ class RouteTipTotals(MicroBatchJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tips.route_tips(stream, MESSAGE_ORDER)
 
-    def absorb(self, batch: Batch) -> None:
+    def position(self) -> Column:
+        return topic_position()
+
+    def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
         summed = total("tip_cents")
         totals = self.totals.running(batch.rows, MESSAGE_ORDER, batch, tip_cents=summed)
         updates = self.log(self.updates, tips.in_dollars(totals), batch)
@@ -154,11 +160,11 @@ class RouteTipTotals(MicroBatchJob):
 
 
 class RouteTipMax(WindowedJob):
-    """Keeps the largest tip per route and window, and prints each window's top changes."""
+    """Keeps the largest tip per route and window, and prints every result that changes."""
 
-    def __init__(self, folder: Folder, window: timedelta = FIVE_MINUTES, shown: int = 10):
+    def __init__(self, folder: Folder, window: timedelta = FIVE_MINUTES):
         super().__init__(folder)
-        self.window, self.shown = window, shown
+        self.window = window
         self.maxima = ChangeLog(
             folder / "maxima",
             "window_start timestamp, route_key string, max_tip double",
@@ -171,8 +177,9 @@ class RouteTipMax(WindowedJob):
 
     def absorb(self, batch: Batch) -> None:
         self.maxima.record(batch.rows, batch.id)
-        largest = top_k(batch.rows, [WINDOW_START], [highest("max_tip"), "route_key"], self.shown)
-        print_rankings(largest, "Largest tips from", text.result_line("route_key", "max_tip"))
+        changed = batch.rows.orderBy(WINDOW_START, highest("max_tip"), "route_key")
+        result = text.result_line("route_key", "max_tip")
+        print_lines(changed, F.concat_ws(" ", F.lit("Largest tip from"), WINDOW_START, result))
 
     def result(self) -> DataFrame:
         return self.maxima.latest()

@@ -3,10 +3,12 @@ from pathlib import Path
 
 import pytest
 
+from farelane import schema
 from farelane.files import Folder
 from farelane.operators.slicing import MIN_SLICE_ROWS_SETTING
 from farelane.session import build_session
 from tests import made_up
+from tests.feeding import Inbox
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def tables() -> Path:
     """The folder that holds the sample tables, one subfolder per size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,3 +66,8 @@ def few_partitions(spark):
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def topic(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "topic", schema.MESSAGES)

@@ -8,7 +8,7 @@ from tests.made_up import line_of, message, numbered, trip, write_tables
 
 
 @pytest.fixture(autouse=True)
-def shared_session(spark, monkeypatch):
+def shared_session(spark, few_partitions, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
@@ -64,3 +64,37 @@ def test_a_resumed_job_takes_up_only_new_files(tmp_path, capsys):
 def test_a_lateness_limit_is_refused_where_it_would_be_ignored(tmp_path):
     with pytest.raises(SystemExit, match="does not take"):
         run("run", "ingest", "--source", tmp_path, "--output", tmp_path, "--max-lateness", 60)
+
+
+def test_settings_reach_the_job_and_others_are_refused(tmp_path, topic, capsys):
+    topic.send(trip("10:00"), trip("10:45"), trip("10:50", start=(9, 9)))
+    locations = "--source", topic.path, "--output", tmp_path / "out"
+    run("run", "top-routes", *locations, "--once", "--window", 3600, "--k", 1)
+    run("show", "top-routes", "--output", tmp_path / "out")
+    assert capsys.readouterr().out.splitlines()[1:] == ["|2024-03-01 10:00:00|1|155|163|157|161|2|"]
+    with pytest.raises(SystemExit, match="does not take --threshold"):
+        run("run", "top-routes", *locations, "--threshold", 60)
+
+
+def test_an_ordered_job_follows_a_whole_topic(tmp_path, topic, capsys):
+    topic.deliver([message(0, trip("10:00"), 0), message(1, trip("10:12"), 1)])
+    job = "run", "idle-mean-alerts", "--messages", topic.path, "--output", tmp_path / "out"
+    with pytest.raises(SystemExit, match="--partitions"):
+        run(*job)
+    run(*job, "--partitions", 0, 1, "--threshold", 60, "--finish", "--echo")
+    assert "|Q3|2|120000.0|" in capsys.readouterr().out
+
+
+def test_a_per_batch_report_echoes_every_row(tmp_path, topic, capsys):
+    topic.send(*(trip(start=(x, 5)) for x in range(1, 26)))
+    locations = "--source", topic.path, "--output", tmp_path / "out"
+    run("run", "batch-route-tips", *locations, "--once", "--echo")
+    assert capsys.readouterr().out.count("|Q6|0|") == 25
+
+
+def test_publish_and_repair(tmp_path, capsys):
+    write_tables(tmp_path, numbered([trip("10:00"), trip("10:30"), trip("10:01")]))
+    run("publish", "--source", tmp_path / "trips.parquet", "--output", tmp_path / "report")
+    run("repair", "--output", tmp_path / "report")
+    corrections = capsys.readouterr().out.splitlines()[1:]
+    assert corrections == ["|2024-03-01 10:00:00|155|163|157|161|1|1|1|2|"]

@@ -13,8 +13,9 @@ from farelane.operators.arrival import trailing_on_arrival
 from farelane.operators.chains import first_later_above, rising_chains
 from farelane.operators.quantiles import middle_values
 from farelane.operators.running import following, greatest, previous, remaining, running, total
-from farelane.operators.slicing import SLICE, Slicing, max_slices
+from farelane.operators.slicing import MAX_SLICE_ROWS_SETTING, SLICE, Slicing, max_slices
 from farelane.operators.windows import hopping, leading_sums, trailing_sums
+from farelane.session import defaults
 from tests.compare import column_of, rows_of
 from tests.made_up import at
 
@@ -80,6 +81,15 @@ def test_copies_of_one_record_are_spread_at_the_default_size(spark):
     assert largest < 75_000
 
 
+@pytest.mark.parametrize("n_rows", [20_000, 2_000_000])
+def test_slices_do_not_grow_with_the_input(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id AS seq", "IF(id % 10 = 0, -1, id DIV 50) AS key")
+    with defaults(spark, {MAX_SLICE_ROWS_SETTING: "500"}):
+        sliced = Slicing.of(rows, KEY, ["seq"]).assign(rows)
+    sizes = sliced.where("key = -1").groupBy(SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1500
+
+
 def test_small_keys_are_not_cut(spark):
     rows = spark.range(300_000).selectExpr("id AS seq", "id DIV 100 AS key", "id AS time")
     assert not Slicing.of(rows, KEY, ORDER).is_cut

@@ -94,11 +94,6 @@ def test_a_source_is_either_a_topic_or_a_folder(settings):
         MessageSource(**settings)
 
 
-def test_several_partitions_have_no_arrival_order(spark):
-    with pytest.raises(ValueError, match="exactly one"):
-        messages.sequenced_trips(spark, MessageSource("broker:9092", "trips", [0, 1]))
-
-
 def test_kafka_records_become_trips(spark):
     record = (b"A", SOUND.encode(), "trips", 3, 41, datetime(2024, 3, 1), 0)
     records = spark.createDataFrame(

@@ -3,7 +3,6 @@
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,10 +11,9 @@ from farelane.functions.times import HOUR, QUARTER_HOUR
 from farelane.operators.joins import interval_join
 from farelane.operators.windows import with_event_time
 from farelane.plans import tips
-from farelane.sinks.console import to_console
+from farelane.sinks.console import labelled
 from farelane.sinks.tables import Bookmarks, TextReport
-from farelane.sources.messages import MessageSource, message_trips, sequenced_trips
-from farelane.sources.tables import stream_folder
+from farelane.sources.messages import message_trips
 from farelane.streaming.congestion import ExpiringCongestion
 from farelane.streaming.consumer import FourReports, WallClockReports
 from farelane.streaming.custom import PerBatchJob
@@ -24,54 +22,12 @@ from farelane.streaming.routes import HoppingTopRoutes, RouteLeaderboard, TopRou
 from farelane.streaming.tables import IngestMessages, LateTrips
 from farelane.streaming.tips import BestTippedTaxi, CellTipRecords, DailyTips
 from tests.compare import column_of, rows_of
-from tests.made_up import at, frame, message, numbered, table_of, trip
+from tests.feeding import Inbox, crash, feed, taking_each_batch_twice
+from tests.made_up import at, frame, message, numbered, trip
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
 
-class Inbox:
-    """A watched folder that gets one more file with every delivery."""
-
-    def __init__(self, spark, path: Path, declared):
-        path.mkdir()
-        self.path, self.declared, self.n_rows = path, declared, 0
-        self.stream = stream_folder(spark, str(path), declared)
-
-    def deliver(self, rows: list[dict]):
-        pq.write_table(table_of(rows, self.declared), self.path / "_arriving")
-        (self.path / "_arriving").rename(self.path / f"{self.n_rows}.parquet")
-        self.n_rows += len(rows)
-        return self.stream
-
-    def send(self, *payloads):
-        return self.deliver([message(*sent) for sent in enumerate(payloads, self.n_rows)])
-
-
-@pytest.fixture
-def topic(spark, tmp_path) -> Inbox:
-    return Inbox(spark, tmp_path / "topic", schema.MESSAGES)
-
-
-def feed(job, *batches: list[dict]):
-    """Hand batches of trips straight to a job, numbering them as they come."""
-    first = 1
-    for batch, trips in enumerate(batches):
-        rows = frame(job.folder.spark, numbered(trips, first), schema.TRIPS)
-        job.process(job.prepare(rows), batch)
-        first += len(trips)
-    return job
-
-
-def taking_each_batch_twice(job):
-    once = job.absorb
-    job.absorb = lambda batch: (once(batch), once(batch))
-    return job
-
-
-def crash(*_):
-    raise RuntimeError("lost")
-
-
 def test_an_ordered_job_that_dies_mid_batch_loses_and_doubles_nothing(spark, folder, monkeypatch):
     inbox = Inbox(spark, Path(folder.path) / "trips", schema.TRIPS)
     trips = numbered([trip(tip_amount=tip) for tip in (2.0, 1.0, 5.0, 3.0)])
@@ -100,13 +56,6 @@ def test_trips_out_of_arrival_order_are_refused(spark, folder):
         job.process(job.prepare(frame(spark, numbered([trip()], 2), schema.TRIPS)), 1)
 
 
-def test_one_partition_can_stand_in_for_the_trip_stream(spark, folder, topic):
-    topic.deliver([message(7, trip(), 1), message(9, trip(tip_amount=1.0), 1), message(8, trip())])
-    job = CellTipRecords(folder)
-    job.catch_up(sequenced_trips(spark, MessageSource(folder=str(topic.path), partitions=[1])))
-    assert rows_of(job.result(), "seq", "max_tip") == [(7, 2), (9, 2)]
-
-
 def test_ingest_stores_a_reread_message_once_and_quarantines_bad_bytes(folder, topic):
     # The damaged payloads are made up for the test.
     IngestMessages(folder).catch_up(topic.send(trip(), b"\xff\xfe", None, b"", "cut,off"))
@@ -254,7 +203,7 @@ def test_two_watermarked_streams_are_joined_under_a_label(spark, folder):
     times = "dropoff_datetime", "pickup_datetime"
     sides = (with_event_time(side, time, HOUR) for side, time in zip((ends, starts), times))
     joined = interval_join(*sides, ["medallion"], *times, QUARTER_HOUR).select("ended", "started")
-    writer = to_console(joined, "near").trigger(availableNow=True).format("memory")
+    writer = labelled(joined, "near").writeStream.trigger(availableNow=True).format("memory")
     checkpoint = (folder / "checkpoint").path
     writer.start(queryName="near", checkpointLocation=checkpoint).awaitTermination()
     assert rows_of(spark.table("near")) == [("near", 1, 1), ("near", 1, 2)]
