@@ -27,7 +27,6 @@ from farelane.llm.batches import (
     covered,
     rolling,
     text_pieces,
-    true_runs,
     word_spans,
 )
 from farelane.llm.tables import keyed_texts, narrowed, store, temporary_tables
