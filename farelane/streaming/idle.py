@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelane.files import Folder
 from farelane.functions.grid import CELL_TYPES
 from farelane.functions.times import HOUR, MINUTE, QUARTER_HOUR
+from farelane.operators.running import running, total
 from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import idle, supply
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, MESSAGE_ID, TAXI, TAXI_AND_TIMES
