@@ -18,14 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models
 
-from farelane.llm.batches import Batches, as_bytes, bounds_of, runs_of, spread, whole_groups
+from farelane.llm.batches import Batches, as_bytes, bounds_of, whole_groups
 from farelane.llm.tables import keyed_texts, least_frequent_count, store, temporary_tables
 from farelane.llm.words import matches
+from farelane.scratch import materialize
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _WORD_TABLE = "word string, count long, ids array<int>"
 _ENCODED = "doc_id long, ids array<int>"
+_KEYS_PER_ROW = 16
+# Among token ids, the mark of a word that is not in the broadcast.
+_RARE = -1
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -72,24 +76,19 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = 500
     with temporary_tables() as store_for_now:
         table = store_for_now(word_table(texts, tokenizer))
         is_frequent = F.col("count") >= least_frequent_count(table, max_broadcast_words)
-        frequent = F.broadcast(store(table.where(is_frequent).drop("count")))
+        frequent = store(table.where(is_frequent).drop("count"))
+        marked = F.struct("position", F.array_prepend("ids", _RARE).alias("ids"))
         rare = store(
             texts.select("doc_id", F.posexplode(words).alias("position", "word"))
-            .join(frequent, "word", "anti")
+            .join(F.broadcast(frequent), "word", "anti")
             .join(table.where(~is_frequent), "word")
             .groupBy("doc_id")
-            .agg(F.flatten(F.collect_list(F.array_prepend("ids", -1 - F.col("position")))))
-            .toDF("doc_id", "rare")
+            .agg(F.flatten(F.sort_array(F.collect_list(marked))["ids"]).alias("rare"))
         )
-    # After the join by document nothing is shuffled, so a document's rows stay together.
-    return (
-        texts.join(rare, "doc_id", "left")
-        .select("doc_id", "rare", F.posexplode_outer(words).alias("position", "word"))
-        .select("doc_id", "word", F.when(F.col("position") == 0, F.col("rare")).alias("rare"))
-        .join(frequent, "word", "left")
-        .drop("word")
-        .mapInArrow(_assemble_ids, _ENCODED)
-    )
+    lists = texts.join(rare, "doc_id", "left").select("doc_id", "rare", words.alias("keys"))
+    rows, pairs = _join_each(lists, frequent)
+    own = (F.nvl2(word, F.coalesce(ids, F.lit([_RARE])), F.array()) for word, ids in pairs)
+    return rows.select("head", F.concat(*own).alias("ids")).mapInArrow(_assemble_ids, _ENCODED)
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
@@ -102,40 +101,60 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
         pieces = {n: token.encode() for token, n in vocabulary.items()}
     pieces |= {n: str(token).encode() for n, token in tokenizer.get_added_tokens_decoder().items()}
     ids = pa.array(list(pieces), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "piece": list(pieces.values())}))
+    return materialize(spark.createDataFrame(pa.table({"id": ids, "piece": list(pieces.values())})))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Each row's `doc_id` and `ids` with the `text` they decode to, special tokens included.
 
-    Rows are decoded one by one, whatever their `doc_id`. Null and unknown ids are left out, and a
-    null list is empty. The broadcast is bounded by the vocabulary.
+    Rows are decoded one by one, whatever their `doc_id`. Null and unknown ids add no text, nor does
+    a null list. The broadcast is bounded by the vocabulary.
     """
-    separator = b"" if _is_byte_level(tokenizer) else b" "
-
-    def first_tokens(batch: pa.RecordBatch) -> np.ndarray:
-        return np.flatnonzero(batch["first"].to_numpy(zero_copy_only=False))
+    separator = "" if _is_byte_level(tokenizer) else " "
 
     def assembled(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch, bounds in whole_groups(batches, first_tokens):
-            doc_id, known = batch["doc_id"].take(bounds[:-1]), batch["piece"].is_valid()
-            if batch["piece"].null_count:
-                bounds = bounds_of(known.to_numpy(zero_copy_only=False))[bounds]
-                batch = batch.filter(known)
-            ids = pa.ListArray.from_arrays(bounds, batch["id"])
-            text = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["piece"]), separator)
-            yield pa.record_batch({"doc_id": doc_id, "ids": ids, "text": text})
-
-    tokens = F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id")
+        for batch, bounds in whole_groups(batches, _first_rows):
+            parts = batch["text"]
+            known = bounds_of(parts.is_valid().to_numpy(zero_copy_only=False))[bounds]
+            parts = pa.ListArray.from_arrays(known, parts.drop_null())
+            heads = pa.RecordBatch.from_struct_array(batch["head"].drop_null())
+            yield heads.append_column("text", pc.binary_join(parts, separator.encode()))
+
+    lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS ARRAY<INT>) AS ids")
+    pieces = piece_table(encoded.sparkSession, tokenizer)
+    rows, pairs = _join_each(lists.withColumn("keys", F.col("ids")), pieces)
+    # A part may end inside a character, so parts travel as bytes.
+    part = F.concat_ws(separator, *(piece.cast("string") for _, piece in pairs))
     return (
-        encoded.select(F.col("doc_id").cast("long"), tokens)
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-        .selectExpr("doc_id", "coalesce(position, 0) = 0 AS first", "id", "piece")
+        rows.select("head", F.nullif(part, F.lit("")).cast("binary").alias("text"))
         .mapInArrow(assembled, f"{_ENCODED}, text binary")
         .withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     )
 
 
+def _join_each(lists: DataFrame, table: DataFrame) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """Join every element of `keys` to a small table of two columns, a key and a value.
+
+    Passing a row to Python costs far more than a join does, so a row takes several keys. Returns
+    the rows and their key and value columns, in order. A list's rows stay next to each other, as
+    nothing is shuffled, and the first has the list's other columns as `head`.
+    """
+    last = F.greatest(F.lit(0), F.size("keys") - 1)
+    rows = lists.withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(_KEYS_PER_ROW))))
+    names = [(f"key{n}", f"value{n}") for n in range(_KEYS_PER_ROW)]
+    rows = rows.select(
+        F.when(F.col("start") == 0, F.struct(*lists.drop("keys").columns)).alias("head"),
+        *(F.get("keys", F.col("start") + n).alias(key) for n, (key, _) in enumerate(names)),
+    )
+    for key, value in names:
+        rows = rows.join(F.broadcast(table.toDF(key, value)), key, "left")
+    return rows, [(F.col(key), F.col(value)) for key, value in names]
+
+
+def _first_rows(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(batch["head"].is_valid().to_numpy(zero_copy_only=False))
+
+
 def _is_byte_level(tokenizer: Tokenizer) -> bool:
     return isinstance(tokenizer.decoder, decoders.ByteLevel)
 
@@ -147,8 +166,11 @@ def _words(tokenizer: Tokenizer) -> Column:
     """
     reserved = "".join(map(str, tokenizer.get_added_tokens_decoder().values()))
     marks = "".join(f"\\{mark}" for mark in string.punctuation if mark not in reserved)
-    word = rf"[^\s{marks}]++(?<=[A-Za-z])|\S+"
-    return matches("text", rf"(?U)\s*+(?:{word})|\s+" if _is_byte_level(tokenizer) else word)
+    if _is_byte_level(tokenizer):
+        return matches("text", rf"(?U)\s*+(?:[A-Za-z]++(?=[{marks}])|\S+)|\s+")
+    # White space makes no tokens here, so cuts can be written as spaces, which split fastest.
+    spaced = F.replace("text", F.lit("\n"), F.lit(" "))
+    return F.split(F.regexp_replace(spaced, f"[{marks}](?<=[A-Za-z].)", " $0"), " ")
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -158,23 +180,14 @@ def _byte_alphabet() -> dict[int, int]:
 
 
 def _assemble_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Join up each document's ids, from one row per word in order.
-
-    A rare word's row has no `ids`. They are in the first row's `rare`, after `-1 - position`.
-    """
-    for batch, bounds in whole_groups(batches, runs_of("doc_id")):
-        rare = batch["rare"].take(bounds[:-1])
-        values = rare.flatten().to_numpy()
-        doc, _ = spread(rare.value_lengths().fill_null(0).to_numpy())
-        marks = np.flatnonzero(values < 0)
-        rare_rows = bounds[doc[marks]] - 1 - values[marks]
-
-        sizes = batch["ids"].value_lengths().fill_null(0).to_numpy().copy()
-        sizes[rare_rows] = np.diff(marks, append=len(values)) - 1
-        starts = bounds_of(sizes)
-        ids = np.full(starts[-1], -1, np.int32)
-        word, place = spread(sizes[rare_rows])
-        ids[starts[rare_rows[word]] + place] = values[values >= 0]
-        ids[ids < 0] = batch["ids"].flatten().to_numpy()
-        ids = pa.ListArray.from_arrays(starts[bounds], ids)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(bounds[:-1]), "ids": ids})
+    """Join up each document's ids. Its n-th mark gives way to the ids after the n-th in `rare`."""
+    for batch, bounds in whole_groups(batches, _first_rows):
+        heads = batch["head"].drop_null()
+        marked, rare = batch["ids"].flatten().to_numpy(), heads.field("rare").flatten().to_numpy()
+        sizes = np.ones(len(marked), np.int64)
+        sizes[marked == _RARE] = np.diff(np.flatnonzero(rare == _RARE), append=len(rare)) - 1
+        ids = marked.repeat(sizes)
+        ids[ids == _RARE] = rare[rare != _RARE]
+        starts = bounds_of(sizes)[bounds_of(batch["ids"].value_lengths().to_numpy())[bounds]]
+        ids = pa.ListArray.from_arrays(starts, ids)
+        yield pa.record_batch({"doc_id": heads.field("doc_id"), "ids": ids})

@@ -33,10 +33,7 @@ def test_decoding_takes_rows_one_by_one_and_skips_unknown_ids(spark):
     hello = tokenizer.token_to_id("hello</w>")
     rows = [(None, [hello]), (1, [hello, None, -1, 10**6]), (1, [hello]), (2, None), (3, [])]
     decoded = bpe.decode(spark.createDataFrame(rows, "doc_id long, ids array<int>"), tokenizer)
-    assert rows_of(decoded) == [
-        *((doc_id, [hello], "hello</w>") for doc_id in (None, 1, 1)),
-        *((doc_id, [], "") for doc_id in (2, 3)),
-    ]
+    assert decoded.collect() == [(*row, "hello</w>" if row[1] else "") for row in rows]
 
 
 def test_the_report_matches_the_library(spark, sample):
