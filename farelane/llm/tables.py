@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
-from farelane.scratch import materialize_and_measure, release_shuffles, work_folder
+from farelane.scratch import freeing_shuffles, materialize_and_measure, work_folder
 
 MAX_BROADCAST_BYTES_SETTING = "spark.farelane.maxBroadcastBytes"
 _MAX_BROADCAST_BYTES = 16 << 20
@@ -49,8 +49,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def store(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write a large step to the shared folder, free the shuffles behind it and read it again."""
     folder = folder or work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder.path, compression="zstd")
-    release_shuffles(rows.sparkSession)
+    with freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder.path, compression="zstd")
     return folder.read(rows.schema)
 
 
