@@ -35,10 +35,10 @@ def pieces(texts: pa.Array) -> Iterator[slice]:
     yield from (slice(*ends) for ends in pairwise([*run_starts(piece), len(texts)]))
 
 
-def text_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The batches, cut into the `pieces` of their `text` column."""
+def text_pieces(batches: Batches, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches, cut into the `pieces` of a text column."""
     for batch in batches:
-        yield from (batch[piece] for piece in pieces(batch["text"]))
+        yield from (batch[piece] for piece in pieces(batch[column]))
 
 
 def run_starts(*keys: np.ndarray) -> np.ndarray:

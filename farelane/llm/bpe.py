@@ -1,8 +1,8 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and the tokenizer sees each distinct word once. The most frequent
-words, a bounded number, are broadcast. Only the occurrences of the others are shuffled to their
-ids, and none of those words can be a hot key. Both kinds are then put together by position.
+Spark splits the texts into words, and the tokenizer sees each distinct word once. A bounded number
+of short, frequent words is broadcast, which takes the hot keys out of the shuffle. Only occurrences
+of the other words are shuffled to their ids. Both kinds are then put together by position.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models
 
-from farelane.llm.batches import Batches, as_bytes, bounds_of, whole_groups
+from farelane.llm.batches import Batches, as_bytes, bounds_of, text_pieces, whole_groups
 from farelane.llm.tables import keyed_texts, least_frequent_count, store, temporary_tables
 from farelane.llm.words import matches
 from farelane.scratch import materialize
@@ -27,6 +27,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _WORD_TABLE = "word string, count long, ids array<int>"
 _ENCODED = "doc_id long, ids array<int>"
+_MAX_BROADCAST_WORD_BYTES = 32
 _KEYS_PER_ROW = 16
 # Among token ids, the mark of a word that is not in the broadcast.
 _RARE = -1
@@ -55,7 +56,7 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encoded(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_pieces(batches, "word"):
             words = [word.decode(errors="replace") for word in as_bytes(batch["word"])]
             tokens = shared.value.encode(words, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(tokens.word_ids, np.arange(len(words) + 1))
@@ -76,6 +77,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = 500
     with temporary_tables() as store_for_now:
         table = store_for_now(word_table(texts, tokenizer))
         is_frequent = F.col("count") >= least_frequent_count(table, max_broadcast_words)
+        is_frequent &= F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
         frequent = store(table.where(is_frequent).drop("count"))
         marked = F.struct("position", F.array_prepend("ids", _RARE).alias("ids"))
         rare = store(
