@@ -43,12 +43,9 @@ QUERIES = {
 
 
 def _messages(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """The topic's messages. Those of a folder are not filtered, so a forgotten partition shows."""
-    if arguments.brokers:
-        topic = arguments.brokers, arguments.topic, arguments.partitions
-        return MessageSource(*topic, batch_size=arguments.batch_size).stream(spark)
+    topic = arguments.brokers, arguments.topic, arguments.partitions
     folder = arguments.messages or arguments.source
-    return MessageSource(folder=folder, batch_size=arguments.batch_size).stream(spark)
+    return MessageSource(*topic, folder, arguments.batch_size).stream(spark)
 
 
 def _message_trips(spark: SparkSession, arguments: Arguments) -> DataFrame:

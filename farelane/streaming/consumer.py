@@ -37,7 +37,7 @@ class FanOut(Job):
         self.reports = reports
 
     def trips(self) -> DataFrame:
-        return self.ingest.trips.stream()
+        return self.ingest.trips()
 
     def start(self, stream: DataFrame, every: timedelta | None) -> list[StreamingQuery]:
         queries = self.ingest.start(stream, every)

@@ -10,7 +10,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelane.files import Folder
 from farelane.functions.times import interval_text
@@ -68,6 +68,15 @@ class Job(ABC):
     def result(self) -> DataFrame:
         """The stored output so far. It can be read while the job runs."""
 
+    def launch(
+        self, spark: SparkSession, writer: DataStreamWriter, every: timedelta | None
+    ) -> StreamingQuery:
+        """Start the job's query, or resume it from its checkpoint."""
+        trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
+        checkpoint = (self.folder / "checkpoint").path
+        with defaults(spark, stream_settings(spark)):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
     def catch_up(self, stream: DataFrame) -> None:
         """Process what `stream` holds now, and stop."""
         wait_for(self.start(stream, None))
@@ -110,11 +119,8 @@ class MicroBatchJob(Job):
     def absorb(self, batch: Batch) -> None: ...
 
     def start(self, stream: DataFrame, every: timedelta | None) -> list[StreamingQuery]:
-        trigger = {"processingTime": interval_text(every)} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process).trigger(**trigger)
-        checkpoint = (self.folder / "checkpoint").path
-        with defaults(stream.sparkSession, stream_settings(stream.sparkSession)):
-            return [writer.start(outputMode=self.output_mode, checkpointLocation=checkpoint)]
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        return [self.launch(stream.sparkSession, writer.foreachBatch(self.process), every)]
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         """Take one batch of prepared rows. Taking the same batch again changes nothing."""

@@ -7,6 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from farelane.files import Folder
 from farelane.functions.money import cents, dollars
@@ -17,38 +19,53 @@ from farelane.scratch import materialize
 from farelane.sinks.tables import AppendTable, ChangeLog
 from farelane.sources.lines import is_sound, parse_trips
 from farelane.sources.messages import decode_messages, once_each
-from farelane.streaming.job import Batch, ClockedJob, MicroBatchJob
+from farelane.sources.tables import no_rows, stream_folder
+from farelane.streaming.job import Batch, ClockedJob, Job, MicroBatchJob
 
 INGESTED_AT = "ingested_at"
 
+_FAULT_TYPES = "payload binary, reason string, bad_field int"
 
-class IngestMessages(MicroBatchJob):
+
+class IngestMessages(Job):
     """Stores the trip in each message once, and sets bad messages aside with their bytes.
 
     Null and empty messages are dropped. Each trip is stamped with the clock time of its batch.
+    Trips and quarantine are two partitions of one Spark file sink, so they are written in one pass,
+    and readers follow its commit log instead of listing folders.
     """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        message = "msg_partition bigint, msg_offset bigint, received_at timestamp"
-        self.trips = AppendTable(
-            folder / "trips", f"{message}, {INGESTED_AT} timestamp, {RECORD.toDDL()}"
-        )
-        self.quarantine = AppendTable(
-            folder / "quarantine", f"{message}, payload binary, reason string, bad_field int"
-        )
+        self._messages = folder / "messages"
+        origin = "msg_partition bigint, msg_offset bigint, received_at timestamp"
+        self._trip = StructType.fromDDL(f"{origin}, {INGESTED_AT} timestamp, {RECORD.toDDL()}")
+        self._schema = StructType.fromDDL(f"{self._trip.toDDL()}, {_FAULT_TYPES}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def start(self, stream: DataFrame, every: timedelta | None) -> list[StreamingQuery]:
         decoded = decode_messages(once_each(stream.drop("msg_key")))
         bad_bytes = F.when(~is_sound(), F.col("payload"))
-        return decoded.withColumns({"payload": bad_bytes, INGESTED_AT: F.current_timestamp()})
+        rows = decoded.withColumns({"payload": bad_bytes, INGESTED_AT: F.current_timestamp()})
+        table = F.when(is_sound(), "trips").otherwise("quarantine").alias("table")
+        writer = rows.select(*self._schema.names, table).writeStream.partitionBy("table")
+        writer = writer.format("parquet").option("path", self._messages.path)
+        return [self.launch(stream.sparkSession, writer, every)]
 
-    def absorb(self, batch: Batch) -> None:
-        self.quarantine.append(batch.rows.where(~is_sound()), batch.id)
-        self.trips.append(batch.rows.where(is_sound()), batch.id)
+    def trips(self) -> DataFrame:
+        """The stored trips as a stream, for further jobs to follow."""
+        messages = stream_folder(self.folder.spark, self._messages.path, self._schema)
+        return messages.where(is_sound()).select(self._trip.names)
+
+    def quarantine(self) -> DataFrame:
+        return self._stored().where(~is_sound()).drop(INGESTED_AT, *RECORD_FIELDS)
 
     def result(self) -> DataFrame:
-        return self.trips.read().select(*MESSAGE_ID, *RECORD_FIELDS)
+        return self._stored().where(is_sound()).select(*MESSAGE_ID, *RECORD_FIELDS)
+
+    def _stored(self) -> DataFrame:
+        if not self._messages.exists():
+            return no_rows(self.folder.spark, self._schema)
+        return self._messages.read(self._schema)
 
 
 class LateTrips(ClockedJob):

@@ -62,12 +62,21 @@ def test_ingest_stores_a_reread_message_once_and_quarantines_bad_bytes(folder, t
     job = IngestMessages(folder)
     job.catch_up(topic.deliver([message(0, trip()), message(1, b"\xff\xfe"), message(5, trip())]))
     assert rows_of(job.result(), "msg_offset") == [(0,), (5,)]
-    assert rows_of(job.quarantine.read(), "msg_partition", "msg_offset", "payload", "reason") == [
+    assert rows_of(job.quarantine(), "msg_partition", "msg_offset", "payload", "reason") == [
         (0, 1, b"\xff\xfe", "bad_encoding"),
         (0, 4, b"cut,off", "field_count"),
     ]
 
 
+def test_followers_of_the_ingest_skip_what_a_failed_task_left(folder, topic):
+    job = IngestMessages(folder / "ingest")
+    job.catch_up(topic.send(trip()))
+    (committed,) = Path(job.folder.path).glob("messages/*/*.parquet")
+    committed.with_name("part-orphan.parquet").write_bytes(committed.read_bytes())
+    assert rows_of(TopRoutes(folder / "routes").backfill([job.trips()]), "n_trips") == [(1,)]
+    assert job.result().count() == 1
+
+
 def test_a_late_trip_counts_its_own_half_hour_across_midnight(folder):
     night = [trip("23:50"), trip(at("00:05", 2)), trip(at("12:00", 5))]
     job = feed(RouteLeaderboard(folder, k=2), night, [trip(at("00:10", 2)), trip("23:55")])
@@ -169,6 +178,22 @@ def test_the_main_consumer_writes_four_reports_and_a_fresh_run_replaces_them(spa
     assert rows_of(fresh.result(), "n_lines") == [(0,)] * 4
 
 
+def test_the_main_consumer_follows_a_running_topic_whose_partitions_lag(folder, topic):
+    job = FourReports(folder, partitions=[0, 1])
+    queries = job.start(topic.stream, timedelta(seconds=0.2))
+    try:
+        for offset, partition in ((2, 1), (1, 0)):
+            topic.deliver([message(offset, trip(tip_amount=float(offset)), partition)])
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    job.finish()
+    assert rows_of(job.reports["top_routes"].result(), "n_trips") == [(2,)]
+    assert rows_of(job.reports["route_tips"].result(), "msg_offset", "tips") == [(1, 1), (2, 3)]
+
+
 def test_wall_clock_reports_ignore_the_times_that_trips_carry(folder, topic):
     began = datetime.now(UTC).replace(tzinfo=None)
     job = WallClockReports(folder)
