@@ -108,7 +108,7 @@ def _list(arguments: Arguments) -> None:
     for heading, described in (("Queries", QUERIES), ("Standing jobs", jobs)):
         print(f"{heading}:")
         for name, item in described.items():
-            options = map(_option, _settings(item)) if name in jobs else ()
+            options = map(_option, item.default_settings()) if name in jobs else ()
             print(f"  {name}: {inspect.getdoc(item).splitlines()[0]}", *options)
 
 
@@ -153,18 +153,12 @@ def _print(result: DataFrame, arguments: Arguments) -> None:
     print_table(result if arguments.rows is None else result.limit(arguments.rows))
 
 
-def _settings(job_type: type[Job]) -> dict[str, type]:
-    """A job's parameters that are lengths of time or whole numbers, with their types."""
-    parameters = inspect.signature(job_type).parameters.values()
-    return {p.name: type(p.default) for p in parameters if type(p.default) in (timedelta, int)}
-
-
 def _given(arguments: Arguments) -> dict[str, object]:
     """The job's settings on the command line."""
     job_type = JOBS[arguments.name][0]
     values = ((name, getattr(arguments, name)) for name in _all_settings())
     given = {name: value for name, value in values if value is not None}
-    if unknown := given.keys() - _settings(job_type).keys():
+    if unknown := given.keys() - job_type.default_settings().keys():
         raise SystemExit(f"{arguments.name} does not take {_option(min(unknown))}.")
     if vars(arguments).get("partitions") and "partitions" in inspect.signature(job_type).parameters:
         given["partitions"] = arguments.partitions
@@ -172,7 +166,8 @@ def _given(arguments: Arguments) -> dict[str, object]:
 
 
 def _all_settings() -> dict[str, type]:
-    return {name: kind for job, _ in JOBS.values() for name, kind in _settings(job).items()}
+    settings = (setting for job, _ in JOBS.values() for setting in job.default_settings().items())
+    return {name: type(default) for name, default in settings}
 
 
 def _option(setting: str) -> str:

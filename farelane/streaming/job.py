@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -54,12 +55,27 @@ class Job(ABC):
     ) -> Self:
         """Resume the run under `output`, or begin a `fresh` one that replaces it.
 
-        With `echo` the job also prints what it logs.
+        With `echo` the job also prints what it logs. A run keeps the settings it was begun with.
         """
         job = cls(open_run(Folder(spark, output), fresh), **settings)
         job.echo = echo
+        job._keep_settings(cls.default_settings() | settings)
         return job
 
+    @classmethod
+    def default_settings(cls) -> dict[str, timedelta | int]:
+        """The job's parameters that are lengths of time or whole numbers."""
+        parameters = inspect.signature(cls).parameters.values()
+        return {p.name: p.default for p in parameters if type(p.default) in (timedelta, int)}
+
+    def _keep_settings(self, settings: dict[str, Any]) -> None:
+        stated = {name: str(settings[name]) for name in self.default_settings()}
+        kept = Bookmarks(self.folder / "settings")
+        if (begun_with := kept.read()) not in ({}, stated):
+            raise ValueError(f"This run was begun with {begun_with}; others need a fresh run.")
+        if stated and not begun_with:
+            kept.write(stated, 0)
+
     @abstractmethod
     def start(self, stream: DataFrame, every: timedelta | None) -> list[StreamingQuery]:
         """Follow `stream` with a batch `every` so often, or with `None` until it is drained."""

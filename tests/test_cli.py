@@ -74,6 +74,8 @@ def test_settings_reach_the_job_and_others_are_refused(tmp_path, topic, capsys):
     assert capsys.readouterr().out.splitlines()[1:] == ["|2024-03-01 10:00:00|1|155|163|157|161|2|"]
     with pytest.raises(SystemExit, match="does not take --threshold"):
         run("run", "top-routes", *locations, "--threshold", 60)
+    with pytest.raises(ValueError, match="begun with"):
+        run("run", "top-routes", *locations, "--once")
 
 
 def test_an_ordered_job_follows_a_whole_topic(tmp_path, topic, capsys):
