@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,15 +37,16 @@ class MerkleTrees:
 
 
 def hash_records(spark: SparkSession, path: str, version: str = warc.VERSION) -> DataFrame:
-    """The `archive`, `offset`, `length`, `url` and SHA-256 `digest` of each record under `path`.
+    """Each record's `archive`, `offset`, `length`, `record_id`, `url` and SHA-256 `digest`.
 
     The digest leaves out the closing line ends, so it is the same wherever in a file a record is.
     """
     record = F.col("record")
     closing = F.when(record.endswith(warc.RECORD_END), len(warc.RECORD_END)).otherwise(0)
     digest = _sha256(F.substr(record.cast("binary"), F.lit(1), F.octet_length(record) - closing))
-    url = F.make_valid_utf8(warc.header(record, "WARC-Target-URI"))
-    hashed = warc.read_archives(spark, path, version).withColumns({"url": url, "digest": digest})
+    fields = {"record_id": "WARC-Record-ID", "url": "WARC-Target-URI"}
+    named = {name: F.make_valid_utf8(warc.header(record, field)) for name, field in fields.items()}
+    hashed = warc.read_archives(spark, path, version).withColumns({**named, "digest": digest})
     return warc.with_offsets(hashed.drop("record"))
 
 
@@ -78,9 +80,9 @@ def locate_damage(expected: MerkleTrees, actual: MerkleTrees) -> DataFrame:
     """Each `archive` and `offset` at which the replicas differ, with the `url` and both lengths.
 
     The `finding` is about the record expected there. It has `moved` if it is whole at another
-    offset, as are all that follow lost or added bytes. It is `changed` if an unknown record is in
-    its place, and otherwise `missing`. An unknown record in place of no lost one is `extra`. Of
-    equal records in one file, all count as moved if one has. Empty replicas have no findings.
+    offset, as are all that follow lost or added bytes. It is `changed` if an unknown record has
+    its id or its place, and otherwise `missing`. Any other unknown record is `extra`. Of equal
+    records in one file, all count as moved if one has. Empty replicas have no findings.
     """
     if expected.spans != actual.spans:
         raise ValueError("The trees were built with different range sizes.")
@@ -128,19 +130,23 @@ def _findings(differing: DataFrame) -> DataFrame:
         differing.where(f"{side} IS NOT NULL").select(*_NODE, f"{side}.*")
         for side in ("expected", "actual")
     )
-    same_record = ["archive", "digest", "length"]
-    moved = expected.join(actual.select(*same_record).distinct(), same_record, "semi").selectExpr(
-        *_NODE, "'moved' AS finding", "url", "length AS expected_length", "length AS actual_length"
+    moved, lost, unknown = _match(expected, actual, "digest", "length")
+    by_id, lost, unknown = _match(materialize(lost), materialize(unknown), "record_id")
+    by_place, lost, unknown = _match(lost, unknown, "offset")
+    findings = (
+        moved.withColumn("finding", F.lit("moved")),
+        by_id.unionByName(by_place).withColumn("finding", F.lit("changed")),
+        lost.withColumn("finding", F.lit("missing")),
+        unknown.withColumn("finding", F.lit("extra")).withColumnRenamed("length", "actual_length"),
     )
-    lost = expected.join(actual.select(*same_record).distinct(), same_record, "anti")
-    unknown = actual.join(expected.select(*same_record).distinct(), same_record, "anti")
-    finding = "CASE WHEN expected IS NULL THEN 'extra' WHEN actual IS NULL THEN 'missing'"
-    return moved.union(
-        _paired(lost, unknown).selectExpr(
-            *_NODE,
-            f"{finding} ELSE 'changed' END",
-            "coalesce(expected.url, actual.url)",
-            "expected.length",
-            "actual.length",
-        )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings).selectExpr(
+        *_NODE, "finding", "url", "length AS expected_length", "actual_length"
     )
+
+
+def _match(expected: DataFrame, actual: DataFrame, *by: str) -> tuple[DataFrame, ...]:
+    """The expected records with a match and its `actual_length`, and each side's others."""
+    keys = ["archive", *by]
+    found = actual.groupBy(*keys).agg(F.min("length").alias("actual_length"))
+    unexpected = actual.join(expected.select(*keys).distinct(), keys, "anti")
+    return expected.join(found, keys), expected.join(found, keys, "anti"), unexpected

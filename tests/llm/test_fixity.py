@@ -91,9 +91,8 @@ def test_the_audit_locates_each_kind_of_damage(spark, tmp_path):
 
 
 def test_records_under_equal_branches_are_never_compared(spark):
-    leaves = spark.range(50).selectExpr(
-        "'a' archive", "id * 100 AS offset", "100L length", "'' url", "binary(string(id)) digest"
-    )
+    named = "'a' AS archive", "'' AS url", "string(id) AS record_id", "binary(string(id)) AS digest"
+    leaves = spark.range(50).selectExpr(*named, "id * 100 AS offset", "100L AS length")
     trees = fixity.build_trees(leaves, RANGES)
     without_leaves = fixity.MerkleTrees(trees.spans, (leaves.limit(0), *trees.levels[1:]))
     assert fixity.locate_damage(trees, without_leaves).isEmpty()
