@@ -7,6 +7,8 @@ list the messages of the chosen branches. No path is ever carried as an array, a
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from farelane.scratch import materialize, materialize_and_measure
 # A turn is TURN_START, the role, a line feed, the text and TURN_END.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _LINE_FEED_IN_ROLE = "<|lf|>"
+_MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "leaf_id", "rank", "score"]
 
 
@@ -50,14 +53,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     A message whose parent is null or absent is a root. Messages in or under a cycle have no root
     and are on no path. Tree and message ids are made a key by `one_row_per_key`.
     """
-    messages = messages.select("tree_id", "message_id", "parent_id", "role", "text", "score")
-    messages = one_row_per_key(messages, "tree_id", "message_id")
-    *jumps, rooted = _jumps(messages)
+    messages = messages.select(*_MESSAGE, "parent_id", "role", "text", "score")
+    messages = one_row_per_key(messages, *_MESSAGE)
+    jumps, rooted = _climb(messages)
 
-    parents = jumps[0] if jumps else rooted
-    leaves = rooted.where("above IS NULL").join(
-        parents.selectExpr("tree_id", "above AS message_id"), ["tree_id", "message_id"], "anti"
-    )
+    leaves = rooted.join(messages.selectExpr("tree_id", "parent_id message_id"), _MESSAGE, "anti")
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("turn"), "leaf_id")
     path = (
         leaves.selectExpr(
@@ -73,20 +73,18 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     for level, jump in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "turn")
         there = F.expr(f"struct(above AS message_id, turn - {2**level} AS turn)")
-        path = (
-            path.join(jump.select("tree_id", "message_id", "above"), ["tree_id", "message_id"])
-            .select(*_BRANCH, F.inline(F.array(here, there)))
-            .where("turn >= 0")
-        )
-    texts = messages.select("tree_id", "message_id", "role", "text")
-    return path.join(texts, ["tree_id", "message_id"]).select(*_BRANCH, "turn", "role", "text")
+        both = F.when(F.col("turn") >= 2**level, F.array(here, there)).otherwise(F.array(here))
+        path = path.join(jump.select(*_MESSAGE, "above"), _MESSAGE, "left")
+        path = path.select(*_BRANCH, F.inline(both))
+    texts = messages.select(*_MESSAGE, "role", "text")
+    return path.join(texts, _MESSAGE).select(*_BRANCH, "turn", "role", "text")
 
 
-def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """Table k has each message's ancestor 2 ** k steps `above`, or null, and the way there.
+def _climb(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """The jumps towards the roots, and each rooted message's path `length` and `total` score.
 
-    The way has a `length` in messages and their `total` score. Doubling ends when it brings no more
-    messages to a root.
+    The k-th table of jumps has the ancestor 2 ** k steps `above`, for the messages that have one.
+    Only those go on to the next join. Doubling ends when it brings no more of them to a root.
     """
     reach = messages.selectExpr(
         "tree_id",
@@ -95,22 +93,24 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
         "1L AS length",
         "coalesce(nanvl(double(score), 0D), 0D) AS total",
     )
-    tables, before = [], None
+    jumps, rooted, before = [], [], None
     while True:
         reach, measured = materialize_and_measure(reach, on_the_way=F.count("above"))
-        tables.append(reach)
+        rooted.append(reach.where("above IS NULL"))
         if measured["on_the_way"] in (0, before):
-            return tables
+            return jumps, reduce(DataFrame.union, rooted)
         before = measured["on_the_way"]
-        # A finished message joins itself, so that those of a large tree do not meet on a null key.
-        asking = reach.withColumn("via", F.coalesce("above", "message_id"))
-        onward = reach.selectExpr("tree_id", "message_id AS via", "(above, length, total) AS next")
-        reach = asking.join(onward, ["tree_id", "via"], "left").selectExpr(
+        jumps.append(reach.where("above IS NOT NULL"))
+        onward = reduce(DataFrame.union, rooted, jumps[-1]).selectExpr(
+            "(above, length, total) AS next", "tree_id", "message_id AS above"
+        )
+        joined = jumps[-1].join(onward, ["tree_id", "above"], "left")
+        reach = joined.selectExpr(
             "tree_id",
             "message_id",
             "next.above",
-            "length + nvl2(above, coalesce(next.length, 0), 0) AS length",
-            "total + nvl2(above, coalesce(next.total, 0), 0) AS total",
+            "length + coalesce(next.length, 0) AS length",
+            "total + coalesce(next.total, 0) AS total",
         )
 
 
