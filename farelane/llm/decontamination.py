@@ -149,7 +149,7 @@ def _by_rarity(terms: DataFrame, index: DataFrame) -> DataFrame:
     asked = join_side(terms.select("term").distinct())
     frequencies = index.join(asked, "term", "semi").groupBy("term").count()
     order = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-    counted = terms.join(frequencies, "term", "left")
+    counted = terms.join(join_side(frequencies), "term", "left")
     return counted.withColumn("rarity", F.row_number().over(order)).drop("count")
 
 
