@@ -43,7 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each `doc_id` with its token `ids`, the `decoded` text and `n_tokens`. Null is empty."""
     tokenizer = bpe.load_tokenizer(TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # With the ids stored in between, a task needs one Python worker at a time instead of two.
+    decoded = bpe.decode(store(bpe.encode(docs, tokenizer)), tokenizer)
     return decoded.selectExpr("doc_id", "ids", "text AS decoded", "bigint(size(ids)) AS n_tokens")
 
 
