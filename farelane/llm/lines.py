@@ -10,6 +10,7 @@ near copies. Only the lines then still outside its largest group are compared wi
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -17,35 +18,35 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.batches import (
+    GOLDEN,
     Batches,
     as_bytes,
     bounds_of,
     mix,
     rolling,
-    run_starts,
     runs_of,
-    spread,
     text_pieces,
     whole_groups,
 )
 from farelane.llm.components import LINKS, components, spanning_links
 from farelane.llm.tables import (
     columns_of,
-    join_side,
     keyed_texts,
+    narrowed,
     one_row_per_key,
     store,
     temporary_tables,
+    texts_only,
 )
 from farelane.scratch import materialize
 
 _PLACE = ["doc_id", "line_no"]
 _SIGNED = "digest binary, doc_id long, line_no int, bands array<long>"
-_BLOCKS = "bucket long, places array<struct<doc_id: long, line_no: int>>"
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -71,7 +72,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     stays null. Ids are made a key by `one_row_per_key`, and no rows give no rows.
     """
     docs = one_row_per_key(docs, "doc_id")
-    survivors = surviving_lines(docs, matching)
+    survivors = _survivors(texts_only(docs), matching)
     kept = survivors.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
     packed = docs.select("doc_id", F.struct(columns_of(docs)).alias("doc"))
     joined = packed.join(kept, "doc_id", "left").withColumn("lines", F.split("doc.text", "\n"))
@@ -87,28 +88,19 @@ def surviving_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     Lines end at a line feed and need a word to take part. Copies within one document count too.
     A line shorter than a shingle matches only its exact copies.
     """
-    numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "text")
-    lines = keyed_texts(docs).select("doc_id", numbered).where(_has_word(F.col("text")))
+    return _survivors(keyed_texts(docs), matching)
+
+
+def _survivors(texts: DataFrame, matching: LineMatching) -> DataFrame:
     with temporary_tables() as store_for_now:
         distinct = store_for_now(
-            lines.withColumn("digest", F.unhex(F.md5("text")))
-            .mapInArrow(partial(_sign, matching=matching), _SIGNED)
+            texts.mapInArrow(partial(_sign, matching=matching), _SIGNED)
             .groupBy("digest")
             .agg(F.min(F.struct(*_PLACE, "bands")).alias("first"))
             .select("first.*")
         )
-        # Ranges rather than hashes, so that a full bucket is spread over tasks.
-        blocks = store_for_now(
-            distinct.select(F.explode("bands").alias("bucket"), *_PLACE)
-            .repartitionByRange("bucket", *_PLACE)
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_cut_blocks, size=matching.block_lines), _BLOCKS)
-        )
-        blocks = _shared_blocks(blocks)
-        wanted = join_side(blocks.select(F.inline("places")).distinct())
-        candidates = store_for_now(
-            lines.join(wanted, _PLACE, "semi").withColumn("node", F.monotonically_increasing_id())
-        )
+        blocks = _shared_blocks(store_for_now(_bucket_members(distinct, matching.block_lines)))
+        candidates = store_for_now(_lines_at(texts, blocks.select(F.inline("places"))))
         groups = _groups(blocks, candidates, matching)
         placed = groups.join(candidates.select("node", F.struct(*_PLACE).alias("place")), "node")
         firsts = placed.groupBy("component").agg(F.min("place").alias("place")).select("place.*")
@@ -118,11 +110,27 @@ def surviving_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
 
 
 def _has_word(line: Column) -> Column:
-    return line.rlike(r"\S")
+    return F.btrim(line, F.lit(string.whitespace)) != ""
+
+
+def _bucket_members(signed: DataFrame, size: int) -> DataFrame:
+    """The lines of each `bucket` that may have several, at most `size` to a `block`."""
+    # The answer depends on a row's neighbours, so the optimizer must not move the filter.
+    may_be_shared = F.arrow_udf(_may_be_shared, "boolean").asNondeterministic()
+    # Ranges rather than hashes, so that a full bucket is spread over tasks.
+    return (
+        signed.select(F.explode("bands").alias("bucket"), *_PLACE)
+        .repartitionByRange("bucket", *_PLACE)
+        .sortWithinPartitions("bucket")
+        .where(may_be_shared("bucket"))
+        .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {size}"))
+    )
 
 
-def _shared_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks of buckets with several lines, each with its bucket's first line added."""
+def _shared_blocks(members: DataFrame) -> DataFrame:
+    """The `places` in each block of a bucket with several lines, and that bucket's first line."""
+    listed = F.collect_list(F.struct(*_PLACE)).alias("places")
+    blocks = materialize(members.groupBy("bucket", "block").agg(listed))
     buckets = blocks.groupBy("bucket").agg(
         F.sum(F.size("places")).alias("lines"),
         (F.count("*") > 1).alias("divided"),
@@ -133,6 +141,18 @@ def _shared_blocks(blocks: DataFrame) -> DataFrame:
     return materialize(shared.select("bucket", "divided", places))
 
 
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """The `text` of the line at each distinct place, with a number as its `node`."""
+    wanted = materialize(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
+    return (
+        narrowed(texts, wanted.select("doc_id"))
+        .join(wanted, "doc_id")
+        .withColumn("lines", F.split("text", "\n"))
+        .selectExpr("doc_id", "inline(transform(numbers, n -> (n AS line_no, lines[n] AS text)))")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
 def _groups(blocks: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
     """The `component` of each `node` that has a confirmed copy."""
 
@@ -180,20 +200,22 @@ def _stray_tiles(members: DataFrame, size: int) -> DataFrame:
     return strays.union(dealt(members, "columns", "rows"))
 
 
-def _shingles(lines: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of the lines' character shingles, and the bounds of each line's."""
-    padded = [line.decode(errors="replace").ljust(size, "\n") for line in as_bytes(lines)]
+def _shingles(lines: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the lines' character shingles, some repeated, and each line's bounds."""
+    padded = [line.decode(errors="replace").ljust(size, "\n") for line in lines]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    lengths = np.array([len(line) for line in padded])
-    hashes = rolling(characters.astype(np.uint64), size)
-    across_lines = np.cumsum(lengths)[:-1, None] - np.arange(1, size)
-    return np.delete(hashes, across_lines), bounds_of(lengths - size + 1)
+    bounds = bounds_of(np.array([len(line) for line in padded]))
+    hashes = rolling(characters * np.uint64(GOLDEN), size)
+    # A window that runs into the next line is overwritten with its own line's first.
+    hashes[bounds[1:-1, None] - np.arange(1, size)] = hashes[bounds[:-2], None]
+    return hashes, np.minimum(bounds, len(hashes))
 
 
-def band_keys(lines: pa.Array, matching: LineMatching) -> np.ndarray:
+def band_keys(lines: list[bytes], matching: LineMatching) -> np.ndarray:
     """For each line, a hash of each band of its MinHash signature."""
     hashes, bounds = _shingles(lines, matching.shingle_chars)
-    hashes = mix(hashes).astype(np.uint32)
+    hashes = hashes.view("<u4")[1::2].copy()
+    hashes ^= hashes >> 15
     multipliers = mix(np.arange(1, matching.bands * matching.band_rows + 1, dtype=np.uint64)) | 1
     permuted = np.empty_like(hashes)
     signature = [
@@ -205,47 +227,57 @@ def band_keys(lines: pa.Array, matching: LineMatching) -> np.ndarray:
 
 
 def _sign(batches: Batches, matching: LineMatching) -> Iterator[pa.RecordBatch]:
+    """The digest, place and band keys of each line that has a word."""
     for batch in text_pieces(batches):
-        keys = band_keys(batch["text"], matching)
-        bands = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * matching.bands, keys.ravel())
-        yield batch.select(["digest", *_PLACE]).append_column("bands", bands)
-
-
-def _cut_blocks(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-    """Gather sorted rows into blocks of one bucket, but for those known to be alone in theirs."""
-    for batch in filter(len, batches):
-        bucket = batch["bucket"].to_numpy()
-        shared = np.ones(len(bucket), bool)
-        shared[1:-1] = (bucket[1:-1] == bucket[:-2]) | (bucket[1:-1] == bucket[2:])
-        places, bucket = batch.select(_PLACE).filter(shared).to_struct_array(), bucket[shared]
-        _, rank = spread(np.diff(run_starts(bucket), append=len(bucket)))
-        starts = np.flatnonzero(rank % size == 0)
-        blocks = pa.ListArray.from_arrays(np.append(starts, len(bucket)), places)
-        yield pa.record_batch({"bucket": bucket[starts], "places": blocks})
+        first_places: dict[bytes, tuple[int, int]] = {}
+        for doc_id, text in sorted(zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"]))):
+            for line_no, line in enumerate(text.split(b"\n")):
+                first_places.setdefault(line, (doc_id, line_no))
+        if lines := list(filter(bytes.strip, first_places)):
+            doc_ids, numbers = np.array([first_places[line] for line in lines]).T
+            keys = band_keys(lines, matching).ravel()
+            columns = {
+                "digest": pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary()),
+                "doc_id": doc_ids,
+                "line_no": numbers.astype(np.int32),
+                "bands": pa.ListArray.from_arrays(np.arange(len(lines) + 1) * matching.bands, keys),
+            }
+            yield pa.record_batch(columns)
+
+
+def _may_be_shared(buckets: pa.Array) -> pa.Array:
+    """Whether a sorted row's bucket is that of a neighbour, or could go on in another batch."""
+    bucket = buckets.to_numpy()
+    shared = np.ones(len(bucket), bool)
+    shared[1:-1] = (bucket[1:-1] == bucket[:-2]) | (bucket[1:-1] == bucket[2:])
+    return pa.array(shared)
 
 
 def _verify(batches: Batches, matching: LineMatching) -> Iterator[pa.RecordBatch]:
     for batch, tiles in whole_groups(text_pieces(batches), runs_of("tile")):
-        hashes, bounds = _shingles(batch["text"], matching.shingle_chars)
+        hashes, bounds = _shingles(as_bytes(batch["text"]), matching.shingle_chars)
         pairs = []
         for start, stop in pairwise(tiles):
             own = bounds[start : stop + 1]
-            similar = jaccard(hashes[own[0] : own[-1]], np.diff(own)) >= matching.threshold
-            pairs.append(start + np.argwhere(similar))
-        left, right = batch["node"].to_numpy()[np.concatenate(pairs)].T
+            similar = jaccard(hashes[own[0] : own[-1]], own[1:] - own[:-1]) >= matching.threshold
+            pairs.append(np.add(similar.nonzero(), start))
+        left, right = batch["node"].to_numpy()[np.concatenate(pairs, axis=1)]
         yield spanning_links(left[left < right], right[left < right])
 
 
 def jaccard(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The similarity of every two lines, given as consecutive runs of `counts` shingle hashes."""
     n_lines = len(counts)
-    _, shingle = np.unique(hashes, return_inverse=True)
-    cells = np.sort(shingle * n_lines + np.repeat(np.arange(n_lines), counts))
-    shingle, line = np.divmod(cells, n_lines)
+    # The line's number takes the place of a hash's last bits, so that one sort orders both.
+    mask = np.uint64(2 ** n_lines.bit_length() - 1)
+    cells = np.sort(hashes & ~mask | np.arange(n_lines, dtype=np.uint64).repeat(counts))
+    line = (cells & mask).view(np.int64)
+    shingle = bounds_of((cells[1:] ^ cells[:-1]) > mask)
     common = np.zeros((n_lines, n_lines))
-    for start, stop in pairwise([*run_starts(shingle // _SHINGLES_AT_ONCE), len(cells)]):
-        holds = np.zeros((shingle[stop - 1] - shingle[start] + 1, n_lines), np.float32)
-        holds[shingle[start:stop] - shingle[start], line[start:stop]] = 1
+    for first in range(0, shingle[-1] + 1, _SHINGLES_AT_ONCE):
+        some = slice(*shingle.searchsorted([first, first + _SHINGLES_AT_ONCE]))
+        holds = np.zeros((shingle[some][-1] - first + 1, n_lines), np.float32)
+        holds[shingle[some] - first, line[some]] = 1
         common += holds.T @ holds
     sizes = common.diagonal()
     return common / (sizes[:, None] + sizes - common)

@@ -1,8 +1,6 @@
 import random
 from itertools import combinations
 
-import pyarrow as pa
-
 from farelane.llm import lines, queries
 from farelane.llm.lines import LineMatching
 from tests.compare import rows_of
@@ -58,8 +56,8 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold():
         line = prose(chance, 40)
         copy = edited(chance, line, 2)
         if 0.8 <= jaccard(shingles(line), shingles(copy)) < 0.83:
-            pairs.append((line, copy))
-    one, other = (lines.band_keys(pa.array(side), LineMatching()) for side in zip(*pairs))
+            pairs.append((line.encode(), copy.encode()))
+    one, other = (lines.band_keys(side, LineMatching()) for side in zip(*pairs))
     assert (one == other).any(axis=1).mean() >= 0.995
     assert not (one[1:] == one[:-1]).any()
 
