@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,6 @@ from farelane.scratch import materialize
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _WORD_TABLE = "word string, count long, ids array<int>"
-_ENCODED = "doc_id long, ids array<int>"
 _MAX_BROADCAST_WORD_BYTES = 32
 _KEYS_PER_ROW = 16
 # Among token ids, the mark of a word that is not in the broadcast.
@@ -67,10 +68,13 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return counted.mapInArrow(encoded, _WORD_TABLE)
 
 
-def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = 500_000) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: Tokenizer, packed: bool = False, max_broadcast_words: int = 500_000
+) -> DataFrame:
     """Each `doc_id` with the `ids` that the tokenizer gives its whole text, adding no specials.
 
-    Null and empty texts get no ids. Ids are made a key by `one_row_per_key`, other columns are
+    With `packed`, a column of that name has them as little-endian 32-bit integers too. Null and
+    empty texts get no ids. Document ids are made a key by `one_row_per_key`, other columns are
     ignored, and no rows give no rows. `max_broadcast_words` never changes the result.
     """
     texts, words = keyed_texts(docs), _words(tokenizer)
@@ -90,7 +94,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, max_broadcast_words: int = 500
     lists = texts.join(rare, "doc_id", "left").select("doc_id", "rare", words.alias("keys"))
     rows, pairs = _join_each(lists, frequent)
     own = (F.nvl2(word, F.coalesce(ids, F.lit([_RARE])), F.array()) for word, ids in pairs)
-    return rows.select("head", F.concat(*own).alias("ids")).mapInArrow(_assemble_ids, _ENCODED)
+    schema = "doc_id long, ids array<int>" + (", packed binary" if packed else "")
+    rows = rows.select("head", F.concat(*own).alias("ids"))
+    return rows.mapInArrow(partial(_assemble_ids, packed=packed), schema)
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
@@ -106,8 +112,10 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     return materialize(spark.createDataFrame(pa.table({"id": ids, "piece": list(pieces.values())})))
 
 
-def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Each row's `doc_id` and `ids` with the `text` they decode to, special tokens included.
+def decode(
+    encoded: DataFrame, tokenizer: Tokenizer, keep: Sequence[str] = ("doc_id", "ids")
+) -> DataFrame:
+    """The columns to `keep`, and the `text` that a row's `ids` decode to, special tokens included.
 
     Rows are decoded one by one, whatever their `doc_id`. Null and unknown ids add no text, nor does
     a null list. The broadcast is bounded by the vocabulary.
@@ -122,14 +130,13 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             heads = pa.RecordBatch.from_struct_array(batch["head"].drop_null())
             yield heads.append_column("text", pc.binary_join(parts, separator.encode()))
 
-    lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "CAST(ids AS ARRAY<INT>) AS ids")
-    pieces = piece_table(encoded.sparkSession, tokenizer)
-    rows, pairs = _join_each(lists.withColumn("keys", F.col("ids")), pieces)
+    lists = encoded.select(*keep, F.col("ids").cast("array<int>").alias("keys"))
+    rows, pairs = _join_each(lists, piece_table(encoded.sparkSession, tokenizer))
     # A part may end inside a character, so parts travel as bytes.
     part = F.concat_ws(separator, *(piece.cast("string") for _, piece in pairs))
     return (
         rows.select("head", F.nullif(part, F.lit("")).cast("binary").alias("text"))
-        .mapInArrow(assembled, f"{_ENCODED}, text binary")
+        .mapInArrow(assembled, f"{encoded.select(*keep).schema.toDDL()}, text binary")
         .withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
     )
 
@@ -181,7 +188,7 @@ def _byte_alphabet() -> dict[int, int]:
     return dict(enumerate(unprintable, start=256))
 
 
-def _assemble_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _assemble_ids(batches: Batches, packed: bool) -> Iterator[pa.RecordBatch]:
     """Join up each document's ids. Its n-th mark gives way to the ids after the n-th in `rare`."""
     for batch, bounds in whole_groups(batches, _first_rows):
         heads = batch["head"].drop_null()
@@ -191,5 +198,7 @@ def _assemble_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
         ids = marked.repeat(sizes)
         ids[ids == _RARE] = rare[rare != _RARE]
         starts = bounds_of(sizes)[bounds_of(batch["ids"].value_lengths().to_numpy())[bounds]]
-        ids = pa.ListArray.from_arrays(starts, ids)
-        yield pa.record_batch({"doc_id": heads.field("doc_id"), "ids": ids})
+        columns = {"doc_id": heads.field("doc_id"), "ids": pa.ListArray.from_arrays(starts, ids)}
+        if packed:
+            columns["packed"] = [ids[a:b].astype("<u4").tobytes() for a, b in pairwise(starts)]
+        yield pa.record_batch(columns)

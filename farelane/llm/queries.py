@@ -6,10 +6,6 @@ that two runs can be compared cheaply.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +21,6 @@ from farelane.llm import (
     urls,
     words,
 )
-from farelane.llm.batches import Batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -104,17 +99,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text they decode to."""
     tokenizer = bpe.load_tokenizer(TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(read(spark, data_dir, "documents"), tokenizer), tokenizer)
-
-    def digest_ids(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in batch["ids"])
-            digests = pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-            yield batch.set_column(batch.schema.get_field_index("ids"), "ids_sha256", digests)
-
-    return decoded.selectExpr(
-        "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(text, 256) AS decoded_sha256"
-    ).mapInArrow(digest_ids, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = bpe.encode(read(spark, data_dir, "documents"), tokenizer, packed=True).selectExpr(
+        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(packed, 256) AS ids_sha256"
+    )
+    decoded = bpe.decode(encoded, tokenizer, keep=("doc_id", "n_tokens", "ids_sha256"))
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
