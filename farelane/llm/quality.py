@@ -10,6 +10,7 @@ import math
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,7 @@ FEATURES = (
 _MAX_FLAGGED_WORDS = 10_000
 _MIN_TOXIC_SHARE = 0.9
 _MAX_CHANCE = 1e-5
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,10 @@ def train(
 ) -> QualityModel:
     """Learn from at most `max_examples` labels (`doc_id`, `quality`, `toxic`) what to keep.
 
-    A document is good if its quality is 1, unless it is toxic and has a flagged word. Those words
-    come from half the examples, so the other half shows the trees how far to trust them. A null
-    quality is no label and a null `toxic` is 0. Without labels, only the fixed limits reject.
+    A document is good if its quality is 1, unless it is toxic and has a flagged word. The model's
+    words come from all the examples, but each example is counted with those of the other folds, so
+    the trees learn how far to trust them on unseen text. A null quality is no label and a null
+    `toxic` is 0. Without labels, only the fixed limits reject.
     """
     labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").selectExpr(
         "doc_id", "quality = 1 AS good", "toxic <=> 1 AS toxic"
@@ -84,9 +87,13 @@ def train(
     example = F.max(F.struct("text", "good", "toxic")).alias("example")
     with temporary_tables() as store_for_now:
         examples = store_for_now(labelled.groupBy("doc_id").agg(example).select("example.*"))
-        flagged = _flagged_words(examples.where(F.xxhash64("text") < 0))
-        rows = examples.select("good", "toxic", statistics("text", flagged).alias("counts"))
-        rows = rows.select("good", "toxic", "counts.*").toArrow()
+        examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+        *without_fold, flagged = _flagged_words(examples)
+        folds = (
+            examples.where(F.col("fold") == fold).withColumn("counts", statistics("text", words))
+            for fold, words in enumerate(without_fold)
+        )
+        rows = reduce(DataFrame.union, folds).select("good", "toxic", "counts.*").toArrow()
     rows = rows.sort_by([(name, "ascending") for name in rows.column_names])
     columns = {name: rows[name].to_numpy() for name in rows.column_names}
     good = columns["good"] & ~(columns["toxic"] & (columns["n_flagged_words"] > 0))
@@ -175,17 +182,27 @@ def _word_counts(texts: list[bytes], flagged_words: Sequence[str]) -> Statistics
     return dict(zip(_WORD_COUNTS, counts))
 
 
-def _flagged_words(examples: DataFrame) -> tuple[str, ...]:
-    """The terms found almost only in toxic examples, and in too many for that to be chance."""
+def _flagged_words(examples: DataFrame) -> list[tuple[str, ...]]:
+    """The terms found almost only in toxic examples, and in too many for that to be chance.
+
+    There is a list with each `fold` left out in turn, and a last one from all the examples.
+    """
+    lists = range(_FOLDS + 1)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if n_toxic in (0, n_examples):
-        return ()
+        return [() for _ in lists]
     needed = math.log(_MAX_CHANCE) / math.log(n_toxic / n_examples)
+
+    def is_flagged(left_out: int) -> Column:
+        counted = F.col("fold") != left_out
+        enough = F.greatest(F.lit(needed), _MIN_TOXIC_SHARE * F.count_if(counted))
+        return F.count_if(counted & F.col("toxic")) >= enough
+
     seen = (
-        examples.select("toxic", F.explode(F.array_distinct(terms("text"))).alias("term"))
+        examples.select("fold", "toxic", F.explode(F.array_distinct(terms("text"))).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("examples"), F.count_if("toxic").alias("toxic"))
-        .where(F.col("toxic") >= F.greatest(F.lit(needed), _MIN_TOXIC_SHARE * F.col("examples")))
+        .agg(F.count_if("toxic").alias("n_toxic"), F.array(*map(is_flagged, lists)).alias("listed"))
+        .where(F.array_contains("listed", True))
     )
-    strongest = seen.orderBy(F.desc("toxic"), "term").limit(_MAX_FLAGGED_WORDS)
-    return tuple(row.term for row in strongest.collect())
+    strongest = seen.orderBy(F.desc("n_toxic"), "term").limit(_MAX_FLAGGED_WORDS).collect()
+    return [tuple(row.term for row in strongest if row.listed[number]) for number in lists]

@@ -68,3 +68,12 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, tables)
 def test_the_report_matches_brute_force(spark, sample):
     expected = [(doc_id, *plain_base(text)) for doc_id, text in sorted(texts_of(sample).items())]
     assert rows_of(queries.quality_verdicts(spark, sample), "doc_id", *BASE) == expected
+
+
+def test_flagged_words_come_from_all_the_labels(spark):
+    # "Blargh" is an insult made up for the test, in just enough texts not to be chance.
+    chance = random.Random(6)
+    texts = [prose(chance, 40) + " Blargh!" * (n < 5) for n in range(100)]
+    labels = spark.createDataFrame([(n, 1, int(n < 5)) for n in range(100)], LABELS)
+    model = quality.train(documents(spark, list(enumerate(texts))), labels)
+    assert model.flagged_words == ("blargh",)
