@@ -20,6 +20,7 @@ from farelane.llm import (
     substrings,
     urls,
 )
+from farelane.llm.batches import use_small_batches
 from farelane.session import build_session
 
 Arguments = argparse.Namespace
@@ -116,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     given = _parser().parse_args(argv)
-    given.job(build_session(), given).write.parquet(given.output)
+    given.job(use_small_batches(build_session()), given).write.parquet(given.output)
 
 
 if __name__ == "__main__":

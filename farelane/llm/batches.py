@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -18,12 +19,25 @@ Batches = Iterable[pa.RecordBatch]
 GOLDEN = 0x9E3779B97F4A7C15
 MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 _PIECE_BYTES = 1 << 18
 _AS_TERMS = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Have the session send texts to Python a little at a time, unless the user has set a size.
+
+    Spark's own limit suits short rows. A batch of whole documents is held several times over, all
+    outside the heap, by the JVM and by the worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return spark
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts in UTF-8, with null as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

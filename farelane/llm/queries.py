@@ -21,6 +21,7 @@ from farelane.llm import (
     urls,
     words,
 )
+from farelane.llm.batches import use_small_batches
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -33,7 +34,8 @@ URL_RULES = (
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """One of the folder's tables, with the session set up for long texts."""
+    return use_small_batches(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,20 @@ def test_one_row_per_key_leaves_out_null_ids_and_takes_the_greatest_text(spark):
     assert rows_of(keyed, "doc_id", "text") == [(1, "b"), (2, None)]
 
 
+def test_long_texts_reach_python_in_small_batches_unless_the_user_sets_a_size(spark):
+    def most_rows_in_a_batch(session) -> int:
+        texts = session.range(0, 100, 1, 1).selectExpr("repeat('x', 100000 + int(id)) AS text")
+        sizes = texts.mapInArrow(
+            lambda each: (pa.record_batch({"rows": [len(batch)]}) for batch in each), "rows long"
+        )
+        return max(rows_of(sizes))[0]
+
+    assert most_rows_in_a_batch(batches.use_small_batches(spark.newSession())) < 25
+    own = spark.newSession()
+    own.conf.set(batches.BATCH_BYTES_SETTING, "32m")
+    assert most_rows_in_a_batch(batches.use_small_batches(own)) == 100
+
+
 def test_a_sample_is_bounded_and_a_small_table_taken_whole(spark):
     assert tables.bounded_sample(spark.range(5000), 100, "id").count() == 100
     assert tables.bounded_sample(spark.range(60), 100, "id").count() == 60
