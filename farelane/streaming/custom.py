@@ -15,14 +15,17 @@ from farelane.plans.custom import KEY, TIPS_BY_WAIT, CustomReport
 from farelane.plans.quality import unsummable_amounts
 from farelane.plans.tips import route_records
 from farelane.schema import ARRIVAL_ORDER, TAXI
-from farelane.scratch import materialize_and_measure
-from farelane.sinks.tables import LabelledLog, UpsertTable, days_of
+from farelane.scratch import materialize, materialize_and_measure
+from farelane.sinks.tables import AppendTable, ChangeLog, LabelledLog, days_of
 from farelane.streaming.carry import KeyedState
 from farelane.streaming.job import Batch, MicroBatchJob, OrderedJob
 
 
 class CustomJob(OrderedJob):
-    """Runs a `CustomReport`, matching each taxi's trips in the order they arrive."""
+    """Runs a `CustomReport`, matching each taxi's trips in the order they arrive.
+
+    A batch stores the reduced rows of its own keys, and picks anew only in its own windows.
+    """
 
     def __init__(self, folder: Folder, report: CustomReport = TIPS_BY_WAIT):
         super().__init__(folder)
@@ -36,8 +39,12 @@ class CustomJob(OrderedJob):
         values = StructType([matched[name] for name in report.values])
         window, reduced = f"{WINDOW_START} timestamp", f"{KEY} string, {values.toDDL()}"
         picked = report.picked_schema or reduced
-        self.reduced = UpsertTable(folder / "reduced", f"{window}, {reduced}", WINDOW_START)
-        self.picked = UpsertTable(folder / "report", f"{window}, {picked}", WINDOW_START)
+        self.reduced = ChangeLog(
+            folder / "reduced", f"{window}, {reduced}", [WINDOW_START, KEY], WINDOW_START
+        )
+        self.picked = AppendTable(
+            folder / "report", f"{window}, {picked}, changed_in bigint", WINDOW_START
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self.report.shaped(stream)
@@ -46,13 +53,21 @@ class CustomJob(OrderedJob):
         paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch, previous_trip="trip")
         keyed = self.report.keyed(paired)
         added, touched = materialize_and_measure(keyed, days=days_of(WINDOW_START))
-        days = touched["days"]
-        rows = self.reduced.read(batch.id, days).unionByName(added)
-        reduced = self.reduced.replace(self.report.reduced(rows), batch.id, days)
-        self.picked.replace(self.report.picked(reduced), batch.id, days)
+        windows = batch.keys_in(added, [WINDOW_START])
+        stored = self.reduced.look_up(windows, batch.id, touched["days"])
+        reduced = materialize(self.report.reduced(stored.unionByName(added)))
+        # As part of a struct, a null key matches itself.
+        own = F.struct(WINDOW_START, KEY).alias("_own")
+        changed = reduced.select("*", own).join(batch.keys_in(added, [own]), "_own", "semi")
+        self.reduced.record(changed, batch.id)
+        picked = self.report.picked(reduced)
+        self.picked.add(picked.withColumn("changed_in", F.lit(batch.id)), batch.id)
 
     def result(self) -> DataFrame:
-        return self.picked.read()
+        """What the last batch to reach each window picked there, which may be nothing."""
+        last = F.max("changed_in").alias("changed_in")
+        latest = self.reduced.read().groupBy(WINDOW_START).agg(last)
+        return self.picked.read().join(latest, latest.columns, "semi").drop("changed_in")
 
 
 class PerBatchJob(MicroBatchJob):

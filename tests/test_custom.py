@@ -59,6 +59,22 @@ def test_a_report_may_end_in_its_own_columns_over_history_and_live(spark, folder
     assert rows_of(report.over_history(trips)) == rows_of(job.result()) == [(at("00:00"), 2, 1.5)]
 
 
+def test_a_batch_stores_only_its_own_keys_and_may_empty_a_window(spark, folder, few_partitions):
+    report = replace(
+        TIPS_BY_WAIT,
+        key=lambda fares: fares.wait_secs.map(lambda wait: "long" if wait > 900 else None),
+        pick=lambda bands: bands if bands.n_trips.sum() < 3 else bands.head(0),
+    )
+    trips = trips_frame(spark, [trip(clock) for clock in ("10:00", "10:11", "12:00", "12:11")])
+    job = CustomJob(folder, report)
+    job.process(job.prepare(trips.where("seq < 4")), 0)
+    assert job.result().count() == 2
+    for _ in range(2):
+        job.process(job.prepare(trips.where("seq = 4")), 1)
+    assert rows_of(job.reduced.read().where("changed_in = 1"), "key", "n_trips") == [(None, 2)]
+    assert job.result().isEmpty()
+
+
 def test_map_filter_and_key(spark):
     doubled = custom.map_rows(spark.range(4), lambda rows: rows * 2, "id bigint")
     kept = custom.filter_rows(doubled, lambda rows: rows["id"] > 2)
