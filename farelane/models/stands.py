@@ -1,7 +1,8 @@
 """Where empty taxis should wait: k-means over the places where passengers are picked up.
 
 Distances are in cells of the 500 m grid. Spark ML finds the centres on a weighted lattice whose
-size the grid bounds, and a pass or two over every pickup then settles and measures them.
+size the grid bounds. A pass or two over the distinct places, weighted by their pickups, then
+settles and measures them, so the trips are read once.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def taxi_stand_clusters(trips: DataFrame, k: int = 20, tolerance: float = 0.005)
     more than the share `tolerance`.
     """
     x, y = COARSE.positions()[:2]
-    pickups = on_grid(trips).select(x.alias("x"), y.alias("y"))
+    pickups = materialize(on_grid(trips).groupBy(x.alias("x"), y.alias("y")).count())
     centres = _first_centres(pickups, k)
     while True:
         stands = materialize(_assign(pickups, sorted(set(centres))))
@@ -51,9 +52,9 @@ def taxi_stand_clusters(trips: DataFrame, k: int = 20, tolerance: float = 0.005)
 def _first_centres(pickups: DataFrame, k: int) -> list[Point]:
     """Cluster a lattice, refined until it has enough points or tells all pickup places apart."""
     summary = (
-        F.expr("IF(min(x) = max(x), min(x), avg(x)) AS x"),
-        F.expr("IF(min(y) = max(y), min(y), avg(y)) AS y"),
-        F.expr("count(*) AS count"),
+        F.expr("IF(min(x) = max(x), min(x), sum(x * count) / sum(count)) AS x"),
+        F.expr("IF(min(y) = max(y), min(y), sum(y * count) / sum(count)) AS y"),
+        F.expr("sum(count) AS count"),
         F.expr("min(x) < max(x) OR min(y) < max(y) AS is_mixed"),
     )
     for step in itertools.count():
@@ -77,13 +78,13 @@ def _assign(pickups: DataFrame, centres: list[Point]) -> DataFrame:
     nearest = "CAST(array_position(distances, array_min(distances)) AS INT)"
     return (
         pickups.withColumn("distances", F.expr(f"array({distances})"))
-        .selectExpr("x", "y", "array_min(distances) distance", f"array({places})[{nearest} - 1] at")
+        .selectExpr("*", "array_min(distances) distance", f"array({places})[{nearest} - 1] at")
         .groupBy("at.centre_x", "at.centre_y")
         .agg(
-            F.expr("count(*) AS n_pickups"),
-            F.expr("sum(distance) AS squared_distance"),
-            F.expr("avg(x - at.centre_x) AS dx"),
-            F.expr("avg(y - at.centre_y) AS dy"),
+            F.expr("sum(count) AS n_pickups"),
+            F.expr("sum(distance * count) AS squared_distance"),
+            F.expr("sum((x - at.centre_x) * count) / sum(count) AS dx"),
+            F.expr("sum((y - at.centre_y) * count) / sum(count) AS dy"),
             F.expr("max(struct(distance, x, y)) AS farthest"),
         )
     )
