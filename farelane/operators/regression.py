@@ -27,13 +27,7 @@ def fit_groups(
     df: DataFrame, keys: Sequence[str], target: str, predictors: Sequence[str]
 ) -> DataFrame:
     """One fit per key, or one for the whole table. Only moments cross the shuffle."""
-    names = [*predictors, target]
-    moments = [
-        "count(*) AS n",
-        *(f"avg({name}) AS _mean{i}" for i, name in enumerate(names)),
-        *(f"covar_pop({names[i]}, {names[j]}) * count(*) AS {_at(i, j)}" for i, j in _pairs(names)),
-    ]
-    return _solve(df.groupBy(*keys).agg(*map(F.expr, moments)), keys, len(predictors))
+    return _solve(df.groupBy(*keys).agg(*_moments([*predictors, target])), keys, len(predictors))
 
 
 def fit_rolling(
@@ -44,18 +38,17 @@ def fit_rolling(
     `index` numbers the rows from 1. They are dealt into blocks of `last`, so a window is the tail
     of one block plus the head of the next. Sums are only ever added: a wild value that has left
     the window leaves no rounding error behind. Values are measured from the first row of the
-    head, which all windows ending in that block contain, to keep the sums well conditioned.
+    head, which all windows ending in that block contain, to keep the sums well conditioned. The
+    rows between two fits are summed up before the shuffle.
     """
     names = [*predictors, target]
     home = f"({index} - 1) DIV {last}"
     first_fit = f"({index} + {every - 1}) DIV {every} * {every}"
     last_fit = f"({index} + {last - 1}) DIV {every} * {every}"
-    origin = f"max(IF({index} = _block * {last} + 1, {{}}, NULL)) OVER (PARTITION BY _block)"
-    terms = {
-        "n": "1",
-        **{f"_sum{i}": f"({name} - _origin{i})" for i, name in enumerate(names)},
-    }
-    terms |= {_at(i, j): f"{terms[f'_sum{i}']} * {terms[f'_sum{j}']}" for i, j in _pairs(names)}
+    origin = f"max(IF({index} = _block * {last} + 1, {{}}, NULL)) AS {{}}"
+    shifts = [f"(_mean{i} - _origin{i})" for i in range(len(names))]
+    terms = {"n": "n", **{f"_sum{i}": f"n * {shift}" for i, shift in enumerate(shifts)}}
+    terms |= {_at(i, j): f"{_at(i, j)} + n * {shifts[i]} * {shifts[j]}" for i, j in _pairs(names)}
     in_window = (
         "sum(IF(_is_head, {0}, 0)) OVER (PARTITION BY _block ORDER BY _fit) + "
         "sum(IF(_is_head, 0, {0})) OVER (PARTITION BY _block ORDER BY _fit DESC) AS {0}"
@@ -69,9 +62,10 @@ def fit_rolling(
             " AS (_is_head, _block, _fit)",
         )
         .where(f"(_fit + {last - 1}) DIV {last} = _block + 1")
-        .selectExpr("*", *(f"{origin.format(name)} AS {at}" for name, at in zip(names, origins)))
-        .groupBy("_block", "_fit", "_is_head", fitted_row, *origins)
-        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+        .groupBy("_block", "_fit", "_is_head", fitted_row)
+        .agg(*_moments(names), *map(F.expr, map(origin.format, names, origins)))
+        .withColumns({at: F.expr(f"max({at}) OVER (PARTITION BY _block)") for at in origins})
+        .withColumns({name: F.expr(term) for name, term in terms.items()})
         .selectExpr("_row", *origins, *map(in_window.format, terms))
         .where("_row IS NOT NULL")
         .selectExpr(
@@ -104,6 +98,16 @@ def coefficient_names(n_predictors: int) -> list[str]:
     return [f"beta{i}" for i in range(n_predictors + 1)]
 
 
+def _moments(names: Sequence[str]) -> list[Column]:
+    """Aggregates for the count, the means and the centred cross-products."""
+    moments = [
+        "count(*) AS n",
+        *(f"avg({name}) AS _mean{i}" for i, name in enumerate(names)),
+        *(f"covar_pop({names[i]}, {names[j]}) * count(*) AS {_at(i, j)}" for i, j in _pairs(names)),
+    ]
+    return list(map(F.expr, moments))
+
+
 def _pairs(variables: Sequence) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(len(variables)), 2))
 
