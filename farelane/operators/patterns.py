@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelane.functions.times import micros
@@ -21,6 +21,8 @@ from farelane.operators.running import (
 from farelane.operators.slicing import SLICE, Slicing
 from farelane.scratch import materialize
 
+_BACK, _NEAREST, _CHANGE = "_back", "_nearest", "_change"
+
 
 def not_followed_by(
     df: DataFrame,
@@ -94,31 +96,122 @@ def count_around(
     order: Sequence[str],
     within: timedelta,
     /,
+    unlike: str | None = None,
     **ahead: Fold,
 ) -> DataFrame:
     """Weigh the points of each probe's key that lie less than `within` from it.
 
     Both sides have the `keys` and the `order` columns, a time and its tie-breakers; points also
     have a `weight`. Adds `n_before` for points strictly before the probe and `n_after` for the
-    rest. The `ahead` folds run over all points at or after the probe's time, however far.
+    rest. The `ahead` folds run over all points at or after the probe's time, however far. If
+    `unlike` names a column of both sides, `next_unlike` is the time of the first of those points
+    that differs from the probe in it.
+
+    Each row is shuffled once. Only a point within reach of a cut goes to two or three slices.
     """
     time, *ties = order
     width = micros(within)
     # Going back in time, a point comes into reach behind the probe, passes it, and drops out.
-    changes = F.expr(
-        f"stack(3, {width - 1}L, 1, 0, 0L, -1, 1, {-width}L, 0, -1) AS (_shift, _behind, _ahead)"
-    )
-    events = probes.unionByName(points.select("*", changes), allowMissingColumns=True).withColumns(
-        {
-            "_at": F.expr(f"unix_micros({time}) + coalesce(_shift, 0)"),
-            "_kind": F.expr("coalesce(_behind, -2)"),
-        }
+    turns = {"_reached": 1 - width, "_passed": 0, "_dropped": width}
+    passing = dict(ahead)
+    if unlike:
+        passing[_NEAREST] = greatest(F.struct(_BACK, F.col(unlike).alias("value")))
+        passing[_CHANGE] = greatest(F.lit(None).cast("long"))
+    folds = {turn: _in_slice_of(turn, total("weight")) for turn in turns}
+    folds |= {name: _in_slice_of("_passed", fold) for name, fold in passing.items()}
+
+    back = F.bitwise_not(F.unix_micros(time))
+    slicing, asking, answering = _slice_by_turns(
+        probes.withColumn(_BACK, back), points.withColumn(_BACK, back), keys, ties, turns
     )
-    passing = F.col("_shift") == 0
-    folds = {
-        "n_before": total(F.expr("coalesce(_behind * weight, 0)")),
-        "n_after": total(F.expr("coalesce(_ahead * weight, 0)")),
-        **{name: fold.of(F.when(passing, fold.value)) for name, fold in ahead.items()},
-    }
-    swept = remaining(events, keys, ["_at", "_kind", *ties], **folds)
-    return swept.where("_shift IS NULL").select(*probes.columns, *folds)
+    values = (fold.value.alias(name) for name, fold in folds.items())
+    answering = answering.select(*keys, SLICE, _BACK, *values)
+    if slicing.is_cut:
+        seeds = _handed_on(answering, slicing, folds)
+        answering = answering.unionByName(seeds, allowMissingColumns=True)
+    asking = asking.drop(time).withColumn("_asks", F.lit(True))
+    rows = asking.unionByName(answering, allowMissingColumns=True)
+    swept = _fold_so_far(rows, Window.partitionBy(*keys, SLICE).orderBy(_BACK), folds, turns)
+
+    reached, passed, dropped = map(F.zeroifnull, turns)
+    added = {"n_before": reached - passed, "n_after": passed - dropped}
+    if unlike:
+        is_alike = F.col(_NEAREST)["value"].eqNullSafe(F.col(unlike))
+        found = F.when(is_alike, F.col(_CHANGE)).otherwise(F.col(_NEAREST)[_BACK])
+        added["next_unlike"] = _forwards(found)
+    answered = swept.where("_asks").withColumns({time: _forwards(F.col(_BACK)), **added})
+    return answered.select(*probes.columns, *added, *ahead)
+
+
+def _forwards(back: Column) -> Column:
+    return F.timestamp_micros(F.bitwise_not(back))
+
+
+def _in_slice_of(turn: str, fold: Fold) -> Fold:
+    return fold.of(F.when(F.col(turn) == F.col(SLICE), fold.value))
+
+
+def _slice_by_turns(
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    ties: Sequence[str],
+    turns: Mapping[str, int],
+) -> tuple[Slicing, DataFrame, DataFrame]:
+    """Give each probe its `SLICE`, and each point a row for every slice that it has a turn in.
+
+    `turns` says how far past a point's `_BACK` each lies. A column of that name gets its slice.
+    """
+
+    def placed(rows: DataFrame, nth: Column, shift: Column) -> DataFrame:
+        return rows.withColumns({"_at": F.col(_BACK) + shift, "_nth": nth})
+
+    shifts = [F.lit(shift).cast("long") for shift in turns.values()]
+    probes = placed(probes, F.lit(len(turns)), F.lit(0))
+    points = points.unionByName(probes.select(*ties).limit(0), allowMissingColumns=True)
+    each_turn = points.select("*", F.posexplode(F.array(*shifts)).alias("_nth", "_shift"))
+    each_turn = placed(each_turn, F.col("_nth"), F.col("_shift"))
+    order = ["_at", "_nth", *ties]
+    places = probes.select(*keys, *order).union(each_turn.select(*keys, *order))
+    slicing = Slicing.of(places, keys, order)
+    for nth, (turn, shift) in enumerate(zip(turns, shifts)):
+        points = slicing.assign(placed(points, F.lit(nth), shift)).withColumnRenamed(SLICE, turn)
+    points = points.withColumn(SLICE, F.explode(F.array_distinct(F.array(*turns))))
+    return slicing, slicing.assign(probes).drop("_at", "_nth"), points
+
+
+def _handed_on(points: DataFrame, slicing: Slicing, folds: Mapping[str, Fold]) -> DataFrame:
+    """For each slice, one row that stands for the points of all before it. It sorts first."""
+    points = points.where(slicing.continues())
+    if _CHANGE in folds:
+        nearest = points.groupBy(SLICE).agg(F.max(_NEAREST).alias("_other"))
+        points = _with_change(points.join(slicing.per_slice(nearest), SLICE), F.col("_other"))
+    partials = (fold.aggregate(name).alias(name) for name, fold in folds.items())
+    slices = Window.partitionBy(*slicing.keys).orderBy(SLICE)
+    carried = _fold_so_far(points.groupBy(*slicing.keys, SLICE).agg(*partials), slices, folds, {})
+    # A slice without points hands on what it was given.
+    until = F.coalesce(F.lead(SLICE).over(slices), slicing.last_of_key())
+    receivers = F.explode(F.sequence(F.col(SLICE) + 1, "_until")).alias(SLICE)
+    return carried.withColumn("_until", until).select(*slicing.keys, receivers, *folds)
+
+
+def _fold_so_far(
+    rows: DataFrame, window: WindowSpec, folds: Mapping[str, Fold], lags: Mapping[str, int]
+) -> DataFrame:
+    """Fold each column over the rows that lie its lag or more before this one, ties included."""
+    if _CHANGE in folds:
+        earlier = F.max(_NEAREST).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        rows = _with_change(rows.withColumn("_other", earlier), F.col("_other"))
+    folded = {}
+    for name, fold in folds.items():
+        so_far = window.rangeBetween(Window.unboundedPreceding, -lags.get(name, 0))
+        folded[name] = fold.aggregate(name).over(so_far)
+    return rows.withColumns(folded)
+
+
+def _with_change(rows: DataFrame, other: Column) -> DataFrame:
+    """Take an `other` point into `_CHANGE`, the earliest time by which two values have come up."""
+    own = F.col(_NEAREST)
+    differ = own.isNotNull() & other.isNotNull() & ~own["value"].eqNullSafe(other["value"])
+    both_by = F.when(differ, F.least(own[_BACK], other[_BACK]))
+    return rows.withColumn(_CHANGE, F.greatest(_CHANGE, both_by))

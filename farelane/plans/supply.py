@@ -14,7 +14,7 @@ from farelane.functions.times import HALF_HOUR, QUARTER_HOUR, floor_time, millis
 from farelane.operators.patterns import count_around, not_followed_by
 from farelane.operators.quantiles import middle_values
 from farelane.operators.ranking import RANK, top_k
-from farelane.operators.running import following, least, previous
+from farelane.operators.running import following, previous
 from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans.idle import gap_ms, is_wait, timed_trips
 from farelane.plans.profit import LAST_DROPOFF, short_fares
@@ -143,29 +143,16 @@ def pickups_near_dropoffs(trips: DataFrame, within: timedelta = QUARTER_HOUR) ->
     with_own = count_around(dropoffs, each_pickup, (*TAXI, *CELL), order, within)
     with_own = with_own.withColumnsRenamed({"n_before": "own_before", "n_after": "own_after"})
 
-    instants = pickups.groupBy(*CELL, "at").agg(
-        F.count("*").alias("weight"),
-        F.expr("IF(min(medallion) = max(medallion), min(medallion), NULL) AS only_taxi"),
-    )
-    instants = following(materialize(instants), CELL, ["at"], next_at="at", next_taxi="only_taxi")
-    instants = instants.selectExpr(
-        *CELL, "at", "weight", "only_taxi", "IF(only_taxi = next_taxi, NULL, next_at) AS change_at"
-    )
+    # A taxi with no pickup of its own ahead need not be told from others, which narrows its row.
+    with_own = with_own.withColumn("medallion", F.expr("IF(own_after > 0, medallion, NULL)"))
     counted = count_around(
-        materialize(with_own),
-        materialize(instants),
-        CELL,
-        order,
-        within,
-        nearest=least(F.struct("at", "only_taxi")),
-        next_change=least("change_at"),
+        materialize(with_own), each_pickup, CELL, order, within, unlike="medallion"
     )
     others_after = F.col("n_after") - F.col("own_after")
-    first_other = F.expr("IF(nearest.only_taxi = medallion, next_change, nearest.at)")
     return counted.select(
         "seq",
         *CELL,
         (F.col("n_before") - F.col("own_before")).alias("n_before"),
         others_after.alias("n_after"),
-        F.when(others_after > 0, millis_between("at", first_other)).alias("wait_ms"),
+        F.when(others_after > 0, millis_between("at", "next_unlike")).alias("wait_ms"),
     )
