@@ -33,3 +33,10 @@ def test_median_takings_are_backfilled_without_gathering_trips(spark, tmp_path,
         rows, memory = backfilled(spark, tmp_path, live.live_approx_median_takings, trips)
     assert rows == [(at("10:10").date(), 9, 9, 9, 7.0)]
     assert memory == [0]
+
+
+def test_a_custom_report_is_backfilled_without_gathering_trips(spark, tmp_path):
+    trips = [trip(at("10:00") + n * timedelta(minutes=20)) for n in range(6)]
+    rows, memory = backfilled(spark, tmp_path, live.live_custom_trip_functions, trips)
+    assert rows == [(at("00:00"), "under 15 min", 5, 4000, 1000)]
+    assert memory == [0]
