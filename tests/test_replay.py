@@ -40,3 +40,10 @@ def test_a_custom_report_is_backfilled_without_gathering_trips(spark, tmp_path):
     rows, memory = backfilled(spark, tmp_path, live.live_custom_trip_functions, trips)
     assert rows == [(at("00:00"), "under 15 min", 5, 4000, 1000)]
     assert memory == [0]
+
+
+def test_late_trips_are_backfilled_without_gathering_trips(spark, tmp_path):
+    trips = [trip(time) for time in ["10:00", "10:10", "10:30", "10:20", "10:30", "10:40"]]
+    rows, memory = backfilled(spark, tmp_path, live.live_late_trips, trips)
+    assert rows == [(4, at("10:20"), at("10:30"), 600_000)]
+    assert memory == [0]
