@@ -42,6 +42,15 @@ def test_a_custom_report_is_backfilled_without_gathering_trips(spark, tmp_path):
     assert memory == [0]
 
 
+def test_expiring_chains_are_backfilled_without_gathering_trips(spark, tmp_path):
+    dropoffs = ["10:00", "10:30", "11:00", "11:30", "12:30"]
+    trips = [trip(time, trip_time_in_secs=60.0 * n) for n, time in enumerate(dropoffs, 1)]
+    trips += [trip(medallion=None)]
+    rows, memory = backfilled(spark, tmp_path, live.live_expiring_congestion, trips)
+    assert rows == [(1, 4, 155, 163)]
+    assert memory == [0]
+
+
 def test_late_trips_are_backfilled_without_gathering_trips(spark, tmp_path):
     trips = [trip(time) for time in ["10:00", "10:10", "10:30", "10:20", "10:30", "10:40"]]
     rows, memory = backfilled(spark, tmp_path, live.live_late_trips, trips)
