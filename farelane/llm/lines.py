@@ -10,6 +10,7 @@ near copies. Only the lines then still outside its largest group are compared wi
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,7 @@ from farelane.llm.batches import (
     bounds_of,
     mix,
     rolling,
+    run_starts,
     runs_of,
     text_pieces,
     whole_groups,
@@ -44,9 +46,12 @@ from farelane.llm.tables import (
     texts_only,
 )
 from farelane.scratch import materialize
+from farelane.session import shuffle_partitions
 
 _PLACE = ["doc_id", "line_no"]
-_SIGNED = "digest binary, doc_id long, line_no int, bands array<long>"
+_SIGNED = "digest binary, doc_id long, line_no int, bands binary"
+_MEMBER = np.dtype([("bucket", "<i8"), ("doc_id", "<i8"), ("line_no", "<i4"), ("shared", "?")])
+_MEMBERS_AT_ONCE = 1 << 19
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -99,7 +104,8 @@ def _survivors(texts: DataFrame, matching: LineMatching) -> DataFrame:
             .agg(F.min(F.struct(*_PLACE, "bands")).alias("first"))
             .select("first.*")
         )
-        blocks = _shared_blocks(store_for_now(_bucket_members(distinct, matching.block_lines)))
+        members = store_for_now(_bucket_members(distinct, matching.bands))
+        blocks = _shared_blocks(store_for_now(_in_blocks(members, matching.block_lines)))
         candidates = store_for_now(_lines_at(texts, blocks.select(F.inline("places"))))
         groups = _groups(blocks, candidates, matching)
         placed = groups.join(candidates.select("node", F.struct(*_PLACE).alias("place")), "node")
@@ -110,19 +116,32 @@ def _survivors(texts: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _has_word(line: Column) -> Column:
-    return F.btrim(line, F.lit(string.whitespace)) != ""
+    # Trimming on the right too would walk through every character of the line.
+    return F.ltrim(line, F.lit(string.whitespace)) != ""
 
 
-def _bucket_members(signed: DataFrame, size: int) -> DataFrame:
-    """The lines of each `bucket` that may have several, at most `size` to a `block`."""
-    # The answer depends on a row's neighbours, so the optimizer must not move the filter.
-    may_be_shared = F.arrow_udf(_may_be_shared, "boolean").asNondeterministic()
+def _bucket_members(signed: DataFrame, bands: int) -> DataFrame:
+    """The lines of each `bucket` that has several.
+
+    Nearly all buckets have one line only. So members are shuffled packed, many to a row, into
+    shards of buckets that are small enough to be sorted as arrays.
+    """
+    needed = math.ceil(signed.count() * bands / _MEMBERS_AT_ONCE)
+    shards = max(needed, shuffle_partitions(signed.sparkSession))
+    return (
+        signed.mapInArrow(partial(_pack, bands=bands, shards=shards), "shard long, members binary")
+        .repartition(shards, "shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(_unpack_shared, "bucket long, doc_id long, line_no int")
+    )
+
+
+def _in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Add a `block`, which at most `size` lines of a bucket share."""
     # Ranges rather than hashes, so that a full bucket is spread over tasks.
     return (
-        signed.select(F.explode("bands").alias("bucket"), *_PLACE)
-        .repartitionByRange("bucket", *_PLACE)
-        .sortWithinPartitions("bucket")
-        .where(may_be_shared("bucket"))
+        members.repartitionByRange("bucket", *_PLACE)
+        .sortWithinPartitions("bucket", *_PLACE)
         .withColumn("block", F.expr(f"monotonically_increasing_id() DIV {size}"))
     )
 
@@ -132,12 +151,10 @@ def _shared_blocks(members: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct(*_PLACE)).alias("places")
     blocks = materialize(members.groupBy("bucket", "block").agg(listed))
     buckets = blocks.groupBy("bucket").agg(
-        F.sum(F.size("places")).alias("lines"),
-        (F.count("*") > 1).alias("divided"),
-        F.min(F.array_min("places")).alias("first"),
+        (F.count("*") > 1).alias("divided"), F.min(F.array_min("places")).alias("first")
     )
     places = F.sort_array(F.array_union("places", F.array("first"))).alias("places")
-    shared = blocks.join(materialize(buckets.where("lines > 1")), "bucket")
+    shared = blocks.join(materialize(buckets), "bucket")
     return materialize(shared.select("bucket", "divided", places))
 
 
@@ -235,22 +252,76 @@ def _sign(batches: Batches, matching: LineMatching) -> Iterator[pa.RecordBatch]:
                 first_places.setdefault(line, (doc_id, line_no))
         if lines := list(filter(bytes.strip, first_places)):
             doc_ids, numbers = np.array([first_places[line] for line in lines]).T
-            keys = band_keys(lines, matching).ravel()
+            keys = band_keys(lines, matching).astype("<i8").ravel()
             columns = {
                 "digest": pa.array(map(xxhash.xxh3_128_digest, lines), pa.binary()),
                 "doc_id": doc_ids,
                 "line_no": numbers.astype(np.int32),
-                "bands": pa.ListArray.from_arrays(np.arange(len(lines) + 1) * matching.bands, keys),
+                "bands": _packed(keys, np.arange(len(lines) + 1) * matching.bands),
             }
             yield pa.record_batch(columns)
 
 
-def _may_be_shared(buckets: pa.Array) -> pa.Array:
-    """Whether a sorted row's bucket is that of a neighbour, or could go on in another batch."""
-    bucket = buckets.to_numpy()
-    shared = np.ones(len(bucket), bool)
-    shared[1:-1] = (bucket[1:-1] == bucket[:-2]) | (bucket[1:-1] == bucket[2:])
-    return pa.array(shared)
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two consecutive bounds."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(values.view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def _gathered(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches, joined until they have `size` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _equal_neighbours(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value equals the one before it, and whether it equals the one after it."""
+    equal = ordered[1:] == ordered[:-1]
+    return np.append(False, equal), np.append(equal, False)
+
+
+def _pack(batches: Batches, bands: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """The members of all buckets, packed by `shard`.
+
+    Of the lines that meet in a bucket here already, only one goes to that bucket's shard. The rest
+    are known to be shared and are dealt out evenly, so that a full bucket fills no shard.
+    """
+    for lines in _gathered(batches, _MEMBERS_AT_ONCE // bands):
+        buckets = np.frombuffer(b"".join(as_bytes(lines["bands"])), "<i8")
+        order = buckets.argsort()
+        buckets, line = buckets[order], order // bands
+        follows, precedes = _equal_neighbours(buckets)
+        members = np.empty(len(buckets), _MEMBER)
+        members["bucket"], members["shared"] = buckets, follows | precedes
+        for name in _PLACE:
+            members[name] = lines[name].to_numpy()[line]
+        firsts, others = members.compress(~follows), members.compress(follows)
+        by_bucket = ((buckets[~follows] >> 32) + 2**31) * shards >> 32
+        evenly = np.arange(len(others)) * shards // max(len(others), 1)
+        for some, shard in ((firsts, by_bucket), (others, evenly)):
+            if len(some):
+                starts = run_starts(shard)
+                packed = _packed(some, np.append(starts, len(some)))
+                yield pa.record_batch({"shard": shard[starts], "members": packed})
+
+
+def _unpack_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch, _ in whole_groups(batches, runs_of("shard")):
+        members = np.frombuffer(b"".join(as_bytes(batch["members"])), _MEMBER)
+        buckets = members["bucket"].copy()
+        order = buckets.argsort()
+        follows, precedes = _equal_neighbours(buckets[order])
+        shared = members["shared"].copy()
+        shared[order[follows | precedes]] = True
+        members = members.compress(shared)
+        yield pa.record_batch({name: members[name].copy() for name in ("bucket", *_PLACE)})
 
 
 def _verify(batches: Batches, matching: LineMatching) -> Iterator[pa.RecordBatch]:

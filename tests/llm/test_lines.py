@@ -1,10 +1,15 @@
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+
 from farelane.llm import lines, queries
 from farelane.llm.lines import LineMatching
 from tests.compare import rows_of
 from tests.llm.made_up import documents, edited, prose, smallest_reachable, texts_of, words_of
+from tests.metrics import task_metrics
 
 
 def shingles(line: str) -> set[str]:
@@ -50,6 +55,42 @@ def test_a_hot_group_with_strays_and_chains_matches_brute_force(spark, no_broadc
     assert rows_of(found, "doc_id", "text") == plain_dedup(dict(enumerate(texts)))
 
 
+def test_lines_are_not_shuffled_once_per_band(spark):
+    chance = random.Random(7)
+    texts = ["\n".join(prose(chance, 12) for _ in range(40)) for _ in range(50)]
+    docs, rows = documents(spark, texts), []
+    tasks = task_metrics(
+        spark, lambda: rows.extend(rows_of(lines.dedup_lines(docs), "doc_id", "text"))
+    )
+    assert rows == list(enumerate(texts))
+    assert sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 4 * 2000
+
+
+def signed(buckets: np.ndarray) -> pa.Table:
+    numbers = np.arange(len(buckets))
+    places = {"doc_id": numbers - 2**40, "line_no": numbers.astype(np.int32)}
+    return pa.table({**places, "bands": [own.tobytes() for own in buckets]})
+
+
+def test_just_the_members_of_shared_buckets_are_found_across_tasks(spark):
+    chance = np.random.default_rng(8)
+    buckets = chance.choice(chance.integers(-(2**63), 2**63, 3000), (900, 2))
+    buckets[:300, 0], buckets[300:302, 0], buckets[302:304, 1] = 0, -(2**63), 2**63 - 1
+    sizes = Counter(buckets.ravel().tolist())
+    members = ((key, n - 2**40, n) for n, own in enumerate(buckets.tolist()) for key in own)
+    found = lines._bucket_members(spark.createDataFrame(signed(buckets)).repartition(5), 2)
+    assert sorted(map(tuple, found.collect())) == sorted(m for m in members if sizes[m[0]] > 1)
+
+
+def test_a_full_bucket_is_spread_over_all_shards():
+    batches = signed(np.zeros((1000, 1), np.int64)).to_batches(100)
+    sizes = Counter()
+    for row in pa.Table.from_batches(lines._pack(batches, bands=1, shards=10)).to_pylist():
+        sizes[row["shard"]] += len(row["members"]) // lines._MEMBER.itemsize
+    assert sizes.total() == 1000
+    assert max(sizes.values()) <= 101
+
+
 def test_banding_finds_nearly_all_pairs_at_the_threshold():
     chance, pairs = random.Random(6), []
     while len(pairs) < 1000:
