@@ -130,7 +130,7 @@ def count_around(
         seeds = _handed_on(answering, slicing, folds)
         answering = answering.unionByName(seeds, allowMissingColumns=True)
     asking = asking.drop(time).withColumn("_asks", F.lit(True))
-    rows = asking.unionByName(answering, allowMissingColumns=True)
+    rows = slicing.share_out(asking.unionByName(answering, allowMissingColumns=True))
     swept = _fold_so_far(rows, Window.partitionBy(*keys, SLICE).orderBy(_BACK), folds, turns)
 
     reached, passed, dropped = map(F.zeroifnull, turns)

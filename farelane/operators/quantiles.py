@@ -22,7 +22,7 @@ def middle_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     sliced = slicing.assign(counts)
     in_slice = slicing.window()
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = sliced.withColumns(
+    placed = slicing.share_out(sliced).withColumns(
         {
             "_reached": F.sum("_times").over(in_slice.rowsBetween(whole[0], Window.currentRow)),
             "n": F.sum("_times").over(in_slice.rowsBetween(*whole)),

@@ -63,7 +63,8 @@ def running(
     sliced = slicing.assign(df)
     so_far = slicing.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     partials = {name: fold.aggregate(fold.value) for name, fold in folds.items()}
-    local = sliced.withColumns({name: part.over(so_far) for name, part in partials.items()})
+    within_slice = {name: part.over(so_far) for name, part in partials.items()}
+    local = slicing.share_out(sliced).withColumns(within_slice)
     if not slicing.is_cut:
         return local.drop(SLICE)
 
