@@ -47,7 +47,8 @@ def extend_slices(
             yield from pa.table(columns, names=names).to_batches()
 
     return (
-        sliced.withColumn(_POSITION, F.row_number().over(slicing.window()))
+        slicing.share_out(sliced)
+        .withColumn(_POSITION, F.row_number().over(slicing.window()))
         .sortWithinPartitions(*slicing.keys, SLICE, *slicing.order)
         .mapInArrow(extend, schema)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.files import Folder
 from farelane.functions.grid import START_CELL_TYPES
+from farelane.operators.slicing import share_out
 from farelane.plans import congestion
 from farelane.schema import ARRIVAL_ORDER, DURATION, EVENT_ORDER, EVENT_TIME, TAXI
 from farelane.scratch import materialize
@@ -82,9 +83,12 @@ class ExpiringCongestion(OrderedJob):
         self.log(self.chains, congestion.completed(in_time), batch)
 
         chains = chains.withColumn("open", F.expr("open AND expiry IS NULL AND last_seq IS NULL"))
-        needed = chains.where("open").select(F.explode("chain").alias("seq")).distinct()
-        marked = chains.join(needed.withColumn(REMOVED, F.lit(False)), "seq", "left")
-        was_stored = F.col("seq") < batch.facts["first_seq"]
+        was_stored, size = F.col("seq") < batch.facts["first_seq"], batch.facts["size"]
+        # An open chain runs only through trips whose own chain is unfinished too.
+        unsettled = chains.where(was_stored | F.isnull("last_seq"))
+        needed = chains.where("open").select(F.explode("chain").alias("seq"))
+        unsettled, needed = (share_out(side, size, "seq") for side in (unsettled, needed))
+        marked = unsettled.join(needed.distinct().withColumn(REMOVED, F.lit(False)), "seq", "left")
         changed = marked.fillna(True, REMOVED).where(was_stored | ~F.col(REMOVED))
         self.members.record(changed, batch.id)
 

@@ -39,3 +39,17 @@ def test_more_tasks_than_partitions_give_the_same_report(spark, awkward_tables,
     with defaults(spark, {"spark.farelane.taskRows": "50"}):
         result = getattr(history, name)(spark, awkward_tables)
         assert_matches_statement(result, name, awkward_tables)
+
+
+def test_the_chains_of_a_large_batch_are_followed_in_small_tasks(spark, tmp_path):
+    trips = [
+        trip(
+            at("01:00") + n // 100 * timedelta(minutes=5),
+            medallion=f"taxi {n % 100}",
+            trip_time_in_secs=float(n),
+        )
+        for n in range(TRIPS)
+    ]
+    rows, largest = backfilled(spark, tmp_path, live.live_expiring_congestion, trips)
+    assert rows == [(seq, seq + 300, 155, 163) for seq in range(1, TRIPS - 299)]
+    assert largest < TRIPS / 6
