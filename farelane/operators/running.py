@@ -112,7 +112,7 @@ def previous_across_slices(
 ) -> DataFrame:
     """`previous` for rows that keep their slice, so that later steps can reuse the shuffle."""
     wanted = F.struct(*(F.col(source).alias(name) for name, source in values.items()))
-    rows = sliced.withColumn("_before", F.lag(wanted).over(slicing.window()))
+    rows = slicing.share_out(sliced).withColumn("_before", F.lag(wanted).over(slicing.window()))
     if slicing.is_cut:
         last_rows = (
             sliced.where(slicing.continues())

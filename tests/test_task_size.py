@@ -41,6 +41,17 @@ def test_more_tasks_than_partitions_give_the_same_report(spark, awkward_tables,
         assert_matches_statement(result, name, awkward_tables)
 
 
+def test_the_trips_of_a_large_batch_are_matched_in_small_tasks(spark, tmp_path):
+    trips = [
+        trip(at("01:00") + n // 400 * timedelta(minutes=20), medallion=f"taxi {n % 400}")
+        for n in range(TRIPS)
+    ]
+    rows, largest = backfilled(spark, tmp_path, live.live_custom_trip_functions, trips)
+    pairs = TRIPS - 400
+    assert rows == [(at("00:00"), "under 15 min", pairs, 800 * pairs, 200 * pairs)]
+    assert largest < TRIPS / 6
+
+
 def test_the_chains_of_a_large_batch_are_followed_in_small_tasks(spark, tmp_path):
     trips = [
         trip(
