@@ -70,11 +70,17 @@ def empty_events(paired: DataFrame) -> DataFrame:
     return paired.where(long_wait).select(*EVENT_ORDER, *as_cell(("previous_x", "previous_y")))
 
 
-def join_profitability(profits: DataFrame, empties: DataFrame, within: timedelta) -> DataFrame:
-    """Each profit row, divided by each count of empty taxis in its cell under `within` away."""
+def join_profitability(
+    profits: DataFrame, empties: DataFrame, within: timedelta, *also_on: str
+) -> DataFrame:
+    """Each profit row, divided by each count of empty taxis in its cell under `within` away.
+
+    `also_on` names further columns that the two have to agree on.
+    """
     left = profits.withColumnsRenamed({"seq": "profit_seq", EVENT_TIME: "profit_at"})
     right = empties.withColumnsRenamed({"seq": "empty_seq", EVENT_TIME: "empty_at"})
-    return interval_join(left, right, CELL, "profit_at", "empty_at", within).selectExpr(
+    keys = (*CELL, *also_on)
+    return interval_join(left, right, keys, "profit_at", "empty_at", within).selectExpr(
         "profit_seq", "empty_seq", *CELL, "profit / empty_taxis AS profitability"
     )
 

@@ -56,6 +56,12 @@ def on_days(time: str, days: Collection[str]) -> Column:
     return F.to_date(time).cast("string").isin(*days)
 
 
+def in_periods(time: str, length: timedelta, periods: Collection[str]) -> Column:
+    """`on_days`, for what `periods_of` lists. As SQL the list reaches the JVM in one call."""
+    start = f"unix_micros({time}) - pmod(unix_micros({time}), {micros(length)})"
+    return F.expr(f"{start} IN ({', '.join(periods)})") if periods else F.lit(False)
+
+
 def _numbers(parent: Folder, before: int | None = None) -> list[int]:
     numbers = sorted(map(int, parent.children("batch=")))
     return [number for number in numbers if before is None or number < before]

@@ -45,14 +45,16 @@ class KeyedState:
         self, rows: DataFrame, order: Sequence[str], batch: Batch, /, **values: str
     ) -> DataFrame:
         """`previous` over all batches so far. The schema holds the keys and the source columns."""
-        seeded = self._seeded(rows, batch)
-        last = F.max_by(F.struct(*values.values()), F.struct(*order)).alias("last")
-        lasts = seeded.groupBy(*self.keys).agg(last).select(*self.keys, "last.*")
-        self.table.record(lasts, batch.id)
+        # Plain numbers and times are aggregated by hashing; a struct has Spark sort all the rows.
+        place = F.struct(*order) if len(order) > 1 else order[0]
+        lasts = (F.max_by(name, place).alias(name) for name in values.values())
+        self.table.record(rows.groupBy(*self.keys).agg(*lasts), batch.id)
+        seeded = self._seeded(rows, batch, self.table.read_batches([batch.id]))
         return previous(seeded, self.keys, order, **values).where(F.isnotnull(order[0]))
 
-    def _seeded(self, rows: DataFrame, batch: Batch) -> DataFrame:
-        stored = stored_for(self.table, rows, self.keys, batch)
+    def _seeded(self, rows: DataFrame, batch: Batch, per_key: DataFrame | None = None) -> DataFrame:
+        """`rows` and their keys' stored rows. A row `per_key` saves a pass to find the keys."""
+        stored = stored_for(self.table, rows if per_key is None else per_key, self.keys, batch)
         return rows.unionByName(stored, allowMissingColumns=True)
 
 

@@ -16,10 +16,12 @@ from farelane.operators.windows import WINDOW_START, tumbling
 from farelane.plans import profit
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME, EVENT_TYPES, TAXI
 from farelane.scratch import materialize
-from farelane.sinks.tables import ChangeLog, LabelledLog
+from farelane.sinks.tables import ChangeLog, LabelledLog, in_periods, periods_of
 from farelane.streaming.carry import History, KeyedState, count_recent_arrivals
 from farelane.streaming.job import Batch, OrderedJob, WindowedJob
 
+_OLD_PROFIT = "_old_profit"
+
 
 class AreaProfitability(OrderedJob):
     """Logs each cell's mean takings divided by its empty taxis, from one stream of trips.
@@ -58,26 +60,40 @@ class AreaProfitability(OrderedJob):
         return {**super().facts(), **self.profits.facts()}
 
     def advance(self, batch: Batch, carried: dict[str, Any]) -> None:
-        profits, empties = self._profit_rows(batch), self._empty_rows(batch)
+        profits, events = self._profit_rows(batch), self._empty_events(batch)
+        old_profits = self.profits.near(events, CELL, batch)
+        old_empties = self.empties.near(events.unionByName(profits.drop("profit")), CELL, batch)
+        counted = count_recent_arrivals(events, old_empties, CELL, self.window, "empty_taxis")
+        empties = materialize(counted)
         self.profits.add(profits, batch)
         self.empties.add(empties, batch)
-
-        all_empties = empties.unionByName(self.empties.near(profits, CELL, batch))
-        old_profits = self.profits.near(empties, CELL, batch)
-        of_new_profits = profit.join_profitability(profits, all_empties, self.within)
-        of_old_profits = profit.join_profitability(old_profits, empties, self.within)
-        self.log(self.joined, of_new_profits.union(of_old_profits), batch)
+        self.log(self.joined, self._new_pairs(profits, empties, old_profits, old_empties), batch)
 
     def _profit_rows(self, batch: Batch) -> DataFrame:
         fares, folds = profit.fares_of(batch.rows), profit.takings_so_far()
         totals = self.takings.running(fares, ARRIVAL_ORDER, batch, **folds)
         return materialize(profit.as_profit_rows(totals))
 
-    def _empty_rows(self, batch: Batch) -> DataFrame:
+    def _empty_events(self, batch: Batch) -> DataFrame:
         paired = self.last_trips.previous(batch.rows, ARRIVAL_ORDER, batch, **profit.LAST_DROPOFF)
-        events = materialize(profit.empty_events(paired))
-        earlier = self.empties.near(events, CELL, batch)
-        return materialize(count_recent_arrivals(events, earlier, CELL, self.window, "empty_taxis"))
+        return materialize(profit.empty_events(paired))
+
+    def _new_pairs(
+        self, profits: DataFrame, empties: DataFrame, old_profits: DataFrame, old_empties: DataFrame
+    ) -> DataFrame:
+        """The pairs with a new row on either side, from one join in which old rows never meet.
+
+        Whether the profit row is old is part of the key. Every empty row looks for new profit
+        rows. A new one looks for old ones too, if there are any around its time.
+        """
+        within, new, old = self.within, F.lit(False), F.lit(True)
+        (reached,) = old_profits.agg(periods_of(EVENT_TIME, within, within, within)).first()
+        sought = F.when(in_periods(EVENT_TIME, within, reached), F.array(new, old))
+        left = profits.withColumn(_OLD_PROFIT, new)
+        left = left.unionByName(old_profits.withColumn(_OLD_PROFIT, old))
+        right = empties.withColumn(_OLD_PROFIT, F.explode(sought.otherwise(F.array(new))))
+        right = right.unionByName(old_empties.withColumn(_OLD_PROFIT, new))
+        return profit.join_profitability(left, right, within, _OLD_PROFIT)
 
     def result(self) -> DataFrame:
         return self.joined.entries()
