@@ -180,6 +180,11 @@ class AppendTable(_Table):
         """The rows of these stored batches, of a table that is not divided by day."""
         return self._load([self.folder / f"batch={number}" for number in numbers])
 
+    def filled(self, before: int, days: Days) -> list[str]:
+        """Those of `days` on which earlier batches have rows. No file is opened to tell."""
+        parents = (parent for parent in self._parents(days) if _stretches(parent, before))
+        return [parent.path.rpartition("=")[2] for parent in parents]
+
     def look_back(self, before: int, days: Days = None) -> DataFrame:
         """`read`, for the job that writes the table and consults it in every batch.
 

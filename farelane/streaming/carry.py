@@ -12,12 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.files import Folder
-from farelane.functions.times import floor_time
+from farelane.functions.times import DAY, floor_time, micros
 from farelane.operators.arrival import trailing_on_arrival
 from farelane.operators.running import Fold, previous, running
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.scratch import materialize
-from farelane.sinks.tables import REMOVED, AppendTable, ChangeLog, PeriodTable, days_of, periods_of
+from farelane.sinks.tables import (
+    REMOVED,
+    AppendTable,
+    ChangeLog,
+    PeriodTable,
+    days_of,
+    in_periods,
+    periods_of,
+)
 from farelane.streaming.job import Batch
 
 MAX_PERIODS_PER_BATCH = 128
@@ -100,9 +108,21 @@ class History:
         first = floor_time(at - self.before, self.period)
         periods = F.explode(F.sequence(first, at + self.after, F.lit(self.period))).alias("_period")
         stored = self.opened_by(batch).withColumn("_period", floor_time(at, self.period))
-        reached = batch.keys_in(rows, [*keys, periods])
+        reached = batch.keys_in(rows.where(self._may_reach_stored(batch)), [*keys, periods])
         return materialize(stored.join(reached, reached.columns, "semi").drop("_period"))
 
+    def _may_reach_stored(self, batch: Batch) -> Column:
+        """False for a new row that is too far from every period and day with stored rows."""
+        step = micros(self.period)
+        periods = self._by_period.filled(batch.id, batch.facts["periods"])
+        around = {str(int(period) + shift) for period in periods for shift in (-step, 0, step)}
+
+        days = self._by_day.filled(batch.id, batch.facts["days"])
+        most_days = (self.before + self.after) // DAY + 2
+        leading_up = [F.date_sub(F.lit(day), back) for day in days for back in range(most_days)]
+        first_day = F.to_date(F.col(self.time) - self.before)
+        return in_periods(self.time, self.period, sorted(around)) | first_day.isin(leading_up)
+
 
 def count_recent_arrivals(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], window: timedelta, name: str
