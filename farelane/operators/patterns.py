live_unrehired_taxis: stop doing the same work twice per trip

Symptom: Running the fleet's clock and finding each taxi's next fare took most of the job's CPU and shuffled seven times its input.
Evidence: The clock searched for every trip's slice in two passes, and the waits, 493 of the 664 MB shuffled, carried their taxi and cell twice along with unused columns.
Fix: A large batch runs its clock in blocks found by division, slicing only crowded ones; waits take their taxi and cell back from the shuffle keys and drop the unused columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 924 -> 771 s, shuffle 6.81 -> 5.48 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 202 MB; at 6 GB of input CPU 4206 -> 3161 s, shuffle 38.83 -> 33.36 GB, spill 0.00 -> 0.00 GB, read 22.51 -> 22.49 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 959 -> 728 s, shuffle 6.41 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.21 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 202 MB.

@@ -43,9 +43,12 @@ def not_followed_by(
     }
     both_roles = df.withColumn("_waits", F.expr("explode(array(0, 1))")).withColumns(keys)
     earliest = least(F.when(F.col("_waits") == 0, answered_at))
+    # A waiting row gets its `waits_on` columns back from the keys, so they are not shuffled twice.
+    own = {name: F.col(key).cast(df.schema[name].dataType) for name, key in zip(waits_on, keys)}
     return (
         remaining(both_roles, list(keys), [*order, "_waits"], _answer=earliest)
         .where(f"_waits = 1 AND (_answer IS NULL OR _answer >= {deadline})")
+        .withColumns(own)
         .select(df.columns)
     )
 

@@ -187,7 +187,8 @@ class UnrehiredTaxis(ClockedJob):
         )
         # A trip comes too late for a wait once the clock is past the deadline, whatever its time.
         reported_at = F.greatest(EVENT_TIME, F.col("clock") - timedelta.resolution)
-        waits = materialize(supply.unanswered(waits, ARRIVAL_ORDER, reported_at))
+        waits = supply.unanswered(waits, ARRIVAL_ORDER, reported_at)
+        waits = materialize(waits.select(self.open_waits.schema.names))
         self.log(self.alerts, supply.overdue(waits, clock), batch)
         self.open_waits.replace(waits.where(F.col("deadline") >= clock), batch.id)
 

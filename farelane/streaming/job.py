@@ -9,13 +9,14 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelane.files import Folder
 from farelane.functions.times import interval_text
-from farelane.operators.running import greatest, running
+from farelane.operators.running import Fold, greatest, running
+from farelane.operators.slicing import min_slice_rows, tasks_for
 from farelane.operators.windows import WINDOW_START
 from farelane.schema import ARRIVAL_ORDER, EVENT_TIME
 from farelane.scratch import materialize_and_measure, temporary_checkpoints
@@ -26,6 +27,7 @@ from farelane.sinks.tables import Bookmarks, LabelledLog, days_of
 from farelane.sources.tables import no_rows
 
 MAX_BROADCAST_BATCH = 100_000
+_BLOCKS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -207,7 +209,30 @@ class ClockedJob(OrderedJob):
         readings = (at for at in (before, batch.facts["clock"]) if at is not None)
         carried["clock"] = max(readings, default=None)
         latest = greatest(F.greatest(EVENT_TIME, _instant(before)))
-        return running(batch.rows, [], ARRIVAL_ORDER, clock=latest), _instant(carried["clock"])
+        return _with_clock(batch, latest), _instant(carried["clock"])
+
+
+def _with_clock(batch: Batch, latest: Fold) -> DataFrame:
+    """Add the `clock`. A batch worth splitting is run in blocks of consecutive `seq` values.
+
+    Dividing is far cheaper than searching for each trip's slice, which `running` does in both its
+    passes. It still slices any block that unevenly spread numbers leave crowded.
+    """
+    size = batch.facts["size"]
+    if size < 2 * min_slice_rows(batch.rows):
+        return running(batch.rows, [], ARRIVAL_ORDER, clock=latest)
+    blocks = min(_BLOCKS_PER_TASK * tasks_for(batch.rows, size), MAX_BROADCAST_BATCH)
+    width = (batch.facts["last_seq"] - batch.facts["first_seq"]) // blocks + 1
+    trips = batch.rows.withColumn("_block", F.expr(f"seq div {width}"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    ends = trips.groupBy("_block").agg(F.max(EVENT_TIME).alias("_end"))
+    openings = ends.select("_block", F.max("_end").over(earlier).alias("_opening"))
+    return (
+        running(trips, ["_block"], ARRIVAL_ORDER, clock=latest)
+        .join(F.broadcast(openings), "_block", "left")
+        .withColumn("clock", F.greatest("clock", "_opening"))
+        .drop("_block", "_opening")
+    )
 
 
 def _instant(epoch_micros: int | None) -> Column:
